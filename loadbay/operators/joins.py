@@ -1,0 +1,32 @@
+"""Joining large tables with lookup tables that are usually, but not provably, small."""
+
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loadbay import filesystem
+
+BROADCAST_MAX_BYTES = 16 * 1024 * 1024
+_BROADCAST_MAX_FILES = 256
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark a stored table, or a selection from it, for broadcast if its files are small.
+
+    Any other table is returned as it is. It then joins through a shuffle, in which adaptive
+    execution splits the partitions of hot keys.
+    """
+    files = table.inputFiles()
+    if not 0 < len(files) <= _BROADCAST_MAX_FILES:
+        return table
+    size = sum(filesystem.size_in_bytes(table.sparkSession, unquote(file)) for file in files)
+    return F.broadcast(table) if size <= max_bytes else table
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, foreign_key: str, how: str = "left"
+) -> DataFrame:
+    """Join on ``rows.<foreign_key> = lookup.id``. The rows' columns stay first and in order."""
+    entries = broadcast_if_small(lookup).withColumnRenamed("id", "_entry_id")
+    return rows.join(entries, F.col(foreign_key) == F.col("_entry_id"), how).drop("_entry_id")
