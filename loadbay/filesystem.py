@@ -41,6 +41,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """The number of entries in a folder, which is much quicker to get than all their names."""
+    system, hadoop_path = resolve(spark, folder)
+    return len(system.listStatus(hadoop_path)) if system.exists(hadoop_path) else 0
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
     system, hadoop_path = resolve(spark, path)

@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 
 from loadbay.functions.columns import named
 from loadbay.functions.text import is_blank
-from loadbay.operators.joins import broadcast_if_small
 from loadbay.operators.records import WRONG_FIELD_COUNT, validate_lines
+from loadbay.operators.sizing import broadcast_if_small
 from loadbay.workspace import materialize
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.times import utc_date
-from loadbay.operators.joins import join_lookup
+from loadbay.operators.keys import join_lookup
 
 
 def with_names(rows: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.columns import named
-from loadbay.operators.joins import join_lookup
+from loadbay.operators.sizing import broadcast_if_small
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, foreign_key: str, how: str = "left"
+) -> DataFrame:
+    """Join on ``rows.<foreign_key> = lookup.id``. The rows' columns stay first and in order."""
+    entries = broadcast_if_small(lookup).withColumnRenamed("id", "_entry_id")
+    return rows.join(entries, named(foreign_key) == F.col("_entry_id"), how).drop("_entry_id")
 
 
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -8,12 +8,12 @@ by load and column name, so a table with very many loads is no burden on any one
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.operators.frames import as_rows
-from loadbay.operators.joins import broadcast_if_small
 from loadbay.operators.ordering import with_previous
+from loadbay.operators.sizing import broadcast_if_small
 from loadbay.workspace import materialize
 
 _LOAD = ("table_name", "load_id")
@@ -64,7 +64,7 @@ def gate_verdicts(fields: DataFrame) -> DataFrame:
     weight = F.when(in_source, 1).otherwise(-1)
     same_name = Window.partitionBy(*_LOAD, "column_name")
 
-    def balance_among_equal(*columns: str):
+    def balance_among_equal(*columns: str) -> Column:
         return F.sum(weight).over(same_name.orderBy(*columns).rangeBetween(0, 0))
 
     balanced = _both_sides(fields).withColumns(
@@ -79,7 +79,7 @@ def gate_verdicts(fields: DataFrame) -> DataFrame:
     )
     is_left_over = F.col("from_end") <= F.col("name_balance") * weight
 
-    def left_over(on_side):
+    def left_over(on_side: Column) -> Column:
         column = F.struct("field_no", "column_name")
         in_order = F.sort_array(F.collect_list(F.when(on_side & is_left_over, column)))
         return F.array_join(in_order["column_name"], ", ")

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadbay.functions.text import is_blank
-from loadbay.operators.joins import broadcast_if_small
 from loadbay.operators.records import (
     rejected_lines,
     skip_blank_lines,
     valid_records,
     validate_lines,
 )
+from loadbay.operators.sizing import broadcast_if_small
 from loadbay.plans.metrics import LoadMeter, LoadReport
 from loadbay.session import run_together
 from loadbay.sources.table_folder import TableFolder, new_version
 from loadbay.sources.warehouse import Table
+from loadbay.workspace import materialize, scratch_folder
 
 LEDGER_SCHEMA = (
     T.StructType()
@@ -34,7 +35,8 @@ def load_validated(
 ) -> LoadReport:
     """Replace the target with the valid lines, and the quarantine with the others and their reason.
 
-    Columns that come with the lines, such as their file and number, go to both tables.
+    Columns that come with the lines, such as their file and number, go to both tables. Each
+    write scans the lines itself, which takes no longer than caching them and needs no room.
     """
     meter = LoadMeter(target.name)
     validated = validate_lines(skip_blank_lines(lines), schema)
@@ -65,26 +67,30 @@ def append_new_files(
     Ledger entries and rows are both staged before either is published. Publishing the rows is
     the step that counts: if the run stops right after it, the next one publishes the entries.
     """
+    spark = target.spark
     _publish_pending_entries(target, ledger)
-    files = lines.groupBy("file_name").agg(
-        F.count_if(~is_blank(F.col("line"))).alias("records_read"),
-        F.min("landed_at").alias("landed_at"),
-    )
+    landed_at = F.col("landed_at")
+    files = lines.groupBy("file_name").agg(F.min(landed_at).alias("landed_at"))
     if landed_before is not None:
-        files = files.where(F.col("landed_at") < landed_before)
-    entries = (
-        files.join(ledger.read(), "file_name", "left_anti")
-        .withColumn("loaded_in_run", F.lit(run))
-        .select(LEDGER_SCHEMA.names)
-    )
-    version = new_version()
-    new_files = ledger.spark.read.schema(LEDGER_SCHEMA).parquet(ledger.stage(entries, version))
-    file_count = new_files.count()
-    if file_count:
-        new_lines = lines.select("file_name", "line").join(
-            broadcast_if_small(new_files), "file_name", "left_semi"
+        files = files.where(landed_at < landed_before)
+    with scratch_folder(spark, "new_files") as folder:
+        new_files = materialize(files.join(ledger.read(), "file_name", "left_anti"), folder)
+        file_count, earliest = new_files.agg(F.count("*"), F.unix_micros(F.min(landed_at))).first()
+        if not file_count:
+            return 0
+        # The bound on the time lets the scan skip the text of what was loaded long ago.
+        new_lines = (
+            lines.where(landed_at >= F.timestamp_micros(F.lit(earliest)))
+            .select("file_name", "line")
+            .join(broadcast_if_small(new_files), "file_name", "left_semi")
+        )
+        entries = new_lines.groupBy("file_name").agg(
+            F.lit(run).alias("loaded_in_run"),
+            F.count_if(~is_blank(F.col("line"))).alias("records_read"),
         )
         records = valid_records(validate_lines(skip_blank_lines(new_lines), schema))
+        version = new_version()
+        ledger.stage(entries, version)
         target.append(records, label=_LEDGER_LABEL + version)
         ledger.publish(version, "append")
     return file_count

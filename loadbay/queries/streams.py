@@ -53,7 +53,8 @@ def stream_staff_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cast_loss_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and source system, the streamed grades and salaries that would turn into null."""
-    with replay(read_table(spark, data_dir, "staff_extract")) as files:
+    extract = read_table(spark, data_dir, "staff_extract")
+    with replay(extract.select("updated_at", "source_system", *_TYPED_IN_NUMBERS.names)) as files:
         day = utc_date(F.col("updated_at")).alias("change_day")
         job, losses = running_results.cast_losses(
             files.stream.select(day, "source_system", *_TYPED_IN_NUMBERS.names),
@@ -75,7 +76,9 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_record_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each run's counters of records read and written current as its events arrive."""
-    with replay(read_table(spark, data_dir, "run_events")) as files:
-        job, counters = running_results.run_counters(files.stream, new_folder(spark, "counters"))
+    events, path = read_table(spark, data_dir, "run_events"), new_folder(spark, "counters")
+    state_partitions = max(spark.sparkContext.defaultParallelism, len(events.inputFiles()))
+    with replay(events) as files:
+        job, counters = running_results.run_counters(files.stream, path, state_partitions)
         files.feed(job)
     return counters.read()

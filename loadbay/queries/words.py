@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadbay import filesystem
 from loadbay.operators import words
 from loadbay.operators.clean import remove_nonprintable
+from loadbay.operators.sizing import spread_if_small
 from loadbay.plans.word_reports import print_top_words, write_vocabulary
 from loadbay.queries.datasets import read_table
 from loadbay.sources.text_files import write_lines
-from loadbay import filesystem
 from loadbay.workspace import new_folder, scratch_folder
 
 
@@ -21,7 +22,8 @@ def word_top10(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count of every word in the whole documents."""
-    return words.count_words(words.split_documents(read_table(spark, data_dir, "documents")))
+    documents = spread_if_small(read_table(spark, data_dir, "documents").select("text"))
+    return words.count_words(words.split_documents(documents))
 
 
 def word_count_sorted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,7 @@ class TableFolder:
         self.name = self.path.rpartition("/")[2]
         self._schema = schema
         self._commit_folder = filesystem.join(self.path, "_commits")
+        self._commits: tuple[Commit, ...] = ()
 
     @property
     def schema(self) -> T.StructType:
@@ -71,13 +72,12 @@ class TableFolder:
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows that have the table's column names and types, in any order."""
-        if self._schema or self.commits():
-            schema = self.schema
-            require_same_schema(rows.schema, schema)
-            rows = rows.to(schema.toNullable())
+        schema = self.schema if self._schema or self.commits() else rows.schema
+        require_same_schema(rows.schema, schema)
         version = new_version()
-        self.stage(rows, version)
+        self.stage(rows.to(schema.toNullable()), version)
         self.publish(version, "append", label)
+        self._schema = schema
 
     def stage(self, rows: DataFrame, version: str, partition_by: Sequence[str] = ()) -> str:
         """Add rows to a version that is not yet published, and return the folder that holds them."""
@@ -89,13 +89,17 @@ class TableFolder:
         """Make a staged version replace the table's rows, or add to them."""
         if "/" in label:
             raise ValueError(f"a label must not hold a slash: {label!r}")
-        marker = f"{len(self.commits()) + 1:010d}.{mode}.{version}.{label}"
+        earlier = self.commits()
+        marker = f"{len(earlier) + 1:010d}.{mode}.{version}.{label}"
         filesystem.create_marker(self.spark, filesystem.join(self._commit_folder, marker))
+        self._commits = (*earlier, Commit(mode, version, label))
 
-    def commits(self) -> list[Commit]:
+    def commits(self) -> tuple[Commit, ...]:
         """All published writes, oldest first."""
-        markers = filesystem.list_names(self.spark, self._commit_folder)
-        return [Commit(*marker.split(".", 3)[1:]) for marker in markers]
+        if filesystem.count_entries(self.spark, self._commit_folder) != len(self._commits):
+            markers = filesystem.list_names(self.spark, self._commit_folder)
+            self._commits = tuple(Commit(*marker.split(".", 3)[1:]) for marker in markers)
+        return self._commits
 
     def has_label(self, label: str) -> bool:
         """Whether a write with this label was ever published."""

@@ -38,13 +38,17 @@ def with_quarantine(
     """
 
     def store_both(batch: DataFrame, label: str) -> None:
-        run_together(
-            lines.sparkSession,
-            [
-                lambda: store(batch, label),
-                lambda: append_once(quarantine, rejected_lines(batch, schema), label),
-            ],
-        )
+        batch.persist()
+        try:
+            run_together(
+                lines.sparkSession,
+                [
+                    lambda: store(batch, label),
+                    lambda: append_once(quarantine, rejected_lines(batch, schema), label),
+                ],
+            )
+        finally:
+            batch.unpersist()
 
     return StreamJob(validate_lines(skip_blank_lines(lines), schema), store_both)
 

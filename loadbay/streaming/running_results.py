@@ -24,6 +24,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -69,9 +70,15 @@ def latest_records(
     return with_quarantine(lines, schema, quarantine, store), latest
 
 
-def run_counters(events: DataFrame, path: str) -> tuple[StreamJob, RunningTable]:
-    """Per run, its task attempts and records so far. An event counts once, however late a copy is."""
-    new_events = _first_arrivals(event_counters(events)).drop("event_id")
+def run_counters(
+    events: DataFrame, path: str, state_partitions: int
+) -> tuple[StreamJob, RunningTable]:
+    """Per run, its task attempts and records so far.
+
+    An event counts once, however late a copy of it is, so all event ids stay in the state store.
+    The first start fixes their number of ``state_partitions`` for the life of the checkpoint.
+    """
+    new_events = _first_arrivals(event_counters(events), "event_id").drop("event_id")
     table = TableFolder(events.sparkSession, path, new_events.schema)
     counters = RunningTable(table, combine_counters)
 
@@ -80,19 +87,21 @@ def run_counters(events: DataFrame, path: str) -> tuple[StreamJob, RunningTable]
             # Spark saves a batch's state only when the batch is computed, also on a replay.
             batch.write.format("noop").mode("overwrite").save()
 
-    return StreamJob(new_events, store, _STATE_ON_DISK), counters
+    settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(state_partitions)}
+    return StreamJob(new_events, store, settings), counters
 
 
-def _first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each different row of a stream once, in the batch that first brings it.
+def _first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """One row for each key of a stream, in the batch that first brings it.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregate collapses them
-    before the shuffle; a row is new while all its copies bear the time of one batch.
+    before the shuffle; a key is new while all its rows bear the time of one batch.
     """
+    others = [F.first(name).alias(name) for name in stream.columns if name != key]
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .groupBy(key)
+        .agg(*others, (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
         .where("_is_new")
         .drop("_is_new")
     )
