@@ -1,3 +1,6 @@
+"""Entry point of ``python -m loadbay`` and of ``spark-submit``."""
+
 from loadbay.cli import main
 
-raise SystemExit(main())
+if __name__ == "__main__":
+    raise SystemExit(main())

@@ -1,11 +1,13 @@
 """The command line: ``python -m loadbay COMMAND``, or ``spark-submit loadbay/__main__.py``."""
 
-import argparse
 import inspect
 import sys
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from loadbay import filesystem
 from loadbay.plans.csv_load import LoadStatus, load_resumably, load_with_inferred_types
@@ -22,9 +24,13 @@ from loadbay.queries import (
     streams,
     words,
 )
-from loadbay.queries.datasets import HR_LAYOUTS
+from loadbay.queries.datasets import HIRE_RECORD, HR_LAYOUTS
 from loadbay.session import build_session
+from loadbay.sources.csv_export import ExportError, export_csv
+from loadbay.sources.table_folder import TableFolder
 from loadbay.sources.warehouse import DEFAULT_SCHEMA, Warehouse
+from loadbay.streaming.landing import watch_lines
+from loadbay.streaming.loads import load_lines
 
 _QUERY_MODULES = (loads, staff, csv_files, cleaning, hires, history, people, words, streams)
 
@@ -39,7 +45,7 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
+def _load_csv(spark: SparkSession, options: Namespace) -> None:
     layouts = {name: columns.split(",") for name, columns in options.table} or HR_LAYOUTS
     warehouse = Warehouse(spark, options.tables_folder, options.schema)
     targets = {name: warehouse.table(name) for name in layouts}
@@ -48,20 +54,36 @@ def _load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
         reports = load_resumably(spark, options.input_folder, layouts, targets, status)
     else:
         reports = load_with_inferred_types(spark, options.input_folder, layouts, targets)
-    print(*reports, sep="\n")
+    print(*reports or ["every table is finished already"], sep="\n")
 
 
-def _prepare_and_load(spark: SparkSession, options: argparse.Namespace) -> None:
+def _watch_csv(spark: SparkSession, options: Namespace) -> None:
+    filesystem.require_inputs(spark, options.landing_folder)
+    record = T.StructType.fromDDL(options.record) if options.record else HIRE_RECORD
+    lines = watch_lines(spark, options.landing_folder, options.files_per_batch)
+    table = TableFolder(spark, options.table, record)
+    quarantine = TableFolder(spark, options.quarantine)
+    job = load_lines(lines, record, table, quarantine, repair=options.repair)
+    job.start(options.checkpoint, options.interval).awaitTermination()
+
+
+def _prepare_and_load(spark: SparkSession, options: Namespace) -> None:
     filesystem.require_inputs(spark, options.source)
     target = Warehouse(spark, options.tables_folder, options.schema).table(options.target)
     print(prepare_and_load(spark.read.parquet(options.source), target, options.database_kind))
 
 
-def _top_words(spark: SparkSession, options: argparse.Namespace) -> None:
+def _export_csv(spark: SparkSession, options: Namespace) -> None:
+    rows = Warehouse(spark, options.tables_folder, options.schema).table(options.table).read()
+    choices = {"single_file": options.single_file, "lossless": options.lossless}
+    print(export_csv(rows, options.output_folder, options.name or options.table, **choices))
+
+
+def _top_words(spark: SparkSession, options: Namespace) -> None:
     print_top_words(spark, options.path, options.count)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+def _run(spark: SparkSession, options: Namespace) -> None:
     filesystem.require_inputs(spark, options.data_dir)
     result = ready_made_jobs()[options.job](spark, options.data_dir)
     if options.output:
@@ -73,18 +95,18 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not (name and equals):
-        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+        raise ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
     return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    repeated_assignment = {"type": _assignment, "action": "append", "default": []}
-    parser = argparse.ArgumentParser(prog="loadbay")
-    parser.add_argument("--conf", metavar="KEY=VALUE", help="Spark setting", **repeated_assignment)
+def _parser() -> ArgumentParser:
+    assignments = {"type": _assignment, "action": "append", "default": []}
+    parser = ArgumentParser(prog="loadbay")
+    parser.add_argument("--conf", metavar="KEY=VALUE", help="Spark setting", **assignments)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    warehouse = argparse.ArgumentParser(add_help=False)
-    warehouse.add_argument("--tables-folder", help="where tables go if LOADBAY_DB_* is not set")
+    warehouse = ArgumentParser(add_help=False)
+    warehouse.add_argument("--tables-folder", help="where tables are if LOADBAY_DB_* is not set")
     warehouse.add_argument("--schema", default=DEFAULT_SCHEMA, help="database schema of the tables")
 
     load = commands.add_parser("load-csv", parents=[warehouse], help="replace tables from CSV")
@@ -93,11 +115,22 @@ def _parser() -> argparse.ArgumentParser:
         "--table",
         metavar="NAME=COLUMN,...",
         help=f"a table and its columns (default: {', '.join(HR_LAYOUTS)})",
-        **repeated_assignment,
+        **assignments,
     )
     load.add_argument("--status-folder", help="load as text, and skip the tables finished there")
     load.set_defaults(action=_load_csv)
 
+    watch = commands.add_parser("watch-csv", help="append CSV files to a table as they land")
+    watch.add_argument("landing_folder")
+    watch.add_argument("--table", required=True, help="table folder for the valid lines")
+    watch.add_argument("--quarantine", required=True, help="table folder for the other lines")
+    watch.add_argument("--checkpoint", required=True, help="where the job remembers its progress")
+    watch.add_argument("--record", help="like 'id bigint not null, name string' (default: hires)")
+    watch.add_argument("--repair", action="store_true", help="mend harmless faults first")
+    watch.add_argument("--files-per-batch", type=int, default=1000)
+    watch.add_argument("--interval", help="like '1 minute' (default: catch up, then stop)")
+    watch.set_defaults(action=_watch_csv)
+
     prepare = commands.add_parser(
         "prepare-and-load", parents=[warehouse], help="replace a table's rows with an extract"
     )
@@ -106,6 +139,14 @@ def _parser() -> argparse.ArgumentParser:
     prepare.add_argument("--database-kind", help="'netezza' guards the text 'null'")
     prepare.set_defaults(action=_prepare_and_load)
 
+    export = commands.add_parser("export-csv", parents=[warehouse], help="export a table as CSV")
+    export.add_argument("table")
+    export.add_argument("output_folder")
+    export.add_argument("--name", help="name of the export (default: the table's)")
+    export.add_argument("--single-file", action="store_true", help="for small tables")
+    export.add_argument("--lossless", action="store_true", help="keep every value as it is")
+    export.set_defaults(action=_export_csv)
+
     top = commands.add_parser("top-words", help="print the most frequent words of text files")
     top.add_argument("path")
     top.add_argument("--count", type=int, default=10)
@@ -132,7 +173,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(f"loadbay {options.command}", dict(options.conf))
     try:
         options.action(spark, options)
-    except (FileNotFoundError, ValueError) as refusal:
+    except (AnalysisException, ExportError, FileNotFoundError, ValueError) as refusal:
         print(f"loadbay: {refusal}", file=sys.stderr)
         return 1
     finally:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadbay.functions.text import PADDING
-from loadbay.functions.times import utc_wall_clock
+from loadbay.functions.times import utc_instant, utc_wall_clock
 
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
@@ -22,6 +22,7 @@ _MODERATE_NUMBER = rf"{_DECIMAL}(?:[eE][+-]?0*\d{{1,4}})?"
 _VANISHING_NUMBER = rf"{_DECIMAL}[eE]-0*+\d{{5,}}|[+-]?(?:0++\.?0*+|\.0++)[eE]{_INTEGER}"
 _DATE = r"\d{4}-\d\d-\d\d"
 _WALL_CLOCK = rf"{_DATE}T\d\d:\d\d:\d\d(?:\.\d{{3}})?"
+_TIME_WITHOUT_ZONE = r"[+-]?\d{4,}(?:-\d\d?){0,2}(?:[ T][\d:.]*+)?"
 
 _STRICT_SHAPES = (
     (T.IntegralType, _INTEGER),
@@ -61,7 +62,8 @@ def cast_leniently(
     """The value in the target type, or null if it is unreadable or out of range.
 
     Numbers in text may be padded. Integers lose their fraction; decimals may have an exponent
-    and are rounded half away from zero. Instants become dates, wall-clock times and text in UTC.
+    and are rounded half away from zero. Dates, wall-clock times and text without a zone are in
+    UTC, whether they are made from instants or turned into them.
 
     With ``wrap_overflow``, a number too large for an integer type gets the value that a non-ANSI
     cast stores: integers keep their low bits, and floating-point numbers stop at the limit, with
@@ -74,6 +76,10 @@ def cast_leniently(
             return _text_to_integer(value, target)
         case T.StringType(), T.DecimalType():
             return _text_to_decimal(value, target)
+        case T.StringType(), T.TimestampType():
+            return _text_to_instant(value)
+        case T.DateType() | T.TimestampNTZType(), T.TimestampType():
+            return utc_instant(value.cast("timestamp_ntz"))
         case T.TimestampType(), T.DateType() | T.TimestampNTZType() | T.StringType():
             return utc_wall_clock(value).cast(target)
         case T.DateType(), T.NumericType() | T.BooleanType():
@@ -108,6 +114,12 @@ def _text_to_decimal(text: Column, target: T.DataType) -> Column:
     )
 
 
+def _text_to_instant(text: Column) -> Column:
+    in_utc = utc_instant(text.try_cast("timestamp_ntz"))
+    lacks_zone = text.rlike(_padded(_TIME_WITHOUT_ZONE))
+    return F.when(lacks_zone, in_utc).otherwise(text.try_cast("timestamp_ltz"))
+
+
 def _clamped(number: Column, bits: int) -> Column:
     lowest, highest = -(1 << (bits - 1)), (1 << (bits - 1)) - 1
     return (

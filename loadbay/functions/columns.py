@@ -1,4 +1,4 @@
-"""Addressing columns and rows."""
+"""Addressing columns and rows, and helpers for aggregates over very many of them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,3 +25,8 @@ def merge_lane() -> Column:
     for a million partitions. Grouping by lane first leaves that task one sketch per lane.
     """
     return (F.spark_partition_id() % _MERGE_LANES).alias("_lane")
+
+
+def hash_total(hashed: Column) -> Column:
+    """A checksum that ignores order but not repeats: the sum of the hashes, without overflow."""
+    return F.sum(hashed.cast("decimal(28,0)"))

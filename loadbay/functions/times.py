@@ -15,6 +15,11 @@ def utc_wall_clock(instant: Column) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + _microseconds(F.unix_micros(instant))
 
 
+def utc_instant(wall_clock: Column) -> Column:
+    """The instant at which a UTC clock shows this ``timestamp_ntz``."""
+    return F.concat(wall_clock.cast("string"), F.lit("Z")).cast("timestamp_ltz")
+
+
 def utc_date(instant: Column) -> Column:
     """The instant's calendar date in UTC."""
     return utc_wall_clock(instant).cast("date")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.columns import named
+from loadbay.operators.frames import Record, summarize
 
 ACTION = "merge_action"
 
@@ -53,6 +54,31 @@ def newer_changes(
     )
 
 
+def changed_values(changes: DataFrame, current: DataFrame, key: str) -> DataFrame:
+    """Per column of the changes, what they do to the stored values of the rows that they update.
+
+    A value is left ``unchanged``, ``filled`` in for a null, ``replaced`` or ``blanked`` to null.
+    Keys must be unique on both sides.
+    """
+    compared = [name for name in changes.columns if name not in (key, ACTION)]
+    values = F.struct(*map(named, compared))
+    pairs = changes.select(named(key), values.alias("_new")).join(
+        current.select(named(key), values.alias("_old")), key
+    )
+
+    def effects(name: str) -> Record:
+        old, new = F.col("_old")[name], F.col("_new")[name]
+        return {
+            "column_name": name,
+            "unchanged": F.count_if(old.eqNullSafe(new)),
+            "filled": F.count_if(old.isNull() & new.isNotNull()),
+            "replaced": F.count_if(old != new),
+            "blanked": F.count_if(old.isNotNull() & new.isNull()),
+        }
+
+    return summarize(pairs, map(effects, compared))
+
+
 def lookup_changes(current: DataFrame, delivered: DataFrame, used_ids: DataFrame) -> DataFrame:
     """What a full delivery does to each entry of a lookup list.
 

@@ -35,8 +35,10 @@ def clean_text(rows: DataFrame, database_kind: str | None = None) -> DataFrame:
     return guard_null_text(remove_nonprintable(rows), database_kind)
 
 
-def instants_to_text(rows: DataFrame) -> DataFrame:
-    """Turn all instants into UTC text of whole seconds. Wall-clock times stay as they are."""
+def instants_to_text(rows: DataFrame, *, include_wall_clocks: bool = False) -> DataFrame:
+    """Turn all instants, and on request all wall-clock times, into text of whole seconds in UTC."""
+    if include_wall_clocks:
+        rows = rewrite_values(rows, {T.TimestampNTZType: times.utc_instant})
     return rewrite_values(rows, {T.TimestampType: times.whole_second_text})
 
 

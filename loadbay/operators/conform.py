@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from loadbay.functions.casts import cast_leniently
 from loadbay.functions.columns import named
-from loadbay.operators.frames import as_rows
+from loadbay.operators.frames import summarize
 
 
 @dataclass(frozen=True)
@@ -83,26 +83,18 @@ def with_lost_columns(rows: DataFrame, target: T.StructType) -> DataFrame:
 
 def cast_losses_by_column(rows: DataFrame, target: T.StructType) -> DataFrame:
     """One row per target column with both types, its filled values and those it would lose."""
-    matches = match_columns(rows.schema, target)
-    counts = rows.agg(
-        F.array(*(F.count_if(match.is_filled()) for match in matches)).alias("filled"),
-        F.array(*(F.count_if(match.is_lost()) for match in matches)).alias("lost"),
-    )
-    filled, lost = F.col("filled"), F.col("lost")
-    return counts.select(
-        as_rows(
-            {
-                "column_name": match.target.name,
-                "source_type": F.lit(match.source and match.source.dataType.simpleString()).cast(
-                    "string"
-                ),
-                "target_type": match.target.dataType.simpleString(),
-                "filled_rows": filled[position],
-                "lost_rows": lost[position],
-            }
-            for position, match in enumerate(matches)
-        )
+    no_type = F.lit(None).cast("string")
+    columns = (
+        {
+            "column_name": match.target.name,
+            "source_type": match.source.dataType.simpleString() if match.source else no_type,
+            "target_type": match.target.dataType.simpleString(),
+            "filled_rows": F.count_if(match.is_filled()),
+            "lost_rows": F.count_if(match.is_lost()),
+        }
+        for match in match_columns(rows.schema, target)
     )
+    return summarize(rows, columns)
 
 
 def cast_losses_by_group(

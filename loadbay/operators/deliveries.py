@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.functions.columns import named
+from loadbay.functions.columns import hash_total, named
 from loadbay.functions.text import is_blank
 from loadbay.operators.records import WRONG_FIELD_COUNT, validate_lines
 from loadbay.operators.sizing import broadcast_if_small
@@ -57,7 +57,7 @@ def find_resent_files(lines: DataFrame) -> DataFrame:
 
 
 def _checksum(seed: int) -> Column:
-    return F.sum(F.xxhash64(F.lit(seed), "line").cast("decimal(20,0)"))
+    return hash_total(F.xxhash64(F.lit(seed), "line"))
 
 
 def _files_sharing_a_checksum(lines: DataFrame, seed: int) -> DataFrame:

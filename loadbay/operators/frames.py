@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 Rules = Mapping[type[T.DataType], Callable[[Column], Column]]
+# One row of output: its column names, each with a column or a plain value.
+Record = Mapping[str, object]
 
 
 def text_columns(rows: DataFrame) -> list[str]:
@@ -58,18 +60,25 @@ def _rewritten(value: Column, data_type: T.DataType, rules: Rules) -> Column:
     return rules[type(data_type)](value)
 
 
-def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
-    """A generator that turns every input row into one row per record.
-
-    A record maps the output's column names to columns or plain values.
-    """
+def _array_of(records: Iterable[Record]) -> Column:
     structs = [
         F.struct(*(F.lit(value).alias(name) for name, value in record.items()))
         for record in records
     ]
     if not structs:
         raise ValueError("the table has no column that this operation applies to")
-    return F.inline(F.array(*structs))
+    return F.array(*structs)
+
+
+def as_rows(records: Iterable[Record]) -> Column:
+    """A generator that turns every input row into one row per record."""
+    return F.inline(_array_of(records))
+
+
+def summarize(rows: DataFrame, records: Iterable[Record], by: Sequence[str] = ()) -> DataFrame:
+    """One row per group and record of aggregates. A single scan computes all of them."""
+    summary = rows.groupBy(*by).agg(_array_of(records).alias("_records"))
+    return summary.select(*by, F.inline("_records"))
 
 
 def evaluated_once(columns: Mapping[str, Column]) -> Column:

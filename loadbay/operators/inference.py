@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from loadbay.functions.casts import has_shape, parse_strictly
 from loadbay.functions.columns import named
-from loadbay.operators.frames import as_rows
+from loadbay.operators.frames import as_rows, summarize
 
 # Each number type also holds the values of those before it. The others only hold their own.
 _TYPE_NAMES = ("int", "bigint", "decimal(38,0)", "double", "timestamp", "boolean", "string")
@@ -20,16 +20,18 @@ _INT, _BIGINT, _LONG_INTEGER, _DOUBLE, _TIMESTAMP, _BOOLEAN, _STRING = range(len
 
 
 def _narrowest_type(text: Column, exact_long_integers: bool = False) -> Column:
+    # Nine digits always fit an int, which spares most integers every cast.
+    integer_type = F.when(F.octet_length(text) <= 9, _INT)
     number = text.try_cast("bigint")
-    integer_type = F.when(number.between(-(2**31), 2**31 - 1), _INT)
+    integer_type = integer_type.when(number.between(-(2**31), 2**31 - 1), _INT)
     integer_type = integer_type.when(number.isNotNull(), _BIGINT)
     if exact_long_integers:
         fits_decimal = text.try_cast(_TYPE_NAMES[_LONG_INTEGER]).isNotNull()
         integer_type = integer_type.when(fits_decimal, _LONG_INTEGER)
     return (
         F.when(has_shape(text, T.LongType()), integer_type.otherwise(_DOUBLE))
-        .when(has_shape(text, T.DoubleType()), _DOUBLE)
         .when(parse_strictly(text, T.TimestampType()).isNotNull(), _TIMESTAMP)
+        .when(has_shape(text, T.DoubleType()), _DOUBLE)
         .when(has_shape(text, T.BooleanType()), _BOOLEAN)
         .when(text.isNotNull(), _STRING)
     )
@@ -40,6 +42,10 @@ def _common_type(value_type: Column) -> Column:
     return F.when((widest <= _DOUBLE) | (narrowest == widest), widest).otherwise(_STRING)
 
 
+def _type_name(value_type: Column) -> Column:
+    return F.lit(list(_TYPE_NAMES))[value_type]
+
+
 def infer_types(
     fields: DataFrame,
     columns: Sequence[str],
@@ -55,22 +61,15 @@ def infer_types(
     value_types = fields.select(
         *by, *(_narrowest_type(named(name), exact_long_integers).alias(name) for name in columns)
     )
-    found = value_types.groupBy(*by).agg(
-        F.array(*(_common_type(named(name)) for name in columns)).alias("_types"),
-        F.array(*(F.count(named(name)) for name in columns)).alias("_counts"),
-    )
-    type_names, types, counts = F.lit(list(_TYPE_NAMES)), F.col("_types"), F.col("_counts")
-    return found.select(
-        *by,
-        as_rows(
-            {
-                "column_name": name,
-                "inferred_type": type_names[types[position]],
-                "value_count": counts[position],
-            }
-            for position, name in enumerate(columns)
-        ),
+    findings = (
+        {
+            "column_name": name,
+            "inferred_type": _type_name(_common_type(named(name))),
+            "value_count": F.count(named(name)),
+        }
+        for name in columns
     )
+    return summarize(value_types, findings, by)
 
 
 def apply_inferred_types(fields: DataFrame) -> DataFrame:
@@ -106,10 +105,9 @@ def guess_types(sample: DataFrame, min_share: float = 0.9) -> DataFrame:
         if_it_fits(_BOOLEAN, _BOOLEAN),
         F.struct(F.lit(_STRING).alias("type"), F.lit(1.0).alias("share")),
     )
-    type_names = F.lit(list(_TYPE_NAMES))
     return values.groupBy("column_name").agg(
-        type_names[guess["type"]].alias("guessed_type"),
+        _type_name(guess["type"]).alias("guessed_type"),
         guess["share"].alias("fit_share"),
-        type_names[_common_type(value_type)].alias("inferred_type"),
+        _type_name(_common_type(value_type)).alias("inferred_type"),
         value_count.alias("sampled_values"),
     )

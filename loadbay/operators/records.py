@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from loadbay.functions.casts import parse_strictly
 from loadbay.functions.columns import named
+from loadbay.functions.repair import mended_field, mended_separators
 from loadbay.functions.text import is_blank
 from loadbay.operators.frames import evaluated_once
 
@@ -27,13 +28,13 @@ def skip_blank_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_blank(F.col("line")))
 
 
-def split_lines(lines: DataFrame, width: int) -> DataFrame:
+def split_lines(lines: DataFrame, width: int, column: str = "line") -> DataFrame:
     """Add the first ``width`` fields as text, and ``width_ok``: whether there are just as many.
 
     Only lines with a quote go through Spark's CSV parser. All others are split at their commas,
     which gives the same fields in half the time.
     """
-    line, names = F.col("line"), positional_names(width)
+    line, names = F.col(column), positional_names(width)
     # The parser drops a U+FEFF that starts its first input, so every line gets a lead-in field.
     layout = ", ".join(f"{name} string" for name in ["lead_in", *names, "misfit"])
     parsed = F.from_csv(F.concat(F.lit(","), line), layout, {"columnNameOfCorruptRecord": "misfit"})
@@ -58,13 +59,28 @@ def typed_fields(schema: T.StructType) -> dict[str, Column]:
     }
 
 
-def validate_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
+def _split_and_mend(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    width = len(schema)
+    mended = {
+        position: mended_field(F.col(position), field.dataType)
+        for position, field in zip(positional_names(width), schema)
+    }
+    return (
+        lines.withColumn("_mended", mended_separators(F.col("line"), width))
+        .transform(split_lines, width, "_mended")
+        .withColumns(mended)
+    )
+
+
+def validate_lines(lines: DataFrame, schema: T.StructType, *, repair: bool = False) -> DataFrame:
     """Add the schema's typed fields and ``reason``, which is null if the line is valid.
 
     The reason is ``field_count``, or else the first fault from the left: ``missing_<field>`` if
-    a field that is not nullable is empty, and ``bad_<field>`` if a field is unreadable.
+    a field that is not nullable is empty, and ``bad_<field>`` if a field is unreadable. With
+    ``repair``, the faults that :mod:`loadbay.functions.repair` lists are forgiven.
     """
-    typed = split_lines(lines, len(schema)).withColumns(typed_fields(schema))
+    fields = _split_and_mend(lines, schema) if repair else split_lines(lines, len(schema))
+    typed = fields.withColumns(typed_fields(schema))
     values = {name: named(name) for name in schema.names}
     reason = F.when(~F.col("width_ok"), WRONG_FIELD_COUNT)
     for position, field in zip(positional_names(len(schema)), schema):

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.functions.times import utc_date
+
 
 def _is(event_type: str) -> Column:
     return F.col("event_type") == event_type
@@ -38,6 +40,23 @@ def run_totals(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_health(runs: DataFrame) -> DataFrame:
+    """Per application and UTC day of the start, how the runs of :func:`run_totals` went.
+
+    ``wasted_records`` were written by attempts that did not succeed. Runs that never reported
+    their start have neither application nor day.
+    """
+    seconds = F.unix_seconds("ended_at") - F.unix_seconds("started_at")
+    return runs.groupBy("app_name", utc_date(F.col("started_at")).alias("run_day")).agg(
+        F.count("*").alias("runs"),
+        F.count_if(F.col("ended_at").isNull()).alias("unfinished_runs"),
+        F.count_if(F.col("records_written_ok") == 0).alias("empty_runs"),
+        F.sum("records_written_ok").alias("records_written_ok"),
+        F.sum(F.col("records_written") - F.col("records_written_ok")).alias("wasted_records"),
+        F.max(seconds).alias("longest_run_seconds"),
+    )
+
+
 def event_counters(events: DataFrame) -> DataFrame:
     """What each event contributes to its run's counters, after its ``event_id``."""
     return events.select(

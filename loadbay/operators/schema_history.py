@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadbay.functions.type_names import holds_every_value
 from loadbay.operators.frames import as_rows
 from loadbay.operators.ordering import with_previous
 from loadbay.operators.sizing import broadcast_if_small
@@ -60,38 +61,103 @@ def gate_verdicts(fields: DataFrame) -> DataFrame:
     on a tie) in their order, where each column of the other side strikes out the earliest
     remaining one of its name.
     """
-    in_source = F.col("in_source")
-    weight = F.when(in_source, 1).otherwise(-1)
-    same_name = Window.partitionBy(*_LOAD, "column_name")
+    columns, in_source = _both_sides(fields), F.col("in_source")
+
+    def left_over(on_side: Column) -> Column:
+        column = F.when(on_side & F.col("is_left_over"), F.struct("field_no", "column_name"))
+        return F.array_join(F.sort_array(F.collect_list(column))["column_name"], ", ")
 
-    def balance_among_equal(*columns: str) -> Column:
-        return F.sum(weight).over(same_name.orderBy(*columns).rangeBetween(0, 0))
-
-    balanced = _both_sides(fields).withColumns(
-        {
-            "name_balance": F.sum(weight).over(same_name),
-            "definition_balance": balance_among_equal("data_type", "is_nullable", "field_meta"),
-            "type_balance": balance_among_equal("data_type"),
-            "from_end": F.row_number().over(
-                Window.partitionBy(*_LOAD, "column_name", "in_source").orderBy(F.desc("field_no"))
-            ),
-        }
+    failures = (
+        _columns_out_of_sync(columns)
+        .groupBy(*_LOAD)
+        .agg(
+            F.every("name_ok").alias("names_ok"),
+            F.every("type_ok").alias("types_ok"),
+            F.lit(False).alias("passed"),
+            left_over(in_source).alias("source_delta"),
+            left_over(~in_source).alias("target_delta"),
+        )
+    )
+    loads = columns.groupBy(*_LOAD).agg((F.sum(_weight()) > 0).alias("source_is_wider"))
+    delta = F.when(F.col("source_is_wider"), F.col("source_delta")).otherwise(F.col("target_delta"))
+    return (
+        loads.join(failures, list(_LOAD), "left")
+        .select(*_LOAD, "names_ok", "types_ok", "passed", delta.alias("delta_columns"))
+        .fillna({"names_ok": True, "types_ok": True, "passed": True, "delta_columns": ""})
     )
-    is_left_over = F.col("from_end") <= F.col("name_balance") * weight
 
-    def left_over(on_side: Column) -> Column:
-        column = F.struct("field_no", "column_name")
-        in_order = F.sort_array(F.collect_list(F.when(on_side & is_left_over, column)))
-        return F.array_join(in_order["column_name"], ", ")
-
-    return balanced.groupBy(*_LOAD).agg(
-        F.every(F.col("name_balance") == 0).alias("names_ok"),
-        F.every(F.col("type_balance") == 0).alias("types_ok"),
-        F.every(F.col("definition_balance") == 0).alias("passed"),
-        F.when(F.sum(weight) > 0, left_over(in_source))
-        .otherwise(left_over(~in_source))
-        .alias("delta_columns"),
+
+def _weight() -> Column:
+    return F.when(F.col("in_source"), 1).otherwise(-1)
+
+
+def _columns_out_of_sync(columns: DataFrame) -> DataFrame:
+    """The columns at which a load's sides differ; none for a load that is in sync.
+
+    The columns of one name are sorted by definition, and a running balance counts the source's
+    up and the target's down. The sides agree if it is back at zero after every definition, and
+    their types agree if it is after every type.
+    """
+    same_name = Window.partitionBy(*_LOAD, "column_name")
+    so_far = same_name.orderBy("data_type", "is_nullable", "field_meta")
+    in_all = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    balance, name_balance = F.col("balance"), F.col("name_balance")
+    # Of a name that one side has more often, the last columns on that side are left over.
+    on_surplus_side = name_balance * _weight() > 0
+    from_end = F.row_number().over(same_name.orderBy(on_surplus_side.desc(), F.desc("field_no")))
+    return (
+        columns.withColumns(
+            {
+                "balance": F.sum(_weight()).over(so_far),
+                "name_balance": F.sum(_weight()).over(in_all),
+                "next_type": F.lead("data_type").over(so_far),
+            }
+        )
+        .where((balance != 0) | (name_balance != 0))
+        .withColumns(
+            {
+                "name_ok": name_balance == 0,
+                "type_ok": (balance == 0) | F.col("next_type").eqNullSafe(F.col("data_type")),
+                "is_left_over": from_end <= F.abs(name_balance),
+            }
+        )
+    )
+
+
+def conform_forecast(fields: DataFrame) -> DataFrame:
+    """Per load and column that differs, the ``effect`` of conforming the source to the target.
+
+    ``widened`` and ``null_filled`` are harmless. ``narrowed`` and ``dropped`` may lose values.
+    ``missing_required`` fails the write, and ``ambiguous`` means that the name repeats. Columns
+    that both sides have under the same name and type are set aside first.
+    """
+    balance, in_source = F.col("balance"), F.col("in_source")
+    source_type, target_type = F.col("source_type"), F.col("target_type")
+    unmatched = (
+        _both_sides(fields)
+        .groupBy(*_LOAD, "column_name", "data_type")
+        .agg(
+            F.sum(_weight()).alias("balance"),
+            F.bool_or(~in_source & ~F.col("is_nullable")).alias("is_required"),
+        )
+        .where(balance != 0)
+    )
+    columns = unmatched.groupBy(*_LOAD, "column_name").agg(
+        F.min(F.when(balance > 0, F.col("data_type"))).alias("source_type"),
+        F.min(F.when(balance < 0, F.col("data_type"))).alias("target_type"),
+        F.sum(F.when(balance > 0, balance)).alias("source_count"),
+        F.sum(F.when(balance < 0, -balance)).alias("target_count"),
+        F.bool_or("is_required").alias("is_required"),
+    )
+    effect = (
+        F.when(F.greatest("source_count", "target_count") > 1, "ambiguous")
+        .when(target_type.isNull(), "dropped")
+        .when(source_type.isNull() & F.col("is_required"), "missing_required")
+        .when(source_type.isNull(), "null_filled")
+        .when(holds_every_value(target_type, source_type), "widened")
+        .otherwise("narrowed")
     )
+    return columns.select(*_LOAD, "column_name", source_type, target_type, effect.alias("effect"))
 
 
 def source_drift(fields: DataFrame) -> DataFrame:

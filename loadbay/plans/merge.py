@@ -75,32 +75,40 @@ def merge_lines(
     return merged
 
 
-def merge_extract(
+def extract_changes(
     extract: DataFrame,
-    table: TableFolder,
-    quarantine: Table,
+    current: DataFrame,
     key: str,
     order: Sequence[str],
     database_kind: str | None = None,
 ) -> DataFrame:
-    """Merge the last change of each key, by ``order``, unless the table's row is as new or newer.
+    """The last change of each key, by ``order``, unless the table's row is as new or newer.
 
     The first ``order`` column is the time of the change, and must be in the table too. Only the
-    winning changes are prepared. Columns that the extract lacks keep the table's values. Rows
-    without a key replace the quarantine.
+    winning changes are prepared. Columns that the extract lacks keep the table's values.
     """
-    current = table.read()
     shared = [name for name in extract.columns if name in current.columns or name in order]
     inherited = [name for name in current.columns if name not in (*shared, stamp_column(current))]
-    has_key = named(key).isNotNull()
-    winners = latest_per_key(extract.where(has_key).select(*map(named, shared)), key, order)
-    prepared = prepare(winners, current.schema, database_kind)
-    changes = newer_changes(prepared, current, key, order[0], inherited)
+    keyed = extract.where(named(key).isNotNull()).select(*map(named, shared))
+    prepared = prepare(latest_per_key(keyed, key, order), current.schema, database_kind)
+    return newer_changes(prepared, current, key, order[0], inherited)
+
+
+def merge_extract(
+    extract: DataFrame,
+    table: TableFolder,
+    quarantine: Table,
+    key: str,
+    order: Sequence[str],
+    database_kind: str | None = None,
+) -> DataFrame:
+    """Merge the :func:`extract_changes`. Rows without a key replace the quarantine."""
+    changes = extract_changes(extract, table.read(), key, order, database_kind)
     merged, _ = run_together(
         table.spark,
         [
             lambda: apply_changes(table, changes, key),
-            lambda: quarantine.overwrite(extract.where(~has_key)),
+            lambda: quarantine.overwrite(extract.where(named(key).isNull())),
         ],
     )
     return merged

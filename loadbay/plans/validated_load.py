@@ -26,12 +26,17 @@ LEDGER_SCHEMA = (
     .add("loaded_in_run", "integer")
     .add("records_read", "long")
 )
-# An append to the target is labelled with this and the version of its ledger entries.
-_LEDGER_LABEL = "ledger-"
+# Marks the appends to a target that have a version of the same name in its ledger.
+_NEW_FILES_LABEL = "new-files"
 
 
 def load_validated(
-    lines: DataFrame, schema: T.StructType, target: Table, quarantine: Table
+    lines: DataFrame,
+    schema: T.StructType,
+    target: Table,
+    quarantine: Table,
+    *,
+    repair: bool = False,
 ) -> LoadReport:
     """Replace the target with the valid lines, and the quarantine with the others and their reason.
 
@@ -39,7 +44,7 @@ def load_validated(
     write scans the lines itself, which takes no longer than caching them and needs no room.
     """
     meter = LoadMeter(target.name)
-    validated = validate_lines(skip_blank_lines(lines), schema)
+    validated = validate_lines(skip_blank_lines(lines), schema, repair=repair)
     records = meter.writing(valid_records(meter.reading(validated)))
     run_together(
         lines.sparkSession,
@@ -90,14 +95,20 @@ def append_new_files(
         )
         records = valid_records(validate_lines(skip_blank_lines(new_lines), schema))
         version = new_version()
-        ledger.stage(entries, version)
-        target.append(records, label=_LEDGER_LABEL + version)
-        ledger.publish(version, "append")
+        run_together(
+            spark,
+            [
+                lambda: target.stage(target.aligned(records), version),
+                lambda: ledger.stage(ledger.aligned(entries), version),
+            ],
+        )
+    target.publish(version, "append", _NEW_FILES_LABEL)
+    ledger.publish(version, "append")
     return file_count
 
 
 def _publish_pending_entries(target: TableFolder, ledger: TableFolder) -> None:
-    recorded = {_LEDGER_LABEL + commit.version for commit in ledger.commits()}
+    recorded = {commit.version for commit in ledger.commits()}
     for commit in target.commits():
-        if commit.label.startswith(_LEDGER_LABEL) and commit.label not in recorded:
-            ledger.publish(commit.label.removeprefix(_LEDGER_LABEL), "append")
+        if commit.label == _NEW_FILES_LABEL and commit.version not in recorded:
+            ledger.publish(commit.version, "append")

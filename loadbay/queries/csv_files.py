@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.text import is_blank
 from loadbay.operators.inference import guess_types, infer_types
 from loadbay.operators.nested import flat_schema, flatten, nest
+from loadbay.operators.reconcile import reconcile
 from loadbay.operators.records import positional_names, split_lines
 from loadbay.queries.datasets import HIRE_RECORD, HR_LAYOUTS, land_lines, read_table
 from loadbay.sources.csv_export import export_csv, read_export
@@ -72,6 +73,13 @@ def csv_export_no_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, summaries)
 
 
+def csv_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the loaded hires as plain CSV, and check which of their columns arrived unchanged."""
+    hires = read_table(spark, data_dir, "hired_employees")
+    path = export_csv(hires, new_folder(spark, "exports"), "hires")
+    return reconcile(hires, read_export(spark, path, hires.schema))
+
+
 def csv_roundtrip_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staff extract as CSV and restore it from the files without changing a value."""
     extract = read_table(spark, data_dir, "staff_extract")

@@ -51,6 +51,21 @@ UNION ALL SELECT 2, 'jobs', true, count(*) FROM jobs
 UNION ALL SELECT 3, 'departments', true, count(*) FROM departments
 """
 
+_HIRES_READ_BACK = f"""(
+SELECT _c0::BIGINT AS id, _c1 AS name, _c2::TIMESTAMPTZ AS datetime,
+       _c3::BIGINT AS department_id, _c4::BIGINT AS job_id
+FROM ({EXPORTED_HIRES}))"""
+
+INTACT_COLUMNS = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS column_name,
+       (SELECT count({name}) FROM hired_employees) AS source_values,
+       (SELECT count({name}) FROM {_HIRES_READ_BACK}) AS copy_values,
+       NOT EXISTS (SELECT {name} FROM hired_employees
+                   EXCEPT ALL SELECT {name} FROM {_HIRES_READ_BACK}) AS matches"""
+    for name in [*HIRE_COLUMNS.split(", "), "*"]
+)
+
 UNCHANGED_EXTRACT = "SELECT * FROM staff_extract"
 
 EXPORTED_PEOPLE = f"""

@@ -1,10 +1,16 @@
 """Checks of the hires before and after a load, and the reports published from them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadbay.operators import hiring, keys
 from loadbay.operators.deliveries import delivery_quality, find_resent_files
-from loadbay.operators.records import valid_records, validate_lines
+from loadbay.operators.records import (
+    rejected_lines,
+    skip_blank_lines,
+    valid_records,
+    validate_lines,
+)
 from loadbay.queries.datasets import HIRE_RECORD, new_table, read_table
 from loadbay.sources.csv_export import export_csv
 from loadbay.workspace import materialize, new_folder
@@ -20,6 +26,17 @@ def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_quality(lines, HIRE_RECORD, key="id", by=("office", "file_name"))
 
 
+def hires_repair_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rejected hire line after repair: its record, or the reason that still rejects it."""
+    lines = skip_blank_lines(read_table(spark, data_dir, "hire_lines").select("line_id", "line"))
+    rejected = rejected_lines(validate_lines(lines, HIRE_RECORD), HIRE_RECORD)
+    rejected = rejected.withColumnRenamed("reason", "first_reason")
+    revalidated = validate_lines(rejected, HIRE_RECORD, repair=True)
+    reason = F.col("reason")
+    record = (F.when(reason.isNull(), F.col(name)).alias(name) for name in HIRE_RECORD.names)
+    return revalidated.select("line_id", "first_reason", *record, reason.alias("remaining_reason"))
+
+
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that were delivered again under a new name, each with its original."""
     return find_resent_files(read_table(spark, data_dir, "hire_lines"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.operators import schema_history
-from loadbay.operators.run_metrics import run_totals
+from loadbay.operators.run_metrics import daily_health, run_totals
 from loadbay.queries.datasets import read_table
 
 
@@ -22,6 +22,11 @@ def schema_field_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_history.definition_deltas(read_table(spark, data_dir, "schema_fields"))
 
 
+def schema_conform_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each differing column of each load, whether conforming it is harmless or loses data."""
+    return schema_history.conform_forecast(read_table(spark, data_dir, "schema_fields"))
+
+
 def schema_drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the delivered schema of each table changed from one load to the next."""
     return schema_history.source_drift(read_table(spark, data_dir, "schema_fields"))
@@ -30,3 +35,8 @@ def schema_drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_record_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that each job run read and wrote, with its start and end."""
     return run_totals(read_table(spark, data_dir, "run_events"))
+
+
+def run_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per application and day, the runs that never ended or wrote nothing, and the wasted work."""
+    return daily_health(run_record_totals(spark, data_dir))

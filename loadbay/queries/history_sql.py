@@ -1,5 +1,7 @@
 """The results of :mod:`loadbay.queries.history`, stated in DuckDB SQL."""
 
+from loadbay.queries.sql_fragments import in_utc
+
 
 def _sides_agree(columns: str) -> str:
     source, target = (
@@ -51,6 +53,51 @@ SELECT * EXCLUDE (source_count, target_count), abs(source_count - target_count)
 FROM ({_unbalanced("column_name, data_type, is_nullable, field_meta")})
 """
 
+CONFORM_EFFECTS = r"""
+WITH source AS (
+    SELECT table_name, load_id, column_name, data_type FROM schema_fields WHERE side = 'source'
+),
+target AS (
+    SELECT table_name, load_id, column_name, data_type FROM schema_fields WHERE side = 'target'
+),
+offered AS (
+    SELECT table_name, load_id, column_name, min(data_type) AS source_type, count(*) AS sources
+    FROM (FROM source EXCEPT ALL FROM target) GROUP BY ALL
+),
+wanted AS (
+    SELECT table_name, load_id, column_name, min(data_type) AS target_type, count(*) AS targets
+    FROM (FROM target EXCEPT ALL FROM source) GROUP BY ALL
+),
+required AS (
+    SELECT DISTINCT table_name, load_id, column_name, true AS is_required
+    FROM schema_fields WHERE side = 'target' AND NOT is_nullable
+),
+-- The exact number types, with the bound of their values and their digits after the point.
+exact(data_type, bound, scale) AS (
+    VALUES ('tinyint', 2 ** 7, 0), ('smallint', 2 ** 15, 0), ('int', 2 ** 31, 0),
+           ('bigint', 2 ** 63, 0)
+    UNION
+    SELECT data_type, 10 ** (arguments[1] - arguments[2]), arguments[2]
+    FROM (SELECT data_type, regexp_extract_all(data_type, '\d+')::INT[] AS arguments
+          FROM schema_fields WHERE regexp_full_match(data_type, 'decimal\(\d\d?,\d\d?\)'))
+)
+SELECT table_name, load_id, column_name, source_type, target_type,
+       CASE WHEN sources > 1 OR targets > 1 THEN 'ambiguous'
+            WHEN targets IS NULL THEN 'dropped'
+            WHEN sources IS NULL THEN if(is_required, 'missing_required', 'null_filled')
+            WHEN (s.bound <= t.bound AND s.scale <= t.scale)
+              OR (target_type = 'double' AND s.bound <= 2 ** 53 AND s.scale = 0)
+              OR (target_type = 'double' AND source_type = 'float')
+              OR (target_type IN ('timestamp', 'timestamp_ntz') AND source_type = 'date')
+              OR (target_type = 'string' AND NOT regexp_matches(source_type, '<|^binary$'))
+                THEN 'widened'
+            ELSE 'narrowed' END AS effect
+FROM offered FULL JOIN wanted USING (table_name, load_id, column_name)
+LEFT JOIN required USING (table_name, load_id, column_name)
+LEFT JOIN exact s ON s.data_type = source_type
+LEFT JOIN exact t ON t.data_type = target_type
+"""
+
 SOURCE_DRIFT = """
 WITH fields AS (
     SELECT table_name, load_id, column_name, arg_min(data_type, field_no) AS data_type
@@ -90,3 +137,14 @@ SELECT run_id,
 FROM (SELECT DISTINCT *, event_type = 'task_end' AS is_task FROM run_events)
 GROUP BY run_id
 """
+
+DAILY_RUN_HEALTH = f"""
+SELECT app_name, {in_utc("started_at")}::DATE AS run_day, count(*) AS runs,
+       count(*) - count(ended_at) AS unfinished_runs,
+       count(*) FILTER (run.records_written_ok = 0) AS empty_runs,
+       sum(run.records_written_ok)::BIGINT AS records_written_ok,
+       (sum(records_written) - sum(run.records_written_ok))::BIGINT AS wasted_records,
+       max(date_diff('second', {in_utc("started_at")}, {in_utc("ended_at")})) AS longest_run_seconds
+FROM ({RUN_TOTALS}) run
+GROUP BY app_name, run_day
+"""

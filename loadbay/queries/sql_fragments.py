@@ -76,14 +76,8 @@ def long_form(table: str, columns: tuple[str, ...]) -> str:
     return f"({' UNION ALL '.join(selects)})"
 
 
-FULL_NAME = " || ' ' || ".join(
-    stripped(f"name.{part}") for part in ("firstname", "middlename", "lastname")
-)
-GRADE_LOST = f"(grade IS NOT NULL AND {lenient_integer('grade')} IS NULL)"
-SALARY_LOST = f"(salary IS NOT NULL AND {lenient_money('salary')} IS NULL)"
-
-HIRE_FIELDS = f"(SELECT *, {FIELDS} AS f FROM hire_lines WHERE {NOT_BLANK})"
-VALIDATED_HIRES = f"""(
+def validated_hires(lines_with_fields: str) -> str:
+    return f"""(
     SELECT *,
            CASE WHEN len(f) <> 5 THEN 'field_count'
                 WHEN f[1] IS NULL THEN 'missing_id'
@@ -94,5 +88,15 @@ VALIDATED_HIRES = f"""(
     FROM (SELECT *, {strict_integer("f[1]")} AS id, f[2] AS name,
                  {strict_instant("f[3]")} AS datetime,
                  {strict_integer("f[4]")} AS department_id, {strict_integer("f[5]")} AS job_id
-          FROM {HIRE_FIELDS}))"""
+          FROM {lines_with_fields}))"""
+
+
+FULL_NAME = " || ' ' || ".join(
+    stripped(f"name.{part}") for part in ("firstname", "middlename", "lastname")
+)
+GRADE_LOST = f"(grade IS NOT NULL AND {lenient_integer('grade')} IS NULL)"
+SALARY_LOST = f"(salary IS NOT NULL AND {lenient_money('salary')} IS NULL)"
+
+HIRE_FIELDS = f"(SELECT *, {FIELDS} AS f FROM hire_lines WHERE {NOT_BLANK})"
+VALIDATED_HIRES = validated_hires(HIRE_FIELDS)
 VALID_HIRES = f"(SELECT * FROM {VALIDATED_HIRES} WHERE reason IS NULL)"

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadbay.functions.text import full_name
+from loadbay.operators.changes import changed_values
 from loadbay.operators.conform import cast_losses_by_column, conform, with_lost_columns
 from loadbay.operators.schema_gate import require_same_schema
 from loadbay.plans.extract_load import conform_and_load, prepare_and_load
-from loadbay.plans.merge import merge_extract
+from loadbay.plans.merge import extract_changes, merge_extract
 from loadbay.queries.datasets import (
     STAFF_DATABASE_KIND,
     new_table,
@@ -19,6 +20,8 @@ from loadbay.queries.datasets import (
 from loadbay.sources.warehouse import Warehouse
 from loadbay.workspace import new_folder
 
+# Of two changes to one employee, the one that is greater in these columns is the newer.
+_CHANGE_ORDER = ("updated_at", "change_id")
 _NARROW_TARGET = (
     T.StructType()
     .add("change_id", "long")
@@ -94,5 +97,13 @@ def staff_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         stored_copy(spark, data_dir, "staff_target"),
         new_table(spark, "quarantine"),
         key="employee_id",
-        order=("updated_at", "change_id"),
+        order=_CHANGE_ORDER,
     )
+
+
+def staff_upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column, how many stored values the merge of the extract would fill, replace or blank."""
+    extract = read_table(spark, data_dir, "staff_extract")
+    staff = read_table(spark, data_dir, "staff_target")
+    changes = extract_changes(extract, staff, key="employee_id", order=_CHANGE_ORDER)
+    return changed_values(changes.drop("job_ts"), staff, key="employee_id")

@@ -99,3 +99,23 @@ SELECT * FROM written
 UNION ALL
 SELECT * EXCLUDE (job_ts), 'kept' FROM staff_target ANTI JOIN written USING (employee_id)
 """
+
+UPDATED_VALUES = f"""
+WITH updated AS (SELECT * FROM ({MERGED_STAFF}) WHERE merge_action = 'updated'),
+old AS (
+    FROM (SELECT employee_id, COLUMNS(* EXCLUDE (employee_id, job_ts))::VARCHAR FROM staff_target)
+    UNPIVOT INCLUDE NULLS (held FOR column_name IN (* EXCLUDE employee_id))
+),
+new AS (
+    FROM (SELECT employee_id, COLUMNS(* EXCLUDE employee_id)::VARCHAR FROM updated)
+    UNPIVOT INCLUDE NULLS (sent FOR column_name IN (* EXCLUDE employee_id))
+)
+SELECT column_name,
+       count(employee_id) FILTER (held IS NOT DISTINCT FROM sent) AS unchanged,
+       count(sent) FILTER (held IS NULL) AS filled,
+       count(*) FILTER (held <> sent) AS replaced,
+       count(held) FILTER (sent IS NULL) AS blanked
+FROM (DESCRIBE SELECT * EXCLUDE (employee_id, job_ts) FROM staff_target)
+LEFT JOIN (old JOIN new USING (employee_id, column_name)) USING (column_name)
+GROUP BY column_name
+"""

@@ -18,7 +18,7 @@ from loadbay.queries.datasets import (
     staff_schema,
 )
 from loadbay.streaming import loads, running_results
-from loadbay.streaming.landing import replay
+from loadbay.streaming.replay import replay
 from loadbay.workspace import new_folder
 
 _TYPED_IN_NUMBERS = T.StructType().add("grade", "integer").add("salary", T.DecimalType(10, 2))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from loadbay import filesystem
+from loadbay.functions.columns import named
 from loadbay.operators.frames import literal_table
 from loadbay.operators.schema_gate import require_same_schema
 
@@ -72,12 +73,22 @@ class TableFolder:
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows that have the table's column names and types, in any order."""
-        schema = self.schema if self._schema or self.commits() else rows.schema
-        require_same_schema(rows.schema, schema)
-        version = new_version()
-        self.stage(rows.to(schema.toNullable()), version)
+        rows, version = self.aligned(rows), new_version()
+        self.stage(rows, version)
         self.publish(version, "append", label)
-        self._schema = schema
+        self._schema = rows.schema
+
+    def compact(self) -> None:
+        """Rewrite the many small files of a long run of appends as one version."""
+        self.overwrite(self.read())
+
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """The rows with their columns in the table's order. Other names or types are refused."""
+        if self._schema is None and not self.commits():
+            return rows
+        schema = self.schema
+        require_same_schema(rows.schema, schema)
+        return rows.select(*map(named, schema.names))
 
     def stage(self, rows: DataFrame, version: str, partition_by: Sequence[str] = ()) -> str:
         """Add rows to a version that is not yet published, and return the folder that holds them."""

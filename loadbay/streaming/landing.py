@@ -1,76 +1,29 @@
-"""Landing folders: reading one as a stream, and replaying a stored table through one."""
-
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from typing import Literal, NamedTuple
+"""Reading a landing folder as a stream. Files may land at any depth, but must appear complete."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
-from loadbay.filesystem import join, list_names, make_folder, move
-from loadbay.functions.columns import row_in_task
-from loadbay.sources.text_files import with_byte_order_mark
-from loadbay.streaming.micro_batches import StreamJob
-from loadbay.workspace import new_folder, scratch_folder
-
-FileFormat = Literal["text", "parquet"]
-_LINES = T.StructType().add("line", "string")
-
-
-def watch_folder(
-    spark: SparkSession,
-    folder: str,
-    files_per_batch: int,
-    file_format: FileFormat = "text",
-    schema: T.StructType = _LINES,
-) -> DataFrame:
-    """The rows of the files that land anywhere below a folder. Files must appear complete."""
-    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
-    return spark.readStream.load(str(folder), file_format, schema, **options)
-
-
-class Replay(NamedTuple):
-    """The stream to build a job on, and the function that runs this job over all deliveries."""
-
-    stream: DataFrame
-    feed: Callable[[StreamJob], None]
+# By default Spark ignores a file that was modified a week before the newest one. A delivery that
+# keeps its time while it is moved here can well be that old.
+_ANY_AGE = "36500d"
 
 
-@contextmanager
-def replay(
-    rows: DataFrame, file_format: FileFormat = "parquet", runs: int = 2, batches_per_run: int = 2
-) -> Iterator[Replay]:
-    """Deliver a stored table to a streaming job piece by piece, for backfills and rehearsals.
+def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True
+    )
 
-    The rows are dealt out, unchanged, to one delivery of files per batch. For each run, its
-    deliveries land, and the job starts from its checkpoint, catches up and stops. The text
-    format is for a table with the one column ``line``.
-    """
-    spark = rows.sparkSession
-    with scratch_folder(spark, "replay") as folder:
-        waiting, landing = join(folder, "waiting"), join(folder, "landing")
-        _deal(rows, runs * batches_per_run, waiting, file_format)
-        make_folder(spark, landing)
-        deliveries = list_names(spark, waiting)
-        file_counts = [len(list_names(spark, join(waiting, name))) for name in deliveries]
 
-        def feed(job: StreamJob) -> None:
-            checkpoint = new_folder(spark, "stream")
-            for first in range(0, len(deliveries), batches_per_run):
-                for name in deliveries[first : first + batches_per_run]:
-                    move(spark, join(waiting, name), join(landing, name))
-                job.catch_up(checkpoint)
+def watch_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """Each ``line`` of the text or CSV files that land in a folder, with its ``file_name``."""
+    lines = _reader(spark, files_per_batch).text(str(folder))
+    return lines.select("_metadata.file_name", F.col("value").alias("line"))
 
-        stream = watch_folder(spark, landing, max(file_counts, default=1), file_format, rows.schema)
-        yield Replay(stream, feed)
 
-
-def _deal(rows: DataFrame, deliveries: int, folder: str, file_format: FileFormat) -> None:
-    position = F.col("_position")
-    dealt = rows.withColumn("_position", row_in_task())
-    dealt = dealt.withColumn("delivery_no", position % deliveries)
-    if file_format == "text":
-        line = with_byte_order_mark(F.col("line"), opens_file=position < deliveries)
-        dealt = dealt.withColumn("line", line).sortWithinPartitions("delivery_no", position)
-    dealt.drop("_position").write.save(folder, file_format, partitionBy="delivery_no")
+def watch_rows(
+    spark: SparkSession, folder: str, files_per_batch: int, schema: T.StructType
+) -> DataFrame:
+    """The rows of the Parquet files that land in a folder, under their declared schema."""
+    return _reader(spark, files_per_batch).schema(schema).parquet(str(folder))

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from loadbay.functions.columns import named
 from loadbay.operators.records import (
     rejected_lines,
     skip_blank_lines,
@@ -27,30 +28,27 @@ def append_once(table: TableFolder, rows: DataFrame, label: str) -> bool:
 
 
 def with_quarantine(
-    lines: DataFrame,
+    validated: DataFrame,
     schema: T.StructType,
     quarantine: TableFolder,
     store: Callable[[DataFrame, str], object],
 ) -> StreamJob:
-    """Validate streamed lines, pass each batch to ``store``, and append bad lines to a quarantine.
+    """Pass each batch of validated lines to ``store``, and append its bad lines to a quarantine.
 
-    Either table remembers its own labels, so a replay completes whichever write is missing.
+    Either table remembers its own labels, so a replay completes whichever write is missing. The
+    batch is not cached: parsing it for each write is quicker than building the cache.
     """
 
     def store_both(batch: DataFrame, label: str) -> None:
-        batch.persist()
-        try:
-            run_together(
-                lines.sparkSession,
-                [
-                    lambda: store(batch, label),
-                    lambda: append_once(quarantine, rejected_lines(batch, schema), label),
-                ],
-            )
-        finally:
-            batch.unpersist()
+        run_together(
+            validated.sparkSession,
+            [
+                lambda: store(batch, label),
+                lambda: append_once(quarantine, rejected_lines(batch, schema), label),
+            ],
+        )
 
-    return StreamJob(validate_lines(skip_blank_lines(lines), schema), store_both)
+    return StreamJob(validated, store_both)
 
 
 def load_lines(
@@ -58,16 +56,20 @@ def load_lines(
     schema: T.StructType,
     target: TableFolder,
     quarantine: TableFolder,
+    *,
+    repair: bool = False,
     report: Callable[[LoadReport], None] = print,
 ) -> StreamJob:
     """Append valid lines to the target and the others to the quarantine, reporting each batch."""
 
     def store(batch: DataFrame, label: str) -> None:
         meter = LoadMeter(target.name)
-        if append_once(target, meter.writing(valid_records(meter.reading(batch))), label):
+        records = valid_records(meter.reading(batch)).select(*map(named, schema.names))
+        if append_once(target, meter.writing(records), label):
             report(meter.report())
 
-    return with_quarantine(lines, schema, quarantine, store)
+    validated = validate_lines(skip_blank_lines(lines), schema, repair=repair)
+    return with_quarantine(validated, schema, quarantine, store)
 
 
 def load_extract(

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from loadbay.functions.columns import named
 from loadbay.operators.changes import latest_per_key
 from loadbay.operators.conform import cast_losses_by_group
-from loadbay.operators.records import valid_records
+from loadbay.operators.records import skip_blank_lines, valid_records, validate_lines
 from loadbay.operators.run_metrics import combine_counters, event_counters
 from loadbay.operators.words import count_words
 from loadbay.sources.table_folder import TableFolder
@@ -67,7 +67,8 @@ def latest_records(
     def store(batch: DataFrame, label: str) -> None:
         latest.merge(valid_records(batch).select(*map(named, stored.names)), label)
 
-    return with_quarantine(lines, schema, quarantine, store), latest
+    validated = validate_lines(skip_blank_lines(lines), schema)
+    return with_quarantine(validated, schema, quarantine, store), latest
 
 
 def run_counters(

@@ -40,10 +40,9 @@ class RunningTable:
     def read(self) -> DataFrame:
         """The result over all batches so far."""
         rows = self.table.read()
-        return self.combine(rows) if self._has_appends() else rows
-
-    def _has_appends(self) -> bool:
-        return any(commit.mode == "append" for commit in self.table.commits())
+        # All commits count, since the stream may have rewritten the table after the line above.
+        was_appended_to = any(commit.mode == "append" for commit in self.table.commits())
+        return self.combine(rows) if was_appended_to else rows
 
     def _is_rewrite_due(self) -> bool:
         folders = self.table.live_folders()

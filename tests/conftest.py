@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # A zone with summer time, so that any reliance on a UTC session shows.
             "spark.sql.session.timeZone": "America/New_York",
+            # Generated code that does not compile must fail, not quietly run ten times slower.
+            "spark.sql.codegen.fallback": "false",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.ui.showConsoleProgress": "false",

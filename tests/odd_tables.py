@@ -49,6 +49,13 @@ _FILES = [
         f"7,A,{NOON},1,1e3",
         f'{BOM}7,"A",{NOON},1,1',
     ]),
+    ("spreadsheet.csv", "north", JULY, [
+        f"30;Doe, J\\o;{NOON};1.0;",
+        f'31,"Roe, \\"R\\"", {NOON}\t, 2 ,-3.00,,',
+        '32,A,,,,""',
+        "33.,A,,.0,1.05",
+        " ;A;;;",
+    ]),
     ("correction.csv", "south", SEPTEMBER, [f"1,Ann B,{NOON},2,", "1,Ann C,,,"]),
     ("outdated.csv", "south", JULY, [f"1,Ann Z,{NOON},3,3", f"6,Same,{NOON},1,1"]),
     ("at cutoff=%20.csv", "south", CUTOFF, ["8,True,1.5,3000000000,1e3", "9,FALSE,2,4,.5"]),
@@ -197,6 +204,9 @@ ROWS = {
         *_load("empty name", 1, source=["a", ""], target=["a"]),
         *_load("empty name", 2, source=["", "", "a:int:yes:{ }"], target=["a"]),
         *_load("swapped", 1, source=["a:int:no", "a:date"], target=["a:int", "a:date:no"]),
+        *_load("numbers", 1, source=["a", "b"], target=["a:decimal(12,2)", "b:decimal(11,2)"]),
+        *_load("numbers", 2, source=["a", "b:bigint"], target=["a:double", "b:double", "c:int:no"]),
+        *_load("numbers", 3, source=["a:decimal(9,0)", "b:decimal(10,0)"], target=["a", "b"]),
         *_load("other side", 1, Source=["a"]),
     ],
     "run_events": [

@@ -40,9 +40,11 @@ EXPECTED = {
     csv_files.csv_infer_types: csv_files_sql.TYPES_PER_FILE,
     csv_files.csv_export_table: csv_files_sql.EXPORTED_HIRES,
     csv_files.csv_export_no_overwrite: csv_files_sql.EXPORT_SIZES,
+    csv_files.csv_export_reconciliation: csv_files_sql.INTACT_COLUMNS,
     csv_files.csv_roundtrip_lossless: csv_files_sql.UNCHANGED_EXTRACT,
     csv_files.people_csv_roundtrip: csv_files_sql.EXPORTED_PEOPLE,
     hires.delivery_quality_report: hires_sql.LINE_QUALITY_PER_FILE,
+    hires.hires_repair_rejected: hires_sql.REPAIRED_LINES,
     hires.resent_files: hires_sql.FILE_COPIES,
     hires.hires_overwrite_preview: hires_sql.OVERWRITE_EFFECTS,
     hires.hires_duplicate_ids: hires_sql.DUPLICATE_IDS,
@@ -53,8 +55,10 @@ EXPECTED = {
     history.schema_gate_verdicts: history_sql.GATE_VERDICTS,
     history.schema_column_delta: history_sql.UNBALANCED_NAMES,
     history.schema_field_delta: history_sql.UNBALANCED_DEFINITIONS,
+    history.schema_conform_forecast: history_sql.CONFORM_EFFECTS,
     history.schema_drift_history: history_sql.SOURCE_DRIFT,
     history.run_record_totals: history_sql.RUN_TOTALS,
+    history.run_daily_health: history_sql.DAILY_RUN_HEALTH,
     loads.load_hr_tables: loads_sql.LOADED_TABLES,
     loads.load_metrics: loads_sql.RECORD_COUNTS,
     loads.load_resume_after_stop: loads_sql.ROWS_THROUGH_RESTART,
@@ -72,6 +76,7 @@ EXPECTED = {
     staff.conform_mixed_layouts: staff_sql.HIRES_AND_PEOPLE_AS_STAFF,
     staff.staff_prepare_and_load: staff_sql.PREPARED_STAFF,
     staff.staff_upsert: staff_sql.MERGED_STAFF,
+    staff.staff_upsert_preview: staff_sql.UPDATED_VALUES,
     streams.stream_load_hires: streams_sql.ALL_VALID_HIRES,
     streams.stream_hires_upsert: streams_sql.LATEST_HIRES,
     streams.stream_staff_prepare: staff_sql.PREPARED_STAFF,
