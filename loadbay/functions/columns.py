@@ -1,10 +1,8 @@
-"""Addressing columns and rows, and helpers for aggregates over very many of them."""
+"""Addressing columns, and helpers for aggregates over very many rows."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# monotonically_increasing_id() keeps the row number in its low 33 bits.
-_ROW_NUMBER_MASK = (1 << 33) - 1
 _MERGE_LANES = 512
 
 
@@ -13,11 +11,6 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def row_in_task() -> Column:
-    """The row's position within its partition, from 0."""
-    return F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_MASK)
-
-
 def merge_lane() -> Column:
     """A grouping key that lets per-task sketches be merged in two steps.
 

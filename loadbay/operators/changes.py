@@ -54,6 +54,11 @@ def newer_changes(
     )
 
 
+def untouched_rows(current: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The table's rows whose key no change has, including all those without a key."""
+    return current.join(changes.select(named(key)), key, "left_anti").to(current.schema)
+
+
 def changed_values(changes: DataFrame, current: DataFrame, key: str) -> DataFrame:
     """Per column of the changes, what they do to the stored values of the rows that they update.
 

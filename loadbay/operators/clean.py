@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadbay.functions import text, times
+from loadbay.functions.casts import cast_leniently
 from loadbay.operators.frames import rewrite_values
 
 # Database kinds whose bulk loader takes the text 'null' for a missing value.
@@ -69,6 +70,9 @@ def add_stamp(rows: DataFrame) -> DataFrame:
 
 
 def renew_stamp(rows: DataFrame) -> DataFrame:
-    """Set the table's stamp to the job's time. A table without a stamp stays as it is."""
+    """Set the table's stamp, if it has one, to the job's time. The column keeps its type."""
     name = stamp_column(rows)
-    return rows.withColumn(name, F.current_timestamp()) if name else rows
+    if name is None:
+        return rows
+    now = cast_leniently(F.current_timestamp(), T.TimestampType(), rows.schema[name].dataType)
+    return rows.withColumn(name, now)

@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 Rules = Mapping[type[T.DataType], Callable[[Column], Column]]
 # One row of output: its column names, each with a column or a plain value.
 Record = Mapping[str, object]
+# monotonically_increasing_id() keeps the row number in its low 33 bits.
+_ROW_NUMBER_MASK = (1 << 33) - 1
 
 
 def text_columns(rows: DataFrame) -> list[str]:
@@ -90,6 +92,13 @@ def evaluated_once(columns: Mapping[str, Column]) -> Column:
     return as_rows([columns])
 
 
+def with_row_in_task(rows: DataFrame, name: str) -> DataFrame:
+    """Add each row's position within its partition, from 0."""
+    position = F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_MASK)
+    # In a plain projection, Spark would number a small local table before it splits it into tasks.
+    return rows.select("*", evaluated_once({name: position}))
+
+
 def literal_table(
     spark: SparkSession, rows: Sequence[Sequence[object]], schema: T.StructType | str
 ) -> DataFrame:

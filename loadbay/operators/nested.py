@@ -1,6 +1,6 @@
 """Converting between nested records and the flat rows that CSV files and SQL tables hold."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,16 +20,17 @@ def flat_schema(schema: T.StructType) -> T.StructType:
 
 def flatten(rows: DataFrame) -> DataFrame:
     """Replace each struct by its fields, at any depth. A null struct gives null fields."""
+    return rows.select(*_leaves(rows.schema, named))
 
-    def leaves(value: Column, field: T.StructField) -> Iterator[Column]:
+
+def _leaves(schema: T.StructType, value_of: Callable[[str], Column]) -> Iterator[Column]:
+    for field in schema:
+        value = value_of(field.name)
         if isinstance(field.dataType, T.StructType):
-            for inner in field.dataType:
-                yield from leaves(value[inner.name], inner)
+            yield from _leaves(field.dataType, value.getField)
         else:
             yield value.alias(field.name)
 
-    return rows.select(*(leaf for field in rows.schema for leaf in leaves(named(field.name), field)))
-
 
 def nest(flat: DataFrame, schema: T.StructType) -> DataFrame:
     """Arrange flat columns, by position, in the schema's structs. No struct is ever null."""

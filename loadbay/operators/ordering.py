@@ -12,13 +12,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.functions.columns import row_in_task
+from loadbay.operators.frames import with_row_in_task
 from loadbay.workspace import freeze_partitions
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = ordered.withColumns({"_slice": F.spark_partition_id(), "_row": row_in_task()})
+    numbered = with_row_in_task(ordered, "_row").withColumn("_slice", F.spark_partition_id())
     return freeze_partitions(numbered)
 
 

@@ -52,7 +52,8 @@ def load_with_inferred_types(
     meters = {name: LoadMeter(name) for name in layouts}
 
     def read(name: str) -> DataFrame:
-        return apply_inferred_types(read_named(spark, input_path(input_folder, name), layouts[name]))
+        fields = read_named(spark, input_path(input_folder, name), layouts[name])
+        return apply_inferred_types(fields)
 
     tables = dict(zip(layouts, run_together(spark, (partial(read, name) for name in layouts))))
     if preview_rows:

@@ -13,6 +13,7 @@ from loadbay.operators.changes import (
     latest_per_key,
     lookup_changes,
     newer_changes,
+    untouched_rows,
 )
 from loadbay.operators.clean import stamp_column
 from loadbay.operators.records import (
@@ -47,7 +48,7 @@ def apply_changes(table: TableFolder, changes: DataFrame, key: str) -> DataFrame
     if not changed.inputFiles():
         return current.withColumn(ACTION, F.lit("kept"))
     # With both sides read from files, adaptive execution is free to split a hot key of the table.
-    untouched = current.join(changed.select(named(key)), key, "left_anti").to(current.schema)
+    untouched = untouched_rows(current, changed, key)
     kept = reader.schema(current.schema).parquet(table.stage(untouched, version))
     table.publish(version, "overwrite")
     return changed.unionByName(kept.withColumn(ACTION, F.lit("kept")))

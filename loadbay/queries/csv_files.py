@@ -30,9 +30,9 @@ def csv_read_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of each delivered file, to see which would change the table's schema."""
-    line, names = F.col("line"), HIRE_RECORD.names
+    lines, line, names = read_table(spark, data_dir, "hire_lines"), F.col("line"), HIRE_RECORD.names
     # Blank lines are emptied, not dropped, so that a file of nothing else is still listed.
-    lines = read_table(spark, data_dir, "hire_lines").withColumn("line", F.when(~is_blank(line), line))
+    lines = lines.withColumn("line", F.when(~is_blank(line), line))
     fields = split_lines(lines, len(names)).select("file_name", *positional_names(len(names)))
     return infer_types(fields.toDF("file_name", *names), names, by=["file_name"])
 

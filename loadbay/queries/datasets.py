@@ -97,10 +97,8 @@ def land_delivery(spark: SparkSession, data_dir: str, input_folder: str) -> None
         "jobs": lookups.where(F.col("feed") == "jobs"),
         "departments": lookups.where(F.col("feed") == "departments"),
     }
-    run_together(
-        spark,
-        (partial(write_lines, lines, input_path(input_folder, name)) for name, lines in inputs.items()),
-    )
+    writes = (partial(write_lines, inputs[name], input_path(input_folder, name)) for name in inputs)
+    run_together(spark, writes)
 
 
 def land_lines(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -17,7 +17,8 @@ from loadbay.workspace import materialize, new_folder
 
 
 def _loaded_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("hired_employees", "departments", "jobs")]
+    names = ("hired_employees", "departments", "jobs")
+    return [read_table(spark, data_dir, name) for name in names]
 
 
 def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hires_overwrite_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees that an overwrite with the delivered files would add, remove or change."""
-    delivered = valid_records(validate_lines(read_table(spark, data_dir, "hire_lines"), HIRE_RECORD))
+    lines = read_table(spark, data_dir, "hire_lines")
+    delivered = valid_records(validate_lines(lines, HIRE_RECORD))
     return keys.overwrite_effects(read_table(spark, data_dir, "hired_employees"), delivered, "id")
 
 

@@ -54,7 +54,8 @@ QUALIFY file_name <> original_file
 """
 
 OVERWRITE_EFFECTS = f"""
-WITH old AS (SELECT id, list_sort(list(row({HIRE_COLUMNS}))) AS held FROM hired_employees GROUP BY id),
+WITH
+old AS (SELECT id, list_sort(list(row({HIRE_COLUMNS}))) AS held FROM hired_employees GROUP BY id),
 new AS (SELECT id, list_sort(list(row({HIRE_COLUMNS}))) AS sent FROM {VALID_HIRES} GROUP BY id)
 SELECT id,
        CASE WHEN held IS NULL THEN 'added' WHEN sent IS NULL THEN 'removed' ELSE 'changed' END

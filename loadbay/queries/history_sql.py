@@ -69,7 +69,7 @@ wanted AS (
     FROM (FROM target EXCEPT ALL FROM source) GROUP BY ALL
 ),
 required AS (
-    SELECT DISTINCT table_name, load_id, column_name, true AS is_required
+    SELECT DISTINCT table_name, load_id, column_name, data_type AS target_type, true AS is_required
     FROM schema_fields WHERE side = 'target' AND NOT is_nullable
 ),
 -- The exact number types, with the bound of their values and their digits after the point.
@@ -93,7 +93,7 @@ SELECT table_name, load_id, column_name, source_type, target_type,
                 THEN 'widened'
             ELSE 'narrowed' END AS effect
 FROM offered FULL JOIN wanted USING (table_name, load_id, column_name)
-LEFT JOIN required USING (table_name, load_id, column_name)
+LEFT JOIN required USING (table_name, load_id, column_name, target_type)
 LEFT JOIN exact s ON s.data_type = source_type
 LEFT JOIN exact t ON t.data_type = target_type
 """

@@ -80,8 +80,8 @@ class _StoppingTable(TableFolder):
 
 def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a restart: stop a load in its second table, resume it, and count rows throughout."""
-    copies = run_together(spark, (partial(stored_copy, spark, data_dir, name) for name in HR_LAYOUTS))
-    targets = dict(zip(HR_LAYOUTS, copies))
+    copying = (partial(stored_copy, spark, data_dir, name) for name in HR_LAYOUTS)
+    targets = dict(zip(HR_LAYOUTS, run_together(spark, copying)))
     status = LoadStatus(spark, new_folder(spark, "status"))
 
     def row_counts() -> list[int]:
@@ -116,7 +116,7 @@ def load_hires_validated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hires_append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each file once over three runs, the first as of 15 August 2024; account for every file."""
+    """Load each file once over three runs, the first as of 15 August 2024, and list the files."""
     lines = read_table(spark, data_dir, "hire_lines")
     target = new_table(spark, "hires", T.StructType([lines.schema["file_name"], *HIRE_RECORD]))
     ledger = new_table(spark, "loaded_files", LEDGER_SCHEMA)

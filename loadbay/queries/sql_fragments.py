@@ -16,41 +16,50 @@ FIELDS = rf"""list_transform(
 
 
 def cleaned(text: str, keep: str = "") -> str:
+    """The text without non-printable characters, other than those in ``keep``."""
     return f"regexp_replace({text}, '[^{PRINTABLE}{keep}]', '', 'g')"
 
 
 def guarded(text: str) -> str:
+    """The text, with a space appended if it is exactly ``null``."""
     return f"CASE WHEN {text} = 'null' THEN 'null ' ELSE {text} END"
 
 
 def stripped(text: str) -> str:
+    """The text without characters up to U+0020 at either end."""
     return rf"regexp_replace({text}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 
 
 def as_exported(text: str) -> str:
+    """The text as it comes back from a plain CSV export."""
     return f"nullif({stripped(text)}, '')"
 
 
 def in_utc(instant: str) -> str:
+    """What a UTC clock shows at the instant."""
     return f"make_timestamp(epoch_us({instant}))"
 
 
 def cut_toward_epoch(instant: str) -> str:
+    """The nearest whole second in the direction of 1970."""
     return f"make_timestamptz(epoch_us({instant}) - epoch_us({instant}) % 1000000)"
 
 
 def strict_integer(text: str, sql_type: str = "BIGINT") -> str:
+    """The integer, if the text is nothing but an optional sign and digits."""
     return (
         rf"CASE WHEN regexp_full_match({text}, '[+-]?\d+') THEN try_cast({text} AS {sql_type}) END"
     )
 
 
 def strict_instant(text: str) -> str:
+    """The instant, if the text is one like ``2023-04-05T06:07:08Z``."""
     shape = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{3})?Z"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_cast({text} AS TIMESTAMPTZ) END"
+    return f"if(regexp_full_match({text}, '{shape}'), try_cast({text} AS TIMESTAMPTZ), NULL)"
 
 
 def lenient_integer(text: str, sql_type: str = "INTEGER") -> str:
+    """A typed-in number without its padding and fraction."""
     whole = rf"regexp_replace({stripped(text)}, '^([+-]?)(\d*).*', '\10\2')"
     return (
         f"CASE WHEN regexp_full_match({stripped(text)}, '{DECIMAL}') "
@@ -59,6 +68,7 @@ def lenient_integer(text: str, sql_type: str = "INTEGER") -> str:
 
 
 def lenient_money(text: str) -> str:
+    """A typed-in number, rounded to cents."""
     cents = f"round(try_cast({stripped(text)} AS DECIMAL(38, 20)), 2)"
     return (
         f"CASE WHEN regexp_full_match({stripped(text)}, '{NUMBER}') "
@@ -67,16 +77,19 @@ def lenient_money(text: str) -> str:
 
 
 def words_in(lines: str, carried: str = "") -> str:
+    """A table of the words of the lines. ``carried`` lists further columns, each with a comma."""
     return f"""(SELECT {carried} unnest(string_split(rtrim(line, ' '), ' ')) AS word
                 FROM {lines} WHERE NOT regexp_full_match(line, ' +'))"""
 
 
 def long_form(table: str, columns: tuple[str, ...]) -> str:
+    """A table of ``column_name`` and ``value`` with one row per cell."""
     selects = (f"SELECT '{name}' AS column_name, {name} AS value FROM {table}" for name in columns)
     return f"({' UNION ALL '.join(selects)})"
 
 
 def validated_hires(lines_with_fields: str) -> str:
+    """The typed hire and its ``reason`` for each row of a table with the list of fields ``f``."""
     return f"""(
     SELECT *,
            CASE WHEN len(f) <> 5 THEN 'field_count'

@@ -82,7 +82,7 @@ def conform_mixed_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staff_prepare_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, truncate, conform, stamp and check the extract, and load it over a staff table copy."""
+    """Clean, truncate, conform, stamp and check the extract; load it over a staff table copy."""
     target = Warehouse(spark, new_folder(spark, "tables")).table("staff_copy")
     target.overwrite(read_table(spark, data_dir, "staff_target"))
     extract = read_table(spark, data_dir, "staff_extract")

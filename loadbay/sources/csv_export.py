@@ -50,11 +50,12 @@ def export_csv(
     if single_file:
         # Unlike coalesce, this leaves the work before the write parallel.
         rows = rows.repartition(1)
-    # Unquoted text could open a file with U+FEFF, which readers drop as a byte order mark.
-    starts_with_text = isinstance(rows.schema[0].dataType, T.StringType)
+    # Unquoted, text could open a file with U+FEFF, which readers drop as a byte order mark, and
+    # the null of a single column would be a blank line, which they skip.
+    quote_all = isinstance(rows.schema[0].dataType, T.StringType) or len(rows.schema) == 1
     options = _LOSSLESS if lossless else _PLAIN
     try:
-        rows.write.options(**options).csv(path, mode="errorifexists", quoteAll=starts_with_text)
+        rows.write.options(**options).csv(path, mode="errorifexists", quoteAll=quote_all)
     except (PySparkException, Py4JJavaError) as error:
         raise ExportError(f"could not write export {name!r} to {path}") from error
     return path

@@ -12,6 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from loadbay.filesystem import escape_glob
 from loadbay.operators.records import positional_names, skip_blank_lines, split_lines, typed_fields
 from loadbay.sources.text_files import read_lines
 
@@ -24,7 +25,7 @@ def _text_fields(lines: DataFrame, width: int) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, path: str, width: int | None = None) -> DataFrame:
-    """Every field as text, named ``_c0``, ``_c1``... By default, as many as the first record has."""
+    """The fields as text, named ``_c0``, ``_c1``... By default as many as the first record has."""
     lines = read_lines(spark, path)
     return _text_fields(lines, width or len(spark.read.csv(str(path)).columns))
 
@@ -54,6 +55,6 @@ def read_sample(
     file_count = max(_MIN_SAMPLED_FILES, math.ceil(len(files) * fraction))
     if file_count < len(files):
         drawn = random.Random(seed).sample(files, file_count)
-        lines = spark.read.text([unquote(file) for file in drawn]).toDF("line")
+        lines = spark.read.text([escape_glob(unquote(file)) for file in drawn]).toDF("line")
         fraction = min(1.0, fraction * len(files) / file_count)
     return _text_fields(lines.sample(float(fraction), seed), len(names)).toDF(*names)

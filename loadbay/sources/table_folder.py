@@ -91,7 +91,7 @@ class TableFolder:
         return rows.select(*map(named, schema.names))
 
     def stage(self, rows: DataFrame, version: str, partition_by: Sequence[str] = ()) -> str:
-        """Add rows to a version that is not yet published, and return the folder that holds them."""
+        """Add rows to a version that is not yet published, and return their folder."""
         folder = filesystem.join(self.path, version, uuid.uuid4().hex[:8])
         rows.write.partitionBy(*partition_by).parquet(folder)
         return folder

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay import filesystem
-from loadbay.functions.columns import row_in_task
+from loadbay.operators.frames import with_row_in_task
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -27,4 +27,6 @@ def with_byte_order_mark(line: Column, opens_file: Column) -> Column:
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Lay the lines out in a new folder, as one file per partition."""
-    lines.select(with_byte_order_mark(F.col("line"), row_in_task() == 0)).write.text(str(path))
+    line = with_byte_order_mark(F.col("line"), opens_file=F.col("position") == 0)
+    numbered = with_row_in_task(lines.select("line"), "position")
+    numbered.select(line).write.option("maxRecordsPerFile", 0).text(str(path))

@@ -75,6 +75,6 @@ def load_lines(
 def load_extract(
     extract: DataFrame, target: TableFolder, database_kind: str | None = None
 ) -> StreamJob:
-    """Prepare a streamed extract and append it. A schema mismatch is raised here, before the start."""
+    """Prepare a streamed extract and append it. A schema mismatch is raised before the start."""
     prepared = prepare(extract, target.schema, database_kind)
     return StreamJob(prepared, lambda batch, label: append_once(target, batch, label))

@@ -22,7 +22,7 @@ class StreamJob:
     settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-        """Start or resume the job: at an interval like ``"1 minute"``, or until it has caught up."""
+        """Start or resume the job, at an interval like ``"1 minute"`` or just to catch up."""
         spark = self.stream.sparkSession
 
         def store_batch(batch: DataFrame, number: int) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.filesystem import join, list_names, make_folder, move
-from loadbay.functions.columns import row_in_task
+from loadbay.operators.frames import with_row_in_task
 from loadbay.sources.text_files import with_byte_order_mark
 from loadbay.streaming.landing import watch_lines, watch_rows
 from loadbay.streaming.micro_batches import StreamJob
@@ -58,8 +58,7 @@ def replay(
 
 def _deal(rows: DataFrame, deliveries: int, folder: str, file_format: FileFormat) -> None:
     position = F.col("_position")
-    dealt = rows.withColumn("_position", row_in_task())
-    dealt = dealt.withColumn("delivery_no", position % deliveries)
+    dealt = with_row_in_task(rows, "_position").withColumn("delivery_no", position % deliveries)
     if file_format == "text":
         line = with_byte_order_mark(F.col("line"), opens_file=position < deliveries)
         dealt = dealt.withColumn("line", line).sortWithinPartitions("delivery_no", position)
