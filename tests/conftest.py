@@ -1,9 +1,12 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
-from loadbay.session import build_session
+from loadbay.session import build_session, temporary_settings
+from loadbay.sources.sql_database import SqlDatabase
+from loadbay.sources.table_folder import TableFolder
 from tests import odd_tables
 
 
@@ -13,7 +16,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "loadbay-tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # A zone with summer time, so that any reliance on a UTC session shows.
@@ -31,6 +35,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """The session, kept from merging the small shuffles of a test into one task."""
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield spark
+
+
 @pytest.fixture(autouse=True)
 def no_configured_database(monkeypatch):
     """Keep the tests away from a database that the developer's shell points to."""
@@ -56,3 +67,17 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture(params=["generated", "odd", "empty"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def new_table(spark, tmp_path):
+    """Opens the table folder of a name, each time as a newly started job would."""
+    return lambda name, schema=None: TableFolder(spark, tmp_path / name, schema)
+
+
+@pytest.fixture
+def database(spark):
+    """An empty SQL database with the schema ``common``, embedded in the session's own JVM."""
+    embedded = SqlDatabase(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
+    embedded.execute(spark, "CREATE SCHEMA common")
+    return embedded

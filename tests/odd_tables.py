@@ -74,6 +74,14 @@ _HIRE_LINES = [(0, "marked.csv", "north", JULY, f"{BOM}11,First in file,,,")] +
     for line in lines
 ]
 
+_BOOKS = [
+    [f"{BOM}a b", f"{BOM}a", BOM, f"{BOM} ", "a  b", " a", "a  ", "", "a\tb \t", "a\xa0"],
+    ["   ", " "],
+    ["l k j i h g f e d c b a \N{GRINNING FACE} \N{REPLACEMENT CHARACTER}", "A a, a\xad"],
+    ["\N{GRINNING FACE} \N{REPLACEMENT CHARACTER}", "\x0c", " \x0c "],
+]
+_DOCUMENTS = [None, "", "\n", "\r\n", "\n\r", "a\n\n", "a \r\n b\rc\r", "  \n  ", "a\x85\n", "a"]
+
 _NUMBERS = [
     "12", "12.7", "-3.5", "+007", " 12 ", "\t1\r\n", "\x001", "\x7f1", ".5", "-.5", "5.", ".", "-",
     "", " ", None, "null", "1,200.00", "$5", "4.5e4", "1E-3", "1e", "0.005", "-0.005", "NaN",
@@ -174,17 +182,10 @@ ROWS = {
     ],
     "book_lines": [
         (book_id, line_no, line)
-        for book_id, lines in {
-            1: [f"{BOM}a b", f"{BOM}a", BOM, f"{BOM} ", "a  b", " a", "a  ", "", "a\tb \t", "a\xa0"],
-            2: ["   ", " "],
-            3: ["l k j i h g f e d c b a \N{GRINNING FACE} \N{REPLACEMENT CHARACTER}", "A a, a\xad"],
-            4: ["\N{GRINNING FACE} \N{REPLACEMENT CHARACTER}", "\x0c", " \x0c "],
-        }.items()
+        for book_id, lines in enumerate(_BOOKS, start=1)
         for line_no, line in enumerate(lines, start=1)
     ],
-    "documents": list(
-        enumerate([None, "", "\n", "\r\n", "\n\r", "a\n\n", "a \r\n b\rc\r", "  \n  ", "a\x85\n", "a"])
-    ),
+    "documents": list(enumerate(_DOCUMENTS)),
     "staff_extract": _STAFF_EXTRACT,
     "staff_target": [
         (1, 1, "One", 1, Decimal("1.00"), JULY, JULY, "old", "CC-1", JULY),

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -14,8 +15,12 @@ def utc(text):
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
+def schema_of(ddl):
+    return T.StructType.fromDDL(ddl)
+
+
 def arrow_table(rows, ddl):
-    schema = to_arrow_schema(T.StructType.fromDDL(ddl))
+    schema = to_arrow_schema(schema_of(ddl))
     columns = [[row[position] for row in rows] for position in range(len(schema))]
     return pa.Table.from_arrays(columns, schema=schema)
 
@@ -62,8 +67,26 @@ def assert_equals_sql(rows, sql, data_dir):
         database.register("actual", rows.toArrow())
         database.execute(f"CREATE TABLE expected AS {sql}")
         actual, expected = database.sql("FROM actual"), database.sql("FROM expected")
-        assert dict(zip(actual.columns, actual.types)) == dict(zip(expected.columns, expected.types))
-        assert actual.columns == expected.columns
+        assert (actual.columns, actual.types) == (expected.columns, expected.types)
         surplus = database.sql("FROM actual EXCEPT ALL FROM expected").limit(5).fetchall()
         missing = database.sql("FROM expected EXCEPT ALL FROM actual").limit(5).fetchall()
         assert not surplus and not missing, f"surplus: {surplus}\nmissing: {missing}"
+
+
+class Stop(Exception):
+    """Stands for a job that is killed at this point."""
+
+
+def stop(*_, **__):
+    raise Stop
+
+
+def failing_once(rows):
+    """The same rows, from tasks whose first attempt dies after it has delivered all of them."""
+
+    def deliver(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a failure made up for the test")
+
+    return rows.mapInArrow(deliver, rows.schema)
