@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from loadbay import filesystem
 from loadbay.plans.csv_load import LoadStatus, load_resumably, load_with_inferred_types
 from loadbay.plans.extract_load import prepare_and_load
+from loadbay.plans.metrics import job_summary
 from loadbay.plans.word_reports import print_top_words
 from loadbay.queries import (
     cleaning,
@@ -25,9 +26,8 @@ from loadbay.queries import (
     words,
 )
 from loadbay.queries.datasets import HIRE_RECORD, HR_LAYOUTS
-from loadbay.session import build_session
+from loadbay.session import build_session, fit_shuffles
 from loadbay.sources.csv_export import ExportError, export_csv
-from loadbay.sources.table_folder import TableFolder
 from loadbay.sources.warehouse import DEFAULT_SCHEMA, Warehouse
 from loadbay.streaming.landing import watch_lines
 from loadbay.streaming.loads import load_lines
@@ -45,36 +45,40 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    return Warehouse(spark, options.tables_folder, options.schema)
+
+
 def _load_csv(spark: SparkSession, options: Namespace) -> None:
     layouts = {name: columns.split(",") for name, columns in options.table} or HR_LAYOUTS
-    warehouse = Warehouse(spark, options.tables_folder, options.schema)
+    warehouse = _warehouse(spark, options)
     targets = {name: warehouse.table(name) for name in layouts}
     if options.status_folder:
         status = LoadStatus(spark, options.status_folder)
         reports = load_resumably(spark, options.input_folder, layouts, targets, status)
     else:
         reports = load_with_inferred_types(spark, options.input_folder, layouts, targets)
-    print(*reports or ["every table is finished already"], sep="\n")
+    print(job_summary(reports))
 
 
 def _watch_csv(spark: SparkSession, options: Namespace) -> None:
     filesystem.require_inputs(spark, options.landing_folder)
     record = T.StructType.fromDDL(options.record) if options.record else HIRE_RECORD
     lines = watch_lines(spark, options.landing_folder, options.files_per_batch)
-    table = TableFolder(spark, options.table, record)
-    quarantine = TableFolder(spark, options.quarantine)
+    warehouse = _warehouse(spark, options)
+    table, quarantine = warehouse.table(options.table), warehouse.table(f"{options.table}_rejected")
     job = load_lines(lines, record, table, quarantine, repair=options.repair)
     job.start(options.checkpoint, options.interval).awaitTermination()
 
 
 def _prepare_and_load(spark: SparkSession, options: Namespace) -> None:
     filesystem.require_inputs(spark, options.source)
-    target = Warehouse(spark, options.tables_folder, options.schema).table(options.target)
+    target = _warehouse(spark, options).table(options.target)
     print(prepare_and_load(spark.read.parquet(options.source), target, options.database_kind))
 
 
 def _export_csv(spark: SparkSession, options: Namespace) -> None:
-    rows = Warehouse(spark, options.tables_folder, options.schema).table(options.table).read()
+    rows = _warehouse(spark, options).table(options.table).read()
     choices = {"single_file": options.single_file, "lossless": options.lossless}
     print(export_csv(rows, options.output_folder, options.name or options.table, **choices))
 
@@ -85,6 +89,7 @@ def _top_words(spark: SparkSession, options: Namespace) -> None:
 
 def _run(spark: SparkSession, options: Namespace) -> None:
     filesystem.require_inputs(spark, options.data_dir)
+    fit_shuffles(spark, filesystem.size_in_bytes(spark, options.data_dir))
     result = ready_made_jobs()[options.job](spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
@@ -120,10 +125,11 @@ def _parser() -> ArgumentParser:
     load.add_argument("--status-folder", help="load as text, and skip the tables finished there")
     load.set_defaults(action=_load_csv)
 
-    watch = commands.add_parser("watch-csv", help="append CSV files to a table as they land")
+    watch = commands.add_parser(
+        "watch-csv", parents=[warehouse], help="append CSV files to a table as they land"
+    )
     watch.add_argument("landing_folder")
-    watch.add_argument("--table", required=True, help="table folder for the valid lines")
-    watch.add_argument("--quarantine", required=True, help="table folder for the other lines")
+    watch.add_argument("table", help="gets the valid lines; <table>_rejected gets the others")
     watch.add_argument("--checkpoint", required=True, help="where the job remembers its progress")
     watch.add_argument("--record", help="like 'id bigint not null, name string' (default: hires)")
     watch.add_argument("--repair", action="store_true", help="mend harmless faults first")

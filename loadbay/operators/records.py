@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from loadbay.functions.casts import parse_strictly
 from loadbay.functions.columns import named
 from loadbay.functions.repair import mended_field, mended_separators
-from loadbay.functions.text import is_blank
+from loadbay.functions.text import CSV_FIELD, is_blank
 from loadbay.operators.frames import evaluated_once
 
 WRONG_FIELD_COUNT = "field_count"
@@ -35,11 +35,8 @@ def split_lines(lines: DataFrame, width: int, column: str = "line") -> DataFrame
     which gives the same fields in half the time.
     """
     line, names = F.col(column), positional_names(width)
-    # The parser drops a U+FEFF that starts its first input, so every line gets a lead-in field.
-    layout = ", ".join(f"{name} string" for name in ["lead_in", *names, "misfit"])
-    parsed = F.from_csv(F.concat(F.lit(","), line), layout, {"columnNameOfCorruptRecord": "misfit"})
     tokenized = lines.withColumns(
-        {"_plain": F.split(line, ","), "_quoted": F.when(line.contains('"'), parsed)}
+        {"_plain": F.split(line, ","), "_quoted": F.when(line.contains('"'), _parsed(line, names))}
     )
     plain, quoted, empty = F.col("_plain"), F.col("_quoted"), F.lit("")
     is_plain = quoted.isNull()
@@ -51,6 +48,16 @@ def split_lines(lines: DataFrame, width: int, column: str = "line") -> DataFrame
     return tokenized.withColumns({**fields, "width_ok": width_ok}).drop("_plain", "_quoted")
 
 
+def _parsed(line: Column, names: list[str]) -> Column:
+    """A struct of the named fields, in which ``misfit`` is null if the line has just as many."""
+    # The parser fails on a line of some 20,000 fields, such as a file that lost its line breaks.
+    # One empty field tells it just as well that there is a surplus.
+    line = F.regexp_replace(line, rf"^((?:{CSV_FIELD},){{{len(names)}}})(?s:.*+)", "$1")
+    # It also drops a U+FEFF that starts its first input, so every line gets a lead-in field.
+    layout = ", ".join(f"{name} string" for name in ["lead_in", *names, "misfit"])
+    return F.from_csv(F.concat(F.lit(","), line), layout, {"columnNameOfCorruptRecord": "misfit"})
+
+
 def typed_fields(schema: T.StructType) -> dict[str, Column]:
     """The positional text fields, by the schema's names and in its types; null if unreadable."""
     return {

@@ -25,39 +25,54 @@ from loadbay.operators.records import (
 from loadbay.operators.schema_gate import require_same_schema
 from loadbay.plans.extract_load import prepare
 from loadbay.session import run_together
+from loadbay.sources.sql_database import SqlTable
 from loadbay.sources.table_folder import TableFolder, new_version
 from loadbay.sources.warehouse import Table
 from loadbay.workspace import materialize
 
 _LOOKUP_ENTRY = T.StructType().add("id", "long", nullable=False).add("label", "string")
+_ChangedAndKept = tuple[DataFrame, DataFrame]
 
 
-def apply_changes(table: TableFolder, changes: DataFrame, key: str) -> DataFrame:
+def apply_changes(table: Table, changes: DataFrame, key: str) -> DataFrame:
     """Let each change replace all rows of its key. Returns the table with ``merge_action``.
 
-    ``changes`` has the table's columns, ``merge_action`` and one row per key. The changes and
-    the ``kept`` rows are each written once, side by side in the new version. Actions only name
-    subfolders, so they are no part of the table, yet can be read back without a join.
+    ``changes`` has the table's columns, ``merge_action`` and one row per key.
     """
-    current = table.read()
-    require_same_schema(changes.drop(ACTION).schema, current.schema)
-    changes = changes.select(*map(named, current.columns), ACTION)
-    version = new_version()
-    reader = table.spark.read
+    schema = table.schema
+    require_same_schema(changes.drop(ACTION).schema, schema)
+    changes = changes.select(*map(named, schema.names), ACTION)
+    merge = _merge_in_database if isinstance(table, SqlTable) else _merge_into_new_version
+    changed, kept = merge(table, changes, key)
+    return changed.unionByName(kept.withColumn(ACTION, F.lit("kept")))
+
+
+def _merge_in_database(table: SqlTable, changes: DataFrame, key: str) -> _ChangedAndKept:
+    """Upload only the changes. They are stored first, since they depend on the table's old rows."""
+    changed = materialize(changes)
+    table.upsert(changed.drop(ACTION), key)
+    return changed, untouched_rows(table.read(), changed, key)
+
+
+def _merge_into_new_version(table: TableFolder, changes: DataFrame, key: str) -> _ChangedAndKept:
+    """Write the changes and the kept rows once each, side by side.
+
+    Actions only name subfolders, so they are no part of the table, yet are read back without a
+    join. With both sides of the join read from files, adaptive execution can split a hot key.
+    """
+    current, version, reader = table.read(), new_version(), table.spark.read
     changed = reader.schema(changes.schema).parquet(table.stage(changes, version, [ACTION]))
     if not changed.inputFiles():
-        return current.withColumn(ACTION, F.lit("kept"))
-    # With both sides read from files, adaptive execution is free to split a hot key of the table.
-    untouched = untouched_rows(current, changed, key)
-    kept = reader.schema(current.schema).parquet(table.stage(untouched, version))
+        return changed, current
+    kept_folder = table.stage(untouched_rows(current, changed, key), version)
     table.publish(version, "overwrite")
-    return changed.unionByName(kept.withColumn(ACTION, F.lit("kept")))
+    return changed, reader.schema(current.schema).parquet(kept_folder)
 
 
 def merge_lines(
     lines: DataFrame,
     schema: T.StructType,
-    table: TableFolder,
+    table: Table,
     quarantine: Table,
     key: str,
     order: Sequence[str],
@@ -67,7 +82,7 @@ def merge_lines(
     records = valid_records(validated).select(*dict.fromkeys([*schema.names, *order]))
     changes = label_upserts(latest_per_key(records, key, order), table.read(), key)
     merged, _ = run_together(
-        table.spark,
+        changes.sparkSession,
         [
             lambda: apply_changes(table, changes, key),
             lambda: quarantine.overwrite(rejected_lines(validated, schema)),
@@ -97,7 +112,7 @@ def extract_changes(
 
 def merge_extract(
     extract: DataFrame,
-    table: TableFolder,
+    table: Table,
     quarantine: Table,
     key: str,
     order: Sequence[str],
@@ -106,7 +121,7 @@ def merge_extract(
     """Merge the :func:`extract_changes`. Rows without a key replace the quarantine."""
     changes = extract_changes(extract, table.read(), key, order, database_kind)
     merged, _ = run_together(
-        table.spark,
+        changes.sparkSession,
         [
             lambda: apply_changes(table, changes, key),
             lambda: quarantine.overwrite(extract.where(named(key).isNull())),

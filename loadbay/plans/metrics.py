@@ -1,5 +1,6 @@
 """Record counts and clock times of a load, taken while it writes and without a further scan."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from typing import NamedTuple
 
@@ -29,6 +30,15 @@ class LoadReport(NamedTuple):
         )
 
 
+def job_summary(reports: Sequence[LoadReport]) -> str:
+    """One line for each table of a job, and a last one with its totals, start and end."""
+    if not reports:
+        return "nothing left to load"
+    _, read, written, started, ended = zip(*reports)
+    total = LoadReport("job", sum(read), sum(written), min(started), max(ended))
+    return "\n".join(map(str, [*reports, total]))
+
+
 class LoadMeter:
     """Counts the rows that pass two points of the plan of one write.
 

@@ -66,10 +66,14 @@ HR_LAYOUTS = {
 STAFF_DATABASE_KIND = "netezza"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table of the data set lies."""
+    return filesystem.join(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data set, under its declared schema if it has one."""
-    path = filesystem.join(data_dir, f"{name}.parquet")
-    return spark.read.load(path, "parquet", DECLARED_SCHEMAS.get(name))
+    return spark.read.load(table_path(data_dir, name), "parquet", DECLARED_SCHEMAS.get(name))
 
 
 def staff_schema(spark: SparkSession, data_dir: str) -> T.StructType:

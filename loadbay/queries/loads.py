@@ -17,7 +17,7 @@ from loadbay.plans.csv_load import (
     load_with_inferred_types,
 )
 from loadbay.plans.merge import merge_lines, merge_lookup
-from loadbay.plans.metrics import LOAD_REPORT_SCHEMA
+from loadbay.plans.metrics import LOAD_REPORT_SCHEMA, job_summary
 from loadbay.plans.validated_load import LEDGER_SCHEMA, append_new_files, load_validated
 from loadbay.queries.datasets import (
     ARRIVAL_ORDER,
@@ -48,7 +48,7 @@ def load_hr_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = {name: warehouse.table(name) for name in HR_LAYOUTS}
     with scratch_folder(spark, "delivery") as input_folder:
         land_delivery(spark, data_dir, input_folder)
-        print(*load_with_inferred_types(spark, input_folder, HR_LAYOUTS, targets), sep="\n")
+        print(job_summary(load_with_inferred_types(spark, input_folder, HR_LAYOUTS, targets)))
 
     def listing(name: str) -> DataFrame:
         rows = targets[name].read().withColumnRenamed(HR_LAYOUTS[name][1], "label")
@@ -63,7 +63,7 @@ def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_folder(spark, "delivery") as input_folder:
         land_delivery(spark, data_dir, input_folder)
         reports = load_complete_records(spark, input_folder, HR_LAYOUTS, targets)
-    print(*reports, sep="\n")
+    print(job_summary(reports))
     return literal_table(spark, reports, LOAD_REPORT_SCHEMA)
 
 

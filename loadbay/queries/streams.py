@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadbay.filesystem import size_in_bytes
 from loadbay.functions.times import utc_date
 from loadbay.queries.datasets import (
     ARRIVAL_ORDER,
@@ -16,7 +17,9 @@ from loadbay.queries.datasets import (
     new_table,
     read_table,
     staff_schema,
+    table_path,
 )
+from loadbay.session import partitions_for
 from loadbay.streaming import loads, running_results
 from loadbay.streaming.replay import replay
 from loadbay.workspace import new_folder
@@ -76,9 +79,9 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_record_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each run's counters of records read and written current as its events arrive."""
-    events, path = read_table(spark, data_dir, "run_events"), new_folder(spark, "counters")
-    state_partitions = max(spark.sparkContext.defaultParallelism, len(events.inputFiles()))
-    with replay(events) as files:
-        job, counters = running_results.run_counters(files.stream, path, state_partitions)
+    path = new_folder(spark, "counters")
+    partitions = partitions_for(spark, size_in_bytes(spark, table_path(data_dir, "run_events")))
+    with replay(read_table(spark, data_dir, "run_events")) as files:
+        job, counters = running_results.run_counters(files.stream, path, partitions)
         files.feed(job)
     return counters.read()

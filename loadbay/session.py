@@ -14,11 +14,16 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark's default, INT96, is slower to write and has no statistics by which to skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression makes wide tables slow to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 _MAX_CONCURRENT_ACTIONS = 8
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_INPUT_BYTES_PER_PARTITION = 128 * 1024 * 1024
+_MAX_PARTITIONS = 100_000
 
 Result = TypeVar("Result")
 
@@ -29,6 +34,23 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def partitions_for(spark: SparkSession, input_bytes: int) -> int:
+    """A number of partitions that keeps all cores busy, and each partition of moderate size."""
+    needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
+def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Give shuffles enough partitions for an input of this size, unless the user chose a number.
+
+    Adaptive execution merges partitions that turn out small, but never adds any to an aggregate.
+    """
+    needed = partitions_for(spark, input_bytes)
+    has_too_few = int(spark.conf.get("spark.sql.shuffle.partitions")) < needed
+    if has_too_few and spark.conf.get(_FIRST_PARTITIONS, None) is None:
+        spark.conf.set(_FIRST_PARTITIONS, needed)
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change runtime settings for the ``with`` block, and restore them after it."""

@@ -26,7 +26,9 @@ class Table(Protocol):
 
     def overwrite(self, rows: DataFrame) -> None: ...
 
-    def append(self, rows: DataFrame) -> None: ...
+    def append(self, rows: DataFrame, label: str = "") -> None: ...
+
+    def has_label(self, label: str) -> bool: ...
 
 
 class Warehouse:

@@ -15,11 +15,11 @@ from loadbay.operators.records import (
 from loadbay.plans.extract_load import prepare
 from loadbay.plans.metrics import LoadMeter, LoadReport
 from loadbay.session import run_together
-from loadbay.sources.table_folder import TableFolder
+from loadbay.sources.warehouse import Table
 from loadbay.streaming.micro_batches import StreamJob
 
 
-def append_once(table: TableFolder, rows: DataFrame, label: str) -> bool:
+def append_once(table: Table, rows: DataFrame, label: str) -> bool:
     """Append a batch, unless its label is stored already. Returns whether it was new."""
     if table.has_label(label):
         return False
@@ -30,7 +30,7 @@ def append_once(table: TableFolder, rows: DataFrame, label: str) -> bool:
 def with_quarantine(
     validated: DataFrame,
     schema: T.StructType,
-    quarantine: TableFolder,
+    quarantine: Table,
     store: Callable[[DataFrame, str], object],
 ) -> StreamJob:
     """Pass each batch of validated lines to ``store``, and append its bad lines to a quarantine.
@@ -54,8 +54,8 @@ def with_quarantine(
 def load_lines(
     lines: DataFrame,
     schema: T.StructType,
-    target: TableFolder,
-    quarantine: TableFolder,
+    target: Table,
+    quarantine: Table,
     *,
     repair: bool = False,
     report: Callable[[LoadReport], None] = print,
@@ -72,9 +72,7 @@ def load_lines(
     return with_quarantine(validated, schema, quarantine, store)
 
 
-def load_extract(
-    extract: DataFrame, target: TableFolder, database_kind: str | None = None
-) -> StreamJob:
+def load_extract(extract: DataFrame, target: Table, database_kind: str | None = None) -> StreamJob:
     """Prepare a streamed extract and append it. A schema mismatch is raised before the start."""
     prepared = prepare(extract, target.schema, database_kind)
     return StreamJob(prepared, lambda batch, label: append_once(target, batch, label))

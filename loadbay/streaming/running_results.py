@@ -14,6 +14,7 @@ from loadbay.operators.records import skip_blank_lines, valid_records, validate_
 from loadbay.operators.run_metrics import combine_counters, event_counters
 from loadbay.operators.words import count_words
 from loadbay.sources.table_folder import TableFolder
+from loadbay.sources.warehouse import Table
 from loadbay.streaming.loads import with_quarantine
 from loadbay.streaming.micro_batches import StreamJob
 from loadbay.streaming.running_table import RunningTable
@@ -57,7 +58,7 @@ def latest_records(
     key: str,
     order: Sequence[str],
     path: str,
-    quarantine: TableFolder,
+    quarantine: Table,
 ) -> tuple[StreamJob, RunningTable]:
     """Per key, the valid line that is last by the lines' ``order`` columns, whenever it arrives."""
     stored = T.StructType([*schema, *(lines.schema[name] for name in order)])

@@ -31,8 +31,8 @@ def test_csv_goes_into_a_database_and_out_again(spark, run, database, tmp_path,
 def test_a_load_with_a_status_folder_runs_once(run, tmp_path):
     (tmp_path / "jobs.csv").write_text("1,Clerk")
     load = ("load-csv", tmp_path, "--table", "jobs=id,job", "--tables-folder", tmp_path)
-    assert "wrote 1" in run(*load, "--status-folder", tmp_path / "status")
-    assert "finished already" in run(*load, "--status-folder", tmp_path / "status")
+    assert "job: read 1, wrote 1" in run(*load, "--status-folder", tmp_path / "status")
+    assert "nothing left" in run(*load, "--status-folder", tmp_path / "status")
 
 
 def test_missing_inputs_and_targets_are_refused_in_one_line(run, tmp_path):
@@ -44,14 +44,15 @@ def test_missing_inputs_and_targets_are_refused_in_one_line(run, tmp_path):
 def test_a_watched_folder_may_be_repaired_in_one_run_and_not_the_next(run, tmp_path, new_table):
     landing = tmp_path / "landing"
     landing.mkdir()
-    folders = [f"--{name}={tmp_path / name}" for name in ("table", "quarantine", "checkpoint")]
-    watch = ("watch-csv", landing, "--record", "id int not null, name string", *folders)
+    folders = ("--tables-folder", tmp_path, "--checkpoint", tmp_path / "checkpoint")
+    watch = ("watch-csv", landing, "names", "--record", "id int not null, name string", *folders)
     (landing / "a.csv").write_text("1.0;a\nx;a")
     run(*watch, "--repair")
     (landing / "b.csv").write_text("2,b\n3;b")
     run(*watch)
-    assert sorted(values(new_table("table").read())) == [(1, "a"), (2, "b")]
-    assert sorted(column(new_table("quarantine").read().select("line"))) == ["3;b", "x;a"]
+    assert sorted(values(new_table("common.names").read())) == [(1, "a"), (2, "b")]
+    rejected = new_table("common.names_rejected").read()
+    assert sorted(column(rejected.select("line"))) == ["3;b", "x;a"]
 
 
 def test_an_extract_is_prepared_for_its_target(spark, run, tmp_path, new_table):

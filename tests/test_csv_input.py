@@ -102,6 +102,12 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
         assert values(validated.select("name", "reason")) == [('a,"' * 100_000, None)]
 
 
+def test_a_file_that_lost_its_line_breaks_is_one_rejected_line(spark):
+    lines = frame(spark, "line string", ['1,"a, b",,2,3' * 10_000])
+    validated = validate_lines(lines, HIRE_RECORD)
+    assert values(validated.select("name", "job_id", "reason")) == [("a, b", 31, "field_count")]
+
+
 @pytest.mark.parametrize(
     ("texts", "expected"),
     [

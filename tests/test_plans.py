@@ -7,7 +7,7 @@ import pytest
 from loadbay.operators import sizing
 from loadbay.operators.changes import latest_per_key, untouched_rows
 from loadbay.queries import cleaning, csv_files, hires, hires_sql, history, people, staff, words
-from loadbay.session import temporary_settings
+from loadbay.session import fit_shuffles, temporary_settings
 from loadbay.workspace import materialize
 from tests.support import assert_equals_sql, column, plan_of
 
@@ -108,3 +108,12 @@ def test_a_merge_spreads_the_stored_rows_of_a_hot_key_over_several_tasks(spark,
     hot_rows_per_task = column(hot_rows.groupBy("_metadata.file_name").count().select("count"))
     assert sum(hot_rows_per_task) == 100_000
     assert max(hot_rows_per_task) < 100_000 / 6
+
+
+def test_shuffles_grow_with_the_input_unless_their_size_was_chosen(spark):
+    session = spark.newSession()
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    fit_shuffles(session, input_bytes=2**40)
+    assert session.conf.get(setting) == "8192"
+    fit_shuffles(session, input_bytes=2**41)
+    assert session.conf.get(setting) == "8192"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loadbay.queries.datasets import DECLARED_SCHEMAS
 from loadbay.queries.streams import stream_staff_prepare
+from loadbay.sources.sql_database import SqlTable
 from loadbay.streaming import loads, running_results
 from loadbay.streaming.landing import watch_lines, watch_rows
 from loadbay.streaming.running_table import RunningTable
@@ -86,6 +87,16 @@ def test_a_replayed_batch_completes_only_the_missing_write(
     assert (reports[-1].records_read, reports[-1].records_written) == (2, 1)
 
 
+def test_a_replayed_batch_reaches_a_database_once(spark, landing, load_ids, database):
+    target, quarantine = (SqlTable(spark, database, f"common.{name}") for name in ("ids", "bad"))
+    landing.deliver_text("1\n1\nx")
+    landing.crash_after_storing(load_ids(target, quarantine))
+    landing.deliver_text("2")
+    landing.run(load_ids(target, quarantine))
+    assert sorted(column(target.read())) == [1, 1, 2]
+    assert values(quarantine.read()) == [("1.csv", "x", "bad_id")]
+
+
 def test_a_file_that_was_written_long_before_it_landed_is_loaded(landing, load_ids, new_table):
     landing.deliver_text("1")
     landing.run(load_ids())
