@@ -17,6 +17,7 @@ from loadbay.operators.frames import as_rows, summarize
 # Each number type also holds the values of those before it. The others only hold their own.
 _TYPE_NAMES = ("int", "bigint", "decimal(38,0)", "double", "timestamp", "boolean", "string")
 _INT, _BIGINT, _LONG_INTEGER, _DOUBLE, _TIMESTAMP, _BOOLEAN, _STRING = range(len(_TYPE_NAMES))
+_EARLY_ROWS = 5_000
 
 
 def _narrowest_type(text: Column, exact_long_integers: bool = False) -> Column:
@@ -73,10 +74,27 @@ def infer_types(
 
 
 def apply_inferred_types(fields: DataFrame) -> DataFrame:
-    """Convert each text column to the type that fits all its values. Scans the input once now."""
-    inferred = infer_types(fields, fields.columns, exact_long_integers=True)
-    types = dict(inferred.select("column_name", "inferred_type").collect())
-    return fields.select(*(named(name).cast(types[name]) for name in fields.columns))
+    """Convert each text column to the type that fits all its values.
+
+    A single value that is mere text decides its column. Columns without one among the first rows
+    are scanned in full now; if there are no such columns, that scan is saved.
+    """
+    undecided, types = _columns_without_early_text(fields), {}
+    if undecided:
+        inferred = infer_types(fields, undecided, exact_long_integers=True)
+        types = dict(inferred.select("column_name", "inferred_type").collect())
+    return fields.select(*(named(name).cast(types.get(name, "string")) for name in fields.columns))
+
+
+def _columns_without_early_text(fields: DataFrame) -> list[str]:
+    cells = F.array(*map(named, fields.columns))
+    is_text = F.transform(cells, lambda cell: _narrowest_type(cell) == _STRING)
+    first_rows = [flags for (flags,) in fields.select(is_text).head(_EARLY_ROWS)]
+    return [
+        name
+        for position, name in enumerate(fields.columns)
+        if not any(flags[position] for flags in first_rows)
+    ]
 
 
 def guess_types(sample: DataFrame, min_share: float = 0.9) -> DataFrame:

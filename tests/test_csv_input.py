@@ -129,6 +129,16 @@ def test_a_column_gets_the_first_type_that_fits_all_its_values(spark, texts, exp
     assert [value is None for value in column(typed)] == [text is None for text in texts]
 
 
+def test_the_very_last_value_can_still_decide_a_type(spark):
+    fields = spark.range(0, 50_000, 1, 4).selectExpr(
+        "if(id = 0, 'x', string(id)) AS early_text",
+        "if(id = 49999, 'x', string(id)) AS late_text",
+        "if(id = 49999, '0.5', string(id)) AS late_fraction",
+    )
+    types = dict(apply_inferred_types(fields).dtypes)
+    assert types == {"early_text": "string", "late_text": "string", "late_fraction": "double"}
+
+
 def test_a_guess_tolerates_a_few_misfits(spark):
     sample = frame(spark, "id string", ["1"] * 18 + ["3000000000", "n/a", None])
     assert values(guess_types(sample)) == [("id", "bigint", 0.95, "string", 20)]
