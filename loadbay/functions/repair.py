@@ -9,14 +9,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.functions.text import CSV_FIELD, strip_padding
+from loadbay.functions.csv_fields import FIELD
+from loadbay.functions.text import strip_padding
 
 _SEMICOLON_FIELD = r'[^;"]*+'
 
 
 def mended_separators(line: Column, width: int) -> Column:
     """The line as ``width`` comma-separated fields, if it has surplus commas or uses semicolons."""
-    record_then_commas = rf"^({','.join([CSV_FIELD] * width)}),*+\z"
+    record_then_commas = rf"^({','.join([FIELD] * width)}),*+\z"
     uses_semicolons = line.rlike(rf"^{';'.join([_SEMICOLON_FIELD] * width)}\z")
     escaped = F.replace(line, F.lit("\\"), F.lit("\\\\"))
     all_quoted = F.concat(F.lit('"'), F.replace(escaped, F.lit(";"), F.lit('","')), F.lit('"'))

@@ -8,8 +8,6 @@ NON_PRINTABLE = r"\p{C}"
 # What the JVM and the CSV writer trim: the space and all characters below it.
 PADDING = r"[\x00-\x20]"
 _PADDING_CHARACTERS = "".join(map(chr, range(ord(" ") + 1)))
-# A field of a CSV line: in double quotes with backslash escapes, or else up to the next comma.
-CSV_FIELD = r'(?>"(?:[^"\\]|\\(?s:.))*+"(?=,|\z)|[^,]*+)'
 
 
 def without_nonprintable(text: Column, keep: str = "") -> Column:

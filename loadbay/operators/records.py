@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 
 from loadbay.functions.casts import parse_strictly
 from loadbay.functions.columns import named
+from loadbay.functions.csv_fields import field_of, fits, parse_record
 from loadbay.functions.repair import mended_field, mended_separators
-from loadbay.functions.text import CSV_FIELD, is_blank
+from loadbay.functions.text import is_blank
 from loadbay.operators.frames import evaluated_once
 
 WRONG_FIELD_COUNT = "field_count"
@@ -34,28 +35,18 @@ def split_lines(lines: DataFrame, width: int, column: str = "line") -> DataFrame
     Only lines with a quote go through Spark's CSV parser. All others are split at their commas,
     which gives the same fields in half the time.
     """
-    line, names = F.col(column), positional_names(width)
-    tokenized = lines.withColumns(
-        {"_plain": F.split(line, ","), "_quoted": F.when(line.contains('"'), _parsed(line, names))}
-    )
-    plain, quoted, empty = F.col("_plain"), F.col("_quoted"), F.lit("")
-    is_plain = quoted.isNull()
+    line, pieces, record = F.col(column), F.col("_pieces"), F.col("_record")
+    has_quote = line.contains('"')
+    tokens = {
+        "_pieces": F.when(~has_quote, F.split(line, ",")),
+        "_record": F.when(has_quote, parse_record(line, width)),
+    }
     fields = {
-        name: F.when(is_plain, F.nullif(F.get(plain, position), empty)).otherwise(quoted[name])
-        for position, name in enumerate(names)
+        name: F.coalesce(F.nullif(F.get(pieces, position), F.lit("")), field_of(record, position))
+        for position, name in enumerate(positional_names(width))
     }
-    width_ok = F.when(is_plain, F.size(plain) == width).otherwise(quoted["misfit"].isNull())
-    return tokenized.withColumns({**fields, "width_ok": width_ok}).drop("_plain", "_quoted")
-
-
-def _parsed(line: Column, names: list[str]) -> Column:
-    """A struct of the named fields, in which ``misfit`` is null if the line has just as many."""
-    # The parser fails on a line of some 20,000 fields, such as a file that lost its line breaks.
-    # One empty field tells it just as well that there is a surplus.
-    line = F.regexp_replace(line, rf"^((?:{CSV_FIELD},){{{len(names)}}})(?s:.*+)", "$1")
-    # It also drops a U+FEFF that starts its first input, so every line gets a lead-in field.
-    layout = ", ".join(f"{name} string" for name in ["lead_in", *names, "misfit"])
-    return F.from_csv(F.concat(F.lit(","), line), layout, {"columnNameOfCorruptRecord": "misfit"})
+    width_ok = F.when(record.isNull(), F.size(pieces) == width).otherwise(fits(record))
+    return lines.withColumns(tokens).withColumns({**fields, "width_ok": width_ok}).drop(*tokens)
 
 
 def typed_fields(schema: T.StructType) -> dict[str, Column]:

@@ -20,7 +20,7 @@ PADDING = "".join(map(chr, range(0x21)))
 
 def random_texts(count, seed):
     chance = random.Random(seed)
-    alphabet = f'aN \t\r\n,"\\\\#\x00{BOM}\N{GRINNING FACE}'
+    alphabet = f'aN \t\r\n,"\\\\#\x00{BOM}￿\N{GRINNING FACE}'
     lengths = chance.choices([None, 0, 1, 2, 3, 6], k=count)
     return [None if size is None else "".join(chance.choices(alphabet, k=size)) for size in lengths]
 

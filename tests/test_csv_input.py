@@ -20,7 +20,7 @@ def random_records(count):
     chance = random.Random(7)
     for _ in range(count):
         fields = [
-            "".join(chance.choices(f'ab1 \t,;"\\#\x00\x85{BOM}\N{GRINNING FACE}', k=length))
+            "".join(chance.choices(f'ab1 \t,;"\\#\x00\x85{BOM}￿\N{GRINNING FACE}', k=length))
             for length in chance.choices(range(5), k=chance.randint(1, 5))
         ]
         written = [
@@ -50,6 +50,13 @@ def test_a_file_is_read_as_spark_reads_it(spark, tmp_path):
     assert values(read_typed(spark, path, schema_of("id int, job string")))[-1] == (7, "null")
 
 
+def test_broken_quoting_is_read_as_spark_reads_it(spark, tmp_path):
+    path = tmp_path / "names.csv"
+    names = ["plain,x", '"Cut, off', '"a,b"c,x', '"a""b",x', 'O"Neil,x', ' "a,b"', r'"a\nb",x']
+    path.write_text("\n".join(f"1,{name}" for name in names))
+    assert values(read_raw(spark, path)) == values(spark.read.csv(str(path)))
+
+
 def test_a_missing_path_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere.csv"):
         read_raw(spark, tmp_path / "nowhere.csv")
