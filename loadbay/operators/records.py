@@ -77,6 +77,10 @@ def validate_lines(lines: DataFrame, schema: T.StructType, *, repair: bool = Fal
     a field that is not nullable is empty, and ``bad_<field>`` if a field is unreadable. With
     ``repair``, the faults that :mod:`loadbay.functions.repair` lists are forgiven.
     """
+    taken = {name.lower() for name in [*lines.columns, "reason", "width_ok"]}
+    clashes = [name for name in schema.names if name.lower() in taken]
+    if clashes:
+        raise ValueError(f"rename these fields, whose names are taken: {', '.join(clashes)}")
     fields = _split_and_mend(lines, schema) if repair else split_lines(lines, len(schema))
     typed = fields.withColumns(typed_fields(schema))
     values = {name: named(name) for name in schema.names}
@@ -88,7 +92,7 @@ def validate_lines(lines: DataFrame, schema: T.StructType, *, repair: bool = Fal
         if not isinstance(field.dataType, T.StringType):
             is_unreadable = text.isNotNull() & values[field.name].isNull()
             reason = reason.when(is_unreadable, f"bad_{field.name}")
-    return typed.select(*lines.columns, evaluated_once({**values, "reason": reason}))
+    return typed.select(*map(named, lines.columns), evaluated_once({**values, "reason": reason}))
 
 
 def valid_records(validated: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ _ChangedAndKept = tuple[DataFrame, DataFrame]
 def apply_changes(table: Table, changes: DataFrame, key: str) -> DataFrame:
     """Let each change replace all rows of its key. Returns the table with ``merge_action``.
 
-    ``changes`` has the table's columns, ``merge_action`` and one row per key.
+    ``changes`` has the table's columns and one row per key. Its ``merge_action`` may be
+    ``inserted`` only for keys that the table lacks.
     """
     schema = table.schema
     require_same_schema(changes.drop(ACTION).schema, schema)
@@ -64,7 +65,8 @@ def _merge_into_new_version(table: TableFolder, changes: DataFrame, key: str) ->
     changed = reader.schema(changes.schema).parquet(table.stage(changes, version, [ACTION]))
     if not changed.inputFiles():
         return changed, current
-    kept_folder = table.stage(untouched_rows(current, changed, key), version)
+    replacing = changed.where(F.col(ACTION) != "inserted")
+    kept_folder = table.stage(untouched_rows(current, replacing, key), version)
     table.publish(version, "overwrite")
     return changed, reader.schema(current.schema).parquet(kept_folder)
 

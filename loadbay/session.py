@@ -8,7 +8,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+_DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Joins with a side too large to broadcast rely on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +16,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark's default, INT96, is slower to write and has no statistics by which to skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+# These can only be set as a session starts.
+_START_SETTINGS = {
     # Recording the Python call site of every expression makes wide tables slow to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -29,9 +32,13 @@ Result = TypeVar("Result")
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Master and resources come from ``spark-submit`` or ``settings``."""
-    merged = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    """Get or create a session. Its SQL defaults yield to ``spark-submit`` and to ``settings``."""
+    settings = {**_START_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    for key, value in _DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def partitions_for(spark: SparkSession, input_bytes: int) -> int:

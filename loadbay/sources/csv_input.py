@@ -27,7 +27,8 @@ def _text_fields(lines: DataFrame, width: int) -> DataFrame:
 def read_raw(spark: SparkSession, path: str, width: int | None = None) -> DataFrame:
     """The fields as text, named ``_c0``, ``_c1``... By default as many as the first record has."""
     lines = read_lines(spark, path)
-    return _text_fields(lines, width or len(spark.read.csv(str(path)).columns))
+    width = width or len(spark.read.csv(str(path), recursiveFileLookup=True).columns)
+    return _text_fields(lines, width)
 
 
 def read_named(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:

@@ -10,9 +10,9 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, a folder or a glob. Large files are split over many tasks."""
+    """The lines of a file, a glob or all files below a folder. Large files are read in parts."""
     filesystem.require_inputs(spark, path)
-    return spark.read.text(str(path)).toDF("line")
+    return spark.read.text(str(path), recursiveFileLookup=True).toDF("line")
 
 
 def with_byte_order_mark(line: Column, opens_file: Column) -> Column:

@@ -57,6 +57,13 @@ def test_broken_quoting_is_read_as_spark_reads_it(spark, tmp_path):
     assert values(read_raw(spark, path)) == values(spark.read.csv(str(path)))
 
 
+def test_files_at_any_depth_are_read(spark, tmp_path):
+    for number, folder in enumerate([tmp_path, tmp_path / "day=1", tmp_path / "a" / "b"]):
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / "hires.csv").write_text(str(number))
+    assert sorted(column(read_raw(spark, tmp_path))) == ["0", "1", "2"]
+
+
 def test_a_missing_path_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere.csv"):
         read_raw(spark, tmp_path / "nowhere.csv")
@@ -90,6 +97,11 @@ def test_the_first_fault_is_the_reason(spark, line, reason, reason_after_repair)
         assert values(validated.select("line", "reason")) == [(line, expected)]
 
 
+def test_fields_must_not_hide_the_columns_of_the_lines(spark):
+    with pytest.raises(ValueError, match="taken: Line, reason"):
+        validate_lines(frame(spark, "line string", ["1,a"]), schema_of("Line int, reason string"))
+
+
 def test_repair_keeps_text_verbatim(spark):
     lines = frame(spark, "line string", [f"1.0; Doe, J\\ 2.0; {NOON} ; ;-3.00"])
     repaired = valid_records(validate_lines(lines, HIRE_RECORD, repair=True))

@@ -1,11 +1,10 @@
-"""Table folders, and the shared folder that jobs keep intermediate results in."""
+"""Tables that are kept as Parquet files."""
 
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from loadbay import workspace
 from loadbay.operators.schema_gate import SchemaMismatch
 from tests.support import Stop, column, schema_of, stop
 
@@ -53,22 +52,3 @@ def test_compacting_keeps_rows_and_labels_and_deletes_nothing(spark, new_table):
     assert len(table.live_folders()) == 1 and table.has_label("first.label")
     assert table.superseded_folders() == appended
     assert all(Path(folder).exists() for folder in appended)
-
-
-def test_a_scratch_folder_lies_in_the_shared_folder_and_removes_only_itself(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    kept = workspace.materialize(spark.range(1))
-    before = set(shared.iterdir())
-    with workspace.scratch_folder(spark, "work") as folder:
-        assert Path(folder).parent == shared
-        workspace.materialize(spark.range(1), folder)
-    assert set(shared.iterdir()) == before
-    assert column(kept) == [0]
-
-
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(type(spark.conf), "get", lambda self, key, default: default)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.new_folder(spark, "work")
