@@ -1,4 +1,4 @@
-"""Plan choices that only suit small tables, made behind a check of the table's files."""
+"""Plan choices that only suit small tables, made behind a check of the table's size."""
 
 from urllib.parse import unquote
 
@@ -7,27 +7,25 @@ from pyspark.sql import functions as F
 
 from loadbay import filesystem
 
-BROADCAST_MAX_BYTES = 16 * 1024 * 1024
+BROADCAST_MAX_BYTES = 32 * 1024 * 1024
+# Files that could grow by this factor and still be broadcast are not worth a job to measure them.
+_UNPACKING_MARGIN = 500
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
-_MAX_MEASURED_FILES = 256
-
-
-def is_stored_within(table: DataFrame, max_bytes: int) -> bool:
-    """Whether the table is read from a few files that together are no larger than this."""
-    files = table.inputFiles()
-    if not 0 < len(files) <= _MAX_MEASURED_FILES:
-        return False
-    sizes = (filesystem.size_in_bytes(table.sparkSession, unquote(file)) for file in files)
-    return sum(sizes) <= max_bytes
+_MAX_LISTED_FILES = 256
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table, or a selection from it, for broadcast if its files are small.
+    """Mark one side of a join for broadcast if its values are small, and else for a shuffle.
 
-    Any other table is returned as it is. It then joins through a shuffle, in which adaptive
-    execution splits the partitions of hot keys.
+    Left to itself, Spark goes by the size of compressed files, which can be a hundredth of what
+    the executors must hold. In a shuffle, adaptive execution splits the partitions of hot keys.
+    Measuring computes the table, so pass one that is stored.
     """
-    return F.broadcast(table) if is_stored_within(table, BROADCAST_MAX_BYTES) else table
+    is_small = (
+        _is_stored_within(table, BROADCAST_MAX_BYTES // _UNPACKING_MARGIN)
+        or _unpacked_bytes(table) <= BROADCAST_MAX_BYTES
+    )
+    return F.broadcast(table) if is_small else table.hint("merge")
 
 
 def spread_if_small(table: DataFrame) -> DataFrame:
@@ -35,6 +33,21 @@ def spread_if_small(table: DataFrame) -> DataFrame:
 
     This pays where every row takes much work. A larger table is not shuffled.
     """
-    if not is_stored_within(table, _ROW_GROUP_BYTES):
+    if not _is_stored_within(table, _ROW_GROUP_BYTES):
         return table
     return table.repartition(table.sparkSession.sparkContext.defaultParallelism)
+
+
+def _is_stored_within(table: DataFrame, max_bytes: int) -> bool:
+    """Whether the table is read from a few files that together are no larger than this."""
+    files = table.inputFiles()
+    if not 0 < len(files) <= _MAX_LISTED_FILES:
+        return False
+    sizes = (filesystem.size_in_bytes(table.sparkSession, unquote(file)) for file in files)
+    return sum(sizes) <= max_bytes
+
+
+def _unpacked_bytes(table: DataFrame) -> int:
+    """The size of the rows as JSON, which is close to their size in memory for any schema."""
+    as_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return table.agg(F.sum(F.octet_length(as_text))).first()[0] or 0

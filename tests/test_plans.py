@@ -6,7 +6,20 @@ import pytest
 
 from loadbay.operators import sizing
 from loadbay.operators.changes import latest_per_key, untouched_rows
-from loadbay.queries import cleaning, csv_files, hires, hires_sql, history, people, staff, words
+from loadbay.operators.keys import join_lookup
+from loadbay.queries import (
+    cleaning,
+    csv_files,
+    hires,
+    hires_sql,
+    history,
+    history_sql,
+    loads,
+    loads_sql,
+    people,
+    staff,
+    words,
+)
 from loadbay.session import temporary_settings
 from loadbay.workspace import materialize
 from tests.support import assert_equals_sql, column, plan_of
@@ -81,13 +94,35 @@ def test_the_latest_row_of_a_key_is_chosen_before_the_shuffle(spark):
     assert "partial_max_by" in step
 
 
-def test_a_lookup_is_broadcast_only_while_its_files_are_small(spark, generated_dir, monkeypatch):
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, generated_dir, monkeypatch):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "BroadcastHashJoin" in plan_of(hires.hires_orphan_keys(spark, generated_dir))
-        monkeypatch.setattr(sizing, "BROADCAST_MAX_BYTES", 100)
-        orphans = hires.hires_orphan_keys(spark, generated_dir)
-        assert "Broadcast" not in plan_of(orphans)
-        assert_equals_sql(orphans, hires_sql.MISSING_LOOKUP_IDS, generated_dir)
+    monkeypatch.setattr(sizing, "BROADCAST_MAX_BYTES", 100)
+    orphans = hires.hires_orphan_keys(spark, generated_dir)
+    assert "Broadcast" not in plan_of(orphans)
+    assert_equals_sql(orphans, hires_sql.MISSING_LOOKUP_IDS, generated_dir)
+
+
+@pytest.mark.parametrize(("name_length", "is_broadcast"), [(1, True), (1000, False)])
+def test_a_lookup_is_judged_by_its_values_not_its_files(spark, name_length, is_broadcast):
+    lookup = materialize(spark.range(100_000).selectExpr("id", f"repeat('x', {name_length}) AS x"))
+    joined = join_lookup(spark.range(10**9).toDF("key"), lookup, "key")
+    assert ("Broadcast" in plan_of(joined)) == is_broadcast
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (hires.hires_with_names, hires_sql.NAMED_HIRES),
+        (hires.resent_files, hires_sql.FILE_COPIES),
+        (history.schema_drift_history, history_sql.SOURCE_DRIFT),
+        (loads.hires_append_new_files, loads_sql.LOADED_FILES),
+    ],
+    ids=["names", "resent files", "drift", "new files"],
+)
+def test_results_are_the_same_without_a_broadcast(spark, odd_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(sizing, "BROADCAST_MAX_BYTES", 0)
+    assert_equals_sql(query(spark, odd_dir), sql, odd_dir)
 
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
