@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadbay.functions.text import PADDING
-from loadbay.functions.times import utc_instant, utc_wall_clock
+from loadbay.functions.times import utc_date, utc_instant, utc_wall_clock
 
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
@@ -80,7 +80,9 @@ def cast_leniently(
             return _text_to_instant(value)
         case T.DateType() | T.TimestampNTZType(), T.TimestampType():
             return utc_instant(value.cast("timestamp_ntz"))
-        case T.TimestampType(), T.DateType() | T.TimestampNTZType() | T.StringType():
+        case T.TimestampType(), T.DateType():
+            return utc_date(value)
+        case T.TimestampType(), T.TimestampNTZType() | T.StringType():
             return utc_wall_clock(value).cast(target)
         case T.DateType(), T.NumericType() | T.BooleanType():
             return F.lit(None).cast(target)
@@ -100,11 +102,10 @@ def _padded(pattern: str) -> str:
 
 
 def _text_to_integer(text: Column, target: T.DataType) -> Column:
-    whole_part = F.regexp_extract(text, _padded(rf"({_INTEGER})(?:\.\d*+)?"), 1)
-    return F.coalesce(
-        F.nullif(whole_part, F.lit("")).try_cast(target),
-        F.when(text.rlike(_padded(r"[+-]?\.\d++")), F.lit(0).cast(target)),
-    )
+    has_whole_part = text.rlike(_padded(rf"{_INTEGER}(?:\.\d*+)?"))
+    is_bare_fraction = text.rlike(_padded(r"[+-]?\.\d++"))
+    whole_part = F.when(has_whole_part, F.substring_index(text, ".", 1)).when(is_bare_fraction, "0")
+    return whole_part.try_cast(target)
 
 
 def _text_to_decimal(text: Column, target: T.DataType) -> Column:

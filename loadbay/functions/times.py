@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MICROS_PER_SECOND = 1_000_000
+_SECONDS_PER_DAY = 24 * 60 * 60
 
 
 def _microseconds(count: Column) -> Column:
@@ -22,7 +23,7 @@ def utc_instant(wall_clock: Column) -> Column:
 
 def utc_date(instant: Column) -> Column:
     """The instant's calendar date in UTC."""
-    return utc_wall_clock(instant).cast("date")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
 def floor_instant(instant: Column) -> Column:

@@ -1,10 +1,10 @@
 """Checking after a load or an export that the data arrived intact."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.columns import hash_total, named
-from loadbay.operators.frames import Record, summarize
+from loadbay.operators.frames import literal_table
 from loadbay.operators.schema_gate import require_same_schema
 
 WHOLE_ROWS = "*"
@@ -14,26 +14,32 @@ def reconcile(source: DataFrame, copy: DataFrame) -> DataFrame:
     """Per column, the number of values on each side and whether they match, in any order.
 
     A further row named ``*`` compares whole rows, which also finds values that changed places.
-    Sides are compared by sums of 64-bit hashes. That needs no key and no shuffle of rows, and
-    overlooks a difference about once in 2**64 times.
+    Sides are compared by sums of 64-bit hashes. That needs no key and no shuffle of rows, and is
+    all but certain to show a difference.
     """
     require_same_schema(copy.schema, source.schema)
-    in_copy = F.col("_in_copy")
-    both = source.withColumn("_in_copy", F.lit(False)).unionByName(
-        copy.withColumn("_in_copy", F.lit(True))
+    names = list(enumerate([*source.columns, WHOLE_ROWS]))
+    return (
+        literal_table(source.sparkSession, names, "position int, column_name string")
+        .join(_checksums(source, source.columns).alias("source"), "position", "left")
+        .join(_checksums(copy, source.columns).alias("copy"), "position", "left")
+        .select(
+            "column_name",
+            F.zeroifnull("source.values").alias("source_values"),
+            F.zeroifnull("copy.values").alias("copy_values"),
+            F.equal_null("source.checksum", "copy.checksum").alias("matches"),
+        )
     )
 
-    def compare(name: str, is_filled: Column, hashed: Column) -> Record:
-        source_total, copy_total = (hash_total(F.when(on, hashed)) for on in (~in_copy, in_copy))
-        return {
-            "column_name": name,
-            "source_values": F.count_if(is_filled & ~in_copy),
-            "copy_values": F.count_if(is_filled & in_copy),
-            "matches": source_total.eqNullSafe(copy_total),
-        }
-
-    hashes = {name: F.xxhash64(named(name)) for name in source.columns}
-    columns = [compare(name, named(name).isNotNull(), hashes[name]) for name in hashes]
-    # Hashing the values themselves would skip nulls, and so confuse (1, null) with (null, 1).
-    whole_rows = compare(WHOLE_ROWS, F.lit(True), F.xxhash64(*hashes.values()))
-    return summarize(both, [*columns, whole_rows])
+
+def _checksums(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The count and checksum of the values at each ``position``; the last is that of whole rows."""
+    cells = [named(name) for name in columns]
+    # Hashing the cells themselves would skip nulls, and so confuse (1, null) with (null, 1).
+    whole_row = F.xxhash64(*map(F.xxhash64, cells))
+    hashes = F.array(*(F.when(cell.isNotNull(), F.xxhash64(cell)) for cell in cells), whole_row)
+    return (
+        rows.select(F.posexplode(hashes).alias("position", "hashed"))
+        .groupBy("position")
+        .agg(F.count("hashed").alias("values"), hash_total(F.col("hashed")).alias("checksum"))
+    )

@@ -7,6 +7,7 @@ import pytest
 from loadbay.operators import sizing
 from loadbay.operators.changes import latest_per_key, untouched_rows
 from loadbay.operators.keys import join_lookup
+from loadbay.operators.words import top_words
 from loadbay.queries import (
     cleaning,
     csv_files,
@@ -20,6 +21,7 @@ from loadbay.queries import (
     staff,
     words,
 )
+from loadbay.queries.datasets import read_table
 from loadbay.session import temporary_settings
 from loadbay.workspace import materialize
 from tests.support import assert_equals_sql, column, plan_of
@@ -88,6 +90,12 @@ def test_a_line_is_parsed_once_although_a_filter_needs_all_its_fields(spark, gen
     assert plan.count("from_csv(") == plan.count("split(") == 1
 
 
+def test_the_top_words_take_one_shuffle_and_no_sort_of_the_vocabulary(spark, generated_dir):
+    plan = plan_of(top_words(read_table(spark, generated_dir, "book_lines")))
+    assert len(steps_before_shuffles(plan)) == 1
+    assert "TakeOrderedAndProject" in plan
+
+
 def test_the_latest_row_of_a_key_is_chosen_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("id % 2 AS key", "id", "string(id) AS text")
     [step] = steps_before_shuffles(plan_of(latest_per_key(rows, "key", ["id"])))
