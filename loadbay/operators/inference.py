@@ -21,11 +21,10 @@ _EARLY_ROWS = 5_000
 
 
 def _narrowest_type(text: Column, exact_long_integers: bool = False) -> Column:
-    # Nine digits always fit an int, which spares most integers every cast.
-    integer_type = F.when(F.octet_length(text) <= 9, _INT)
     number = text.try_cast("bigint")
-    integer_type = integer_type.when(number.between(-(2**31), 2**31 - 1), _INT)
-    integer_type = integer_type.when(number.isNotNull(), _BIGINT)
+    # Nine digits always fit an int, so most integers need no cast.
+    fits_int = (F.octet_length(text) <= 9) | number.between(-(2**31), 2**31 - 1)
+    integer_type = F.when(fits_int, _INT).when(number.isNotNull(), _BIGINT)
     if exact_long_integers:
         fits_decimal = text.try_cast(_TYPE_NAMES[_LONG_INTEGER]).isNotNull()
         integer_type = integer_type.when(fits_decimal, _LONG_INTEGER)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadbay.functions.columns import named
+from loadbay.functions.text import without_nonprintable
 from loadbay.operators.changes import (
     ACTION,
     label_upserts,
@@ -16,6 +17,7 @@ from loadbay.operators.changes import (
     untouched_rows,
 )
 from loadbay.operators.clean import stamp_column
+from loadbay.operators.frames import text_columns
 from loadbay.operators.records import (
     rejected_lines,
     skip_blank_lines,
@@ -30,7 +32,6 @@ from loadbay.sources.table_folder import TableFolder, new_version
 from loadbay.sources.warehouse import Table
 from loadbay.workspace import materialize
 
-_LOOKUP_ENTRY = T.StructType().add("id", "long", nullable=False).add("label", "string")
 _ChangedAndKept = tuple[DataFrame, DataFrame]
 
 
@@ -102,12 +103,18 @@ def extract_changes(
 ) -> DataFrame:
     """The last change of each key, by ``order``, unless the table's row is as new or newer.
 
-    The first ``order`` column is the time of the change, and must be in the table too. Only the
-    winning changes are prepared. Columns that the extract lacks keep the table's values.
+    The first ``order`` column is the time of the change. Since only the winning changes are
+    prepared, it and the key must have the table's types already. Columns that the extract lacks
+    keep the table's values.
     """
+    deciding = [named(key), named(order[0])]
+    require_same_schema(extract.select(deciding).schema, current.select(deciding).schema)
     shared = [name for name in extract.columns if name in current.columns or name in order]
     inherited = [name for name in current.columns if name not in (*shared, stamp_column(current))]
     keyed = extract.where(named(key).isNotNull()).select(*map(named, shared))
+    if key in text_columns(keyed):
+        # Keys that cleaning will make equal must have only one winner.
+        keyed = keyed.withColumn(key, without_nonprintable(named(key)))
     prepared = prepare(latest_per_key(keyed, key, order), current.schema, database_kind)
     return newer_changes(prepared, current, key, order[0], inherited)
 
@@ -139,7 +146,9 @@ def merge_lookup(lines: DataFrame, table: Table, used_ids: DataFrame) -> DataFra
     and ``merge_action`` for every old and new entry.
     """
     current = table.read()
-    entries = valid_records(validate_lines(lines.select("line_id", "line"), _LOOKUP_ENTRY))
+    id_type, label_type = (field.dataType for field in current.schema)
+    entry = T.StructType().add("id", id_type, nullable=False).add("label", label_type)
+    entries = valid_records(validate_lines(lines.select("line_id", "line"), entry))
     delivered = latest_per_key(entries, "id", ["line_id"]).drop("line_id")
     outcome = materialize(lookup_changes(current, delivered, used_ids))
     remaining = outcome.where(F.col(ACTION) != "deleted").drop(ACTION)

@@ -1,33 +1,17 @@
-"""Loads of delivered lines under a declared schema, in which only valid lines reach the target."""
-
-from datetime import datetime
+"""Loading delivered lines under a declared schema, in which only valid lines reach the target."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.functions.text import is_blank
 from loadbay.operators.records import (
     rejected_lines,
     skip_blank_lines,
     valid_records,
     validate_lines,
 )
-from loadbay.operators.sizing import broadcast_if_small
 from loadbay.plans.metrics import LoadMeter, LoadReport
 from loadbay.session import run_together
-from loadbay.sources.table_folder import TableFolder, new_version
 from loadbay.sources.warehouse import Table
-from loadbay.workspace import materialize, scratch_folder
-
-LEDGER_SCHEMA = (
-    T.StructType()
-    .add("file_name", "string")
-    .add("loaded_in_run", "integer")
-    .add("records_read", "long")
-)
-# Marks the appends to a target that have a version of the same name in its ledger.
-_NEW_FILES_LABEL = "new-files"
 
 
 def load_validated(
@@ -54,61 +38,3 @@ def load_validated(
         ],
     )
     return meter.report()
-
-
-def append_new_files(
-    lines: DataFrame,
-    schema: T.StructType,
-    target: TableFolder,
-    ledger: TableFolder,
-    run: int,
-    landed_before: datetime | None = None,
-) -> int:
-    """Append the valid lines of the files that the ledger lacks, and return how many files.
-
-    ``lines`` has ``file_name``, ``landed_at`` and ``line``; the ledger has :data:`LEDGER_SCHEMA`.
-    With ``landed_before``, files whose first line came later wait for another run.
-
-    Ledger entries and rows are both staged before either is published. Publishing the rows is
-    the step that counts: if the run stops right after it, the next one publishes the entries.
-    """
-    spark = target.spark
-    _publish_pending_entries(target, ledger)
-    landed_at = F.col("landed_at")
-    files = lines.groupBy("file_name").agg(F.min(landed_at).alias("landed_at"))
-    if landed_before is not None:
-        files = files.where(landed_at < landed_before)
-    with scratch_folder(spark, "new_files") as folder:
-        new_files = materialize(files.join(ledger.read(), "file_name", "left_anti"), folder)
-        file_count, earliest = new_files.agg(F.count("*"), F.unix_micros(F.min(landed_at))).first()
-        if not file_count:
-            return 0
-        # The bound on the time lets the scan skip the text of what was loaded long ago.
-        new_lines = (
-            lines.where(landed_at >= F.timestamp_micros(F.lit(earliest)))
-            .select("file_name", "line")
-            .join(broadcast_if_small(new_files), "file_name", "left_semi")
-        )
-        entries = new_lines.groupBy("file_name").agg(
-            F.lit(run).alias("loaded_in_run"),
-            F.count_if(~is_blank(F.col("line"))).alias("records_read"),
-        )
-        records = valid_records(validate_lines(skip_blank_lines(new_lines), schema))
-        version = new_version()
-        run_together(
-            spark,
-            [
-                lambda: target.stage(target.aligned(records), version),
-                lambda: ledger.stage(ledger.aligned(entries), version),
-            ],
-        )
-    target.publish(version, "append", _NEW_FILES_LABEL)
-    ledger.publish(version, "append")
-    return file_count
-
-
-def _publish_pending_entries(target: TableFolder, ledger: TableFolder) -> None:
-    recorded = {commit.version for commit in ledger.commits()}
-    for commit in target.commits():
-        if commit.label == _NEW_FILES_LABEL and commit.version not in recorded:
-            ledger.publish(commit.version, "append")

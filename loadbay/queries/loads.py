@@ -16,9 +16,10 @@ from loadbay.plans.csv_load import (
     load_resumably,
     load_with_inferred_types,
 )
+from loadbay.plans.incremental_load import LEDGER_SCHEMA, append_new_files
 from loadbay.plans.merge import merge_lines, merge_lookup
 from loadbay.plans.metrics import LOAD_REPORT_SCHEMA, job_summary
-from loadbay.plans.validated_load import LEDGER_SCHEMA, append_new_files, load_validated
+from loadbay.plans.validated_load import load_validated
 from loadbay.queries.datasets import (
     ARRIVAL_ORDER,
     HIRE_RECORD,

@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 
+from loadbay.operators.schema_gate import SchemaMismatch
 from loadbay.plans.csv_load import (
     LoadStatus,
     load_complete_records,
@@ -12,8 +13,9 @@ from loadbay.plans.csv_load import (
     load_with_inferred_types,
 )
 from loadbay.plans.extract_load import conform_and_load, prepare_and_load
-from loadbay.plans.merge import merge_extract, merge_lines, merge_lookup
-from loadbay.plans.validated_load import LEDGER_SCHEMA, append_new_files, load_validated
+from loadbay.plans.incremental_load import LEDGER_SCHEMA, append_new_files
+from loadbay.plans.merge import extract_changes, merge_extract, merge_lines, merge_lookup
+from loadbay.plans.validated_load import load_validated
 from loadbay.queries.datasets import ARRIVAL_ORDER, HIRE_RECORD, read_table, stored_copy
 from loadbay.queries.loads import load_metrics
 from loadbay.queries.staff import staff_prepare_and_load, staff_upsert
@@ -164,11 +166,19 @@ def test_a_merge_that_stops_or_repeats_changes_nothing(spark, odd_dir, new_table
     assert sorted(column(quarantine.read().select("change_id"))) == [8, 9]
 
 
+def test_preparing_the_winners_cannot_give_a_key_two_changes(spark):
+    extract = frame(spark, "key string, version int", [("7", 1), ("7\t", 2)])
+    changes_to = partial(extract_changes, extract, key="key", order=["version"])
+    assert values(changes_to(frame(spark, "key string, version int", []))) == [("7", 2, "inserted")]
+    with pytest.raises(SchemaMismatch, match="key string"):
+        changes_to(frame(spark, "key int, version int", []))
+
+
 def test_a_lookup_keeps_dropped_entries_only_while_they_are_used(spark, new_table):
     jobs = new_table("jobs")
-    jobs.overwrite(frame(spark, "id bigint, job string", [(1, "a"), (2, "used"), (3, "unused")]))
+    jobs.overwrite(frame(spark, "id int, job string", [(1, "a"), (2, "used"), (3, "unused")]))
     lines = frame(spark, "line_id int, line string", [(1, "1,b"), (2, "4,"), (3, "01,c")])
     for _ in range(2):
         merge_lookup(lines, jobs, frame(spark, "job_id bigint", [2, 2, None]))
-        assert jobs.read().columns == ["id", "job"]
+        assert jobs.read().dtypes == [("id", "int"), ("job", "string")]
         assert sorted(values(jobs.read())) == [(1, "c"), (2, "used"), (4, None)]
