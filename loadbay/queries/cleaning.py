@@ -13,7 +13,10 @@ _TIME_COLUMNS = ("hired_at", "updated_at", "last_badge_in")
 
 
 def clean_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staff extract without non-printable characters in any of its text columns."""
+    """The staff extract without non-printable characters in any of its text columns.
+
+    Such characters make equal-looking values differ, and break loaders that go by lines and tabs.
+    """
     return clean.remove_nonprintable(read_table(spark, data_dir, "staff_extract"))
 
 
@@ -41,7 +44,10 @@ def null_string_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nonprintable_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The characters that cleaning would remove from the extract, by column and with counts."""
+    """The characters that cleaning would remove from the extract, by column and with counts.
+
+    Run it before cleaning, to decide which characters to keep.
+    """
     return profile.audit_nonprintable(read_table(spark, data_dir, "staff_extract"))
 
 
@@ -84,5 +90,8 @@ def approx_text_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of different values in each column of the loaded hires."""
+    """The estimated number of different values in each column of the loaded hires.
+
+    A column whose estimate is close to its ``row_count`` is a candidate for a key.
+    """
     return profile.estimate_distinct(read_table(spark, data_dir, "hired_employees"))

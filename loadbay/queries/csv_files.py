@@ -19,7 +19,10 @@ _SAMPLE_FRACTION = 0.1
 
 
 def csv_read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hire files with every field as text, under positional names."""
+    """The hire files with every field as text, under positional names.
+
+    Nothing is converted, so this shows a delivery as it came, leading zeros and headers included.
+    """
     return read_raw(spark, land_lines(spark, data_dir, "hire_lines"), len(HIRE_RECORD))
 
 
@@ -38,7 +41,11 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_infer_types_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column types to declare for the hire files, guessed from a tenth of their lines."""
+    """The column types to declare for the hire files, guessed from a tenth of their lines.
+
+    This spares a large input a full pass. A guess tolerates the few bad lines that a validated load
+    would quarantine, and ``fit_share`` tells how many values it fits.
+    """
     path = land_lines(spark, data_dir, "hire_lines")
     return guess_types(read_sample(spark, path, HIRE_RECORD.names, _SAMPLE_FRACTION))
 
@@ -53,7 +60,10 @@ def csv_export_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_export_no_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export three tables under one name, and count what each export holds afterwards."""
+    """Export three tables under one name, and count what each export holds afterwards.
+
+    The second and third find the name taken and are ``renamed``, so no export replaces another.
+    """
     folder = new_folder(spark, "exports")
     summaries = []
     for number, name in enumerate(HR_LAYOUTS, start=1):
@@ -74,7 +84,10 @@ def csv_export_no_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the loaded hires as plain CSV, and check which of their columns arrived unchanged."""
+    """Export the loaded hires as plain CSV, and check which of their columns arrived unchanged.
+
+    A plain export trims text and drops microseconds. This tells whether that matters for a table.
+    """
     hires = read_table(spark, data_dir, "hired_employees")
     path = export_csv(hires, new_folder(spark, "exports"), "hires")
     return reconcile(hires, read_export(spark, path, hires.schema))

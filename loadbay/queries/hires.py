@@ -28,7 +28,10 @@ def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hires_repair_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rejected hire line after repair: its record, or the reason that still rejects it."""
+    """Each rejected hire line after repair: its record, or the reason that still rejects it.
+
+    This shows what a load with ``repair=True`` would gain, and which lines an office has to resend.
+    """
     lines = skip_blank_lines(read_table(spark, data_dir, "hire_lines").select("line_id", "line"))
     rejected = rejected_lines(validate_lines(lines, HIRE_RECORD), HIRE_RECORD)
     rejected = rejected.withColumnRenamed("reason", "first_reason")
@@ -39,7 +42,10 @@ def hires_repair_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that were delivered again under a new name, each with its original."""
+    """The files that were delivered again under a new name, each with its original.
+
+    A load that goes by file name would append their lines a second time.
+    """
     return find_resent_files(read_table(spark, data_dir, "hire_lines"))
 
 
@@ -51,12 +57,18 @@ def hires_overwrite_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hires_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that would break a primary key on the loaded hires, as repeats or as conflicts."""
+    """The ids that would break a primary key on the loaded hires, as repeats or as conflicts.
+
+    Repeats can simply be dropped. For a ``conflicting`` id, someone has to choose a version.
+    """
     return keys.duplicate_keys(read_table(spark, data_dir, "hired_employees"), "id")
 
 
 def hires_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The departments and jobs that hires refer to but that do not exist."""
+    """The departments and jobs that hires refer to but that do not exist.
+
+    The table has no foreign keys, so nothing else notices them after a load.
+    """
     hires, departments, jobs = _loaded_tables(spark, data_dir)
     orphans = keys.orphan_keys(hires, "id", {"department_id": departments, "job_id": jobs})
     return orphans.withColumnRenamed("key_count", "employee_count")
@@ -70,7 +82,11 @@ def hires_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hires_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hires per department and job in each quarter, also exported as one CSV file."""
+    """The hires per department and job in each quarter, also exported as one CSV file.
+
+    A row that was loaded twice counts once. The report has one row per year, department and job,
+    however many hires there are.
+    """
     report = materialize(hiring.quarterly_hires(*_loaded_tables(spark, data_dir)))
     path = export_csv(report, new_folder(spark, "exports"), "hires_by_quarter", single_file=True)
     print(f"exported to {path}")
@@ -78,7 +94,10 @@ def hires_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def departments_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year, the departments that hired more people than the average department."""
+    """Per year, the departments that hired more people than the average department.
+
+    The average includes the departments that hired nobody.
+    """
     return hiring.departments_hiring_above_mean(
         read_table(spark, data_dir, "hired_employees"), read_table(spark, data_dir, "departments")
     )

@@ -8,7 +8,10 @@ from loadbay.queries.datasets import read_table
 
 
 def schema_gate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every recorded load, whether its source and target schemas were in sync."""
+    """For every recorded load, whether its source and target schemas were in sync.
+
+    The three verdicts grow stricter: names, then types, then nullability and metadata too.
+    """
     return schema_history.gate_verdicts(read_table(spark, data_dir, "schema_fields"))
 
 
@@ -33,7 +36,10 @@ def schema_drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_record_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that each job run read and wrote, with its start and end."""
+    """The records that each job run read and wrote, with its start and end.
+
+    Failed attempts are included, since they are work done; ``records_written_ok`` leaves them out.
+    """
     return run_totals(read_table(spark, data_dir, "run_events"))
 
 

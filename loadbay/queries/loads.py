@@ -44,7 +44,12 @@ _LISTING = T.StructType(
 
 
 def load_hr_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the three tables from their CSV inputs, inferring types, and list them as text."""
+    """Replace the three tables from their CSV inputs, inferring types, and list them as text.
+
+    This is the full load of a delivery. It rejects nothing, so one stray header line turns its
+    columns into text. The tables go to the configured SQL database, or else to table folders. In
+    the listing, ``label`` is the name of the employee, job or department.
+    """
     warehouse = Warehouse(spark, new_folder(spark, "tables"))
     targets = {name: warehouse.table(name) for name in HR_LAYOUTS}
     with scratch_folder(spark, "delivery") as input_folder:
@@ -59,7 +64,11 @@ def load_hr_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the three inputs as text, and report each table's record counts, start and end."""
+    """Load the three inputs as text, and report each table's record counts, start and end.
+
+    Records of the wrong width or without an id are read but not written, so the difference between
+    the two counts is what the load left out.
+    """
     targets = {name: new_table(spark, name) for name in HR_LAYOUTS}
     with scratch_folder(spark, "delivery") as input_folder:
         land_delivery(spark, data_dir, input_folder)
@@ -80,7 +89,11 @@ class _StoppingTable(TableFolder):
 
 
 def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a restart: stop a load in its second table, resume it, and count rows throughout."""
+    """Rehearse a restart: stop a load in its second table, resume it, and count rows throughout.
+
+    The counts show that finished tables are new after the stop, that all others still have their
+    old rows, and which run loaded each.
+    """
     copying = (partial(stored_copy, spark, data_dir, name) for name in HR_LAYOUTS)
     targets = dict(zip(HR_LAYOUTS, run_together(spark, copying)))
     status = LoadStatus(spark, new_folder(spark, "status"))
@@ -108,7 +121,11 @@ def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_hires_validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the valid hire lines, quarantine the others with their reason, and read both back."""
+    """Load the valid hire lines, quarantine the others with their reason, and read both back.
+
+    Unlike the load with inferred types, this keeps the table typed whatever is delivered. Every
+    line that is not blank gives one row, with either its fields or its ``reason`` and its text.
+    """
     target, quarantine = new_table(spark, "hired_employees"), new_table(spark, "quarantine")
     lines = read_table(spark, data_dir, "hire_lines").select("file_name", "line_id", "line")
     print(load_validated(lines, HIRE_RECORD, target, quarantine))
@@ -117,7 +134,11 @@ def load_hires_validated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hires_append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each file once over three runs, the first as of 15 August 2024, and list the files."""
+    """Load each file once over three runs, the first as of 15 August 2024, and list the files.
+
+    Each file comes with the run that loaded it, its records, and how many of them were valid and
+    are in the table. The third run finds nothing new.
+    """
     lines = read_table(spark, data_dir, "hire_lines")
     target = new_table(spark, "hires", T.StructType([lines.schema["file_name"], *HIRE_RECORD]))
     ledger = new_table(spark, "loaded_files", LEDGER_SCHEMA)
@@ -129,7 +150,12 @@ def hires_append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hires_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the delivered hires and corrections, by id, into a copy of the loaded hires."""
+    """Merge the delivered hires and corrections, by id, into a copy of the loaded hires.
+
+    An overwrite would lose every employee who is not in the delivery. Here the last valid line of
+    an id replaces that id's rows, and ``merge_action`` tells ``inserted``, ``updated`` and ``kept``
+    rows apart.
+    """
     return merge_lines(
         read_table(spark, data_dir, "hire_lines").drop("office"),
         HIRE_RECORD,
@@ -141,7 +167,11 @@ def hires_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update copies of the job and department lists, keeping dropped entries that hires use."""
+    """Update copies of the job and department lists, keeping dropped entries that hires use.
+
+    Deleting those entries would leave their hires without a job or department. The result lists
+    every old and new entry with its ``merge_action``.
+    """
     lines = read_table(spark, data_dir, "lookup_lines")
     hires = read_table(spark, data_dir, "hired_employees")
 

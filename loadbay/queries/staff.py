@@ -33,12 +33,19 @@ _NARROW_TARGET = (
 
 
 def conform_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extract in exactly the staff table's columns, order and types."""
+    """The extract in exactly the staff table's columns, order and types.
+
+    Grades and salaries that cannot be read become null; :func:`cast_loss_report` counts them.
+    """
     return conform(read_table(spark, data_dir, "staff_extract"), staff_schema(spark, data_dir))
 
 
 def conform_narrow_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extract in narrower types, with the values that earlier lenient loads stored."""
+    """The extract in narrower types, with the values that earlier lenient loads stored.
+
+    Badge numbers wrap around and weekly hours stop at the integer limit, so that new rows stay
+    comparable with those already in the table.
+    """
     return conform(read_table(spark, data_dir, "staff_extract"), _NARROW_TARGET, wrap_overflow=True)
 
 
@@ -49,7 +56,10 @@ def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the extract, setting aside the rows that would lose a value; tell where each went."""
+    """Load the extract, setting aside the rows that would lose a value; tell where each went.
+
+    A quarantined row keeps its values as they were typed, so that someone can correct them.
+    """
     extract, target = read_table(spark, data_dir, "staff_extract"), staff_schema(spark, data_dir)
     conform_and_load(extract, new_table(spark, "staff", target), new_table(spark, "quarantine"))
     checked = with_lost_columns(extract, target).withColumn(
@@ -61,7 +71,11 @@ def conform_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_mixed_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the loaded hires and the nested person records into one table of the staff schema."""
+    """Write the loaded hires and the nested person records into one table of the staff schema.
+
+    Each source only names the columns that it has; conforming supplies the rest. ``origin`` tells
+    which source a row came from.
+    """
     target = staff_schema(spark, data_dir)
     name_parts = (F.col("name")[part] for part in ("firstname", "middlename", "lastname"))
     hires = read_table(spark, data_dir, "hired_employees").toDF(
@@ -82,7 +96,11 @@ def conform_mixed_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staff_prepare_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, truncate, conform, stamp and check the extract; load it over a staff table copy."""
+    """Clean, truncate, conform, stamp and check the extract; load it over a staff table copy.
+
+    This is the whole way from an extract to its table, which is in the configured SQL database or
+    else a table folder. Every change becomes a row, and all rows carry the same ``job_ts``.
+    """
     target = Warehouse(spark, new_folder(spark, "tables")).table("staff_copy")
     target.overwrite(read_table(spark, data_dir, "staff_target"))
     extract = read_table(spark, data_dir, "staff_extract")
@@ -91,7 +109,11 @@ def staff_prepare_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staff_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each employee's newest change into a copy of the staff table, unless it is outdated."""
+    """Merge each employee's newest change into a copy of the staff table, unless it is outdated.
+
+    Changes can arrive months late, and must not undo newer data. The result is the merged table, in
+    which ``merge_action`` tells ``inserted``, ``updated`` and ``kept`` rows apart.
+    """
     return merge_extract(
         read_table(spark, data_dir, "staff_extract"),
         stored_copy(spark, data_dir, "staff_target"),
@@ -102,7 +124,11 @@ def staff_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staff_upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column, how many stored values the merge of the extract would fill, replace or blank."""
+    """Per column, how many stored values the merge of the extract would fill, replace or blank.
+
+    An update replaces the whole row, so an unreadable salary blanks a good one. This shows such
+    damage before it is done.
+    """
     extract = read_table(spark, data_dir, "staff_extract")
     staff = read_table(spark, data_dir, "staff_target")
     changes = extract_changes(extract, staff, key="employee_id", order=_CHANGE_ORDER)

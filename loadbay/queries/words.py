@@ -43,5 +43,8 @@ def word_count_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that make up a thousandth of the books or more, with estimated counts."""
+    """The words that make up a thousandth of the books or more, with estimated counts.
+
+    Only sketches of a fixed size are shuffled, however large the vocabulary is.
+    """
     return words.frequent_words(read_table(spark, data_dir, "book_lines"))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from loadbay.cli import ready_made_jobs
 from loadbay.queries import (
     cleaning,
     cleaning_sql,
@@ -98,6 +99,16 @@ UNSTATED = {
     staff.staff_upsert: ["job_ts"],
     streams.stream_staff_prepare: ["job_ts"],
 }
+# Estimates, which other tests hold to their error bounds.
+ESTIMATES = {
+    cleaning.approx_distinct_profile,
+    csv_files.csv_infer_types_sampled,
+    words.approx_frequent_words,
+}
+
+
+def test_no_job_goes_unchecked():
+    assert set(ready_made_jobs().values()) == EXPECTED.keys() | ESTIMATES
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
