@@ -64,6 +64,7 @@ def gate_verdicts(fields: DataFrame) -> DataFrame:
     columns, in_source = _both_sides(fields), F.col("in_source")
 
     def left_over(on_side: Column) -> Column:
+        # This gathers no more than the names that the load's warning prints.
         column = F.when(on_side & F.col("is_left_over"), F.struct("field_no", "column_name"))
         return F.array_join(F.sort_array(F.collect_list(column))["column_name"], ", ")
 

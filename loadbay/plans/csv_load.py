@@ -33,7 +33,7 @@ def _require_inputs(spark: SparkSession, input_folder: str, layouts: Layouts) ->
 
 
 def _overwrite(target: Table, rows: DataFrame, meter: LoadMeter) -> LoadReport:
-    target.overwrite(meter.writing(meter.reading(rows)))
+    target.overwrite(meter.counted(rows))
     return meter.report()
 
 
@@ -75,10 +75,10 @@ def load_complete_records(
     def load(name: str) -> LoadReport:
         meter, columns = LoadMeter(name), layouts[name]
         fields = positional_names(len(columns))
-        lines = meter.reading(skip_blank_lines(read_lines(spark, input_path(input_folder, name))))
-        records = split_lines(lines, len(columns))
-        complete = records.where(F.col("width_ok") & F.col(fields[0]).isNotNull())
-        targets[name].overwrite(meter.writing(complete.select(fields).toDF(*columns)))
+        lines = skip_blank_lines(read_lines(spark, input_path(input_folder, name)))
+        is_complete = F.col("width_ok") & F.col(fields[0]).isNotNull()
+        records = meter.counted(split_lines(lines, len(columns)), written=is_complete)
+        targets[name].overwrite(records.where(is_complete).select(fields).toDF(*columns))
         return meter.report()
 
     return run_together(spark, (partial(load, name) for name in layouts))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 LOAD_REPORT_SCHEMA = (
@@ -40,31 +40,26 @@ def job_summary(reports: Sequence[LoadReport]) -> str:
 
 
 class LoadMeter:
-    """Counts the rows that pass two points of the plan of one write.
+    """Times the load of one table, and counts its rows on their way to one write.
 
-    Keep shuffles out from between those points and the write. Spark adds up the counts of a
-    job's last stage once per partition, so that retried tasks do not count twice.
+    Keep shuffles out from between the count and the write. Spark adds up the counts of a job's
+    last stage once per partition, so that retried tasks do not count twice.
     """
 
     def __init__(self, table_name: str):
         self._table_name = table_name
         self._started_at = datetime.now(timezone.utc)
-        self._read, self._written = Observation(), Observation()
-
-    def reading(self, rows: DataFrame) -> DataFrame:
-        """The same rows, counted as read."""
-        return rows.observe(self._read, F.count(F.lit(1)).alias("rows"))
-
-    def writing(self, rows: DataFrame) -> DataFrame:
-        """The same rows, counted as written."""
-        return rows.observe(self._written, F.count(F.lit(1)).alias("rows"))
+        self._counts = Observation()
+
+    def counted(self, rows: DataFrame, written: Column | bool = True) -> DataFrame:
+        """The same rows. All count as read, and those that meet the condition as written."""
+        return rows.observe(
+            self._counts,
+            F.count(F.lit(1)).alias("records_read"),
+            F.count_if(F.lit(written)).alias("records_written"),
+        )
 
     def report(self) -> LoadReport:
         """The result, to be asked for once the write has finished."""
-        return LoadReport(
-            self._table_name,
-            self._read.get["rows"],
-            self._written.get["rows"],
-            self._started_at,
-            datetime.now(timezone.utc),
-        )
+        times = {"started_at": self._started_at, "ended_at": datetime.now(timezone.utc)}
+        return LoadReport(self._table_name, **self._counts.get, **times)

@@ -1,19 +1,22 @@
-"""Loading delivered lines under a declared schema, in which only valid lines reach the target."""
+"""Loading delivered lines under a declared schema, so that only valid lines reach the target."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.operators.records import (
-    rejected_lines,
-    skip_blank_lines,
-    valid_records,
-    validate_lines,
-)
-from loadbay.plans.metrics import LoadMeter, LoadReport
-from loadbay.session import run_together
+from loadbay.operators.records import skip_blank_lines, validate_lines
+from loadbay.plans.metrics import LoadReport
+from loadbay.plans.quarantine import load_or_quarantine, set_aside
 from loadbay.sources.warehouse import Table
 
 
+def screen_lines(lines: DataFrame, schema: T.StructType, *, repair: bool = False) -> DataFrame:
+    """The lines' records. Invalid ones are set aside as they came in, with their ``reason``."""
+    validated = validate_lines(skip_blank_lines(lines), schema, repair=repair)
+    marked = set_aside(validated, F.col("reason").isNotNull(), [*lines.columns, "reason"])
+    return marked.drop("line", "reason")
+
+
 def load_validated(
     lines: DataFrame,
     schema: T.StructType,
@@ -24,17 +27,6 @@ def load_validated(
 ) -> LoadReport:
     """Replace the target with the valid lines, and the quarantine with the others and their reason.
 
-    Columns that come with the lines, such as their file and number, go to both tables. Each
-    write scans the lines itself, which takes no longer than caching them and needs no room.
+    Columns that come with the lines, such as their file and number, go to both tables.
     """
-    meter = LoadMeter(target.name)
-    validated = validate_lines(skip_blank_lines(lines), schema, repair=repair)
-    records = meter.writing(valid_records(meter.reading(validated)))
-    run_together(
-        lines.sparkSession,
-        [
-            lambda: target.overwrite(records),
-            lambda: quarantine.overwrite(rejected_lines(validated, schema)),
-        ],
-    )
-    return meter.report()
+    return load_or_quarantine(screen_lines(lines, schema, repair=repair), target, quarantine)

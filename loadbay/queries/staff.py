@@ -61,7 +61,8 @@ def conform_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     A quarantined row keeps its values as they were typed, so that someone can correct them.
     """
     extract, target = read_table(spark, data_dir, "staff_extract"), staff_schema(spark, data_dir)
-    conform_and_load(extract, new_table(spark, "staff", target), new_table(spark, "quarantine"))
+    staff, quarantine = new_table(spark, "staff", target), new_table(spark, "quarantine")
+    print(conform_and_load(extract, staff, quarantine))
     checked = with_lost_columns(extract, target).withColumn(
         "quarantined", F.col("lost_columns").isNotNull()
     )

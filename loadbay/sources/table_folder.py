@@ -15,6 +15,7 @@ turns.
 import uuid
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -25,6 +26,9 @@ from loadbay.operators.frames import literal_table
 from loadbay.operators.schema_gate import require_same_schema
 
 Mode = Literal["overwrite", "append"]
+# Files that were written in one pass with a quarantine have this column, which is no part of the
+# table and null throughout.
+SET_ASIDE = "_set_aside"
 
 
 class Commit(NamedTuple):
@@ -62,7 +66,8 @@ class TableFolder:
             if self._schema is None:
                 raise FileNotFoundError(f"no table has been written to {self.path}")
             return literal_table(self.spark, [], self._schema)
-        return self.spark.read.load(folders, "parquet", self._schema, recursiveFileLookup=True)
+        rows = self.spark.read.load(folders, "parquet", self._schema, recursiveFileLookup=True)
+        return rows.drop(SET_ASIDE)
 
     def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Replace the table's rows, and its schema."""
@@ -78,6 +83,13 @@ class TableFolder:
         self.publish(version, "append", label)
         self._schema = rows.schema
 
+    def adopt(self, subfolder: str, schema: T.StructType, mode: Mode, label: str = "") -> None:
+        """Overwrite or append with files of this schema that lie below the table's path already."""
+        if mode == "append":
+            schema = self.aligned(literal_table(self.spark, [], schema)).schema
+        self.publish(subfolder, mode, label)
+        self._schema = schema
+
     def compact(self) -> None:
         """Rewrite the many small files of a long run of appends as one version."""
         self.overwrite(self.read())
@@ -97,18 +109,16 @@ class TableFolder:
         return folder
 
     def publish(self, version: str, mode: Mode, label: str = "") -> None:
-        """Make a staged version replace the table's rows, or add to them."""
-        if "/" in label:
-            raise ValueError(f"a label must not hold a slash: {label!r}")
-        earlier = self.commits()
-        marker = f"{len(earlier) + 1:010d}.{mode}.{version}.{label}"
+        """Make a staged version, or a subfolder of one, replace the table's rows or add to them."""
+        earlier, commit = self.commits(), Commit(mode, version, label)
+        marker = quote(f"{len(earlier) + 1:010d}.{'.'.join(commit)}", safe="=")
         filesystem.create_marker(self.spark, filesystem.join(self._commit_folder, marker))
-        self._commits = (*earlier, Commit(mode, version, label))
+        self._commits = (*earlier, commit)
 
     def commits(self) -> tuple[Commit, ...]:
         """All published writes, oldest first."""
         if filesystem.count_entries(self.spark, self._commit_folder) != len(self._commits):
-            markers = filesystem.list_names(self.spark, self._commit_folder)
+            markers = map(unquote, filesystem.list_names(self.spark, self._commit_folder))
             self._commits = tuple(Commit(*marker.split(".", 3)[1:]) for marker in markers)
         return self._commits
 
@@ -118,15 +128,19 @@ class TableFolder:
 
     def live_folders(self) -> list[str]:
         """The folders that make up the table: the last overwrite and the appends after it."""
-        versions: list[str] = []
-        for commit in self.commits():
-            if commit.mode == "overwrite":
-                versions.clear()
-            versions.append(commit.version)
-        return [filesystem.join(self.path, version) for version in versions]
+        _, live = self._versions()
+        return [filesystem.join(self.path, version) for version in live]
 
     def superseded_folders(self) -> list[str]:
         """The folders that an overwrite has replaced, for a retention policy to expire."""
-        published = [filesystem.join(self.path, commit.version) for commit in self.commits()]
-        live = set(self.live_folders())
-        return [folder for folder in published if folder not in live]
+        superseded, _ = self._versions()
+        return [filesystem.join(self.path, version.partition("/")[0]) for version in superseded]
+
+    def _versions(self) -> tuple[list[str], list[str]]:
+        superseded, live = [], []
+        for commit in self.commits():
+            if commit.mode == "overwrite":
+                superseded += live
+                live = []
+            live.append(commit.version)
+        return superseded, live

@@ -31,6 +31,14 @@ class Table(Protocol):
     def has_label(self, label: str) -> bool: ...
 
 
+def append_once(table: Table, rows: DataFrame, label: str) -> bool:
+    """Append the rows, unless their label is stored already. Returns whether it was new."""
+    if table.has_label(label):
+        return False
+    table.append(rows, label)
+    return True
+
+
 class Warehouse:
     """The tables of one database schema.
 

@@ -1,56 +1,19 @@
 """Streams that append to a table, each row exactly once."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from loadbay.functions.columns import named
-from loadbay.operators.records import (
-    rejected_lines,
-    skip_blank_lines,
-    valid_records,
-    validate_lines,
-)
 from loadbay.plans.extract_load import prepare
-from loadbay.plans.metrics import LoadMeter, LoadReport
-from loadbay.session import run_together
-from loadbay.sources.warehouse import Table
+from loadbay.plans.metrics import LoadReport
+from loadbay.plans.quarantine import load_or_quarantine
+from loadbay.plans.validated_load import screen_lines
+from loadbay.sources.warehouse import Table, append_once
 from loadbay.streaming.micro_batches import StreamJob
 
 
-def append_once(table: Table, rows: DataFrame, label: str) -> bool:
-    """Append a batch, unless its label is stored already. Returns whether it was new."""
-    if table.has_label(label):
-        return False
-    table.append(rows, label)
-    return True
-
-
-def with_quarantine(
-    validated: DataFrame,
-    schema: T.StructType,
-    quarantine: Table,
-    store: Callable[[DataFrame, str], object],
-) -> StreamJob:
-    """Pass each batch of validated lines to ``store``, and append its bad lines to a quarantine.
-
-    Either table remembers its own labels, so a replay completes whichever write is missing. The
-    batch is not cached: parsing it for each write is quicker than building the cache.
-    """
-
-    def store_both(batch: DataFrame, label: str) -> None:
-        run_together(
-            validated.sparkSession,
-            [
-                lambda: store(batch, label),
-                lambda: append_once(quarantine, rejected_lines(batch, schema), label),
-            ],
-        )
-
-    return StreamJob(validated, store_both)
-
-
 def load_lines(
     lines: DataFrame,
     schema: T.StructType,
@@ -60,19 +23,18 @@ def load_lines(
     repair: bool = False,
     report: Callable[[LoadReport], None] = print,
 ) -> StreamJob:
-    """Append valid lines to the target and the others to the quarantine, reporting each batch."""
+    """Append valid lines to the target and the others to the quarantine, reporting each batch.
+
+    Columns that come with the lines, such as their file, go to the quarantine only.
+    """
 
     def store(batch: DataFrame, label: str) -> None:
-        meter = LoadMeter(target.name)
-        records = valid_records(meter.reading(batch)).select(*map(named, schema.names))
-        if append_once(target, meter.writing(records), label):
-            report(meter.report())
+        if not target.has_label(label):
+            report(load_or_quarantine(batch, target, quarantine, label))
 
-    validated = validate_lines(skip_blank_lines(lines), schema, repair=repair)
-    return with_quarantine(validated, schema, quarantine, store)
+    return StreamJob(screen_lines(lines, schema, repair=repair).drop(*lines.columns), store)
 
 
 def load_extract(extract: DataFrame, target: Table, database_kind: str | None = None) -> StreamJob:
     """Prepare a streamed extract and append it. A schema mismatch is raised before the start."""
-    prepared = prepare(extract, target.schema, database_kind)
-    return StreamJob(prepared, lambda batch, label: append_once(target, batch, label))
+    return StreamJob(prepare(extract, target.schema, database_kind), partial(append_once, target))

@@ -18,7 +18,7 @@ class StreamJob:
     """
 
     stream: DataFrame
-    store: Callable[[DataFrame, str], None]
+    store: Callable[[DataFrame, str], object]
     settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, checkpoint: str, interval: str | None = None) -> StreamingQuery:

@@ -10,12 +10,17 @@ from pyspark.sql import types as T
 from loadbay.functions.columns import named
 from loadbay.operators.changes import latest_per_key
 from loadbay.operators.conform import cast_losses_by_group
-from loadbay.operators.records import skip_blank_lines, valid_records, validate_lines
+from loadbay.operators.records import (
+    rejected_lines,
+    skip_blank_lines,
+    valid_records,
+    validate_lines,
+)
 from loadbay.operators.run_metrics import combine_counters, event_counters
 from loadbay.operators.words import count_words
+from loadbay.session import run_together
 from loadbay.sources.table_folder import TableFolder
-from loadbay.sources.warehouse import Table
-from loadbay.streaming.loads import with_quarantine
+from loadbay.sources.warehouse import Table, append_once
 from loadbay.streaming.micro_batches import StreamJob
 from loadbay.streaming.running_table import RunningTable
 
@@ -66,10 +71,17 @@ def latest_records(
     latest = RunningTable(table, partial(latest_per_key, key=key, order=order))
 
     def store(batch: DataFrame, label: str) -> None:
-        latest.merge(valid_records(batch).select(*map(named, stored.names)), label)
-
-    validated = validate_lines(skip_blank_lines(lines), schema)
-    return with_quarantine(validated, schema, quarantine, store), latest
+        records = valid_records(batch).select(*map(named, stored.names))
+        # Either table remembers its own labels, so a replay completes whichever write is missing.
+        run_together(
+            lines.sparkSession,
+            [
+                lambda: latest.merge(records, label),
+                lambda: append_once(quarantine, rejected_lines(batch, schema), label),
+            ],
+        )
+
+    return StreamJob(validate_lines(skip_blank_lines(lines), schema), store), latest
 
 
 def run_counters(

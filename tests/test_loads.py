@@ -2,6 +2,7 @@
 
 from datetime import datetime, timezone
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -92,6 +93,27 @@ def test_neither_retried_tasks_nor_a_rerun_double_rows_or_counts(spark, new_tabl
         assert values(new_table("quarantine").read()) == [(4, "x", "bad_id")]
 
 
+@pytest.mark.parametrize("texts", [[], ["1"], ["x"], ["1", "x"]], ids=str)
+def test_a_validated_load_reads_each_line_once_and_replaces_both_tables(spark, new_table, texts):
+    lines_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            lines_read.add(batch.num_rows)
+            yield batch
+
+    record, target = schema_of("id int"), new_table("target")
+    load_validated(frame(spark, "line string", ["9", "old"]), record, target, new_table("bad"))
+    lines = frame(spark, "line string", texts).mapInArrow(counting, "line string")
+    load_validated(lines, record, target, new_table("bad"))
+    assert lines_read.value == len(texts)
+    assert new_table("target").read().columns == ["id"]
+    assert column(new_table("target").read()) == [1] * texts.count("1")
+    assert values(new_table("bad").read()) == [("x", "bad_id")] * texts.count("x")
+    [first_load] = target.superseded_folders()
+    assert Path(first_load).parent == Path(target.path)
+
+
 def test_each_row_is_either_loaded_or_quarantined_as_it_came(spark, new_table):
     extract = frame(spark, "id int, grade string", [(1, "1.9"), (1, "1.9"), (2, "tbd"), (3, None)])
     target = new_table("target", schema_of("grade int, id int"))

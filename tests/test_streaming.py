@@ -87,6 +87,14 @@ def test_a_replayed_batch_completes_only_the_missing_write(
     assert (reports[-1].records_read, reports[-1].records_written) == (2, 1)
 
 
+def test_lines_are_not_appended_to_a_table_of_another_schema(spark, landing, load_ids, new_table):
+    new_table("target").overwrite(frame(spark, "id string", ["old"]))
+    landing.deliver_text("1")
+    with pytest.raises(StreamingQueryException, match="refusing to write"):
+        landing.run(load_ids())
+    assert column(new_table("target").read()) == ["old"]
+
+
 def test_a_replayed_batch_reaches_a_database_once(spark, landing, load_ids, database):
     target, quarantine = (SqlTable(spark, database, f"common.{name}") for name in ("ids", "bad"))
     landing.deliver_text("1\n1\nx")
