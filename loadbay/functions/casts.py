@@ -41,7 +41,7 @@ def has_shape(text: Column, target: T.DataType) -> Column:
     for family, shape in _STRICT_SHAPES:
         if isinstance(target, family):
             return text.rlike(rf"^{shape}\z")
-    raise TypeError(f"a text field cannot be read as {target.simpleString()}")
+    raise ValueError(f"a text field cannot be read as {target.simpleString()}")
 
 
 def parse_strictly(text: Column, target: T.DataType) -> Column:

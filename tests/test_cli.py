@@ -55,6 +55,12 @@ def test_a_watched_folder_may_be_repaired_in_one_run_and_not_the_next(run, tmp_p
     assert sorted(column(rejected.select("line"))) == ["3;b", "x;a"]
 
 
+def test_a_record_that_csv_cannot_hold_is_refused(run, tmp_path):
+    folders = ("--tables-folder", tmp_path, "--checkpoint", tmp_path / "checkpoint")
+    refusal = run("watch-csv", tmp_path, "t", "--record", "ids array<int>", *folders, exit_code=1)
+    assert "cannot be read as array<int>" in refusal
+
+
 def test_an_extract_is_prepared_for_its_target(spark, run, tmp_path, new_table):
     new_table("common.staff").overwrite(frame(spark, "grade int, name string", [(1, "old")]))
     extract = str(tmp_path / "extract")
@@ -72,6 +78,7 @@ def test_top_words_are_printed_in_order(run, tmp_path):
 
 def test_ready_made_jobs_are_listed_and_never_overwrite_their_output(spark, run, odd_dir, tmp_path):
     assert [line.split()[0] for line in run("list").splitlines()] == list(ready_made_jobs())
+    assert "999" in run("run", "oldest_age", odd_dir)
     job = ("run", "oldest_age", odd_dir, "--output", tmp_path / "age")
     run(*job)
     assert "already exists" in run(*job, exit_code=1)

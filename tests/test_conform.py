@@ -66,6 +66,12 @@ def test_wrapping_overflow_gives_the_values_of_a_non_ansi_cast(spark, source, te
     assert values(rows.select([number.cast("string") for number in wrapped])) == expected
 
 
+def test_instants_and_booleans_convert_as_without_ansi_mode(any_mode):
+    epoch, just_after = utc("1970-01-01"), utc("1970-01-01 00:00:00.000001")
+    assert converted(any_mode, "timestamp", "boolean", [epoch, just_after]) == [False, True]
+    assert converted(any_mode, "boolean", "timestamp", [False, True]) == [epoch, just_after]
+
+
 def test_times_without_a_zone_are_in_utc_whatever_the_session_zone(any_mode):
     night, midnight = utc("2024-03-10 02:30"), utc("2024-03-10")
     cases = {

@@ -96,6 +96,13 @@ def test_the_top_words_take_one_shuffle_and_no_sort_of_the_vocabulary(spark, gen
     assert "TakeOrderedAndProject" in plan
 
 
+def test_only_a_small_collection_of_documents_is_dealt_out(spark, generated_dir, monkeypatch):
+    assert "RoundRobin" in plan_of(words.word_count(spark, generated_dir))
+    monkeypatch.setattr(sizing, "_ROW_GROUP_BYTES", 100)
+    [step] = steps_before_shuffles(plan_of(words.word_count(spark, generated_dir)))
+    assert "partial_count" in step
+
+
 def test_the_latest_row_of_a_key_is_chosen_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("id % 2 AS key", "id", "string(id) AS text")
     [step] = steps_before_shuffles(plan_of(latest_per_key(rows, "key", ["id"])))

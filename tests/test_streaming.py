@@ -4,6 +4,7 @@ import dataclasses
 import os
 from datetime import datetime, timezone
 from itertools import count
+from queue import SimpleQueue
 
 import pyarrow.parquet as pq
 import pytest
@@ -29,9 +30,9 @@ class Landing:
         self._numbers = count(1)
 
     def deliver_text(self, text):
-        path = self.folder / f"{next(self._numbers)}.csv"
-        path.write_text(text)
-        return path
+        hidden = self.folder / ".incomplete"
+        hidden.write_text(text)
+        return hidden.rename(self.folder / f"{next(self._numbers)}.csv")
 
     def deliver_rows(self, ddl, rows):
         pq.write_table(arrow_table(rows, ddl), self.folder / f"{next(self._numbers)}.parquet")
@@ -113,6 +114,18 @@ def test_a_file_that_was_written_long_before_it_landed_is_loaded(landing, load_i
     assert sorted(column(new_table("target").read())) == [1, 2]
 
 
+def test_a_job_with_an_interval_keeps_loading(landing, load_ids, new_table):
+    reports = SimpleQueue()
+    query = load_ids(report=reports.put).start(landing.checkpoint, interval="100 milliseconds")
+    try:
+        for number in (1, 2):
+            landing.deliver_text(str(number))
+            reports.get(timeout=120)
+            assert new_table("target").read().count() == number
+    finally:
+        query.stop()
+
+
 def test_a_new_checkpoint_does_not_take_its_batches_for_stored_ones(landing, load_ids, new_table):
     first = landing.deliver_text("1")
     landing.run(load_ids())
