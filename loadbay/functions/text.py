@@ -39,7 +39,8 @@ def is_padded(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text holds nothing above U+0020."""
-    return text.rlike(rf"^{PADDING}*+\z")
+    # The comparison rules out most text by its first byte, and is far cheaper than the pattern.
+    return (text < "!") & text.rlike(rf"^{PADDING}*+\z")
 
 
 def full_name(*parts: Column) -> Column:

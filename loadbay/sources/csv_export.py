@@ -25,9 +25,6 @@ _LOSSLESS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-# The reader takes the null marker for null even in quotes. Text made of backslashes and an N is
-# therefore written with one more backslash.
-_LIKE_NULL_MARKER = r"^\\++N\z"
 
 
 class ExportError(RuntimeError):
@@ -71,9 +68,17 @@ def read_export(
     return rewrite_values(rows, {T.StringType: _unescaped}) if lossless else rows
 
 
+def _is_like_null_marker(text: Column) -> Column:
+    """Whether the text is backslashes and an N. Such text is written with one more backslash.
+
+    Quoting it would not do: the reader takes the null marker for null even in quotes.
+    """
+    return text.startswith("\\") & text.rlike(r"^\\++N\z")
+
+
 def _escaped(text: Column) -> Column:
-    return F.when(text.rlike(_LIKE_NULL_MARKER), F.concat(F.lit("\\"), text)).otherwise(text)
+    return F.when(_is_like_null_marker(text), F.concat(F.lit("\\"), text)).otherwise(text)
 
 
 def _unescaped(text: Column) -> Column:
-    return F.when(text.rlike(_LIKE_NULL_MARKER), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(_is_like_null_marker(text), F.substr(text, F.lit(2))).otherwise(text)
