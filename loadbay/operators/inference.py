@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from loadbay.functions.casts import has_shape, parse_strictly
 from loadbay.functions.columns import named
-from loadbay.operators.frames import as_rows, summarize
+from loadbay.operators.frames import as_rows, literal_table, summarize
 
 # Each number type also holds the values of those before it. The others only hold their own.
 _TYPE_NAMES = ("int", "bigint", "decimal(38,0)", "double", "timestamp", "boolean", "string")
@@ -103,9 +103,13 @@ def guess_types(sample: DataFrame, min_share: float = 0.9) -> DataFrame:
     integers are an int only if none needs a bigint; ``fit_share`` is the share that it fits.
     ``inferred_type`` is the type that fits every one of the ``sampled_values``.
     """
-    values = sample.select(
-        as_rows({"column_name": name, "text": named(name)} for name in sample.columns)
-    ).withColumn("value_type", _narrowest_type(F.col("text")))
+    # A row of nulls changes no count, but has every column listed even if the sample is empty.
+    nulls = literal_table(sample.sparkSession, [[None] * len(sample.columns)], sample.schema)
+    values = (
+        sample.unionByName(nulls)
+        .select(as_rows({"column_name": name, "text": named(name)} for name in sample.columns))
+        .withColumn("value_type", _narrowest_type(F.col("text")))
+    )
     value_type = F.col("value_type")
     value_count = F.count(value_type)
 

@@ -62,12 +62,14 @@ def _merge_into_new_version(table: TableFolder, changes: DataFrame, key: str) ->
     Actions only name subfolders, so they are no part of the table, yet are read back without a
     join. With both sides of the join read from files, adaptive execution can split a hot key.
     """
-    current, version, reader = table.read(), new_version(), table.spark.read
+    seen, current = table.commits(), table.read()
+    version, reader = new_version(), table.spark.read
     changed = reader.schema(changes.schema).parquet(table.stage(changes, version, [ACTION]))
     if not changed.inputFiles():
         return changed, current
     replacing = changed.where(F.col(ACTION) != "inserted")
     kept_folder = table.stage(untouched_rows(current, replacing, key), version)
+    table.require_unchanged(seen)
     table.publish(version, "overwrite")
     return changed, reader.schema(current.schema).parquet(kept_folder)
 

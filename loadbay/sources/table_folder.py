@@ -9,7 +9,7 @@ marker file names it::
 
 This needs no atomic rename, so it also holds on object stores. Nothing is changed or deleted, so
 a job may overwrite a table with a result that it computes from that table. Writers must take
-turns.
+turns: there is no lock, though an overwrite gives up if another write got in while it ran.
 """
 
 import uuid
@@ -39,6 +39,10 @@ class Commit(NamedTuple):
     label: str
 
 
+class ConcurrentWrite(RuntimeError):
+    """An overwrite was given up, because it would have undone a write that it has not seen."""
+
+
 def new_version() -> str:
     """A name for one attempt at a write."""
     return uuid.uuid4().hex
@@ -51,12 +55,13 @@ class TableFolder:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.name = self.path.rpartition("/")[2]
-        self._schema = schema
+        self._declared_schema = self._schema = schema
         self._commit_folder = filesystem.join(self.path, "_commits")
         self._commits: tuple[Commit, ...] = ()
 
     @property
     def schema(self) -> T.StructType:
+        self._refresh()
         return self._schema or self.read().schema
 
     def read(self) -> DataFrame:
@@ -71,8 +76,9 @@ class TableFolder:
 
     def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Replace the table's rows, and its schema."""
-        version = new_version()
+        seen, version = self.commits(), new_version()
         self.stage(rows, version)
+        self.require_unchanged(seen)
         self.publish(version, "overwrite", label)
         self._schema = rows.schema
 
@@ -108,6 +114,11 @@ class TableFolder:
         rows.write.partitionBy(*partition_by).parquet(folder)
         return folder
 
+    def require_unchanged(self, seen: tuple[Commit, ...]) -> None:
+        """Raise :class:`ConcurrentWrite` unless these are still all of the table's commits."""
+        if self.commits() != seen:
+            raise ConcurrentWrite(f"another job has written to {self.path} in the meantime")
+
     def publish(self, version: str, mode: Mode, label: str = "") -> None:
         """Make a staged version, or a subfolder of one, replace the table's rows or add to them."""
         earlier, commit = self.commits(), Commit(mode, version, label)
@@ -117,9 +128,7 @@ class TableFolder:
 
     def commits(self) -> tuple[Commit, ...]:
         """All published writes, oldest first."""
-        if filesystem.count_entries(self.spark, self._commit_folder) != len(self._commits):
-            markers = map(unquote, filesystem.list_names(self.spark, self._commit_folder))
-            self._commits = tuple(Commit(*marker.split(".", 3)[1:]) for marker in markers)
+        self._refresh()
         return self._commits
 
     def has_label(self, label: str) -> bool:
@@ -136,6 +145,13 @@ class TableFolder:
         superseded, _ = self._versions()
         return [filesystem.join(self.path, version.partition("/")[0]) for version in superseded]
 
+    def _refresh(self) -> None:
+        """Catch up with other writers, which may also have changed the schema."""
+        if filesystem.count_entries(self.spark, self._commit_folder) != len(self._commits):
+            markers = map(unquote, filesystem.list_names(self.spark, self._commit_folder))
+            self._commits = tuple(Commit(*marker.split(".", 3)[1:]) for marker in markers)
+            self._schema = self._declared_schema
+
     def _versions(self) -> tuple[list[str], list[str]]:
         superseded, live = [], []
         for commit in self.commits():

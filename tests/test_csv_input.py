@@ -174,6 +174,11 @@ def test_the_sampled_guess_holds_for_the_whole_input(spark, generated_dir):
         assert guess.sampled_values == pytest.approx(truth.sampled_values / 10, rel=0.15)
 
 
+def test_every_column_gets_a_guess_however_small_the_sample(spark, data_dir):
+    guesses = csv_infer_types_sampled(spark, data_dir).dropna()
+    assert sorted(column(guesses.select("column_name"))) == sorted(HIRE_RECORD.names)
+
+
 def test_a_sample_of_many_files_opens_only_some(spark, tmp_path):
     for number in range(256):
         (tmp_path / f"file [{number}].csv").write_text(f"{number}\n" * 40)

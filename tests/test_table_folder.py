@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from loadbay.operators.schema_gate import SchemaMismatch
+from loadbay.sources.table_folder import ConcurrentWrite
 from tests.support import Stop, column, schema_of, stop
 
 
@@ -52,3 +53,25 @@ def test_compacting_keeps_rows_and_labels_and_deletes_nothing(spark, new_table):
     assert len(table.live_folders()) == 1 and table.has_label("first.label")
     assert table.superseded_folders() == appended
     assert all(Path(folder).exists() for folder in appended)
+
+
+def test_compacting_gives_up_rather_than_lose_an_append(spark, new_table, monkeypatch):
+    table = new_table("t")
+    table.append(spark.range(1))
+    stage = table.stage
+
+    def stage_while_another_job_appends(rows, version):
+        new_table("t").append(spark.range(1, 2))
+        return stage(rows, version)
+
+    monkeypatch.setattr(table, "stage", stage_while_another_job_appends)
+    with pytest.raises(ConcurrentWrite):
+        table.compact()
+    assert sorted(column(table.read())) == [0, 1]
+
+
+def test_a_schema_that_another_job_has_changed_is_noticed(spark, new_table):
+    table = new_table("t")
+    table.overwrite(spark.range(1))
+    new_table("t").overwrite(spark.range(1).selectExpr("'a' AS name"))
+    assert table.schema.names == table.read().columns == ["name"]
