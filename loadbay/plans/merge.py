@@ -82,7 +82,10 @@ def merge_lines(
     key: str,
     order: Sequence[str],
 ) -> DataFrame:
-    """Merge the last valid line of each key, by ``order``. Invalid lines replace the quarantine."""
+    """Merge the last valid line of each key, by ``order``. Invalid lines replace the quarantine.
+
+    Parsing the lines once for each table is as quick as staging them, and needs no room.
+    """
     validated = validate_lines(skip_blank_lines(lines), schema)
     records = valid_records(validated).select(*dict.fromkeys([*schema.names, *order]))
     changes = label_upserts(latest_per_key(records, key, order), table.read(), key)
