@@ -27,6 +27,11 @@ def _insert_or_update(is_known: Column) -> Column:
     return F.when(is_known, "updated").otherwise("inserted").alias(ACTION)
 
 
+def _stored_side(current: DataFrame, key: str, values: Column) -> DataFrame:
+    """Some columns of a growing table, which Spark must not broadcast however small they look."""
+    return current.select(named(key), values).hint("merge")
+
+
 def label_upserts(changes: DataFrame, current: DataFrame, key: str) -> DataFrame:
     """The changes in the table's columns, ``updated`` if it has their key, else ``inserted``."""
     known = current.select(named(key)).distinct().withColumn("_known", F.lit(True))
@@ -43,7 +48,7 @@ def newer_changes(
     Keys must be unique on both sides. The ``inherited`` columns keep the table's values.
     """
     stored = F.struct(*map(named, [version, *inherited])).alias("_stored")
-    matched = changes.join(current.select(named(key), stored), key, "left")
+    matched = changes.join(_stored_side(current, key, stored), key, "left")
     old, new_version = F.col("_stored"), named(version)
     is_later = new_version.isNotNull() & (old[version].isNull() | (new_version > old[version]))
     columns = [
@@ -55,7 +60,7 @@ def newer_changes(
 
 
 def untouched_rows(current: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The table's rows whose key no change has, including all those without a key."""
+    """The table's rows whose key none of the changes has, including all those without a key."""
     return current.join(changes.select(named(key)), key, "left_anti").to(current.schema)
 
 
@@ -68,7 +73,7 @@ def changed_values(changes: DataFrame, current: DataFrame, key: str) -> DataFram
     compared = [name for name in changes.columns if name not in (key, ACTION)]
     values = F.struct(*map(named, compared))
     pairs = changes.select(named(key), values.alias("_new")).join(
-        current.select(named(key), values.alias("_old")), key
+        _stored_side(current, key, values.alias("_old")), key
     )
 
     def effects(name: str) -> Record:

@@ -71,7 +71,8 @@ def _files_sharing_a_checksum(lines: DataFrame, seed: int) -> DataFrame:
         F.min_by("file_name", F.struct("landed_at", "file_name")).alias("original_file"),
         F.count("*").alias("group_size"),
     )
-    return files.join(groups.where(F.col("group_size") > 1), ["line_count", "checksum"]).select(
+    shared = materialize(groups.where(F.col("group_size") > 1))
+    return files.join(broadcast_if_small(shared), ["line_count", "checksum"]).select(
         "file_name", "original_file", "line_count", "group_size"
     )
 

@@ -25,6 +25,7 @@ from loadbay.operators.records import (
     validate_lines,
 )
 from loadbay.operators.schema_gate import require_same_schema
+from loadbay.operators.sizing import broadcast_if_small
 from loadbay.plans.extract_load import prepare
 from loadbay.session import run_together
 from loadbay.sources.sql_database import SqlTable
@@ -67,7 +68,7 @@ def _merge_into_new_version(table: TableFolder, changes: DataFrame, key: str) ->
     changed = reader.schema(changes.schema).parquet(table.stage(changes, version, [ACTION]))
     if not changed.inputFiles():
         return changed, current
-    replacing = changed.where(F.col(ACTION) != "inserted")
+    replacing = broadcast_if_small(changed.where(F.col(ACTION) != "inserted").select(named(key)))
     kept_folder = table.stage(untouched_rows(current, replacing, key), version)
     table.require_unchanged(seen)
     table.publish(version, "overwrite")

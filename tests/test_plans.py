@@ -132,14 +132,19 @@ def test_a_lookup_is_judged_by_its_values_not_its_files(spark, name_length, is_b
         (hires.resent_files, hires_sql.FILE_COPIES),
         (history.schema_drift_history, history_sql.SOURCE_DRIFT),
         (loads.hires_append_new_files, loads_sql.LOADED_FILES),
+        (loads.hires_upsert, loads_sql.MERGED_HIRES),
     ],
-    ids=["names", "resent files", "drift", "new files"],
+    ids=["names", "resent files", "drift", "new files", "merge"],
 )
 def test_results_are_the_same_without_a_broadcast(spark, odd_dir, monkeypatch, query, sql):
     monkeypatch.setattr(sizing, "BROADCAST_MAX_BYTES", 0)
     assert_equals_sql(query(spark, odd_dir), sql, odd_dir)
 
 
+def test_the_stored_table_of_a_merge_is_never_broadcast(spark, generated_dir):
+    assert "Broadcast" not in plan_of(staff.staff_upsert_preview(spark, generated_dir))
+
+
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_a_merge_spreads_the_stored_rows_of_a_hot_key_over_several_tasks(spark, hot_key):
     stored = spark.range(0, 300_000, 1, 8).selectExpr(
