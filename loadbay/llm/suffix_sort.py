@@ -110,7 +110,8 @@ def _merge_sort(suffixes: _HashedSuffixes, groups: np.ndarray) -> np.ndarray:
             high[pending[is_before]] = middle[is_before]
             low[pending[~is_before]] = middle[~is_before] + 1
         merged = np.full(len(order), -1)
-        merged[low + in_run] = order[slots]
+        # Places only ever fall after a collision, and even then each suffix must get its own.
+        merged[np.maximum.accumulate(low) + in_run] = order[slots]
         merged[merged < 0] = np.delete(order, slots)
         order, width = merged, width * 2
     return order
