@@ -215,7 +215,8 @@ def _compare_pieces(length: int, batches: Batches) -> Iterator[Columns]:
         yield _as_pieces(_keys(pieces, rows), starts[rows], ends[rows])
 
         in_shares = pieces.filter(pc.greater_equal(pieces["share"], 0))
-        identities = zip(*(arrays.as_list(in_shares[name]) for name in ("bucket", "content")))
+        # Equal pieces of different shares have not met yet, so both must go on.
+        identities = zip(*map(arrays.as_list, in_shares.select(["bucket", "share", "content"])))
         distinct = {identity: row for row, identity in enumerate(identities)}
         for passed in batch.filter(~is_piece), in_shares.take(np.fromiter(distinct.values(), int)):
             yield dict(zip(passed.schema.names, passed.columns))

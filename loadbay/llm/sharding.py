@@ -61,7 +61,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write each shard to a new Parquet folder ``shard=N``, with its files in the order of slots."""
+    """Write each shard to a new Parquet folder ``shard=N``, in the order of its slots."""
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
 
