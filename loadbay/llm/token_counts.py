@@ -65,7 +65,7 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
 def _count_slice(vocabulary: UnigramVocabulary, batch: pa.RecordBatch) -> Columns:
     content, bounds = flat_bytes(pc.replace_substring(batch["text"], _WORD_START, " "))
     words = cut_before(content, bounds, np.frombuffer(content, np.uint8) == SPACE)
-    per_word = np.array(_memo(vocabulary).lookup(words.vocabulary), np.int64)
+    per_word = _memo(vocabulary).lookup(words.vocabulary).to_numpy()
     tokens_before = np.append(0, np.cumsum(per_word[words.codes]))
     return {
         "n_bytes": pc.binary_length(batch["text"]),
@@ -76,7 +76,11 @@ def _count_slice(vocabulary: UnigramVocabulary, batch: pa.RecordBatch) -> Column
 @lru_cache(maxsize=1)
 def _memo(vocabulary: UnigramVocabulary) -> WordMemo:
     count = _piece_counter(vocabulary)
-    return WordMemo(lambda words: (count(_WORD_START + word.removeprefix(" ")) for word in words))
+
+    def count_each(words: list[str]) -> list[int]:
+        return [count(_WORD_START + word.removeprefix(" ")) for word in words]
+
+    return WordMemo(count_each, pa.int32())
 
 
 def _piece_counter(vocabulary: UnigramVocabulary) -> Callable[[str], int]:

@@ -8,13 +8,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from loadbay.llm.arrays import SPACE, as_list, byte_strings, cut_before, flat_bytes
 
 # Wherever a column holds token ids, they are bytes of this type.
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_WORDS = 500_000
+_MEMO_BYTES, _MEMO_CHUNKS = 64 * 1024 * 1024, 1024
 # The split pattern of tokenizers that mark word ends and drop white space.
 _WORD_END_PATTERN = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 # Steps of a tokenizer file that always end a token where white space follows a visible character,
@@ -44,25 +45,28 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordMemo:
-    """Remembers what a function gives for each word, and starts afresh when it is full."""
+    """Remembers what a function gives for each word, and starts afresh when it is full.
 
-    def __init__(self, compute: Callable[[list[str]], Iterable]):
+    An Arrow table holds several times as many words as a dictionary of the same size.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], Iterable], result_type: pa.DataType):
         self._compute = compute
-        self._known = {}
+        self._schema = pa.schema({"word": pa.binary(), "result": result_type})
+        self._known = self._schema.empty_table()
 
-    def lookup(self, vocabulary: pa.Array) -> list:
+    def lookup(self, vocabulary: pa.Array) -> pa.Array:
         """The function's result for each of these distinct words."""
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = as_list(vocabulary.cast(pa.large_string()))
-        results = list(map(self._known.get, words))
-        new = [number for number, result in enumerate(results) if result is None]
-        for number, result in zip(new, self._compute([words[number] for number in new])):
-            results[number] = result
-            # Long runs without a space hardly ever recur, and would take the room of many words.
-            if len(words[number]) <= 32:
-                self._known[words[number]] = result
-        return results
+        places = pc.index_in(self._known["word"], vocabulary.cast(pa.binary()))
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(vocabulary)), old)
+        words = vocabulary.take(new)
+        results = list(self._compute(as_list(words.cast(pa.large_string()))))
+        learned = pa.table([words, results], schema=self._schema)
+        used = pa.concat_tables([self._known.filter(places.is_valid()), learned]).combine_chunks()
+        is_full = self._known.nbytes > _MEMO_BYTES or self._known["word"].num_chunks > _MEMO_CHUNKS
+        self._known = used if is_full else pa.concat_tables([self._known, learned])
+        return used["result"].take(np.argsort(np.append(old, new))).combine_chunks()
 
 
 class Encoder:
@@ -91,8 +95,7 @@ class Encoder:
             is_cut[1:] = is_visible[:-1] & (is_space[1:] | (codes[1:] == ord("\n")))
             is_cut[:-1] |= is_space[:-1] & is_visible[1:]
         words = cut_before(content, bounds, is_cut)
-        per_word = pa.array(memo.lookup(words.vocabulary), pa.large_binary())
-        ids, id_bounds = flat_bytes(per_word.take(words.codes))
+        ids, id_bounds = flat_bytes(memo.lookup(words.vocabulary).take(words.codes))
         bounds = id_bounds[words.bounds] // ID_TYPE.itemsize
         ended = np.insert(np.frombuffer(ids, ID_TYPE), bounds[1:], self.end_id)
         return ended, bounds + np.arange(len(bounds))
@@ -114,7 +117,7 @@ def _load(definition: str) -> tuple[WordMemo, bool]:
             ids = np.array(encoding.ids, ID_TYPE)
             yield from as_list(byte_strings(ids, bounds * ID_TYPE.itemsize))
 
-    return WordMemo(encode_each), encodes_by_word
+    return WordMemo(encode_each, pa.binary()), encodes_by_word
 
 
 def _encodes_by_word(definition: dict) -> bool:
