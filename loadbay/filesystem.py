@@ -5,8 +5,10 @@ path that Spark can read: local disks, HDFS and object stores alike.
 """
 
 import re
+import uuid
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -55,9 +57,12 @@ def count_entries(spark: SparkSession, folder: str) -> int:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
+    """The size of a file, of everything below a folder, or of all that match a glob."""
     system, hadoop_path = resolve(spark, path)
-    return system.getContentSummary(hadoop_path).getLength()
+    if system.exists(hadoop_path):
+        return system.getContentSummary(hadoop_path).getLength()
+    matches = system.globStatus(hadoop_path) or []
+    return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -72,6 +77,39 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(hadoop_path, False).close()
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file unless there is one, and return whether this call created it."""
+    try:
+        create_marker(spark, path)
+    except Py4JJavaError:
+        if exists(spark, path):
+            return False
+        raise
+    return True
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which has a hidden name until it is complete."""
+    unfinished = join(path.rpartition("/")[0], f".{uuid.uuid4().hex}")
+    system, hadoop_path = resolve(spark, unfinished)
+    stream = system.create(hadoop_path, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move(spark, unfinished, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, hadoop_path = resolve(spark, path)
+    stream = system.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Give a file or folder a new path on the same file system."""
     system, hadoop_path = resolve(spark, source)

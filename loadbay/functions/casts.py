@@ -7,26 +7,27 @@ Text is matched against a pattern before it is cast. The pattern says what is ac
 keeps unreadable values away from ``try_cast``, which pays for a JVM exception on each of them.
 """
 
+from functools import partial, reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.functions.text import PADDING
+from loadbay.functions.text import PADDING, strip_padding
 from loadbay.functions.times import utc_date, utc_instant, utc_wall_clock
 
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _NUMBER = rf"{_DECIMAL}(?:[eE]{_INTEGER})?"
-# Spark's decimal cast works out ten to the power of the exponent, so long exponents stall it.
-_MODERATE_NUMBER = rf"{_DECIMAL}(?:[eE][+-]?0*\d{{1,4}})?"
-_VANISHING_NUMBER = rf"{_DECIMAL}[eE]-0*+\d{{5,}}|[+-]?(?:0++\.?0*+|\.0++)[eE]{_INTEGER}"
+# No decimal has more than 38 digits, and rounding looks at one more.
+_DECIDING_DIGITS = 40
 _DATE = r"\d{4}-\d\d-\d\d"
 _WALL_CLOCK = rf"{_DATE}T\d\d:\d\d:\d\d(?:\.\d{{3}})?"
 _TIME_WITHOUT_ZONE = r"[+-]?\d{4,}(?:-\d\d?){0,2}(?:[ T][\d:.]*+)?"
 
 _STRICT_SHAPES = (
     (T.IntegralType, _INTEGER),
-    (T.DecimalType, _MODERATE_NUMBER),
     (T.FractionalType, _NUMBER),
     (T.BooleanType, "(?i:true|false)"),
     (T.DateType, _DATE),
@@ -53,11 +54,28 @@ def parse_strictly(text: Column, target: T.DataType) -> Column:
     """
     if isinstance(target, T.StringType):
         return text
-    return F.when(has_shape(text, target), text.try_cast(target))
+    castable = _with_small_exponent(text) if isinstance(target, T.DecimalType) else text
+    return F.when(has_shape(text, target), castable.try_cast(target))
+
+
+def matching_field(
+    source: T.StructType, name: str, *, ignore_case: bool = False
+) -> T.StructField | None:
+    """The source's field of this name, if there is one. It must be unambiguous."""
+    spelling = str.lower if ignore_case else str
+    found = [field for field in source if spelling(field.name) == spelling(name)]
+    if len(found) > 1:
+        raise ValueError(f"the source has {len(found)} columns named {name!r}")
+    return found[0] if found else None
 
 
 def cast_leniently(
-    value: Column, source: T.DataType, target: T.DataType, *, wrap_overflow: bool = False
+    value: Column,
+    source: T.DataType,
+    target: T.DataType,
+    *,
+    wrap_overflow: bool = False,
+    ignore_case: bool = False,
 ) -> Column:
     """The value in the target type, or null if it is unreadable or out of range.
 
@@ -68,14 +86,35 @@ def cast_leniently(
     With ``wrap_overflow``, a number too large for an integer type gets the value that a non-ANSI
     cast stores: integers keep their low bits, and floating-point numbers stop at the limit, with
     NaN as 0.
+
+    Structs, arrays and maps are converted part by part. Struct fields match by name, and missing
+    ones are null. A map is null if its keys would become null or equal.
     """
     if source == target:
         return value
+    convert = partial(cast_leniently, wrap_overflow=wrap_overflow, ignore_case=ignore_case)
+
+    def field_for(wanted: T.StructField) -> Column:
+        found = matching_field(source, wanted.name, ignore_case=ignore_case)
+        if found is None:
+            return F.lit(None).cast(wanted.dataType)
+        return convert(value[found.name], found.dataType, wanted.dataType)
+
     match source, target:
+        case T.StructType(), T.StructType():
+            fields = (field_for(wanted).alias(wanted.name) for wanted in target)
+            return F.when(value.isNotNull(), F.struct(*fields))
+        case T.ArrayType(elementType=old), T.ArrayType(elementType=new):
+            return F.transform(value, lambda element: convert(element, old, new))
+        case T.MapType(), T.MapType():
+            keys = convert(F.map_keys(value), *_arrays_of(source.keyType, target.keyType))
+            entries = convert(F.map_values(value), *_arrays_of(source.valueType, target.valueType))
+            keys_survive = F.size(F.array_distinct(F.array_compact(keys))) == F.size(value)
+            return F.when(keys_survive, F.map_from_arrays(keys, entries))
         case T.StringType(), T.IntegralType():
             return _text_to_integer(value, target)
         case T.StringType(), T.DecimalType():
-            return _text_to_decimal(value, target)
+            return parse_strictly(strip_padding(value), target)
         case T.StringType(), T.TimestampType():
             return _text_to_instant(value)
         case T.DateType() | T.TimestampNTZType(), T.TimestampType():
@@ -97,6 +136,32 @@ def cast_leniently(
     return value.try_cast(target)
 
 
+def loses_value(value: Column, source: T.DataType, target: T.DataType) -> Column:
+    """Whether :func:`cast_leniently` turns the value, or any part of it, into null.
+
+    Like a column that the target lacks, a struct field that it lacks is dropped and not lost.
+    """
+    if source == target:
+        return F.lit(False)
+    losses = [cast_leniently(value, source, target).isNull()]
+    match source, target:
+        case T.StructType(), T.StructType():
+            losses = [
+                loses_value(value[field.name], field.dataType, target[field.name].dataType)
+                for field in source
+                if field.name in target.names
+            ]
+        case T.ArrayType(elementType=old), T.ArrayType(elementType=new):
+            losses = [F.exists(value, lambda element: loses_value(element, old, new))]
+        case T.MapType(valueType=old), T.MapType(valueType=new):
+            losses.append(loses_value(F.map_values(value), *_arrays_of(old, new)))
+    return value.isNotNull() & reduce(or_, losses, F.lit(False))
+
+
+def _arrays_of(*element_types: T.DataType) -> list[T.ArrayType]:
+    return [T.ArrayType(element_type) for element_type in element_types]
+
+
 def _padded(pattern: str) -> str:
     return rf"^{PADDING}*+(?:{pattern}){PADDING}*+\z"
 
@@ -108,11 +173,24 @@ def _text_to_integer(text: Column, target: T.DataType) -> Column:
     return whole_part.try_cast(target)
 
 
-def _text_to_decimal(text: Column, target: T.DataType) -> Column:
-    return F.coalesce(
-        F.when(text.rlike(_padded(_MODERATE_NUMBER)), text.try_cast(target)),
-        F.when(text.rlike(_padded(_VANISHING_NUMBER)), F.lit(0).cast(target)),
-    )
+def _with_small_exponent(number: Column) -> Column:
+    """A number's text in a form that rounds to the same decimal, and has an exponent of two digits.
+
+    Spark's cast works out ten to the power of the exponent, so a long one would stall it. What
+    decides is the place of the first digit that is not zero, however the number spells it.
+    """
+
+    def part(pattern: str) -> Column:
+        return F.regexp_extract(number, pattern, 1)
+
+    significant = F.replace(part(r"^[+-]?[0.]*+([\d.]*+)"), F.lit("."))
+    fraction, exponent = part(r"\.(\d*+)"), part("[eE](.+)").try_cast("double")
+    place = F.length(significant) - F.length(fraction) + exponent
+    bounded = F.greatest(F.least(place, F.lit(_DECIDING_DIGITS)), F.lit(-_DECIDING_DIGITS))
+    digits = F.substring(significant, 1, _DECIDING_DIGITS)
+    rewritten = F.format_string("%s0.%se%d", part("^(-?)"), digits, bounded.cast("int"))
+    has_exponent = number.contains("e") | number.contains("E")
+    return F.when(~has_exponent, number).when(significant == "", "0").otherwise(rewritten)
 
 
 def _text_to_instant(text: Column) -> Column:

@@ -1,5 +1,7 @@
 """Addressing columns, and helpers for aggregates over very many rows."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def is_among(value: Column, candidates: Collection[str | int]) -> Column:
+    """Whether the value is one of the candidates, which are hashed once and may be none."""
+    return value.isin(sorted(candidates)) if candidates else F.lit(False)
+
+
 def merge_lane() -> Column:
     """A grouping key that lets per-task sketches be merged in two steps.
 

@@ -1,38 +1,30 @@
-"""Spark's CSV parser, made safe for whatever a delivered line may hold.
+"""The fields of a CSV line, by one rule for lines of any length and any number of fields.
 
-Left to itself, ``from_csv`` drops a U+FEFF that starts its input, stops reading at U+FFFF, and
-fails the job on a line of some 20,000 fields, such as a file that has lost its line breaks.
+A field that starts with a double quote keeps separators up to its closing quote, or up to the end
+of the line if there is none. It loses its quotes and backslash escapes, unless more than padding
+follows the closing quote. Any other field is verbatim up to the next separator.
+
+Spark's CSV parser reads lines this way too, but drops a leading U+FEFF, stops at U+FFFF, and fails
+the job on some 20,000 fields, as in a file that has lost its line breaks.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A field of a CSV line: in double quotes with backslash escapes, or else up to the next comma.
-FIELD = r'(?>"(?:[^"\\]++|\\(?s:.))*+"(?=,|\z)|[^,]*+)'
-_MAX_PARSED_FIELDS = 20_000
-# What the parser takes for the end of a line passes through it as a line feed, which no line holds.
-_PARSER_LINE_END, _STAND_IN = "￿", "\n"
-
-
-def parse_record(line: Column, width: int) -> Column:
-    """The line as a record of ``width`` text fields, for :func:`field_of` and :func:`fits`."""
-    text = F.replace(_without_long_surplus(line, width), F.lit(_PARSER_LINE_END), F.lit(_STAND_IN))
-    names = ["lead_in", *(f"field_{position}" for position in range(width)), "misfit"]
-    layout = ", ".join(f"{name} string" for name in names)
-    return F.from_csv(F.concat(F.lit(","), text), layout, {"columnNameOfCorruptRecord": "misfit"})
-
+from loadbay.functions.text import PADDING
 
-def field_of(record: Column, position: int) -> Column:
-    """The field at this position, from 0; null if it is empty or missing."""
-    return F.replace(record[f"field_{position}"], F.lit(_STAND_IN), F.lit(_PARSER_LINE_END))
+_UP_TO_CLOSING_QUOTE = r'"(?:[^"\\]++|\\(?s:.)?)*+'
+_CLOSING_QUOTE = rf'"{PADDING}*+\z'
 
 
-def fits(record: Column) -> Column:
-    """Whether the line had just as many fields as the record."""
-    return record["misfit"].isNull()
+def written_fields(line: Column, separator: str = ",") -> Column:
+    """An array of the fields as they are written, with their quotes and escapes."""
+    field = f"{separator}((?:{_UP_TO_CLOSING_QUOTE})?+[^{separator}]*+)"
+    return F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field))
 
 
-def _without_long_surplus(line: Column, width: int) -> Column:
-    """The line, but if it is long, with one empty field in place of all its surplus fields."""
-    shortened = F.regexp_extract(line, rf"^(?:(?:{FIELD},){{{width}}}|(?s:.*+))", 0)
-    return F.when(F.octet_length(line) > _MAX_PARSED_FIELDS, shortened).otherwise(line)
+def unquoted(field: Column) -> Column:
+    """The text that a written field stands for."""
+    is_wrapped = field.rlike(rf"^{_UP_TO_CLOSING_QUOTE}(?:{_CLOSING_QUOTE}|\z)")
+    inside = F.regexp_replace(field, rf'^"|{_CLOSING_QUOTE}|\\(["\\])', "$1")
+    return F.when(field.startswith('"') & is_wrapped, inside).otherwise(field)

@@ -1,38 +1,34 @@
 """Mending CSV lines whose faults leave no doubt about their values.
 
 These are the marks of a file that went through a spreadsheet: semicolons as separators, empty
-surplus fields, padded numbers and times, and integers written like ``54.0``. Anything that would
-take a guess, such as a time without a zone or a cut line, stays as faulty as it is.
+surplus fields, numbers and times between spaces, and integers written like ``54.0``. Anything that
+would take a guess, such as a time without a zone or a cut line, stays as faulty as it is.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.functions.csv_fields import FIELD
-from loadbay.functions.text import strip_padding
+from loadbay.functions.csv_fields import written_fields
 
-_SEMICOLON_FIELD = r'[^;"]*+'
 
+def mended_separators(line: Column) -> Column:
+    """The line's written fields, separated by semicolons if one comes before all commas."""
+    uses_semicolons = F.substring_index(line, ",", 1).contains(";")
+    return F.when(uses_semicolons, written_fields(line, ";")).otherwise(written_fields(line))
 
-def mended_separators(line: Column, width: int) -> Column:
-    """The line as ``width`` comma-separated fields, if it has surplus commas or uses semicolons."""
-    record_then_commas = rf"^({','.join([FIELD] * width)}),*+\z"
-    uses_semicolons = line.rlike(rf"^{';'.join([_SEMICOLON_FIELD] * width)}\z")
-    escaped = F.replace(line, F.lit("\\"), F.lit("\\\\"))
-    all_quoted = F.concat(F.lit('"'), F.replace(escaped, F.lit(";"), F.lit('","')), F.lit('"'))
-    return (
-        F.when(line.rlike(record_then_commas), F.regexp_extract(line, record_then_commas, 1))
-        .when(uses_semicolons, all_quoted)
-        .otherwise(line)
-    )
+
+def has_only_empty_surplus(fields: Column, width: int) -> Column:
+    """Whether there are ``width`` written fields, and none but empty ones after them."""
+    surplus = F.slice(fields, width + 1, F.size(fields))
+    return (F.size(fields) >= width) & (F.size(F.array_except(surplus, F.lit(["", '""']))) == 0)
 
 
 def mended_field(text: Column, data_type: T.DataType) -> Column:
-    """A field without padding and, for an integer, without a zero fraction. Text stays as it is."""
+    """A field without outer spaces and, if an integer, a zero fraction. Text stays as it is."""
     if isinstance(data_type, T.StringType):
         return text
-    text = F.nullif(strip_padding(text), F.lit(""))
+    text = F.nullif(F.trim(text), F.lit(""))
     if isinstance(data_type, T.IntegralType):
         return F.regexp_replace(text, r"(?<=\d)\.0++\z", "")
     return text

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.functions.casts import cast_leniently
+from loadbay.functions.casts import cast_leniently, loses_value, matching_field
 from loadbay.functions.columns import named
 from loadbay.operators.frames import summarize
 
@@ -23,7 +23,7 @@ class ColumnMatch:
     def changes_type(self) -> bool:
         return self.source is not None and self.source.dataType != self.target.dataType
 
-    def converted(self, wrap_overflow: bool = False) -> Column:
+    def converted(self, wrap_overflow: bool = False, ignore_case: bool = False) -> Column:
         """The source's value in the target's type."""
         if self.source is None:
             return F.lit(None).cast(self.target.dataType)
@@ -32,6 +32,7 @@ class ColumnMatch:
             self.source.dataType,
             self.target.dataType,
             wrap_overflow=wrap_overflow,
+            ignore_case=ignore_case,
         )
 
     def is_filled(self) -> Column:
@@ -39,22 +40,20 @@ class ColumnMatch:
         return named(self.source.name).isNotNull() if self.source else F.lit(False)
 
     def is_lost(self) -> Column:
-        """Whether the source has a value that the conversion turns into null."""
-        return self.is_filled() & self.converted().isNull() if self.changes_type else F.lit(False)
+        """Whether the source has a value, at any depth, that the conversion turns into null."""
+        if not self.changes_type:
+            return F.lit(False)
+        return loses_value(named(self.source.name), self.source.dataType, self.target.dataType)
 
 
 def match_columns(
     source: T.StructType, target: T.StructType, *, ignore_case: bool = False
 ) -> list[ColumnMatch]:
     """Pair each target column with the source column of its name, which must be unambiguous."""
-    spelling = str.lower if ignore_case else str
-    matches = []
-    for wanted in target:
-        found = [field for field in source if spelling(field.name) == spelling(wanted.name)]
-        if len(found) > 1:
-            raise ValueError(f"the source has {len(found)} columns named {wanted.name!r}")
-        matches.append(ColumnMatch(wanted, found[0] if found else None))
-    return matches
+    return [
+        ColumnMatch(wanted, matching_field(source, wanted.name, ignore_case=ignore_case))
+        for wanted in target
+    ]
 
 
 def conform(
@@ -67,7 +66,7 @@ def conform(
     """
     matches = match_columns(rows.schema, target, ignore_case=ignore_case)
     return rows.select(
-        *(match.converted(wrap_overflow).alias(match.target.name) for match in matches)
+        *(match.converted(wrap_overflow, ignore_case).alias(match.target.name) for match in matches)
     )
 
 

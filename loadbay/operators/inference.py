@@ -10,28 +10,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.functions.casts import has_shape, parse_strictly
+from loadbay.functions.casts import cast_leniently, has_shape, parse_strictly
 from loadbay.functions.columns import named
 from loadbay.operators.frames import as_rows, literal_table, summarize
 
-# Each number type also holds the values of those before it. The others only hold their own.
-_TYPE_NAMES = ("int", "bigint", "decimal(38,0)", "double", "timestamp", "boolean", "string")
-_INT, _BIGINT, _LONG_INTEGER, _DOUBLE, _TIMESTAMP, _BOOLEAN, _STRING = range(len(_TYPE_NAMES))
+# Each number type also holds the values of those before it, and a timestamp holds dates.
+_TYPE_NAMES = ("int", "bigint", "decimal(38,0)", "double", "date", "timestamp", "boolean", "string")
+_INT, _BIGINT, _LONG_INTEGER, _DOUBLE, _DATE, _TIMESTAMP, _BOOLEAN, _STRING = range(8)
 _EARLY_ROWS = 5_000
+_NOT_FINITE = ("NaN", "Inf", "-Inf", "Infinity", "-Infinity")
+# A date and a time of day, with optional seconds, up to microseconds, and an optional zone.
+_EVERYDAY_TIME = (
+    r"^(?:\d{4}|[+-]\d{4,6})-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6}0*+)?)?"
+    r"(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
+)
 
 
-def _narrowest_type(text: Column, exact_long_integers: bool = False) -> Column:
+def _narrowest_type(text: Column, everyday_shapes: bool = False) -> Column:
     number = text.try_cast("bigint")
     # Nine digits always fit an int, so most integers need no cast.
     fits_int = (F.octet_length(text) <= 9) | number.between(-(2**31), 2**31 - 1)
     integer_type = F.when(fits_int, _INT).when(number.isNotNull(), _BIGINT)
-    if exact_long_integers:
-        fits_decimal = text.try_cast(_TYPE_NAMES[_LONG_INTEGER]).isNotNull()
-        integer_type = integer_type.when(fits_decimal, _LONG_INTEGER)
+    is_double, is_time = has_shape(text, T.DoubleType()), has_shape(text, T.TimestampType())
+    is_date, longer_integer_type = F.lit(False), F.lit(_DOUBLE)
+    if everyday_shapes:
+        is_double, is_time = is_double | text.isin(*_NOT_FINITE), text.rlike(_EVERYDAY_TIME)
+        is_date = parse_strictly(text, T.DateType()).isNotNull()
+        fits_decimal = text.rlike(r"^[+-]?0*+\d{0,38}\z")
+        longer_integer_type = F.when(fits_decimal, _LONG_INTEGER).otherwise(_STRING)
     return (
-        F.when(has_shape(text, T.LongType()), integer_type.otherwise(_DOUBLE))
-        .when(parse_strictly(text, T.TimestampType()).isNotNull(), _TIMESTAMP)
-        .when(has_shape(text, T.DoubleType()), _DOUBLE)
+        F.when(has_shape(text, T.LongType()), integer_type.otherwise(longer_integer_type))
+        .when(is_time & text.try_cast("timestamp_ltz").isNotNull(), _TIMESTAMP)
+        .when(is_double, _DOUBLE)
+        .when(is_date, _DATE)
         .when(has_shape(text, T.BooleanType()), _BOOLEAN)
         .when(text.isNotNull(), _STRING)
     )
@@ -39,27 +50,22 @@ def _narrowest_type(text: Column, exact_long_integers: bool = False) -> Column:
 
 def _common_type(value_type: Column) -> Column:
     narrowest, widest = F.min(value_type), F.max(value_type)
-    return F.when((widest <= _DOUBLE) | (narrowest == widest), widest).otherwise(_STRING)
+    are_numbers, are_times = widest <= _DOUBLE, (narrowest >= _DATE) & (widest <= _TIMESTAMP)
+    return F.when(are_numbers | are_times | (narrowest == widest), widest).otherwise(_STRING)
 
 
 def _type_name(value_type: Column) -> Column:
     return F.lit(list(_TYPE_NAMES))[value_type]
 
 
-def infer_types(
-    fields: DataFrame,
-    columns: Sequence[str],
-    by: Sequence[str] = (),
-    *,
-    exact_long_integers: bool = False,
-) -> DataFrame:
+def infer_types(fields: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and text column, the first type that fits all values, and their number.
 
-    The types are int, bigint, double, timestamp, boolean and string; a column without values is
-    a string. With ``exact_long_integers``, integers beyond 64 bits are a decimal, not a double.
+    The types are int, bigint, double, timestamp, boolean and string, in the exact shapes that a
+    validated load accepts. A column without values is a string.
     """
     value_types = fields.select(
-        *by, *(_narrowest_type(named(name), exact_long_integers).alias(name) for name in columns)
+        *by, *(_narrowest_type(named(name)).alias(name) for name in columns)
     )
     findings = (
         {
@@ -75,33 +81,37 @@ def infer_types(
 def apply_inferred_types(fields: DataFrame) -> DataFrame:
     """Convert each text column to the type that fits all its values.
 
+    Beyond what :func:`infer_types` knows, this recognises dates, everyday shapes of times (in UTC
+    unless they name a zone), NaN and infinities. Integers beyond 64 bits are a decimal, or stay
+    text if even that would lose digits.
+
     A single value that is mere text decides its column. Columns without one among the first rows
     are scanned in full now; if there are no such columns, that scan is saved.
     """
-    undecided, types = _columns_without_early_text(fields), {}
-    if undecided:
-        inferred = infer_types(fields, undecided, exact_long_integers=True)
-        types = dict(inferred.select("column_name", "inferred_type").collect())
-    return fields.select(*(named(name).cast(types.get(name, "string")) for name in fields.columns))
+    value_types = fields.select(
+        *(_narrowest_type(named(name), everyday_shapes=True).alias(name) for name in fields.columns)
+    )
+    early_types = zip(*value_types.head(_EARLY_ROWS))
+    undecided = [name for name, types in zip(fields.columns, early_types) if _STRING not in types]
+    if not undecided:
+        return fields
+    inferred = value_types.agg(*(_common_type(named(name)) for name in undecided)).first()
+    converted = {name: _converted(named(name), found) for name, found in zip(undecided, inferred)}
+    return fields.select(*(converted.get(name, named(name)).alias(name) for name in fields.columns))
 
 
-def _columns_without_early_text(fields: DataFrame) -> list[str]:
-    cells = F.array(*map(named, fields.columns))
-    is_text = F.transform(cells, lambda cell: _narrowest_type(cell) == _STRING)
-    first_rows = [flags for (flags,) in fields.select(is_text).head(_EARLY_ROWS)]
-    return [
-        name
-        for position, name in enumerate(fields.columns)
-        if not any(flags[position] for flags in first_rows)
-    ]
+def _converted(text: Column, value_type: int) -> Column:
+    if value_type == _TIMESTAMP:
+        return cast_leniently(text, T.StringType(), T.TimestampType())
+    return text.cast(_TYPE_NAMES[value_type])
 
 
 def guess_types(sample: DataFrame, min_share: float = 0.9) -> DataFrame:
     """Per text column of a sample, the type to declare for a load that quarantines misfits.
 
     ``guessed_type`` is the first type that fits at least ``min_share`` of the values, where
-    integers are an int only if none needs a bigint; ``fit_share`` is the share that it fits.
-    ``inferred_type`` is the type that fits every one of the ``sampled_values``.
+    integers are an int only if none needs a bigint; ``fit_share`` is the share that it fits, and
+    null if no value was seen. ``inferred_type`` fits every one of the ``sampled_values``.
     """
     # A row of nulls changes no count, but has every column listed even if the sample is empty.
     nulls = literal_table(sample.sparkSession, [[None] * len(sample.columns)], sample.schema)
@@ -124,7 +134,7 @@ def guess_types(sample: DataFrame, min_share: float = 0.9) -> DataFrame:
         if_it_fits(_INT, _DOUBLE),
         if_it_fits(_TIMESTAMP, _TIMESTAMP),
         if_it_fits(_BOOLEAN, _BOOLEAN),
-        F.struct(F.lit(_STRING).alias("type"), F.lit(1.0).alias("share")),
+        F.struct(F.lit(_STRING).alias("type"), F.when(value_count > 0, 1.0).alias("share")),
     )
     return values.groupBy("column_name").agg(
         _type_name(guess["type"]).alias("guessed_type"),

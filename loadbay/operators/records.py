@@ -5,18 +5,21 @@ trimmed, and empty or missing fields are null. Working on lines keeps the origin
 for a quarantine, and serves files, streams and archive tables alike.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadbay.functions.casts import parse_strictly
 from loadbay.functions.columns import named
-from loadbay.functions.csv_fields import field_of, fits, parse_record
-from loadbay.functions.repair import mended_field, mended_separators
+from loadbay.functions.csv_fields import unquoted, written_fields
+from loadbay.functions.repair import has_only_empty_surplus, mended_field, mended_separators
 from loadbay.functions.text import is_blank
 from loadbay.operators.frames import evaluated_once
 
 WRONG_FIELD_COUNT = "field_count"
+_WRITTEN = "_written_fields"
 
 
 def positional_names(width: int) -> list[str]:
@@ -29,24 +32,31 @@ def skip_blank_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_blank(F.col("line")))
 
 
-def split_lines(lines: DataFrame, width: int, column: str = "line") -> DataFrame:
+def split_lines(lines: DataFrame, width: int) -> DataFrame:
     """Add the first ``width`` fields as text, and ``width_ok``: whether there are just as many.
 
-    Only lines with a quote go through Spark's CSV parser. All others are split at their commas,
-    which gives the same fields in half the time.
+    A line without a quote is simply split at its commas, which gives the same fields sooner.
     """
-    line, pieces, record = F.col(column), F.col("_pieces"), F.col("_record")
-    has_quote = line.contains('"')
-    tokens = {
-        "_pieces": F.when(~has_quote, F.split(line, ",")),
-        "_record": F.when(has_quote, parse_record(line, width)),
-    }
-    fields = {
-        name: F.coalesce(F.nullif(F.get(pieces, position), F.lit("")), field_of(record, position))
-        for position, name in enumerate(positional_names(width))
-    }
-    width_ok = F.when(record.isNull(), F.size(pieces) == width).otherwise(fits(record))
-    return lines.withColumns(tokens).withColumns({**fields, "width_ok": width_ok}).drop(*tokens)
+    line = F.col("line")
+    fields = F.when(line.contains('"'), written_fields(line)).otherwise(F.split(line, ","))
+    return _with_fields(lines, fields, width, width_ok=F.size(_WRITTEN) == width)
+
+
+def text_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The fields of the lines that are not blank, as text, under names given by position."""
+    fields = split_lines(skip_blank_lines(lines), len(names))
+    return fields.select(positional_names(len(names))).toDF(*names)
+
+
+def _with_fields(lines: DataFrame, written: Column, width: int, width_ok: Column) -> DataFrame:
+    names = positional_names(width)
+    texts = {name: unquoted(F.get(_WRITTEN, position)) for position, name in enumerate(names)}
+    return (
+        lines.withColumn(_WRITTEN, written)
+        .withColumns({**texts, "width_ok": width_ok})
+        .withColumns({name: F.when(F.col(name) != "", F.col(name)) for name in names})
+        .drop(_WRITTEN)
+    )
 
 
 def typed_fields(schema: T.StructType) -> dict[str, Column]:
@@ -63,11 +73,9 @@ def _split_and_mend(lines: DataFrame, schema: T.StructType) -> DataFrame:
         position: mended_field(F.col(position), field.dataType)
         for position, field in zip(positional_names(width), schema)
     }
-    return (
-        lines.withColumn("_mended", mended_separators(F.col("line"), width))
-        .transform(split_lines, width, "_mended")
-        .withColumns(mended)
-    )
+    width_ok = has_only_empty_surplus(F.col(_WRITTEN), width)
+    fields = _with_fields(lines, mended_separators(F.col("line")), width, width_ok)
+    return fields.withColumns(mended)
 
 
 def validate_lines(lines: DataFrame, schema: T.StructType, *, repair: bool = False) -> DataFrame:

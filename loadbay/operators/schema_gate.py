@@ -89,3 +89,15 @@ def require_same_schema(source: T.StructType, target: T.StructType) -> None:
     delta = compare_schemas(source, target)
     if not delta.fields_ok:
         raise SchemaMismatch(delta)
+
+
+def require_conformable(source: T.StructType, target: T.StructType) -> None:
+    """Raise :class:`SchemaMismatch` if conforming would blank columns by an evident mistake.
+
+    That is so if the source has none of the target's columns, or has one only in another case.
+    Other columns may be absent.
+    """
+    absent = [name for name in target.names if name not in source.names]
+    unused = {name.lower() for name in source.names if name not in target.names}
+    if len(absent) == len(target) or any(name.lower() in unused for name in absent):
+        raise SchemaMismatch(compare_schemas(source, target))

@@ -9,10 +9,11 @@ from loadbay.functions.text import is_blank
 from loadbay.operators.inference import guess_types, infer_types
 from loadbay.operators.nested import flat_schema, flatten, nest
 from loadbay.operators.reconcile import reconcile
-from loadbay.operators.records import positional_names, split_lines
-from loadbay.queries.datasets import HIRE_RECORD, HR_LAYOUTS, land_lines, read_table
+from loadbay.operators.records import positional_names, split_lines, text_records
+from loadbay.queries.datasets import HIRE_RECORD, HR_LAYOUTS, land_lines, read_table, table_path
 from loadbay.sources.csv_export import export_csv, read_export
-from loadbay.sources.csv_input import read_raw, read_sample, read_typed
+from loadbay.sources.csv_input import read_raw, read_typed
+from loadbay.sources.sampling import sample_files
 from loadbay.workspace import new_folder
 
 _SAMPLE_FRACTION = 0.1
@@ -43,11 +44,12 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_infer_types_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types to declare for the hire files, guessed from a tenth of their lines.
 
-    This spares a large input a full pass. A guess tolerates the few bad lines that a validated load
-    would quarantine, and ``fit_share`` tells how many values it fits.
+    Of lines that are stored in many files, most are never read. A guess tolerates the few bad lines
+    that a validated load would quarantine, and ``fit_share`` tells how many values it fits.
     """
-    path = land_lines(spark, data_dir, "hire_lines")
-    return guess_types(read_sample(spark, path, HIRE_RECORD.names, _SAMPLE_FRACTION))
+    read = spark.read.format("parquet").schema("line string").load
+    lines = sample_files(spark, table_path(data_dir, "hire_lines"), read, _SAMPLE_FRACTION)
+    return guess_types(text_records(lines, HIRE_RECORD.names))
 
 
 def csv_export_table(spark: SparkSession, data_dir: str) -> DataFrame:

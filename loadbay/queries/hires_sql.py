@@ -2,11 +2,10 @@
 
 from loadbay.queries.sql_fragments import (
     HIRE_COLUMNS,
+    REPAIRED_HIRES,
     VALID_HIRES,
     VALIDATED_HIRES,
     in_utc,
-    stripped,
-    validated_hires,
 )
 
 LINE_QUALITY_PER_FILE = f"""
@@ -22,25 +21,11 @@ FROM hire_lines l LEFT JOIN {VALIDATED_HIRES} v ON l.line_id = v.line_id
 GROUP BY l.office, l.file_name
 """
 
-_MENDED_FIELDS = rf"""(
-SELECT line_id, reason AS first_reason,
-       list_transform(
-           CASE WHEN len(f) >= 5 AND list_count(f[6:]) = 0 AND suffix(line, repeat(',', len(f) - 5))
-                    THEN f[:5]
-                WHEN len(string_split(line, ';')) = 5 AND NOT contains(line, '"')
-                    THEN string_split(line, ';')
-                ELSE f END,
-           lambda field, position: nullif(
-               CASE position WHEN 2 THEN field
-                    ELSE regexp_replace({stripped("field")}, '(\d)\.0+$', '\1') END, '')) AS f
-FROM {VALIDATED_HIRES} WHERE reason IS NOT NULL)"""
-
 REPAIRED_LINES = f"""
-SELECT line_id, first_reason, {HIRE_COLUMNS}
-FROM {validated_hires(_MENDED_FIELDS)} WHERE reason IS NULL
+SELECT line_id, first_reason, {HIRE_COLUMNS} FROM {REPAIRED_HIRES} WHERE reason IS NULL
 UNION ALL BY NAME
 SELECT line_id, first_reason, reason AS remaining_reason
-FROM {validated_hires(_MENDED_FIELDS)} WHERE reason IS NOT NULL
+FROM {REPAIRED_HIRES} WHERE reason IS NOT NULL
 """
 
 FILE_COPIES = """

@@ -13,6 +13,7 @@ FIELDS = rf"""list_transform(
     lambda piece: nullif(CASE WHEN regexp_full_match(piece, '{_QUOTED}')
                               THEN regexp_replace(piece[2:-2], '\\(["\\])', '\1', 'g')
                               ELSE piece END, ''))"""
+_SEMICOLON_FIELDS = FIELDS.replace("|| ','", "|| ';'").replace("[^,]*),", "[^;]*);")
 
 
 def cleaned(text: str, keep: str = "") -> str:
@@ -113,3 +114,13 @@ SALARY_LOST = f"(salary IS NOT NULL AND {lenient_money('salary')} IS NULL)"
 HIRE_FIELDS = f"(SELECT *, {FIELDS} AS f FROM hire_lines WHERE {NOT_BLANK})"
 VALIDATED_HIRES = validated_hires(HIRE_FIELDS)
 VALID_HIRES = f"(SELECT * FROM {VALIDATED_HIRES} WHERE reason IS NULL)"
+REPAIRED_HIRES = validated_hires(rf"""(
+SELECT line_id, line, first_reason,
+       list_transform(
+           if(list_count(f[6:]) = 0, f[:5], f),
+           lambda field, position: nullif(
+               if(position = 2, field, regexp_replace(trim(field, ' '), '(\d)\.0+$', '\1')), ''))
+           AS f
+FROM (SELECT line_id, line, reason AS first_reason,
+             if(regexp_matches(line, '^[^,]*;'), {_SEMICOLON_FIELDS}, f) AS f
+      FROM {VALIDATED_HIRES} WHERE reason IS NOT NULL))""")

@@ -25,6 +25,8 @@ _LOSSLESS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# A file whose values may span lines is read by one task, so none should be huge.
+_FILE_RECORDS = 1_000_000
 
 
 class ExportError(RuntimeError):
@@ -51,8 +53,9 @@ def export_csv(
     # the null of a single column would be a blank line, which they skip.
     quote_all = isinstance(rows.schema[0].dataType, T.StringType) or len(rows.schema) == 1
     options = _LOSSLESS if lossless else _PLAIN
+    writer = rows.write.options(**options, maxRecordsPerFile=0 if single_file else _FILE_RECORDS)
     try:
-        rows.write.options(**options).csv(path, mode="errorifexists", quoteAll=quote_all)
+        writer.csv(path, mode="errorifexists", quoteAll=quote_all)
     except (PySparkException, Py4JJavaError) as error:
         raise ExportError(f"could not write export {name!r} to {path}") from error
     return path

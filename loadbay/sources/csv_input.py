@@ -4,36 +4,32 @@ See :mod:`loadbay.operators.records` for the format. Blank lines are skipped, an
 are dropped; every other line becomes a row.
 """
 
-import math
-import random
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.filesystem import escape_glob
-from loadbay.operators.records import positional_names, skip_blank_lines, split_lines, typed_fields
+from loadbay.functions.csv_fields import written_fields
+from loadbay.operators.records import positional_names, text_records, typed_fields
+from loadbay.sources.sampling import sample_files
 from loadbay.sources.text_files import read_lines
 
-# Files differ from each other more than their lines do, so a sample needs a fair number of them.
-_MIN_SAMPLED_FILES = 64
 
+def widest_record(spark: SparkSession, path: str) -> int:
+    """The most fields in any line, and so the width at which :func:`read_raw` drops nothing."""
+    fields = F.size(written_fields(F.col("line")))
+    return read_lines(spark, path).agg(F.max(fields)).first()[0] or 1
 
-def _text_fields(lines: DataFrame, width: int) -> DataFrame:
-    return split_lines(skip_blank_lines(lines), width).select(positional_names(width))
 
-
-def read_raw(spark: SparkSession, path: str, width: int | None = None) -> DataFrame:
-    """The fields as text, named ``_c0``, ``_c1``... By default as many as the first record has."""
-    lines = read_lines(spark, path)
-    width = width or len(spark.read.csv(str(path), recursiveFileLookup=True).columns)
-    return _text_fields(lines, width)
+def read_raw(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """The first ``width`` fields as text, named ``_c0``, ``_c1`` and so on."""
+    return read_named(spark, path, positional_names(width))
 
 
 def read_named(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     """Every field as text, under names given by position."""
-    return read_raw(spark, path, len(names)).toDF(*names)
+    return text_records(read_lines(spark, path), names)
 
 
 def read_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -47,15 +43,7 @@ def read_sample(
 ) -> DataFrame:
     """Like :func:`read_named`, for a sample that holds each record with chance ``fraction``.
 
-    Files are drawn first and lines second, so most of a large input is never opened.
+    Files are drawn first and lines second, so most of an input of many files is never opened.
     """
-    if not 0 < fraction <= 1:
-        raise ValueError("fraction must be above 0 and at most 1")
-    lines = read_lines(spark, path)
-    files = sorted(lines.inputFiles())
-    file_count = max(_MIN_SAMPLED_FILES, math.ceil(len(files) * fraction))
-    if file_count < len(files):
-        drawn = random.Random(seed).sample(files, file_count)
-        lines = spark.read.text([escape_glob(unquote(file)) for file in drawn]).toDF("line")
-        fraction = min(1.0, fraction * len(files) / file_count)
-    return _text_fields(lines.sample(float(fraction), seed), len(names)).toDF(*names)
+    lines = sample_files(spark, path, spark.read.text, fraction, seed).toDF("line")
+    return text_records(lines, names)

@@ -51,6 +51,8 @@ def no_configured_database(monkeypatch):
 
 @pytest.fixture(scope="session")
 def generated_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

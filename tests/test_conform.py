@@ -40,6 +40,19 @@ def test_typed_in_decimals_are_rounded_and_may_have_any_exponent(any_mode):
     assert converted(any_mode, "string", "decimal(10,2)", cases) == list(cases.values())
 
 
+def test_the_place_of_the_first_digit_decides_however_long_the_exponent(any_mode):
+    zeros = "0" * 10_000
+    cases = {
+        f"1{zeros}e-10000": Decimal("1.00"),
+        f"-0.{zeros}125e+010001": Decimal("-1.25"),
+        f"12.344{'9' * 60}e0": Decimal("12.34"),
+        f"0.00e{'9' * 400}": Decimal(0),
+        f"5.e-{'9' * 400}": Decimal(0),
+        f"1{zeros}e-9992": None,
+    }
+    assert converted(any_mode, "string", "decimal(10,2)", cases) == list(cases.values())
+
+
 def test_numbers_out_of_range_become_null_by_default(any_mode):
     assert converted(any_mode, "bigint", "int", [3_000_000_000, 7]) == [None, 7]
     assert converted(any_mode, "double", "int", [1e20, float("nan"), -7.9]) == [None, None, -7]
@@ -134,3 +147,29 @@ def test_losses_are_reported_by_row_and_by_column(spark):
 def test_nothing_is_lost_between_equal_schemas(spark):
     rows = frame(spark, "a string", ["x"])
     assert values(with_lost_columns(rows, rows.schema)) == [("x", None)]
+
+
+def test_nested_fields_match_by_name(any_mode):
+    source = "array<struct<last: string, Age: string, first: string>>"
+    target = "array<struct<first: string, last: string, age: int>>"
+    people = [[("Smith", " 7.9", "Jo"), None]]
+    for age, ignore_case in ((None, False), (7, True)):
+        assert converted(any_mode, source, target, people, ignore_case=ignore_case) == [
+            [{"first": "Jo", "last": "Smith", "age": age}, None]
+        ]
+
+
+def test_values_lost_inside_structs_arrays_and_maps_are_counted(any_mode):
+    source = "s struct<g: string, dropped: int>, a array<string>, m map<string, string>"
+    target = schema_of("s struct<g: int>, a array<int>, m map<int, int>")
+    cases = [
+        ((("1", 5), ["1", None], [("1", None)]), None),
+        ((None, None, None), None),
+        ((("tbd", 5), ["1", "x"], [("1", "x")]), "s, a, m"),
+        (((None, 5), [], [("x", "1")]), "m"),
+        (((None, 5), [], [("1", "1"), ("01", "2")]), "m"),
+    ]
+    rows = frame(any_mode, source, [row for row, _ in cases])
+    lost = with_lost_columns(rows, target).select("lost_columns")
+    assert column(lost) == [expected for _, expected in cases]
+    assert column(cast_losses_by_column(rows, target).select("lost_rows")) == [1, 1, 3]

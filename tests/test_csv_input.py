@@ -2,6 +2,9 @@
 
 import random
 from collections import Counter
+from os.path import getsize
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -9,10 +12,10 @@ from loadbay.operators.inference import apply_inferred_types, guess_types
 from loadbay.operators.records import split_lines, valid_records, validate_lines
 from loadbay.queries.csv_files import csv_infer_types_sampled
 from loadbay.queries.datasets import HIRE_RECORD, land_lines, read_table
-from loadbay.sources.csv_input import read_named, read_raw, read_sample, read_typed
+from loadbay.sources.csv_input import read_named, read_raw, read_sample, read_typed, widest_record
 from loadbay.sources.text_files import read_lines, write_lines
 from tests.odd_tables import BOM, NOON
-from tests.support import bag, column, frame, schema_of, utc, values
+from tests.support import bag, column, data_files, frame, schema_of, utc, values
 
 
 def random_records(count):
@@ -44,7 +47,7 @@ def test_splitting_restores_the_fields_that_a_line_was_written_from(spark):
 def test_a_file_is_read_as_spark_reads_it(spark, tmp_path):
     path = tmp_path / "jobs.csv"
     path.write_bytes(b'1,Clerk\r\n\r\n2,"Smith, \\"Senior\\""\r\n3\r\n4, a ,b\r\n007,null')
-    raw = read_raw(spark, path)
+    raw = read_raw(spark, path, 2)
     assert raw.columns == ["_c0", "_c1"]
     assert values(raw) == values(spark.read.csv(str(path)))
     assert values(read_typed(spark, path, schema_of("id int, job string")))[-1] == (7, "null")
@@ -54,19 +57,26 @@ def test_broken_quoting_is_read_as_spark_reads_it(spark, tmp_path):
     path = tmp_path / "names.csv"
     names = ["plain,x", '"Cut, off', '"a,b"c,x', '"a""b",x', 'O"Neil,x', ' "a,b"', r'"a\nb",x']
     path.write_text("\n".join(f"1,{name}" for name in names))
-    assert values(read_raw(spark, path)) == values(spark.read.csv(str(path)))
+    assert values(read_raw(spark, path, 3)) == values(spark.read.csv(str(path)))
+
+
+def test_a_short_first_line_costs_no_field(spark, tmp_path):
+    path = tmp_path / "hires.csv"
+    path.write_text('1,cut\n2,"a,b",c,d,e')
+    rows = read_raw(spark, path, widest_record(spark, path))
+    assert values(rows) == [("1", "cut", None, None, None), ("2", "a,b", "c", "d", "e")]
 
 
 def test_files_at_any_depth_are_read(spark, tmp_path):
     for number, folder in enumerate([tmp_path, tmp_path / "day=1", tmp_path / "a" / "b"]):
         folder.mkdir(parents=True, exist_ok=True)
         (folder / "hires.csv").write_text(str(number))
-    assert sorted(column(read_raw(spark, tmp_path))) == ["0", "1", "2"]
+    assert sorted(column(read_raw(spark, tmp_path, 1))) == ["0", "1", "2"]
 
 
 def test_a_missing_path_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere.csv"):
-        read_raw(spark, tmp_path / "nowhere.csv")
+        read_raw(spark, tmp_path / "nowhere.csv", 1)
 
 
 def test_lines_that_are_laid_out_as_files_read_back_unchanged(spark, tmp_path):
@@ -121,6 +131,18 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
         assert values(validated.select("name", "reason")) == [('a,"' * 100_000, None)]
 
 
+@pytest.mark.parametrize("length", [1, 50_000])
+def test_odd_quoting_is_read_alike_at_every_length(spark, length):
+    x = "x" * length
+    fields_of = {
+        f'1,"{x},a,b,c,d" ,2': ("1", f"{x},a,b,c,d", "2", True),
+        f'1,"{x},a,b,c,d': ("1", f"{x},a,b,c,d", None, False),
+        f'1,"{x},a"b,2': ("1", f'"{x},a"b', "2", True),
+    }
+    split = split_lines(frame(spark, "line string", list(fields_of)), 3)
+    assert values(split.drop("line")) == list(fields_of.values())
+
+
 def test_a_file_that_lost_its_line_breaks_is_one_rejected_line(spark):
     lines = frame(spark, "line string", ['1,"a, b",,2,3' * 10_000])
     validated = validate_lines(lines, HIRE_RECORD)
@@ -135,6 +157,12 @@ def test_a_file_that_lost_its_line_breaks_is_one_rejected_line(spark):
         (["1", "9" * 30], "decimal(38,0)"),
         (["1", "2.5", "1e3"], "double"),
         ([NOON, "2023-04-05T06:07:08.009Z"], "timestamp"),
+        (["7", "9" * 40], "string"),
+        (["1.0E20", "NaN", "-Infinity"], "double"),
+        (["2023-04-05", None], "date"),
+        (["2023-04-05", "2023-04-05 06:07:08"], "timestamp"),
+        (["2023-04-05", "2023-02-30"], "string"),
+        (["2023-04-05", "2023"], "string"),
         (["true", "FALSE"], "boolean"),
         (["1", " 2"], "string"),
         (["1", "true"], "string"),
@@ -148,6 +176,16 @@ def test_a_column_gets_the_first_type_that_fits_all_its_values(spark, texts, exp
     assert [value is None for value in column(typed)] == [text is None for text in texts]
 
 
+def test_everyday_times_are_in_utc_unless_they_name_a_zone(spark):
+    cases = {
+        "2024-03-10 02:30:00": utc("2024-03-10 02:30"),
+        "2023-04-05T08:07:08.009123+02:00": utc("2023-04-05 06:07:08.009123"),
+        "2023-04-05T06:07": utc("2023-04-05 06:07"),
+        "2023-04-05": utc("2023-04-05"),
+    }
+    assert column(apply_inferred_types(frame(spark, "at string", cases))) == list(cases.values())
+
+
 def test_the_very_last_value_can_still_decide_a_type(spark):
     fields = spark.range(0, 50_000, 1, 4).selectExpr(
         "if(id = 0, 'x', string(id)) AS early_text",
@@ -175,8 +213,29 @@ def test_the_sampled_guess_holds_for_the_whole_input(spark, generated_dir):
 
 
 def test_every_column_gets_a_guess_however_small_the_sample(spark, data_dir):
-    guesses = csv_infer_types_sampled(spark, data_dir).dropna()
-    assert sorted(column(guesses.select("column_name"))) == sorted(HIRE_RECORD.names)
+    guesses = csv_infer_types_sampled(spark, data_dir).dropna(subset="guessed_type").collect()
+    assert sorted(guess.column_name for guess in guesses) == sorted(HIRE_RECORD.names)
+    assert all((guess.fit_share is None) == (guess.sampled_values == 0) for guess in guesses)
+
+
+def test_the_sampled_guess_leaves_most_of_a_table_unread(spark, generated_dir, tmp_path):
+    table = tmp_path / "hire_lines.parquet"
+    lines = read_table(spark, generated_dir, "hire_lines").select("line")
+    lines.write.option("maxRecordsPerFile", 40).parquet(str(table))
+    guesses = csv_infer_types_sampled(spark, tmp_path)
+    read = [Path(urlparse(file).path) for file in guesses.inputFiles()]
+    assert read and all(file.parent == table for file in read)
+    assert sum(map(getsize, read)) < sum(map(getsize, data_files(table))) / 4
+
+
+@pytest.mark.parametrize("small_files", [63, 639])
+def test_a_large_file_weighs_the_same_among_few_files_and_many(spark, tmp_path, small_files):
+    (tmp_path / "large.csv").write_text("text\n" * 94_000)
+    for number in range(small_files):
+        (tmp_path / f"{number}.csv").write_text("1234\n" * (6390 // small_files))
+    sample = read_sample(spark, tmp_path, ["value"], fraction=0.1)
+    assert Counter(column(sample)) == pytest.approx({"text": 9400, "1234": 639}, rel=0.15)
+    assert guess_types(sample).first().guessed_type == "string"
 
 
 def test_a_sample_of_many_files_opens_only_some(spark, tmp_path):
