@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from loadbay import filesystem
+from loadbay.plans.backup import back_up, restore
 from loadbay.plans.csv_load import LoadStatus, load_resumably, load_with_inferred_types
 from loadbay.plans.extract_load import prepare_and_load
+from loadbay.plans.merge import merge_extract
 from loadbay.plans.metrics import job_summary
+from loadbay.plans.run_log import RunLog
 from loadbay.plans.word_reports import print_top_words
 from loadbay.queries import (
     cleaning,
@@ -49,6 +52,10 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.tables_folder, options.schema)
 
 
+def _log(spark: SparkSession, options: Namespace) -> RunLog | None:
+    return RunLog(spark, options.log_folder) if options.log_folder else None
+
+
 def _load_csv(spark: SparkSession, options: Namespace) -> None:
     layouts = {name: columns.split(",") for name, columns in options.table} or HR_LAYOUTS
     warehouse = _warehouse(spark, options)
@@ -68,7 +75,7 @@ def _watch_csv(spark: SparkSession, options: Namespace) -> None:
     warehouse = _warehouse(spark, options)
     table, quarantine = warehouse.table(options.table), warehouse.table(f"{options.table}_rejected")
     job = load_lines(lines, record, table, quarantine, repair=options.repair)
-    job.start(options.checkpoint, options.interval).awaitTermination()
+    job.logged(_log(spark, options)).start(options.checkpoint, options.interval).awaitTermination()
 
 
 def _prepare_and_load(spark: SparkSession, options: Namespace) -> None:
@@ -77,6 +84,24 @@ def _prepare_and_load(spark: SparkSession, options: Namespace) -> None:
     print(prepare_and_load(spark.read.parquet(options.source), target, options.database_kind))
 
 
+def _merge_extract(spark: SparkSession, options: Namespace) -> None:
+    filesystem.require_inputs(spark, options.source)
+    warehouse, extract = _warehouse(spark, options), spark.read.parquet(options.source)
+    tables = warehouse.table(options.target), warehouse.table(f"{options.target}_rejected")
+    order, log = options.order.split(","), _log(spark, options)
+    merge_extract(extract, *tables, options.key, order, options.label, log, options.database_kind)
+
+
+def _back_up(spark: SparkSession, options: Namespace) -> None:
+    tables = dict(zip(options.tables, map(_warehouse(spark, options).table, options.tables)))
+    print(back_up(spark, tables, options.backups_folder, options.name))
+
+
+def _restore(spark: SparkSession, options: Namespace) -> None:
+    tables = dict(zip(options.tables, map(_warehouse(spark, options).table, options.tables)))
+    restore(spark, options.backup, tables)
+
+
 def _export_csv(spark: SparkSession, options: Namespace) -> None:
     rows = _warehouse(spark, options).table(options.table).read()
     choices = {"single_file": options.single_file, "lossless": options.lossless}
@@ -84,6 +109,8 @@ def _export_csv(spark: SparkSession, options: Namespace) -> None:
 
 
 def _top_words(spark: SparkSession, options: Namespace) -> None:
+    filesystem.require_inputs(spark, options.path)
+    fit_shuffles(spark, filesystem.size_in_bytes(spark, options.path))
     print_top_words(spark, options.path, options.count)
 
 
@@ -113,6 +140,8 @@ def _parser() -> ArgumentParser:
     warehouse = ArgumentParser(add_help=False)
     warehouse.add_argument("--tables-folder", help="where tables are if LOADBAY_DB_* is not set")
     warehouse.add_argument("--schema", default=DEFAULT_SCHEMA, help="database schema of the tables")
+    logged = ArgumentParser(add_help=False, parents=[warehouse])
+    logged.add_argument("--log-folder", help="keep the record counts, start and end there")
 
     load = commands.add_parser("load-csv", parents=[warehouse], help="replace tables from CSV")
     load.add_argument("input_folder", help="holds a file or folder <table>.csv for each table")
@@ -122,11 +151,11 @@ def _parser() -> ArgumentParser:
         help=f"a table and its columns (default: {', '.join(HR_LAYOUTS)})",
         **assignments,
     )
-    load.add_argument("--status-folder", help="load as text, and skip the tables finished there")
+    load.add_argument("--status-folder", help="note finished tables there, and skip those noted")
     load.set_defaults(action=_load_csv)
 
     watch = commands.add_parser(
-        "watch-csv", parents=[warehouse], help="append CSV files to a table as they land"
+        "watch-csv", parents=[logged], help="append CSV files to a table as they land"
     )
     watch.add_argument("landing_folder")
     watch.add_argument("table", help="gets the valid lines; <table>_rejected gets the others")
@@ -145,6 +174,28 @@ def _parser() -> ArgumentParser:
     prepare.add_argument("--database-kind", help="'netezza' guards the text 'null'")
     prepare.set_defaults(action=_prepare_and_load)
 
+    merge = commands.add_parser(
+        "merge-extract", parents=[logged], help="merge each key's newest change into a table"
+    )
+    merge.add_argument("source", help="the extract, as Parquet")
+    merge.add_argument("target", help="the existing table; <target>_rejected gets keyless rows")
+    merge.add_argument("--key", required=True)
+    merge.add_argument("--order", required=True, help="the time of a change, and ties: TIME,ID")
+    merge.add_argument("--label", required=True, help="names the delivery, which counts only once")
+    merge.add_argument("--database-kind", help="'netezza' guards the text 'null'")
+    merge.set_defaults(action=_merge_extract)
+
+    backup = commands.add_parser("back-up", parents=[warehouse], help="copy tables to files")
+    backup.add_argument("backups_folder")
+    backup.add_argument("name", help="gets a suffix if an earlier backup has it")
+    backup.add_argument("tables", nargs="+", metavar="table")
+    backup.set_defaults(action=_back_up)
+
+    undo = commands.add_parser("restore", parents=[warehouse], help="replace tables from a backup")
+    undo.add_argument("backup", help="the path that back-up printed")
+    undo.add_argument("tables", nargs="+", metavar="table")
+    undo.set_defaults(action=_restore)
+
     export = commands.add_parser("export-csv", parents=[warehouse], help="export a table as CSV")
     export.add_argument("table")
     export.add_argument("output_folder")

@@ -34,7 +34,7 @@ def _stored_side(current: DataFrame, key: str, values: Column) -> DataFrame:
 
 def label_upserts(changes: DataFrame, current: DataFrame, key: str) -> DataFrame:
     """The changes in the table's columns, ``updated`` if it has their key, else ``inserted``."""
-    known = current.select(named(key)).distinct().withColumn("_known", F.lit(True))
+    known = _stored_side(current.select(named(key)).distinct(), key, F.lit(True).alias("_known"))
     return changes.join(known, key, "left").select(
         *map(named, current.columns), _insert_or_update(F.col("_known"))
     )

@@ -11,6 +11,7 @@ from loadbay.functions.columns import hash_total, named
 from loadbay.functions.text import is_blank
 from loadbay.operators.records import WRONG_FIELD_COUNT, validate_lines
 from loadbay.operators.sizing import broadcast_if_small
+from loadbay.session import SPLIT_HOT_KEYS, temporary_settings
 from loadbay.workspace import materialize
 
 
@@ -79,12 +80,13 @@ def _files_sharing_a_checksum(lines: DataFrame, seed: int) -> DataFrame:
 
 def _are_true_copies(lines: DataFrame, suspects: DataFrame) -> bool:
     """Whether every line of a group occurs equally often in all of the group's files."""
-    return (
+    disagreements = (
         lines.join(broadcast_if_small(suspects), "file_name")
         .groupBy("original_file", "group_size", "line", "file_name")
         .agg(F.count("*").alias("repeats"))
         .groupBy("original_file", "group_size", "line", "repeats")
         .agg(F.count("*").alias("agreeing_files"))
         .where(F.col("agreeing_files") != F.col("group_size"))
-        .isEmpty()
     )
+    with temporary_settings(lines.sparkSession, SPLIT_HOT_KEYS):
+        return disagreements.isEmpty()

@@ -82,7 +82,7 @@ def gate_verdicts(fields: DataFrame) -> DataFrame:
     loads = columns.groupBy(*_LOAD).agg((F.sum(_weight()) > 0).alias("source_is_wider"))
     delta = F.when(F.col("source_is_wider"), F.col("source_delta")).otherwise(F.col("target_delta"))
     return (
-        loads.join(failures, list(_LOAD), "left")
+        loads.join(failures.hint("merge"), list(_LOAD), "left")
         .select(*_LOAD, "names_ok", "types_ok", "passed", delta.alias("delta_columns"))
         .fillna({"names_ok": True, "types_ok": True, "passed": True, "delta_columns": ""})
     )

@@ -118,10 +118,10 @@ def load_resumably(
     targets: Mapping[str, Table],
     status: LoadStatus,
 ) -> list[LoadReport]:
-    """Replace the tables in order, as text, skipping those that an earlier run has finished.
+    """Replace the tables in order, skipping those that an earlier run has finished.
 
-    A table that a run stops in keeps its old rows. The input of a finished table is not touched
-    again, and need not exist any more.
+    Rows and types are those of :func:`load_with_inferred_types`. A table that a run stops in stays
+    as it was. The input of a finished table is not touched again, and need not exist any more.
     """
     finished = status.finished()
     pending = {name: columns for name, columns in layouts.items() if name not in finished}
@@ -131,7 +131,8 @@ def load_resumably(
     run = status.start_run()
     reports = []
     for name, columns in pending.items():
-        rows = read_named(spark, input_path(input_folder, name), columns)
-        reports.append(_overwrite(targets[name], rows, LoadMeter(name)))
+        meter = LoadMeter(name)
+        rows = apply_inferred_types(read_named(spark, input_path(input_folder, name), columns))
+        reports.append(_overwrite(targets[name], rows, meter))
         status.mark_finished(name, run)
     return reports

@@ -4,18 +4,23 @@ The delivered lines have ``file_name``, ``landed_at`` and ``line``. A ledger of
 outlives the runs. Its entries and the rows are both staged before either is published, under one
 version name. Publishing the rows is the step that counts: if a run stops right after it, the next
 one publishes the entries.
+
+If the lines are read from storage, the ledger also remembers the *inputs*, the stored files, that
+have nothing left to load. Later runs do not open those, so a run costs what is new, however late.
 """
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadbay import filesystem
+from loadbay.functions.columns import is_among
 from loadbay.functions.text import is_blank
-from loadbay.operators.records import skip_blank_lines, valid_records, validate_lines
+from loadbay.operators.records import valid_records, validate_lines
 from loadbay.operators.sizing import broadcast_if_small
-from loadbay.session import run_together
 from loadbay.sources.table_folder import TableFolder, new_version
 from loadbay.workspace import materialize, scratch_folder
 
@@ -25,8 +30,10 @@ LEDGER_SCHEMA = (
     .add("loaded_in_run", "integer")
     .add("records_read", "long")
 )
+_INPUTS_SCHEMA = T.StructType().add("input", "long")
 # Marks the appends to a target that have a version of the same name in its ledger.
 _NEW_FILES_LABEL = "new-files"
+_KIND = "_kind"
 
 
 def append_new_files(
@@ -41,65 +48,74 @@ def append_new_files(
 
     With ``landed_before``, files whose first line came later wait for another run.
     """
-    spark, version = target.spark, new_version()
+    spark = target.spark
     _publish_pending_entries(target, ledger)
+    finished_inputs = TableFolder(spark, filesystem.join(ledger.path, "inputs"), _INPUTS_SCHEMA)
+    lines = _in_unfinished_inputs(lines, finished_inputs)
     with scratch_folder(spark, "landed_files") as folder:
         files = materialize(_landed_files(lines, ledger.read(), landed_before), folder)
-        span = F.unix_micros(F.min("first_at")), F.unix_micros(F.max("last_at"))
-        file_count, *bounds = files.where("is_new").agg(F.count("*"), *span).first()
-        if not file_count:
-            return 0
-        new_lines = _lines_of_new_files(lines, files, *bounds)
-        records = valid_records(validate_lines(skip_blank_lines(new_lines), schema))
-        entries = new_lines.groupBy("file_name").agg(
-            F.lit(run).alias("loaded_in_run"),
-            F.count_if(~is_blank(F.col("line"))).alias("records_read"),
-        )
-        run_together(
-            spark,
-            [
-                lambda: target.stage(target.aligned(records), version),
-                lambda: ledger.stage(ledger.aligned(entries), version),
-            ],
-        )
-    target.publish(version, "append", _NEW_FILES_LABEL)
-    ledger.publish(version, "append")
-    return file_count
+        counts = dict(files.groupBy("state").count().collect())
+        if "new" in counts:
+            others = broadcast_if_small(files.where(F.col("state") != "new").select("file_name"))
+            new_lines = lines.select("file_name", "line").join(others, "file_name", "left_anti")
+            _append(new_lines, schema, target, ledger, run)
+        if counts:
+            inputs = files.select(F.explode("inputs").alias("input"), "state").groupBy("input")
+            finished = inputs.agg(F.every(F.col("state") != "waiting").alias("is_finished"))
+            finished_inputs.append(finished.where("is_finished").select("input"))
+    return counts.get("new", 0)
+
+
+def _in_unfinished_inputs(lines: DataFrame, finished_inputs: TableFolder) -> DataFrame:
+    """The lines with their ``input``, which a change to the stored file makes another one."""
+    try:
+        file = lines.metadataColumn("_metadata")
+    except AnalysisException:
+        return lines.withColumn("input", F.lit(None).cast("long"))
+    identity = F.xxhash64(file.file_path, file.file_size, file.file_modification_time)
+    finished = [row.input for row in finished_inputs.read().collect()]
+    return lines.where(~is_among(identity, finished)).withColumn("input", identity)
 
 
 def _landed_files(lines: DataFrame, ledger: DataFrame, landed_before: datetime | None) -> DataFrame:
-    """Each file with the times of its first and last line, and whether it ``is_new``."""
-    is_new = F.col("loaded_in_run").isNull()
-    if landed_before is not None:
-        is_new &= F.col("first_at") < landed_before
+    """Each file with its ``inputs``, and its ``state``: loaded, waiting or new."""
+    is_due = F.lit(True) if landed_before is None else F.min("landed_at") < landed_before
+    state = F.when(F.col("loaded_in_run").isNotNull(), "loaded").when(F.col("is_due"), "new")
     return (
         lines.groupBy("file_name")
-        .agg(F.min("landed_at").alias("first_at"), F.max("landed_at").alias("last_at"))
-        .join(ledger, "file_name", "left")
-        .select("file_name", "first_at", "last_at", is_new.alias("is_new"))
+        .agg(is_due.alias("is_due"), F.collect_set("input").alias("inputs"))
+        .join(ledger.hint("merge"), "file_name", "left")
+        .select("file_name", "inputs", state.otherwise("waiting").alias("state"))
     )
 
 
-def _lines_of_new_files(
-    lines: DataFrame, files: DataFrame, first_micros: int, last_micros: int
-) -> DataFrame:
-    """The lines that landed while the new files did, less those of other files.
+def _append(
+    lines: DataFrame, schema: T.StructType, target: TableFolder, ledger: TableFolder, run: int
+) -> None:
+    """One pass sorts the lines into subfolders by kind. The ledger is counted from those files."""
+    spark, version, kind = target.spark, new_version(), F.col(_KIND)
+    validated = validate_lines(lines, schema)
+    records = target.aligned(valid_records(validated))
+    kind_of_line = F.when(is_blank(F.col("line")), "blank").when(F.isnull("reason"), "valid")
+    by_kind = validated.withColumn(_KIND, kind_of_line.otherwise("invalid"))
+    by_kind = by_kind.to(T.StructType([*records.schema, by_kind.schema[_KIND]]))
+    by_kind.write.partitionBy(_KIND).parquet(target.folder_of(version))
 
-    The bounds let the scan skip what was loaded long ago. Few other files overlap them, however
-    many are new, so even a first load of everything need not shuffle its lines.
-    """
-    start, end = (F.timestamp_micros(F.lit(micros)) for micros in (first_micros, last_micros))
-    overlaps = (F.col("first_at") <= end) & (F.col("last_at") >= start)
-    others = files.where(~F.col("is_new") & overlaps).select("file_name")
-    return (
-        lines.where(F.col("landed_at").between(start, end))
-        .select("file_name", "line")
-        .join(broadcast_if_small(others), "file_name", "left_anti")
+    staged = spark.read.schema(by_kind.schema).parquet(target.folder_of(version))
+    entries = staged.groupBy("file_name").agg(
+        F.lit(run).alias("loaded_in_run"), F.count_if(kind != "blank").alias("records_read")
     )
+    ledger.stage(ledger.aligned(entries), version)
+    valid = filesystem.join(version, f"{_KIND}=valid")
+    if not filesystem.exists(spark, target.folder_of(valid)):
+        target.stage(records.limit(0), valid)
+    target.publish(valid, "append", _NEW_FILES_LABEL)
+    ledger.publish(version, "append")
 
 
 def _publish_pending_entries(target: TableFolder, ledger: TableFolder) -> None:
     recorded = {commit.version for commit in ledger.commits()}
     for commit in target.commits():
-        if commit.label == _NEW_FILES_LABEL and commit.version not in recorded:
-            ledger.publish(commit.version, "append")
+        version = commit.version.partition("/")[0]
+        if commit.label == _NEW_FILES_LABEL and version not in recorded:
+            ledger.publish(version, "append")

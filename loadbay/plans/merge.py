@@ -1,12 +1,18 @@
-"""Merging deliveries into stored tables by key. A stop leaves the old table or the merged one."""
+"""Merging deliveries into stored tables by key. A stop leaves the old table or the merged one.
 
-from collections.abc import Sequence
+Every delivery has a ``label``, which is stored with what it writes. Offering a delivery again thus
+completes what a stop left undone, and doubles nothing in the table, the quarantine or the log.
+"""
+
+from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.functions.columns import named
+from loadbay.functions.columns import is_among, named
 from loadbay.functions.text import without_nonprintable
 from loadbay.operators.changes import (
     ACTION,
@@ -26,53 +32,127 @@ from loadbay.operators.records import (
 )
 from loadbay.operators.schema_gate import require_same_schema
 from loadbay.operators.sizing import broadcast_if_small
-from loadbay.plans.extract_load import prepare
+from loadbay.plans.extract_load import check_extract, prepare
+from loadbay.plans.metrics import LoadReport, append_counted
+from loadbay.plans.run_log import RunLog
 from loadbay.session import run_together
 from loadbay.sources.sql_database import SqlTable
-from loadbay.sources.table_folder import TableFolder, new_version
+from loadbay.sources.table_folder import TableFolder, file_of, new_version
 from loadbay.sources.warehouse import Table
 from loadbay.workspace import materialize
 
-_ChangedAndKept = tuple[DataFrame, DataFrame]
+# Works out, from a table's rows, the changes to it: its columns and ``merge_action``. The changes
+# of a key replace all its stored rows, and may be ``inserted`` only if there are none.
+ChangesTo = Callable[[DataFrame], DataFrame]
 
 
-def apply_changes(table: Table, changes: DataFrame, key: str) -> DataFrame:
-    """Let each change replace all rows of its key. Returns the table with ``merge_action``.
+class Staged(NamedTuple):
+    """The changes as they were stored, and the step that makes them count and returns the rest."""
 
-    ``changes`` has the table's columns and one row per key. Its ``merge_action`` may be
-    ``inserted`` only for keys that the table lacks.
-    """
+    changed: DataFrame
+    commit: Callable[[], DataFrame]
+
+
+def stage_changes(table: Table, changes_to: ChangesTo, key: str, label: str) -> Staged:
+    """Prepare a merge without changing the table."""
     schema = table.schema
-    require_same_schema(changes.drop(ACTION).schema, schema)
-    changes = changes.select(*map(named, schema.names), ACTION)
-    merge = _merge_in_database if isinstance(table, SqlTable) else _merge_into_new_version
-    changed, kept = merge(table, changes, key)
-    return changed.unionByName(kept.withColumn(ACTION, F.lit("kept")))
 
+    def checked(current: DataFrame) -> DataFrame:
+        changes = changes_to(current)
+        require_same_schema(changes.drop(ACTION).schema, schema)
+        return changes.select(*map(named, schema.names), ACTION)
+
+    stage = _stage_for_database if isinstance(table, SqlTable) else _stage_in_folder
+    return stage(table, checked, key, label)
+
+
+def _stage_for_database(table: SqlTable, changes_to: ChangesTo, key: str, label: str) -> Staged:
+    """Only the changes are uploaded. They are stored first, since they depend on the old rows."""
+    changed = materialize(changes_to(table.read()))
+
+    def commit() -> DataFrame:
+        table.upsert(changed.drop(ACTION), key, label)
+        return untouched_rows(table.read(), changed.hint("merge"), key)
 
-def _merge_in_database(table: SqlTable, changes: DataFrame, key: str) -> _ChangedAndKept:
-    """Upload only the changes. They are stored first, since they depend on the table's old rows."""
-    changed = materialize(changes)
-    table.upsert(changed.drop(ACTION), key)
-    return changed, untouched_rows(table.read(), changed, key)
+    return Staged(changed, commit)
 
 
-def _merge_into_new_version(table: TableFolder, changes: DataFrame, key: str) -> _ChangedAndKept:
-    """Write the changes and the kept rows once each, side by side.
+def _stage_in_folder(table: TableFolder, changes_to: ChangesTo, key: str, label: str) -> Staged:
+    """Write the changes, and rewrite only the files that hold a key which they replace.
 
     Actions only name subfolders, so they are no part of the table, yet are read back without a
-    join. With both sides of the join read from files, adaptive execution can split a hot key.
+    join. With both sides of a join read from files, adaptive execution can split a hot key.
     """
-    seen, current = table.commits(), table.read()
-    version, reader = new_version(), table.spark.read
-    changed = reader.schema(changes.schema).parquet(table.stage(changes, version, [ACTION]))
-    if not changed.inputFiles():
-        return changed, current
-    replacing = broadcast_if_small(changed.where(F.col(ACTION) != "inserted").select(named(key)))
-    kept_folder = table.stage(untouched_rows(current, replacing, key), version)
-    table.require_unchanged(seen)
-    table.publish(version, "overwrite")
-    return changed, reader.schema(current.schema).parquet(kept_folder)
+    seen, version = table.snapshot(), new_version()
+    current = table.read(seen.commits)
+    changes = changes_to(current)
+    folder, files = table.stage(changes, version, [ACTION]), []
+    changed = table.spark.read.schema(changes.schema).parquet(folder)
+    if seen.commits:
+        replacing = changed.where(F.col(ACTION) != "inserted").select(named(key))
+        replacing = broadcast_if_small(replacing)
+        keys = current.select(named(key), file_of(current).alias("_file"))
+        touched = keys.join(replacing, key, "left_semi").select("_file").distinct()
+        files = [file for (file,) in touched.collect()]
+    is_touched = is_among(file_of(current), files) if files else F.lit(False)
+    kept = unwritten = current.where(~is_touched)
+    if files:
+        folder = table.stage(untouched_rows(current.where(is_touched), replacing, key), version)
+        kept = unwritten.union(table.spark.read.schema(current.schema).parquet(folder))
+
+    def commit() -> DataFrame:
+        if not files:
+            table.publish(version, "append", label, seen)
+        elif unwritten.isEmpty():
+            table.publish(version, "overwrite", label, seen)
+        else:
+            table.replace(files, version, seen, label)
+        return kept
+
+    return Staged(changed, commit)
+
+
+def _merge(
+    delivered: DataFrame,
+    changes_to: ChangesTo,
+    rejected: DataFrame,
+    table: Table,
+    quarantine: Table,
+    key: str,
+    label: str,
+    log: RunLog | None,
+) -> DataFrame:
+    """Merge and account for a delivery, and return the table with ``merge_action``."""
+    if not label:
+        raise ValueError("a delivery needs a label")
+    started_at, is_merged = datetime.now(timezone.utc), table.has_label(label)
+    staged, quarantined, read = run_together(
+        delivered.sparkSession,
+        [
+            lambda: None if is_merged else stage_changes(table, changes_to, key, label),
+            lambda: append_counted(quarantine, rejected, label),
+            delivered.count,
+        ],
+    )
+    if is_merged:
+        draft = (log and log.last_draft(table.name, label)) or {}
+        merged = table.read().withColumn(ACTION, F.lit("kept"))
+    else:
+        actions = staged.changed.groupBy(ACTION).count().collect()
+        draft = {"started_at": started_at} | {f"records_{action}": n for action, n in actions}
+        if log:
+            log.save_draft(table.name, label, draft)
+        merged = staged.changed.unionByName(staged.commit().withColumn(ACTION, F.lit("kept")))
+
+    counts = {"records_inserted": 0, "records_updated": 0} | draft
+    written = counts["records_inserted"] + counts["records_updated"]
+    ended_at = datetime.now(timezone.utc)
+    report = LoadReport(table.name, read, written, started_at, ended_at, quarantined)
+    print(report)
+    if log:
+        totals = {"target_rows": table.read().count(), "quarantine_rows": quarantine.read().count()}
+        log.add(label, report._asdict() | counts | totals)
+    return merged
 
 
 def merge_lines(
@@ -82,22 +162,23 @@ def merge_lines(
     quarantine: Table,
     key: str,
     order: Sequence[str],
+    label: str,
+    log: RunLog | None = None,
 ) -> DataFrame:
-    """Merge the last valid line of each key, by ``order``. Invalid lines replace the quarantine.
+    """Merge the last valid line of each key, by ``order``, and quarantine the invalid lines.
 
-    Parsing the lines once for each table is as quick as staging them, and needs no room.
+    Returns the table with each row's ``merge_action``. Parsing the lines once for each table is as
+    quick as staging them, and needs no room.
     """
-    validated = validate_lines(skip_blank_lines(lines), schema)
+    lines = skip_blank_lines(lines)
+    validated = validate_lines(lines, schema)
     records = valid_records(validated).select(*dict.fromkeys([*schema.names, *order]))
-    changes = label_upserts(latest_per_key(records, key, order), table.read(), key)
-    merged, _ = run_together(
-        changes.sparkSession,
-        [
-            lambda: apply_changes(table, changes, key),
-            lambda: quarantine.overwrite(rejected_lines(validated, schema)),
-        ],
-    )
-    return merged
+
+    def changes_to(current: DataFrame) -> DataFrame:
+        return label_upserts(latest_per_key(records, key, order), current, key)
+
+    rejected = rejected_lines(validated, schema)
+    return _merge(lines, changes_to, rejected, table, quarantine, key, label, log)
 
 
 def extract_changes(
@@ -131,18 +212,21 @@ def merge_extract(
     quarantine: Table,
     key: str,
     order: Sequence[str],
+    label: str,
+    log: RunLog | None = None,
     database_kind: str | None = None,
 ) -> DataFrame:
-    """Merge the :func:`extract_changes`. Rows without a key replace the quarantine."""
-    changes = extract_changes(extract, table.read(), key, order, database_kind)
-    merged, _ = run_together(
-        changes.sparkSession,
-        [
-            lambda: apply_changes(table, changes, key),
-            lambda: quarantine.overwrite(extract.where(named(key).isNull())),
-        ],
-    )
-    return merged
+    """Merge the :func:`extract_changes`, and quarantine the rows without a key.
+
+    Returns the table with each row's ``merge_action``.
+    """
+    check_extract(extract, table.schema)
+
+    def changes_to(current: DataFrame) -> DataFrame:
+        return extract_changes(extract, current, key, order, database_kind)
+
+    rejected = extract.where(named(key).isNull())
+    return _merge(extract, changes_to, rejected, table, quarantine, key, label, log)
 
 
 def merge_lookup(lines: DataFrame, table: Table, used_ids: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from loadbay.sources.warehouse import Table
+
 LOAD_REPORT_SCHEMA = (
     "table_name string, records_read bigint, records_written bigint, "
-    "started_at timestamp_ltz, ended_at timestamp_ltz"
+    "started_at timestamp_ltz, ended_at timestamp_ltz, records_quarantined bigint"
 )
 
 
@@ -21,10 +23,16 @@ class LoadReport(NamedTuple):
     records_written: int
     started_at: datetime
     ended_at: datetime
+    records_quarantined: int = 0
+
+    def with_rest_quarantined(self) -> "LoadReport":
+        """The report of a load that has quarantined every record which it did not write."""
+        return self._replace(records_quarantined=self.records_read - self.records_written)
 
     def __str__(self) -> str:
         return (
             f"{self.table_name}: read {self.records_read}, wrote {self.records_written}, "
+            f"quarantined {self.records_quarantined}, "
             f"started {self.started_at.isoformat(timespec='seconds')}, "
             f"ended {self.ended_at.isoformat(timespec='seconds')}"
         )
@@ -34,8 +42,8 @@ def job_summary(reports: Sequence[LoadReport]) -> str:
     """One line for each table of a job, and a last one with its totals, start and end."""
     if not reports:
         return "nothing left to load"
-    _, read, written, started, ended = zip(*reports)
-    total = LoadReport("job", sum(read), sum(written), min(started), max(ended))
+    _, read, written, started, ended, quarantined = zip(*reports)
+    total = LoadReport("job", sum(read), sum(written), min(started), max(ended), sum(quarantined))
     return "\n".join(map(str, [*reports, total]))
 
 
@@ -63,3 +71,12 @@ class LoadMeter:
         """The result, to be asked for once the write has finished."""
         times = {"started_at": self._started_at, "ended_at": datetime.now(timezone.utc)}
         return LoadReport(self._table_name, **self._counts.get, **times)
+
+
+def append_counted(table: Table, rows: DataFrame, label: str) -> int:
+    """Append the rows, unless their label is stored already, and return their number either way."""
+    if table.has_label(label):
+        return rows.count()
+    meter = LoadMeter(table.name)
+    table.append(meter.counted(rows), label)
+    return meter.report().records_written

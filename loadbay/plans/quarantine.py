@@ -53,4 +53,4 @@ def load_or_quarantine(
             target.adopt(subfolder, accepted.schema, "append" if label else "overwrite", label)
         else:
             store(target, accepted)
-    return meter.report()
+    return meter.report().with_rest_quarantined()

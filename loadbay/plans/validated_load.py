@@ -1,12 +1,16 @@
 """Loading delivered lines under a declared schema, so that only valid lines reach the target."""
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.operators.records import skip_blank_lines, validate_lines
-from loadbay.plans.metrics import LoadReport
+from loadbay.functions.columns import named
+from loadbay.operators.records import skip_blank_lines, valid_records, validate_lines
+from loadbay.plans.metrics import LoadMeter, LoadReport
 from loadbay.plans.quarantine import load_or_quarantine, set_aside
+from loadbay.sources.table_folder import Commit, TableFolder, new_version
 from loadbay.sources.warehouse import Table
 
 
@@ -30,3 +34,33 @@ def load_validated(
     Columns that come with the lines, such as their file and number, go to both tables.
     """
     return load_or_quarantine(screen_lines(lines, schema, repair=repair), target, quarantine)
+
+
+def retry_quarantine(schema: T.StructType, target: Table, quarantine: TableFolder) -> LoadReport:
+    """Move the quarantined lines that repair makes valid to the target, each exactly once.
+
+    They are appended under a label that names the quarantine's state, and then removed from it. If
+    a run stops in between, the next one knows by that label which lines the target has, even if
+    more were quarantined since. A run that finds nothing to move writes nothing.
+    """
+
+    def label(commit: Commit) -> str:
+        return f"retry-after-{commit.version.partition('/')[0]}"
+
+    def repaired(commits: tuple[Commit, ...]) -> DataFrame:
+        lines = quarantine.read(commits).withColumnRenamed("reason", "_first_reason")
+        return validate_lines(lines, schema, repair=True)
+
+    seen, meter = quarantine.snapshot(), LoadMeter(target.name)
+    is_recovered = F.col("reason").isNull()
+    lines = meter.counted(repaired(seen.commits), written=is_recovered)
+    remaining = lines.where(~is_recovered).drop(*schema.names, "reason")
+    version = new_version()
+    quarantine.stage(remaining.withColumnRenamed("_first_reason", "reason"), version)
+    if meter.report().records_written:
+        unmoved = tuple(takewhile(lambda c: not target.has_label(label(c)), seen.commits[::-1]))
+        if unmoved:
+            records = valid_records(repaired(unmoved[::-1]))
+            target.append(records.select(*map(named, target.schema.names)), label(unmoved[0]))
+        quarantine.publish(version, "overwrite", seen=seen)
+    return meter.report().with_rest_quarantined()

@@ -30,6 +30,8 @@ DECLARED_SCHEMAS = {
         grade string, salary string, badge_no bigint, weekly_hours double,
         hired_at timestamp_ltz, updated_at timestamp_ltz, last_badge_in timestamp_ntz,
         notes string, source_system string""",
+    # The widths and NOT NULL constraints that new rows of staff_target must keep.
+    "staff_limits": "column_id bigint, column_name string, max_bytes int, is_nullable boolean",
     "people": """
         id string, name struct<firstname: string, middlename: string, lastname: string>,
         gender string, salary int, age int""",

@@ -1,5 +1,6 @@
 """Loading and merging the delivered hire, job and department files."""
 
+from collections.abc import Iterable
 from contextlib import suppress
 from datetime import datetime, timezone
 from functools import partial, reduce
@@ -10,6 +11,8 @@ from pyspark.sql import types as T
 
 from loadbay.operators.conform import conform
 from loadbay.operators.frames import literal_table
+from loadbay.operators.records import validate_lines
+from loadbay.plans.consistent_load import LOADED, QUARANTINE, Delivery, load_consistently
 from loadbay.plans.csv_load import (
     LoadStatus,
     load_complete_records,
@@ -19,7 +22,7 @@ from loadbay.plans.csv_load import (
 from loadbay.plans.incremental_load import LEDGER_SCHEMA, append_new_files
 from loadbay.plans.merge import merge_lines, merge_lookup
 from loadbay.plans.metrics import LOAD_REPORT_SCHEMA, job_summary
-from loadbay.plans.validated_load import load_validated
+from loadbay.plans.validated_load import load_validated, retry_quarantine
 from loadbay.queries.datasets import (
     ARRIVAL_ORDER,
     HIRE_RECORD,
@@ -30,7 +33,7 @@ from loadbay.queries.datasets import (
     stored_copy,
 )
 from loadbay.session import run_together
-from loadbay.sources.table_folder import Mode, TableFolder
+from loadbay.sources.table_folder import FolderGroup, TableFolder
 from loadbay.sources.warehouse import Warehouse
 from loadbay.workspace import new_folder, scratch_folder
 
@@ -74,7 +77,7 @@ def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         land_delivery(spark, data_dir, input_folder)
         reports = load_complete_records(spark, input_folder, HR_LAYOUTS, targets)
     print(job_summary(reports))
-    return literal_table(spark, reports, LOAD_REPORT_SCHEMA)
+    return literal_table(spark, reports, LOAD_REPORT_SCHEMA).drop("records_quarantined")
 
 
 class _Stopped(Exception):
@@ -84,7 +87,7 @@ class _Stopped(Exception):
 class _StoppingTable(TableFolder):
     """A table at which a run stops, with the new files written but not yet published."""
 
-    def publish(self, version: str, mode: Mode, label: str = "") -> None:
+    def publish(self, *_: object, **__: object) -> None:
         raise _Stopped
 
 
@@ -133,6 +136,65 @@ def load_hires_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read().drop("file_name").unionByName(rejected, allowMissingColumns=True)
 
 
+def hires_retry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the quarantined hire lines that can be repaired into the table, and list both.
+
+    The first retry is stopped between its two writes, the second completes it, and the third finds
+    nothing to do. Each line's ``state`` is ``loaded``, ``recovered`` or still ``quarantined``.
+    """
+    target, quarantine = new_table(spark, "hired_employees"), new_table(spark, "quarantine")
+    lines = read_table(spark, data_dir, "hire_lines").select("line_id", "line")
+    load_validated(lines, HIRE_RECORD, target, quarantine)
+    first_load = target.commits()
+    with suppress(_Stopped):
+        retry_quarantine(HIRE_RECORD, target, _StoppingTable(spark, quarantine.path))
+    for _ in range(2):
+        print(retry_quarantine(HIRE_RECORD, target, quarantine))
+    parts = {
+        "loaded": target.read(first_load),
+        "recovered": target.read(target.commits()[len(first_load) :]),
+        "quarantined": quarantine.read().select("line_id", F.col("line").alias("rejected_line")),
+    }
+    listing = _stacked(rows.withColumn("state", F.lit(state)) for state, rows in parts.items())
+    return listing.select("line_id", "state", *HIRE_RECORD.names, "rejected_line")
+
+
+def load_hr_consistent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace hires, jobs and departments together, holding back lines that would break a key.
+
+    A first run is stopped before its one switch, which leaves all tables old; the second makes them
+    all new. Every line is listed from its table or from the quarantine, with its ``outcome``.
+    """
+    lookups, entry = read_table(spark, data_dir, "lookup_lines"), HIRE_RECORD[:2]
+    deliveries = {
+        name: Delivery(lookups.where(F.col("feed") == name), entry)
+        for name in ("jobs", "departments")
+    }
+    deliveries["hired_employees"] = Delivery(
+        read_table(spark, data_dir, "hire_lines"),
+        HIRE_RECORD,
+        ARRIVAL_ORDER,
+        references={"department_id": "departments", "job_id": "jobs"},
+    )
+    versions = new_table(spark, "hr")
+    with suppress(_Stopped):
+        load_consistently(deliveries, FolderGroup(_StoppingTable(spark, versions.path)))
+    print(job_summary(load_consistently(deliveries, FolderGroup(versions))))
+
+    quarantine, *tables = FolderGroup(versions).read([QUARANTINE, *deliveries])
+    is_invalid = F.col("outcome") == "invalid"
+    parts = [quarantine.where(is_invalid)]
+    for (name, delivery), rows in zip(deliveries.items(), tables):
+        parts.append(rows.withColumns({"table_name": F.lit(name), "outcome": F.lit(LOADED)}))
+        readable = quarantine.where(~is_invalid & (F.col("table_name") == name))
+        parts.append(validate_lines(readable, delivery.record))
+    return _stacked(parts).select("table_name", "line_id", "outcome", *HIRE_RECORD.names)
+
+
+def _stacked(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+
+
 def hires_append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each file once over three runs, the first as of 15 August 2024, and list the files.
 
@@ -163,6 +225,7 @@ def hires_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         new_table(spark, "quarantine"),
         key="id",
         order=ARRIVAL_ORDER,
+        label="delivery",
     )
 
 

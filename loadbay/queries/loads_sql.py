@@ -4,6 +4,7 @@ from loadbay.queries.sql_fragments import (
     FIELDS,
     HIRE_COLUMNS,
     NOT_BLANK,
+    REPAIRED_HIRES,
     VALID_HIRES,
     VALIDATED_HIRES,
     strict_integer,
@@ -106,3 +107,41 @@ FROM new LEFT JOIN old ON new.table_name = old.table_name AND new.id = old.id
 UNION ALL SELECT *, 'retained' FROM dropped SEMI JOIN used USING (table_name, id)
 UNION ALL SELECT *, 'deleted' FROM dropped ANTI JOIN used USING (table_name, id)
 """
+
+LINES_AFTER_RETRY = f"""
+SELECT line_id, 'loaded' AS state, {HIRE_COLUMNS} FROM {VALID_HIRES}
+UNION ALL BY NAME
+SELECT line_id, 'recovered' AS state, {HIRE_COLUMNS} FROM {REPAIRED_HIRES} WHERE reason IS NULL
+UNION ALL BY NAME
+SELECT line_id, 'quarantined' AS state, line AS rejected_line
+FROM {REPAIRED_HIRES} WHERE reason IS NOT NULL
+"""
+
+KEY_CHECK_OUTCOMES = f"""
+WITH entries AS (
+    SELECT feed AS table_name, line_id, if(len(f) = 2, {strict_integer("f[1]")}, NULL) AS id,
+           f[2] AS name
+    FROM (SELECT *, {FIELDS} AS f FROM lookup_lines)
+    WHERE feed IN ('jobs', 'departments') AND {NOT_BLANK}
+)
+SELECT 'hired_employees' AS table_name, line_id,
+       CASE WHEN row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, line_id DESC) > 1
+                THEN 'superseded'
+            WHEN department_id IS NOT NULL AND NOT EXISTS (
+                FROM entries e WHERE e.table_name = 'departments' AND e.id = h.department_id)
+                THEN 'unknown_department'
+            WHEN job_id IS NOT NULL AND NOT EXISTS (
+                FROM entries e WHERE e.table_name = 'jobs' AND e.id = h.job_id) THEN 'unknown_job'
+            ELSE 'loaded' END AS outcome,
+       {HIRE_COLUMNS}
+FROM {VALID_HIRES} h
+UNION ALL BY NAME
+SELECT 'hired_employees' AS table_name, line_id, 'invalid' AS outcome
+FROM {VALIDATED_HIRES} WHERE reason IS NOT NULL
+UNION ALL BY NAME
+SELECT *, if(line_id = max(line_id) OVER (PARTITION BY table_name, id), 'loaded', 'superseded')
+              AS outcome
+FROM entries WHERE id IS NOT NULL
+UNION ALL BY NAME
+SELECT table_name, line_id, 'invalid' AS outcome FROM entries WHERE id IS NULL
+"""

@@ -7,9 +7,12 @@ from pyspark.sql import types as T
 from loadbay.functions.text import full_name
 from loadbay.operators.changes import changed_values
 from loadbay.operators.conform import cast_losses_by_column, conform, with_lost_columns
+from loadbay.operators.limits import read_limits, with_broken_limits
 from loadbay.operators.schema_gate import require_same_schema
-from loadbay.plans.extract_load import conform_and_load, prepare_and_load
+from loadbay.plans.extract_load import conform_and_load, load_within_limits, prepare_and_load
+from loadbay.plans.history_load import Tracking, add_to_history
 from loadbay.plans.merge import extract_changes, merge_extract
+from loadbay.plans.run_log import RunLog
 from loadbay.queries.datasets import (
     STAFF_DATABASE_KIND,
     new_table,
@@ -22,6 +25,9 @@ from loadbay.workspace import new_folder
 
 # Of two changes to one employee, the one that is greater in these columns is the newer.
 _CHANGE_ORDER = ("updated_at", "change_id")
+_TRACKED_CHANGE = """
+    employee_id bigint, updated_at timestamp_ltz, change_id bigint,
+    department_id bigint, grade int, salary decimal(10,2)"""
 _NARROW_TARGET = (
     T.StructType()
     .add("change_id", "long")
@@ -67,8 +73,28 @@ def conform_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         "quarantined", F.col("lost_columns").isNotNull()
     )
     shown = ("change_id", "employee_id", "grade", "salary", "quarantined", "lost_columns")
-    fields = [target[name] if name in target.names else checked.schema[name] for name in shown]
-    return conform(checked, T.StructType(fields))
+    return _in_target_types(checked.select(*shown), target)
+
+
+def conform_text_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the extract, setting aside rows that break a column's width or NOT NULL; tell which.
+
+    No text is shortened. One such row would otherwise fail the whole load into a database.
+    """
+    extract, target = read_table(spark, data_dir, "staff_extract"), staff_schema(spark, data_dir)
+    limits = read_limits(read_table(spark, data_dir, "staff_limits"), target)
+    staff, quarantine = new_table(spark, "staff", target), new_table(spark, "quarantine")
+    print(load_within_limits(extract, limits, staff, quarantine))
+    faults = ("too_long_columns", "missing_columns")
+    checked = with_broken_limits(extract, target, limits)
+    shown = ("change_id", "employee_id", "full_name", "grade", "salary", "notes", *faults)
+    listing = _in_target_types(checked.select(*shown), target)
+    return listing.withColumn("quarantined", F.coalesce(*faults).isNotNull())
+
+
+def _in_target_types(rows: DataFrame, target: T.StructType) -> DataFrame:
+    fields = [target[field.name] if field.name in target.names else field for field in rows.schema]
+    return conform(rows, T.StructType(fields))
 
 
 def conform_mixed_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +147,58 @@ def staff_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         new_table(spark, "quarantine"),
         key="employee_id",
         order=_CHANGE_ORDER,
+        label="extract",
+    )
+
+
+def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the extract in three deliveries, and account for every record from the merges' log.
+
+    A record is quarantined, inserted, updated, or ignored because a newer one exists. The totals of
+    the table and the quarantine are those after each merge.
+    """
+    staff, quarantine = stored_copy(spark, data_dir, "staff_target"), new_table(spark, "quarantine")
+    log = RunLog(spark, new_folder(spark, "log"))
+    for label, delivery in _deliveries(read_table(spark, data_dir, "staff_extract")).items():
+        merge_extract(delivery, staff, quarantine, "employee_id", _CHANGE_ORDER, label, log)
+    return log.read().selectExpr(
+        "int(label) AS delivery_no",
+        "records_read",
+        "records_quarantined",
+        "records_inserted",
+        "records_updated",
+        "records_read - records_quarantined - records_written AS records_ignored",
+        "records_written",
+        "target_rows",
+        "quarantine_rows",
+        "started_at",
+        "ended_at",
     )
 
 
+def staff_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each employee's department, grade and salary as dated versions.
+
+    The extract is applied one source system after the other, so many changes come late and have to
+    correct versions that are stored already.
+    """
+    extract = read_table(spark, data_dir, "staff_extract")
+    tracking = Tracking(T.StructType.fromDDL(_TRACKED_CHANGE), "employee_id", *_CHANGE_ORDER)
+    schema = tracking.versions(conform(extract, tracking.schema)).schema
+    history, changes = new_table(spark, "history", schema), new_table(spark, "changes")
+    quarantine = new_table(spark, "quarantine")
+    for label, delivery in _deliveries(extract).items():
+        add_to_history(delivery, tracking, history, changes, quarantine, label)
+    return history.read()
+
+
+def _deliveries(extract: DataFrame) -> dict[str, DataFrame]:
+    """The changes from payroll, from the portal and all others, labelled 1 to 3."""
+    system = F.col("source_system")
+    label = F.when(system == "payroll", "1").when(system == "portal", "2").otherwise("3")
+    return {each: extract.where(label == each) for each in "123"}
+
+
 def staff_upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column, how many stored values the merge of the extract would fill, replace or blank.
 

@@ -119,3 +119,80 @@ FROM (DESCRIBE SELECT * EXCLUDE (employee_id, job_ts) FROM staff_target)
 LEFT JOIN (old JOIN new USING (employee_id, column_name)) USING (column_name)
 GROUP BY column_name
 """
+
+BROKEN_LIMITS = f"""
+WITH conformed AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, change_id, employee_id, department_id, full_name,
+           {lenient_integer("grade")} AS grade, {lenient_money("salary")} AS salary, hired_at,
+           updated_at, notes, NULL::VARCHAR AS cost_center
+    FROM staff_extract
+), cells AS (
+    FROM (SELECT row_no, COLUMNS(* EXCLUDE (row_no, change_id))::VARCHAR FROM conformed)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (* EXCLUDE row_no))
+), faults AS (
+    SELECT row_no,
+           string_agg(column_name, ', ' ORDER BY column_name)
+               FILTER (column_name IN ('full_name', 'notes') AND strlen(cell) > max_bytes)
+               AS too_long_columns,
+           string_agg(column_name, ', ' ORDER BY column_name)
+               FILTER (cell IS NULL AND NOT is_nullable) AS missing_columns
+    FROM cells JOIN staff_limits USING (column_name) GROUP BY row_no
+)
+SELECT change_id, employee_id, full_name, grade, salary, notes, too_long_columns, missing_columns,
+       coalesce(too_long_columns, missing_columns) IS NOT NULL AS quarantined
+FROM conformed LEFT JOIN faults USING (row_no)
+"""
+
+DATED_VERSIONS = f"""
+WITH changes AS (
+    SELECT employee_id, updated_at, change_id, department_id,
+           {lenient_integer(cleaned("grade"))} AS grade,
+           {lenient_money(cleaned("salary"))} AS salary
+    FROM staff_extract WHERE employee_id IS NOT NULL AND updated_at IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY employee_id, updated_at ORDER BY change_id DESC) = 1
+), opening AS (
+    FROM changes WINDOW in_order AS (PARTITION BY employee_id ORDER BY updated_at)
+    QUALIFY row_number() OVER in_order = 1
+         OR department_id IS DISTINCT FROM lag(department_id) OVER in_order
+         OR grade IS DISTINCT FROM lag(grade) OVER in_order
+         OR salary IS DISTINCT FROM lag(salary) OVER in_order
+)
+SELECT employee_id, row_number() OVER in_time AS version_no, change_id, department_id, grade,
+       salary, updated_at AS valid_from, lead(updated_at) OVER in_time AS valid_to
+FROM opening WINDOW in_time AS (PARTITION BY employee_id ORDER BY updated_at)
+"""
+
+# Without the clock times. The stored table counts as delivery 0.
+MERGE_COUNTS = f"""
+WITH delivered AS (
+    SELECT *,
+           CASE source_system WHEN 'payroll' THEN 1 WHEN 'portal' THEN 2 ELSE 3 END AS delivery_no
+    FROM staff_extract
+), winners AS (
+    SELECT delivery_no, employee_id, {cut_toward_epoch("max(updated_at)")} AS changed_at
+    FROM delivered WHERE employee_id IS NOT NULL GROUP BY delivery_no, employee_id
+    UNION ALL SELECT 0, employee_id, updated_at FROM staff_target
+), actions AS (
+    SELECT delivery_no, count(*) OVER earlier = 0 AS is_new,
+           changed_at > coalesce(max(changed_at) OVER earlier, '-infinity') AS is_later
+    FROM winners WINDOW earlier AS (
+        PARTITION BY employee_id ORDER BY delivery_no
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), counts AS (
+    SELECT delivery_no, count(lacks_id) AS records_read,
+           count(*) FILTER (lacks_id) AS records_quarantined,
+           count(*) FILTER (is_new) AS records_inserted,
+           count(*) FILTER (is_later AND NOT is_new) AS records_updated
+    FROM (SELECT unnest([1, 2, 3]) AS delivery_no
+          UNION ALL BY NAME SELECT delivery_no, employee_id IS NULL AS lacks_id FROM delivered
+          UNION ALL BY NAME SELECT * FROM actions WHERE delivery_no > 0)
+    GROUP BY delivery_no
+)
+SELECT *, records_read - records_quarantined - records_inserted - records_updated
+              AS records_ignored,
+       records_inserted + records_updated AS records_written,
+       ((SELECT count(*) FROM staff_target) + sum(records_inserted) OVER so_far)::BIGINT
+           AS target_rows,
+       (sum(records_quarantined) OVER so_far)::BIGINT AS quarantine_rows
+FROM counts WINDOW so_far AS (ORDER BY delivery_no)
+"""

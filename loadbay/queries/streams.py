@@ -4,12 +4,15 @@ Each table is replayed through a landing folder in four batches. The job stops a
 and restarts from its checkpoint, and the stored result is returned once the stream is drained.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.filesystem import size_in_bytes
 from loadbay.functions.times import utc_date
+from loadbay.operators.frames import literal_table
+from loadbay.plans.run_log import RunLog
 from loadbay.queries.datasets import (
     ARRIVAL_ORDER,
     HIRE_RECORD,
@@ -17,9 +20,8 @@ from loadbay.queries.datasets import (
     new_table,
     read_table,
     staff_schema,
-    table_path,
 )
-from loadbay.session import partitions_for
+from loadbay.session import run_together
 from loadbay.streaming import loads, running_results
 from loadbay.streaming.replay import replay
 from loadbay.workspace import new_folder
@@ -35,22 +37,24 @@ def stream_load_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
-def stream_hires_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hires_upsert(spark: SparkSession, data_dir: str, log: RunLog | None = None) -> DataFrame:
     """Keep one current row per employee while hires and corrections arrive out of order."""
-    path, quarantine = new_folder(spark, "current_hires"), new_table(spark, "quarantine")
+    path, quarantine = new_table(spark, "hires").path, new_table(spark, "quarantine")
     with replay(read_table(spark, data_dir, "hire_lines").drop("office")) as files:
         job, hires = running_results.latest_records(
             files.stream, HIRE_RECORD, "id", ARRIVAL_ORDER, path, quarantine
         )
-        files.feed(job)
+        files.feed(job.logged(log))
     return hires.read()
 
 
-def stream_staff_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_staff_prepare(
+    spark: SparkSession, data_dir: str, log: RunLog | None = None
+) -> DataFrame:
     """Clean, truncate, conform and stamp staff changes as they arrive, and append them."""
     target = new_table(spark, "staff", staff_schema(spark, data_dir))
     with replay(read_table(spark, data_dir, "staff_extract")) as files:
-        files.feed(loads.load_extract(files.stream, target, STAFF_DATABASE_KIND))
+        files.feed(loads.load_extract(files.stream, target, STAFF_DATABASE_KIND).logged(log))
     return target.read()
 
 
@@ -77,11 +81,38 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.read()
 
 
-def stream_record_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_record_counters(
+    spark: SparkSession, data_dir: str, log: RunLog | None = None
+) -> DataFrame:
     """Keep each run's counters of records read and written current as its events arrive."""
-    path = new_folder(spark, "counters")
-    partitions = partitions_for(spark, size_in_bytes(spark, table_path(data_dir, "run_events")))
     with replay(read_table(spark, data_dir, "run_events")) as files:
-        job, counters = running_results.run_counters(files.stream, path, partitions)
-        files.feed(job)
+        job, counters = running_results.run_counters(files.stream, new_table(spark, "runs").path)
+        files.feed(job.logged(log))
     return counters.read()
+
+
+def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a merging, an appending and a counting stream at once, and total their shared log.
+
+    ``records_written`` counts a row each time that a batch inserts or replaces it, so it can exceed
+    the ``target_rows`` that the table ends up with.
+    """
+    log = RunLog(spark, new_folder(spark, "log"))
+    jobs = {
+        "hires": stream_hires_upsert,
+        "staff": stream_staff_prepare,
+        "runs": stream_record_counters,
+    }
+
+    def drain(name: str) -> tuple[str, int]:
+        return name, jobs[name](spark, data_dir, log).count()
+
+    sizes = run_together(spark, (partial(drain, name) for name in jobs))
+    tables = literal_table(spark, sizes, "table_name string, target_rows bigint")
+    counts = ("records_read", "records_quarantined", "target_rows", "records_written")
+    return (
+        log.read()
+        .unionByName(tables, allowMissingColumns=True)
+        .groupBy(F.col("table_name").alias("stream_name"))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+    )

@@ -1,7 +1,14 @@
 """The final results of :mod:`loadbay.queries.streams` that no batch job shares, in DuckDB SQL."""
 
 from loadbay.queries.history_sql import RUN_TOTALS
-from loadbay.queries.sql_fragments import GRADE_LOST, HIRE_COLUMNS, SALARY_LOST, VALID_HIRES, in_utc
+from loadbay.queries.sql_fragments import (
+    GRADE_LOST,
+    HIRE_COLUMNS,
+    SALARY_LOST,
+    VALID_HIRES,
+    VALIDATED_HIRES,
+    in_utc,
+)
 
 ALL_VALID_HIRES = f"SELECT {HIRE_COLUMNS} FROM {VALID_HIRES}"
 
@@ -23,3 +30,12 @@ SELECT run_id, task_attempts, records_read, records_written, ended_at IS NOT NUL
 FROM ({RUN_TOTALS})
 JOIN (SELECT run_id, max(event_at) AS last_event_at FROM run_events GROUP BY run_id) USING (run_id)
 """
+
+# Without records_written, which depends on the batches.
+STREAM_TOTALS = f"""
+SELECT 'hires' AS stream_name, count(*) AS records_read, count(reason) AS records_quarantined,
+       count(DISTINCT id) FILTER (reason IS NULL) AS target_rows
+FROM {VALIDATED_HIRES}
+UNION ALL SELECT 'staff', count(*), 0, count(*) FROM staff_extract
+UNION ALL SELECT 'runs', count(*), 0, count(DISTINCT run_id) FROM run_events
+"""

@@ -8,12 +8,16 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Joins with a side too large to broadcast rely on adaptive execution to split hot keys.
+# Joins with a side too large to broadcast rely on adaptive execution to split hot keys, even where
+# the next aggregate then needs a shuffle of its own.
+SPLIT_HOT_KEYS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    **SPLIT_HOT_KEYS,
     # Spark's default, INT96, is slower to write and has no statistics by which to skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

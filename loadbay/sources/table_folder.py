@@ -5,42 +5,56 @@ Here every write goes to a new subfolder, a *version*, which readers see only on
 marker file names it::
 
     <table>/<version>/...parquet
-    <table>/_commits/<number>.<overwrite or append>.<version>.<label>
+    <table>/_commits/<number>.<overwrite, append or replace>.<version>.<label>
 
 This needs no atomic rename, so it also holds on object stores. Nothing is changed or deleted, so
-a job may overwrite a table with a result that it computes from that table. Writers must take
-turns: there is no lock, though an overwrite gives up if another write got in while it ran.
+a job may overwrite a table with a result that it computes from that table. Writers should take
+turns. One that does not fails rather than undo another's write, because a number must first be
+claimed by creating ``<table>/_claims/<number>``, which only one writer can.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Literal, NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadbay import filesystem
-from loadbay.functions.columns import named
+from loadbay.functions.columns import is_among, named
 from loadbay.operators.frames import literal_table
 from loadbay.operators.schema_gate import require_same_schema
+from loadbay.session import run_together
 
-Mode = Literal["overwrite", "append"]
+Mode = Literal["overwrite", "append", "replace"]
 # Files that were written in one pass with a quarantine have this column, which is no part of the
 # table and null throughout.
 SET_ASIDE = "_set_aside"
+# In a version that replaces part of the table, this file lists that part's files or versions.
+_REPLACED = "_replaced"
 
 
 class Commit(NamedTuple):
     """A published write. Its label lets a restarted job recognise work that it has done."""
 
+    number: int
     mode: Mode
     version: str
     label: str
 
 
+class Snapshot(NamedTuple):
+    """What a writer saw of a table when it began, and the number that its write must get."""
+
+    commits: tuple[Commit, ...]
+    next_number: int
+
+
 class ConcurrentWrite(RuntimeError):
-    """An overwrite was given up, because it would have undone a write that it has not seen."""
+    """A write was given up, because it could have undone one that it has not seen."""
 
 
 def new_version() -> str:
@@ -48,6 +62,11 @@ def new_version() -> str:
     return uuid.uuid4().hex
 
 
+def file_of(rows: DataFrame) -> Column:
+    """The name by which a table knows the file of each row. A filter on it skips whole files."""
+    return F.substring_index(rows.metadataColumn("_metadata").file_path, "/", -2)
+
+
 class TableFolder:
     """The table at ``path``. Given a ``schema``, it reads as empty until it is first written."""
 
@@ -58,28 +77,31 @@ class TableFolder:
         self._declared_schema = self._schema = schema
         self._commit_folder = filesystem.join(self.path, "_commits")
         self._commits: tuple[Commit, ...] = ()
+        self._replaced_by: dict[str, list[str]] = {}
 
     @property
     def schema(self) -> T.StructType:
         self._refresh()
         return self._schema or self.read().schema
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change the returned DataFrame."""
-        folders = self.live_folders()
-        if not folders:
+    def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The rows as they are now, or those of some commits. Later writes do not change them."""
+        versions, replaced_files = self._contents(self.commits() if commits is None else commits)
+        if not versions:
             if self._schema is None:
                 raise FileNotFoundError(f"no table has been written to {self.path}")
             return literal_table(self.spark, [], self._schema)
+        folders = list(map(self.folder_of, versions))
         rows = self.spark.read.load(folders, "parquet", self._schema, recursiveFileLookup=True)
+        if replaced_files:
+            rows = rows.where(~is_among(file_of(rows), replaced_files))
         return rows.drop(SET_ASIDE)
 
-    def overwrite(self, rows: DataFrame, label: str = "") -> None:
-        """Replace the table's rows, and its schema."""
-        seen, version = self.commits(), new_version()
+    def overwrite(self, rows: DataFrame, label: str = "", seen: Snapshot | None = None) -> None:
+        """Replace the table's rows and schema, unless it changes meanwhile or since ``seen``."""
+        seen, version = seen or self.snapshot(), new_version()
         self.stage(rows, version)
-        self.require_unchanged(seen)
-        self.publish(version, "overwrite", label)
+        self.publish(version, "overwrite", label, seen)
         self._schema = rows.schema
 
     def append(self, rows: DataFrame, label: str = "") -> None:
@@ -89,6 +111,12 @@ class TableFolder:
         self.publish(version, "append", label)
         self._schema = rows.schema
 
+    def replace(self, parts: Sequence[str], version: str, seen: Snapshot, label: str = "") -> None:
+        """Let a staged version take the place of some files (see :func:`file_of`) or versions."""
+        listing = filesystem.join(self.folder_of(version), _REPLACED)
+        filesystem.write_text(self.spark, listing, "\n".join(parts))
+        self.publish(version, "replace", label, seen)
+
     def adopt(self, subfolder: str, schema: T.StructType, mode: Mode, label: str = "") -> None:
         """Overwrite or append with files of this schema that lie below the table's path already."""
         if mode == "append":
@@ -97,8 +125,9 @@ class TableFolder:
         self._schema = schema
 
     def compact(self) -> None:
-        """Rewrite the many small files of a long run of appends as one version."""
-        self.overwrite(self.read())
+        """Rewrite the many small files of a long run of appends and merges as one version."""
+        seen = self.snapshot()
+        self.overwrite(self.read(seen.commits), seen=seen)
 
     def aligned(self, rows: DataFrame) -> DataFrame:
         """The rows with their columns in the table's order. Other names or types are refused."""
@@ -110,21 +139,32 @@ class TableFolder:
 
     def stage(self, rows: DataFrame, version: str, partition_by: Sequence[str] = ()) -> str:
         """Add rows to a version that is not yet published, and return their folder."""
-        folder = filesystem.join(self.path, version, uuid.uuid4().hex[:8])
+        folder = filesystem.join(self.folder_of(version), uuid.uuid4().hex[:8])
         rows.write.partitionBy(*partition_by).parquet(folder)
         return folder
 
-    def require_unchanged(self, seen: tuple[Commit, ...]) -> None:
-        """Raise :class:`ConcurrentWrite` unless these are still all of the table's commits."""
-        if self.commits() != seen:
+    def snapshot(self) -> Snapshot:
+        """The present state, for a write that depends on it."""
+        commits = self.commits()
+        number = commits[-1].number + 1 if commits else 1
+        # A writer that stopped between its claim and its marker leaves a gap.
+        while filesystem.exists(self.spark, self._claim(number)):
+            number += 1
+        return Snapshot(commits, number)
+
+    def publish(
+        self, version: str, mode: Mode, label: str = "", seen: Snapshot | None = None
+    ) -> None:
+        """Make a staged version, or a subfolder of one, part of the table.
+
+        Raises :class:`ConcurrentWrite` if another write gets in first, or has since ``seen``.
+        """
+        earlier, number = seen or self.snapshot()
+        if self.commits() != earlier or not filesystem.claim(self.spark, self._claim(number)):
             raise ConcurrentWrite(f"another job has written to {self.path} in the meantime")
-
-    def publish(self, version: str, mode: Mode, label: str = "") -> None:
-        """Make a staged version, or a subfolder of one, replace the table's rows or add to them."""
-        earlier, commit = self.commits(), Commit(mode, version, label)
-        marker = quote(f"{len(earlier) + 1:010d}.{'.'.join(commit)}", safe="=")
+        marker = quote(f"{number:010d}.{mode}.{version}.{label}", safe="=")
         filesystem.create_marker(self.spark, filesystem.join(self._commit_folder, marker))
-        self._commits = (*earlier, commit)
+        self._commits = (*earlier, Commit(number, mode, version, label))
 
     def commits(self) -> tuple[Commit, ...]:
         """All published writes, oldest first."""
@@ -135,28 +175,67 @@ class TableFolder:
         """Whether a write with this label was ever published."""
         return any(commit.label == label for commit in self.commits())
 
+    def folder_of(self, version: str) -> str:
+        """Where a version's files lie."""
+        return filesystem.join(self.path, version)
+
+    def live_versions(self, commits: Sequence[Commit]) -> list[str]:
+        """The versions that make up the table after these commits, oldest first."""
+        return self._contents(commits)[0]
+
     def live_folders(self) -> list[str]:
-        """The folders that make up the table: the last overwrite and the appends after it."""
-        _, live = self._versions()
-        return [filesystem.join(self.path, version) for version in live]
+        """The folders that make up the table now."""
+        return list(map(self.folder_of, self.live_versions(self.commits())))
 
     def superseded_folders(self) -> list[str]:
-        """The folders that an overwrite has replaced, for a retention policy to expire."""
-        superseded, _ = self._versions()
-        return [filesystem.join(self.path, version.partition("/")[0]) for version in superseded]
+        """The folders that later writes have replaced whole, for a retention policy to expire."""
+        commits = self.commits()
+        live = set(self.live_versions(commits))
+        superseded = (commit.version for commit in commits if commit.version not in live)
+        return [self.folder_of(version.partition("/")[0]) for version in superseded]
+
+    def _claim(self, number: int) -> str:
+        return filesystem.join(self.path, "_claims", str(number))
 
     def _refresh(self) -> None:
         """Catch up with other writers, which may also have changed the schema."""
         if filesystem.count_entries(self.spark, self._commit_folder) != len(self._commits):
             markers = map(unquote, filesystem.list_names(self.spark, self._commit_folder))
-            self._commits = tuple(Commit(*marker.split(".", 3)[1:]) for marker in markers)
+            parts = (marker.split(".", 3) for marker in markers)
+            self._commits = tuple(Commit(int(number), *rest) for number, *rest in parts)
             self._schema = self._declared_schema
 
-    def _versions(self) -> tuple[list[str], list[str]]:
-        superseded, live = [], []
-        for commit in self.commits():
-            if commit.mode == "overwrite":
-                superseded += live
-                live = []
-            live.append(commit.version)
-        return superseded, live
+    def _contents(self, commits: Sequence[Commit]) -> tuple[list[str], set[str]]:
+        """The versions that count after these commits, and their files that do not."""
+        overwrites = (at for at, commit in enumerate(commits) if commit.mode == "overwrite")
+        versions, replaced = [], set()
+        for _, mode, version, _ in commits[max(overwrites, default=0) :]:
+            versions.append(version)
+            if mode == "replace" and version not in self._replaced_by:
+                listing = filesystem.join(self.folder_of(version), _REPLACED)
+                self._replaced_by[version] = filesystem.read_text(self.spark, listing).splitlines()
+            replaced.update(self._replaced_by.get(version, ()))
+        return [each for each in versions if each not in replaced], replaced.difference(versions)
+
+
+class FolderGroup:
+    """Tables that are only ever replaced together. One marker publishes a subfolder for each."""
+
+    def __init__(self, versions: TableFolder):
+        self._versions = versions
+
+    def overwrite(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace all tables, or none if the job stops."""
+        folder, version = self._versions, new_version()
+        seen = folder.snapshot()
+        writes = (partial(folder.stage, rows, f"{version}/{name}") for name, rows in tables.items())
+        run_together(folder.spark, writes)
+        folder.publish(version, "overwrite", seen=seen)
+
+    def read(self, names: Sequence[str]) -> list[DataFrame]:
+        """These tables, all from the same write."""
+        folders = self._versions.live_folders()
+        if not folders:
+            raise FileNotFoundError(f"no tables have been written to {self._versions.path}")
+        load = partial(self._versions.spark.read.parquet, recursiveFileLookup=True)
+        return [load(filesystem.join(folders[0], name)) for name in names]

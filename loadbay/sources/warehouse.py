@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from loadbay import filesystem
-from loadbay.sources.sql_database import SqlDatabase, SqlTable
-from loadbay.sources.table_folder import TableFolder
+from loadbay.sources.sql_database import SqlDatabase, SqlGroup, SqlTable
+from loadbay.sources.table_folder import FolderGroup, TableFolder
 
 DEFAULT_SCHEMA = "common"
+TableGroup = FolderGroup | SqlGroup
 
 
 class Table(Protocol):
@@ -70,3 +71,9 @@ class Warehouse:
                 else TableFolder(self.spark, filesystem.join(self._folder, qualified))
             )
         return self._tables[name]
+
+    def group(self) -> TableGroup:
+        """The schema's tables that are replaced together. In folders, read them through it too."""
+        if self._database:
+            return SqlGroup(self.spark, self._database, self._schema)
+        return FolderGroup(TableFolder(self.spark, filesystem.join(self._folder, self._schema)))

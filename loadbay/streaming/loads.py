@@ -1,17 +1,18 @@
 """Streams that append to a table, each row exactly once."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadbay.plans.extract_load import prepare
-from loadbay.plans.metrics import LoadReport
+from loadbay.plans.metrics import LoadReport, append_counted
 from loadbay.plans.quarantine import load_or_quarantine
 from loadbay.plans.validated_load import screen_lines
-from loadbay.sources.warehouse import Table, append_once
-from loadbay.streaming.micro_batches import StreamJob
+from loadbay.sources.table_folder import SET_ASIDE
+from loadbay.sources.warehouse import Table
+from loadbay.streaming.micro_batches import BatchCounts, StreamJob
 
 
 def load_lines(
@@ -28,13 +29,23 @@ def load_lines(
     Columns that come with the lines, such as their file, go to the quarantine only.
     """
 
-    def store(batch: DataFrame, label: str) -> None:
-        if not target.has_label(label):
-            report(load_or_quarantine(batch, target, quarantine, label))
+    def store(batch: DataFrame, label: str) -> BatchCounts:
+        if target.has_label(label):
+            read, rejected = batch.agg(F.count("*"), F.count(SET_ASIDE)).first()
+        else:
+            done = load_or_quarantine(batch, target, quarantine, label)
+            read, rejected = done.records_read, done.records_quarantined
+        return BatchCounts(read, read - rejected, rejected)
 
-    return StreamJob(screen_lines(lines, schema, repair=repair).drop(*lines.columns), store)
+    screened = screen_lines(lines, schema, repair=repair).drop(*lines.columns)
+    return StreamJob(target.name, screened, store, report)
 
 
 def load_extract(extract: DataFrame, target: Table, database_kind: str | None = None) -> StreamJob:
     """Prepare a streamed extract and append it. A schema mismatch is raised before the start."""
-    return StreamJob(prepare(extract, target.schema, database_kind), partial(append_once, target))
+
+    def store(batch: DataFrame, label: str) -> BatchCounts:
+        count = append_counted(target, batch, label)
+        return BatchCounts(count, count)
+
+    return StreamJob(target.name, prepare(extract, target.schema, database_kind), store)

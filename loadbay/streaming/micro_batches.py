@@ -1,41 +1,66 @@
 """Running a stream whose batches are stored by a function."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from datetime import datetime, timezone
+from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from loadbay.session import temporary_settings
+from loadbay.plans.metrics import LoadReport
+from loadbay.plans.run_log import RunLog
+
+# The first foreachBatch of a process sets up the way back to Python, which is not thread-safe.
+_REGISTERING = Lock()
+
+
+class BatchCounts(NamedTuple):
+    """A batch's records, the rows that it inserted or replaced, and its rejected records."""
+
+    read: int
+    written: int
+    quarantined: int = 0
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, and the function that stores each of its batches.
+    """A stream, and the function that stores each of its batches in the table ``name``.
 
     After a failure Spark delivers the last batch again. ``store`` gets a label with each batch
-    that stays the same on such a replay, and must do nothing for a label that it has stored.
+    that stays the same on such a replay. For a label that it has stored, it must write nothing and
+    return the same counts. ``report`` hears of every attempt, but the ``log`` of each batch once.
     """
 
+    name: str
     stream: DataFrame
-    store: Callable[[DataFrame, str], object]
-    settings: Mapping[str, str] = field(default_factory=dict)
+    store: Callable[[DataFrame, str], BatchCounts]
+    report: Callable[[LoadReport], None] = print
+    log: RunLog | None = None
+
+    def logged(self, log: RunLog | None) -> "StreamJob":
+        """The same job, with each batch's counts, start and end kept in the log."""
+        return replace(self, log=log)
 
     def start(self, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job, at an interval like ``"1 minute"`` or just to catch up."""
-        spark = self.stream.sparkSession
-
-        def store_batch(batch: DataFrame, number: int) -> None:
-            # Numbers start again with a new checkpoint. The query's id tells the two apart.
-            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.store(batch, f"batch-{number}-of-{query_id}")
-
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(store_batch)
-        # A query copies the session's settings as it starts.
-        with temporary_settings(spark, self.settings):
-            return writer.trigger(**trigger).start(checkpointLocation=str(checkpoint))
+        with _REGISTERING:
+            writer = self.stream.writeStream.foreachBatch(self._store_batch)
+        return writer.trigger(**trigger).start(checkpointLocation=str(checkpoint))
 
     def catch_up(self, checkpoint: str) -> None:
         """Process what has arrived since the checkpoint, and stop."""
         self.start(checkpoint).awaitTermination()
+
+    def _store_batch(self, batch: DataFrame, number: int) -> None:
+        # Numbers start again with a new checkpoint. The query's id tells the two apart.
+        query_id = self.stream.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        label, started_at = f"batch-{number}-of-{query_id}", datetime.now(timezone.utc)
+        read, written, quarantined = self.store(batch, label)
+        ended_at = datetime.now(timezone.utc)
+        report = LoadReport(self.name, read, written, started_at, ended_at, quarantined)
+        if self.log:
+            self.log.add(label, report._asdict())
+        self.report(report)

@@ -1,12 +1,13 @@
 """Streams that keep a result current. Each function returns its job and the table it maintains."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadbay import filesystem
 from loadbay.functions.columns import named
 from loadbay.operators.changes import latest_per_key
 from loadbay.operators.conform import cast_losses_by_group
@@ -18,20 +19,13 @@ from loadbay.operators.records import (
 )
 from loadbay.operators.run_metrics import combine_counters, event_counters
 from loadbay.operators.words import count_words
+from loadbay.plans.metrics import append_counted
 from loadbay.session import run_together
 from loadbay.sources.table_folder import TableFolder
-from loadbay.sources.warehouse import Table, append_once
-from loadbay.streaming.micro_batches import StreamJob
+from loadbay.sources.warehouse import Table
+from loadbay.streaming.micro_batches import BatchCounts, StreamJob
 from loadbay.streaming.running_table import RunningTable
-
-# State that never expires has to live on disk, and be checkpointed by its changes only.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from loadbay.streaming.seen_ids import SeenIds
 
 
 def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,11 +33,23 @@ def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*map(named, keys)).agg(*sums)
 
 
+def _running_sums(
+    stream: DataFrame, count: Callable[[DataFrame], DataFrame], key_count: int, path: str
+) -> tuple[StreamJob, RunningTable]:
+    table = TableFolder(stream.sparkSession, path, count(stream).schema)
+    keys = table.schema.names[:key_count]
+    sums = RunningTable(table, keys, partial(_add_up, keys=keys))
+
+    def store(batch: DataFrame, label: str) -> BatchCounts:
+        merge = partial(sums.merge, count(batch), label)
+        return BatchCounts(*run_together(stream.sparkSession, [batch.count, merge]))
+
+    return StreamJob(table.name, stream, store), sums
+
+
 def word_counts(lines: DataFrame, path: str) -> tuple[StreamJob, RunningTable]:
     """The ``occurrences`` of every ``word`` of the streamed lines."""
-    table = TableFolder(lines.sparkSession, path, count_words(lines).schema)
-    counts = RunningTable(table, partial(_add_up, keys=["word"]))
-    return StreamJob(lines, lambda batch, label: counts.merge(count_words(batch), label)), counts
+    return _running_sums(lines, count_words, 1, path)
 
 
 def cast_losses(
@@ -51,10 +57,7 @@ def cast_losses(
 ) -> tuple[StreamJob, RunningTable]:
     """Per group, the streamed rows, and their values that the target's types would turn null."""
     count = partial(cast_losses_by_group, target=target, groups=groups)
-    schema = count(extract).schema
-    table = TableFolder(extract.sparkSession, path, schema)
-    losses = RunningTable(table, partial(_add_up, keys=schema.names[: len(groups)]))
-    return StreamJob(extract, lambda batch, label: losses.merge(count(batch), label)), losses
+    return _running_sums(extract, count, len(groups), path)
 
 
 def latest_records(
@@ -68,54 +71,30 @@ def latest_records(
     """Per key, the valid line that is last by the lines' ``order`` columns, whenever it arrives."""
     stored = T.StructType([*schema, *(lines.schema[name] for name in order)])
     table = TableFolder(lines.sparkSession, path, stored)
-    latest = RunningTable(table, partial(latest_per_key, key=key, order=order))
+    latest = RunningTable(table, [key], partial(latest_per_key, key=key, order=order))
 
-    def store(batch: DataFrame, label: str) -> None:
+    def store(batch: DataFrame, label: str) -> BatchCounts:
         records = valid_records(batch).select(*map(named, stored.names))
         # Either table remembers its own labels, so a replay completes whichever write is missing.
-        run_together(
-            lines.sparkSession,
-            [
-                lambda: latest.merge(records, label),
-                lambda: append_once(quarantine, rejected_lines(batch, schema), label),
-            ],
-        )
+        merge = partial(latest.merge, records, label)
+        reject = partial(append_counted, quarantine, rejected_lines(batch, schema), label)
+        return BatchCounts(*run_together(lines.sparkSession, [batch.count, merge, reject]))
 
-    return StreamJob(validate_lines(skip_blank_lines(lines), schema), store), latest
+    return StreamJob(table.name, validate_lines(skip_blank_lines(lines), schema), store), latest
 
 
-def run_counters(
-    events: DataFrame, path: str, state_partitions: int
-) -> tuple[StreamJob, RunningTable]:
+def run_counters(events: DataFrame, path: str) -> tuple[StreamJob, RunningTable]:
     """Per run, its task attempts and records so far.
 
-    An event counts once, however late a copy of it is, so all event ids stay in the state store.
-    The first start fixes their number of ``state_partitions`` for the life of the checkpoint.
+    An event counts once, however late a copy of it is, so its id is kept beside the counters.
     """
-    new_events = _first_arrivals(event_counters(events), "event_id").drop("event_id")
-    table = TableFolder(events.sparkSession, path, new_events.schema)
-    counters = RunningTable(table, combine_counters)
-
-    def store(batch: DataFrame, label: str) -> None:
-        if not counters.merge(batch, label):
-            # Spark saves a batch's state only when the batch is computed, also on a replay.
-            batch.write.format("noop").mode("overwrite").save()
-
-    settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(state_partitions)}
-    return StreamJob(new_events, store, settings), counters
+    spark = events.sparkSession
+    table = TableFolder(spark, path, event_counters(events).drop("event_id").schema)
+    counters = RunningTable(table, ["run_id"], combine_counters)
+    seen = SeenIds(spark, filesystem.join(path, "event_ids"), "event_id")
 
+    def store(batch: DataFrame, label: str) -> BatchCounts:
+        with seen.first_arrivals(batch, label) as (new_events, read):
+            return BatchCounts(read, counters.merge(new_events.drop("event_id"), label))
 
-def _first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """One row for each key of a stream, in the batch that first brings it.
-
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate collapses them
-    before the shuffle; a key is new while all its rows bear the time of one batch.
-    """
-    others = [F.first(name).alias(name) for name in stream.columns if name != key]
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(key)
-        .agg(*others, (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    return StreamJob(table.name, event_counters(events), store), counters

@@ -1,52 +1,75 @@
 """A stored result with one row per key, into which the batches of a stream are merged."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadbay import filesystem
-from loadbay.sources.table_folder import TableFolder
+from loadbay.functions.columns import named
+from loadbay.operators.sizing import broadcast_if_small
+from loadbay.sources.table_folder import TableFolder, new_version
 
 
 @dataclass(frozen=True)
 class RunningTable:
-    """A table, and the function that reduces any rows of its schema to one per key.
+    """A table, its key columns, and the function that reduces any of its rows to one per key.
 
     ``combine`` must not care about the order or grouping of its input, as sums and maxima do not.
     Late rows then need no watermark, and keys live in files, not in the executors' memory.
 
-    A small table is rewritten with every batch. A large one is not: batches are appended, and
-    :meth:`read` combines them with the rest, until they reach ``pending_share`` of the table or
-    ``max_pending`` in number. The cost of a rewrite is thus shared by many batches.
+    Each batch is combined and appended. The whole table is rewritten only once these pending rows
+    exceed both ``small_bytes`` and ``pending_share`` of it, so rewrites cost a fixed multiple of
+    what arrives. Until then, more than ``max_pending`` batches are combined among themselves.
     """
 
     table: TableFolder
+    keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
     small_bytes: int = 32 * 1024 * 1024
     pending_share: float = 0.5
-    max_pending: int = 256
-
-    def merge(self, rows: DataFrame, label: str) -> bool:
-        """Merge a batch in, unless its label is stored already. Returns whether it was new."""
-        if self.table.has_label(label):
-            return False
-        if self._is_rewrite_due():
-            self.table.overwrite(self.combine(self.table.read().unionByName(rows)), label)
-        else:
+    max_pending: int = 64
+    _sizes: dict[str, int] = field(default_factory=dict, init=False, repr=False)
+
+    def merge(self, rows: DataFrame, label: str) -> int:
+        """Merge a batch in, unless its label is stored already. Returns its number of keys."""
+        if not self.table.has_label(label):
+            self._tidy_up()
             self.table.append(self.combine(rows), label)
-        return True
+        return self.table.read([c for c in self.table.commits() if c.label == label]).count()
 
     def read(self) -> DataFrame:
-        """The result over all batches so far."""
-        rows = self.table.read()
-        # All commits count, since the stream may have rewritten the table after the line above.
-        was_appended_to = any(commit.mode == "append" for commit in self.table.commits())
-        return self.combine(rows) if was_appended_to else rows
-
-    def _is_rewrite_due(self) -> bool:
-        folders = self.table.live_folders()
-        if not 0 < len(folders) <= self.max_pending:
-            return True
-        merged, *pending = (filesystem.size_in_bytes(self.table.spark, each) for each in folders)
-        return merged <= self.small_bytes or sum(pending) >= merged * self.pending_share
+        """The result so far. Of a large table, only the rows with a pending key are combined."""
+        commits = self.table.commits()
+        live = self.table.live_versions(commits)
+        if len(live) <= 1:
+            return self.table.read(commits)
+        if self._size(live[0]) <= self.small_bytes:
+            return self.combine(self.table.read(commits))
+        settled = self.table.read([commit for commit in commits if commit.version == live[0]])
+        pending = self.table.read([commit for commit in commits if commit.version in live[1:]])
+        # Unlike plain columns, structs match where both sides have a null.
+        key = F.struct(*map(named, self.keys))
+        touched = broadcast_if_small(pending.select(key.alias("_key"))), key == F.col("_key")
+        changed = self.combine(settled.join(*touched, "left_semi").unionByName(pending))
+        return settled.join(*touched, "left_anti").unionByName(changed)
+
+    def _tidy_up(self) -> None:
+        seen = self.table.snapshot()
+        live = self.table.live_versions(seen.commits)
+        pending, pending_bytes = live[1:], sum(map(self._size, live[1:]))
+        if not pending:
+            return
+        if pending_bytes > max(self.small_bytes, self._size(live[0]) * self.pending_share):
+            self.table.overwrite(self.combine(self.table.read(seen.commits)), seen=seen)
+        elif len(pending) >= self.max_pending:
+            commits, version = [c for c in seen.commits if c.version in pending], new_version()
+            self.table.stage(self.combine(self.table.read(commits)), version)
+            self.table.replace(pending, version, seen)
+
+    def _size(self, version: str) -> int:
+        if version not in self._sizes:
+            folder = self.table.folder_of(version)
+            self._sizes[version] = filesystem.size_in_bytes(self.table.spark, folder)
+        return self._sizes[version]

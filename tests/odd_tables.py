@@ -55,6 +55,8 @@ _FILES = [
         '32,A,,,,""',
         "33.,A,,.0,1.05",
         " ;A;;;",
+        '34.00 ;"A; B"; ; 2.0;;;""',
+        "35.0,A;B,,,",
     ]),
     ("correction.csv", "south", SEPTEMBER, [f"1,Ann B,{NOON},2,", "1,Ann C,,,"]),
     ("outdated.csv", "south", JULY, [f"1,Ann Z,{NOON},3,3", f"6,Same,{NOON},1,1"]),
@@ -194,6 +196,14 @@ ROWS = {
         (4, *[None] * 9),
         (5, 5, "No change", 5, Decimal("-99999999.99"), JULY, SEPTEMBER, "", "", JULY),
     ],
+    "staff_limits": [
+        (1, "notes", 4, True),
+        (2, "full_name", 4, False),
+        (3, "grade", 1, False),
+        (4, "job_ts", None, False),
+        (5, "cost_center", 0, True),
+        (6, "Salary", 0, False),
+    ],
     "schema_fields": [
         *_load("same", 1, source=["a", "b"], target=["b", "a"]),
         *_load("same", 5, source=["a", "b:date"], target=["a", "b"]),

@@ -3,6 +3,7 @@
 import pytest
 
 from loadbay.cli import main, ready_made_jobs
+from loadbay.plans.run_log import RunLog
 from loadbay.sources.sql_database import SqlTable
 from tests.support import column, data_files, frame, values
 
@@ -70,6 +71,20 @@ def test_an_extract_is_prepared_for_its_target(spark, run, tmp_path, new_table):
     assert values(new_table("common.staff").read()) == [(12, "null ")]
 
 
+def test_a_merge_is_logged_and_can_be_undone_from_a_backup(spark, run, tmp_path, new_table):
+    new_table("common.staff").overwrite(frame(spark, "id int, at int", [(1, 1)]))
+    extract, tables = str(tmp_path / "extract"), ("--tables-folder", tmp_path)
+    frame(spark, "id int, at int", [(1, 2), (None, 2)]).write.parquet(extract)
+    backup = run("back-up", tmp_path / "backups", "monday", "staff", *tables).strip()
+    options = ("--key", "id", "--order", "at", "--label", "monday", "--log-folder", tmp_path)
+    assert "wrote 1, quarantined 1" in run("merge-extract", extract, "staff", *options, *tables)
+    assert values(new_table("common.staff").read()) == [(1, 2)]
+    assert column(RunLog(spark, tmp_path).read().select("label")) == ["monday"]
+    assert "lacks the table jobs" in run("restore", backup, "staff", "jobs", *tables, exit_code=1)
+    run("restore", backup, "staff", *tables)
+    assert values(new_table("common.staff").read()) == [(1, 1)]
+
+
 def test_top_words_are_printed_in_order(run, tmp_path):
     (tmp_path / "book.txt").write_text("zebra yak zebra\napple zebra yak\n")
     printed = run("top-words", tmp_path / "*.txt", "--count", 2)

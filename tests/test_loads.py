@@ -1,5 +1,6 @@
 """Batch loads and merges that stop, are retried or run twice. All rows are made up."""
 
+import os
 from datetime import datetime, timezone
 from functools import partial
 from pathlib import Path
@@ -21,7 +22,17 @@ from loadbay.queries.datasets import ARRIVAL_ORDER, HIRE_RECORD, read_table, sto
 from loadbay.queries.loads import load_metrics
 from loadbay.queries.staff import staff_prepare_and_load, staff_upsert
 from tests.odd_tables import CUTOFF, JULY, SEPTEMBER
-from tests.support import Stop, bag, column, failing_once, frame, schema_of, stop, values
+from tests.support import (
+    Stop,
+    bag,
+    column,
+    data_files,
+    failing_once,
+    frame,
+    schema_of,
+    stop,
+    values,
+)
 
 LAYOUTS = {"first": ["id", "name"], "second": ["id", "name"], "third": ["id"]}
 DELIVERED = "file_name string, landed_at timestamp, line string"
@@ -67,12 +78,12 @@ def test_a_stopped_load_resumes_at_its_first_unfinished_table(spark, inputs, tar
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(targets["second"], "publish", stop)
         load_resumably(spark, inputs, LAYOUTS, targets, status())
-    assert ids(targets) == [["007", "8"], ["old"], ["old"]]
+    assert ids(targets) == [[7, 8], ["old"], ["old"]]
 
     (inputs / "first.csv").unlink()
     load_resumably(spark, inputs, LAYOUTS, targets, status())
     assert load_resumably(spark, inputs, LAYOUTS, targets, status()) == []
-    assert ids(targets) == [["007", "8"]] * 3
+    assert ids(targets) == [[7, 8]] * 3
     assert status().finished() == {"first": 1, "second": 2, "third": 2}
     assert [len(table.commits()) for table in targets.values()] == [2, 2, 2]
 
@@ -123,6 +134,17 @@ def test_each_row_is_either_loaded_or_quarantined_as_it_came(spark, new_table):
     assert values(new_table("quarantine").read()) == [(2, "tbd", "grade")]
 
 
+@pytest.mark.parametrize("names", ["ID string, NAME string", "id int, Name string", "a int, b int"])
+def test_an_extract_whose_names_miss_the_target_is_refused(spark, new_table, names):
+    target, extract = new_table("target"), frame(spark, names, [(None, None)])
+    target.overwrite(frame(spark, "id int, name string, absent date", [(1, "old", None)]))
+    with pytest.raises(SchemaMismatch):
+        prepare_and_load(extract, target)
+    with pytest.raises(SchemaMismatch):
+        merge_extract(extract, target, new_table("quarantine"), "id", ["id"], "label")
+    assert values(target.read()) == [(1, "old", None)]
+
+
 @pytest.mark.parametrize("stamp_type", ["timestamp", "timestamp_ntz", "string"])
 def test_the_stamp_takes_the_type_of_its_column(spark, new_table, stamp_type):
     target = new_table("target", schema_of(f"id int, Job_Ts {stamp_type}"))
@@ -163,20 +185,42 @@ def test_a_stop_between_rows_and_ledger_neither_loses_nor_doubles(
     assert sorted(values(new_table("ledger").read())) == [("a", first_run, 2), ("b", 2, 1)]
 
 
+def test_stored_lines_that_are_all_loaded_are_not_opened_again(spark, new_table, tmp_path):
+    folder = tmp_path / "lines"
+
+    def append(rows, landed_before=None):
+        frame(spark, DELIVERED, rows).coalesce(1).write.parquet(str(folder), mode="append")
+        lines, record = spark.read.schema(DELIVERED).parquet(str(folder)), schema_of("id int")
+        ledger = new_table("ledger", LEDGER_SCHEMA)
+        return append_new_files(lines, record, new_table("target"), ledger, 1, landed_before)
+
+    assert append([("a", SEPTEMBER, "1")]) == 1
+    # Damage that is made up for the test: reading this file again would fail the run.
+    [loaded] = data_files(folder)
+    times = loaded.stat().st_atime_ns, loaded.stat().st_mtime_ns
+    loaded.write_bytes(bytes(loaded.stat().st_size))
+    os.utime(loaded, ns=times)
+    assert append([("late", JULY, "2"), ("waiting", SEPTEMBER, "3")], CUTOFF) == 1
+    assert [append([]), append([])] == [1, 0]
+    assert sorted(values(new_table("target").read())) == [("a", 1), ("late", 2), ("waiting", 3)]
+
+
 def test_merging_the_same_lines_again_changes_nothing(spark, odd_dir, new_table):
     lines, quarantine = read_table(spark, odd_dir, "hire_lines"), new_table("quarantine")
     table = stored_copy(spark, odd_dir, "hired_employees")
     merge = partial(merge_lines, lines, HIRE_RECORD, table, quarantine, "id", ARRIVAL_ORDER)
-    merged, rejected = bag(merge().drop("merge_action")), bag(quarantine.read())
+    merged, rejected = bag(merge("first").drop("merge_action")), bag(quarantine.read())
     assert bag(table.read()) == merged and rejected
-    merge()
+    merge("first")
     assert (bag(table.read()), bag(quarantine.read())) == (merged, rejected)
+    merge("second")
+    assert (bag(table.read()), bag(quarantine.read())) == (merged, rejected + rejected)
 
 
 def test_a_merge_that_stops_or_repeats_changes_nothing(spark, odd_dir, new_table, monkeypatch):
     extract, quarantine = read_table(spark, odd_dir, "staff_extract"), new_table("quarantine")
     table, order = stored_copy(spark, odd_dir, "staff_target"), ("updated_at", "change_id")
-    merge = partial(merge_extract, extract, table, quarantine, "employee_id", order)
+    merge = partial(merge_extract, extract, table, quarantine, "employee_id", order, "label")
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(table, "publish", stop)
         merge()

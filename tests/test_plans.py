@@ -5,7 +5,7 @@ import re
 import pytest
 
 from loadbay.operators import sizing
-from loadbay.operators.changes import latest_per_key, untouched_rows
+from loadbay.operators.changes import label_upserts, latest_per_key, untouched_rows
 from loadbay.operators.keys import join_lookup
 from loadbay.operators.words import top_words
 from loadbay.queries import (
@@ -87,7 +87,7 @@ def test_only_the_needed_columns_are_read(spark, generated_dir, query, read):
 
 def test_a_line_is_parsed_once_although_a_filter_needs_all_its_fields(spark, generated_dir):
     plan = plan_of(hires.hires_overwrite_preview(spark, generated_dir))
-    assert plan.count("from_csv(") == plan.count("split(") == 1
+    assert plan.count("regexp_extract_all(") == plan.count("split(") == 1
 
 
 def test_the_top_words_take_one_shuffle_and_no_sort_of_the_vocabulary(spark, generated_dir):
@@ -143,6 +143,12 @@ def test_results_are_the_same_without_a_broadcast(spark, odd_dir, monkeypatch, q
 
 def test_the_stored_table_of_a_merge_is_never_broadcast(spark, generated_dir):
     assert "Broadcast" not in plan_of(staff.staff_upsert_preview(spark, generated_dir))
+    stored = read_table(spark, generated_dir, "hired_employees")
+    assert "Broadcast" not in plan_of(label_upserts(stored, stored, "id"))
+
+
+def test_the_failed_loads_of_a_history_are_never_broadcast(spark, generated_dir):
+    assert "Broadcast" not in plan_of(history.schema_gate_verdicts(spark, generated_dir))
 
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])

@@ -67,6 +67,8 @@ EXPECTED = {
     loads.hires_append_new_files: loads_sql.LOADED_FILES,
     loads.hires_upsert: loads_sql.MERGED_HIRES,
     loads.lookup_merge: loads_sql.LOOKUP_OUTCOMES,
+    loads.hires_retry_quarantine: loads_sql.LINES_AFTER_RETRY,
+    loads.load_hr_consistent: loads_sql.KEY_CHECK_OUTCOMES,
     people.people_flatten: people_sql.FLAT_NAMES,
     people.people_name_lines: people_sql.NAME_LINES,
     people.oldest_age: people_sql.OLDEST_AGE,
@@ -78,6 +80,10 @@ EXPECTED = {
     staff.staff_prepare_and_load: staff_sql.PREPARED_STAFF,
     staff.staff_upsert: staff_sql.MERGED_STAFF,
     staff.staff_upsert_preview: staff_sql.UPDATED_VALUES,
+    staff.conform_text_widths: staff_sql.BROKEN_LIMITS,
+    staff.staff_history: staff_sql.DATED_VERSIONS,
+    staff.merge_metrics: staff_sql.MERGE_COUNTS,
+    streams.stream_metrics: streams_sql.STREAM_TOTALS,
     streams.stream_load_hires: streams_sql.ALL_VALID_HIRES,
     streams.stream_hires_upsert: streams_sql.LATEST_HIRES,
     streams.stream_staff_prepare: staff_sql.PREPARED_STAFF,
@@ -97,6 +103,8 @@ UNSTATED = {
     loads.load_metrics: ["started_at", "ended_at"],
     staff.staff_prepare_and_load: ["job_ts"],
     staff.staff_upsert: ["job_ts"],
+    staff.merge_metrics: ["started_at", "ended_at"],
+    streams.stream_metrics: ["records_written"],
     streams.stream_staff_prepare: ["job_ts"],
 }
 # Estimates, which other tests hold to their error bounds.

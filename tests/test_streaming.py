@@ -11,14 +11,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from loadbay.plans.run_log import RunLog
 from loadbay.queries.datasets import DECLARED_SCHEMAS
-from loadbay.queries.streams import stream_staff_prepare
+from loadbay.queries.streams import stream_metrics, stream_staff_prepare
 from loadbay.sources.sql_database import SqlTable
+from loadbay.sources.table_folder import TableFolder
 from loadbay.streaming import loads, running_results
 from loadbay.streaming.landing import watch_lines, watch_rows
 from loadbay.streaming.running_table import RunningTable
+from loadbay.streaming.seen_ids import SeenIds
 from tests.odd_tables import JULY, SEPTEMBER
-from tests.support import Stop, arrow_table, column, frame, schema_of, stop, values
+from tests.support import Stop, arrow_table, bag, column, frame, plan_of, schema_of, stop, values
+
+RECORD_COUNTS = ("records_read", "records_written", "records_quarantined")
 
 
 class Landing:
@@ -165,7 +170,7 @@ def test_an_older_line_that_arrives_later_replaces_nothing(spark, landing, new_t
 def test_copies_of_an_event_count_once_across_batches_and_crashes(spark, landing, tmp_path):
     ddl = DECLARED_SCHEMAS["run_events"]
     events = watch_rows(spark, landing.folder, 1, schema_of(ddl))
-    job, counters = running_results.run_counters(events, tmp_path / "t", state_partitions=2)
+    job, counters = running_results.run_counters(events, tmp_path / "t")
     task, late_task = ((number, 1, None, "task_end", JULY, "failed", (10, 7)) for number in (1, 2))
     landing.deliver_rows(ddl, [task, task, (3, 1, None, "app_end", SEPTEMBER, None, None)])
     landing.crash_after_storing(job)
@@ -179,16 +184,52 @@ def test_a_large_running_table_is_not_rewritten_for_every_batch(spark, new_table
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    totals = RunningTable(
-        new_table("t", schema_of("id bigint, n bigint")), add_up, small_bytes=0, max_pending=2
-    )
-    totals.merge(spark.range(50_000).selectExpr("id", "1L AS n"), "base")
+    table = new_table("t", schema_of("id bigint, n bigint"))
+    totals = RunningTable(table, ["id"], add_up, small_bytes=0, max_pending=2)
+    everything = spark.range(50_000).selectExpr("nullif(id, 0) AS id", "1L AS n")
+    totals.merge(everything, "base")
+    [base] = table.live_folders()
     for number in range(1, 5):
-        batch = frame(spark, "id bigint, n bigint", [(0, 1), (0, 1)])
-        assert totals.merge(batch, str(number)) and not totals.merge(batch, str(number))
-        assert values(totals.read().where("id = 0")) == [(0, 1 + 2 * number)]
-    modes = [commit.mode for commit in totals.table.commits()]
-    assert modes == ["overwrite", "append", "append", "overwrite", "append"]
+        batch = frame(spark, "id bigint, n bigint", [(None, 1), (None, 1)])
+        assert [totals.merge(batch, str(number)) for _ in range(2)] == [1, 1]
+        assert values(totals.read().where("id IS NULL")) == [(None, 1 + 2 * number)]
+        assert table.live_folders()[0] == base and len(table.live_folders()) <= 3
+
+    for label in ("as large as the table", "next"):
+        totals.merge(everything, label)
+    assert base not in table.live_folders()
+    assert bag(totals.read().select("n")) == {(3,): 49_999, (11,): 1}
+
+
+def test_a_batch_is_logged_once_wherever_its_job_dies(spark, landing, load_ids, tmp_path):
+    log = RunLog(spark, tmp_path / "log")
+    landing.deliver_text("1\n1\nx")
+    landing.crash_after_storing(load_ids().logged(log))
+    with pytest.raises(StreamingQueryException, match="Stop"):
+        landing.run(load_ids(report=stop).logged(log))
+    landing.deliver_text("2")
+    landing.run(load_ids().logged(log))
+    counts = log.read().where("started_at <= ended_at").select("table_name", *RECORD_COUNTS)
+    assert sorted(values(counts)) == [("target", 1, 1, 0), ("target", 3, 2, 1)]
+
+
+def test_streams_write_each_row_of_their_tables_at_least_once(spark, odd_dir):
+    totals = stream_metrics(spark, odd_dir)
+    rewritten = dict(values(totals.selectExpr("stream_name", "records_written - target_rows")))
+    assert rewritten["staff"] == 0 and rewritten["hires"] > 0 and rewritten["runs"] > 0
+
+
+def test_only_ids_are_remembered_and_only_those_near_a_batch_are_read(spark, tmp_path):
+    seen = SeenIds(spark, tmp_path / "ids", "id")
+    with seen.first_arrivals(spark.range(0, 2**40, 2**30).withColumn("v", F.lit(1)), "wide"):
+        pass
+    batch = frame(spark, "id long, v int", [(0, 1), (5, 2), (5, 2)])
+    with pytest.raises(Stop), seen.first_arrivals(batch, "next"):
+        stop()
+    with seen.first_arrivals(batch, "next") as (new_rows, read):
+        assert (values(new_rows), read) == ([(5, 2)], 3)
+        assert "LessThanOrEqual(id,5)" in plan_of(new_rows)
+    assert TableFolder(spark, tmp_path / "ids").read().columns == ["id"]
 
 
 def test_each_batch_of_staff_changes_has_one_stamp(spark, odd_dir):

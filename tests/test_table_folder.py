@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from loadbay import filesystem
 from loadbay.operators.schema_gate import SchemaMismatch
 from loadbay.sources.table_folder import ConcurrentWrite
 from tests.support import Stop, column, schema_of, stop
@@ -75,3 +76,27 @@ def test_a_schema_that_another_job_has_changed_is_noticed(spark, new_table):
     table.overwrite(spark.range(1))
     new_table("t").overwrite(spark.range(1).selectExpr("'a' AS name"))
     assert table.schema.names == table.read().columns == ["name"]
+
+
+def test_two_writers_cannot_take_one_number(spark, new_table, monkeypatch):
+    new_table("t").append(spark.range(1))
+    claim = filesystem.claim
+
+    def claim_after_another_job(*arguments):
+        monkeypatch.setattr(filesystem, "claim", claim)
+        new_table("t").append(spark.range(1, 2))
+        return claim(*arguments)
+
+    monkeypatch.setattr(filesystem, "claim", claim_after_another_job)
+    with pytest.raises(ConcurrentWrite):
+        new_table("t").overwrite(spark.range(5, 6))
+    assert sorted(column(new_table("t").read())) == [0, 1]
+
+
+def test_a_writer_that_stops_after_its_claim_blocks_nobody(spark, new_table, monkeypatch):
+    claim = filesystem.claim
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(filesystem, "claim", lambda *arguments: claim(*arguments) and stop())
+        new_table("t").append(spark.range(1))
+    new_table("t").overwrite(spark.range(5, 6))
+    assert column(new_table("t").read()) == [5]
