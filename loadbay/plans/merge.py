@@ -232,15 +232,16 @@ def merge_extract(
 def merge_lookup(lines: DataFrame, table: Table, used_ids: DataFrame) -> DataFrame:
     """Bring a list of ids and labels up to date from a full delivery, keeping entries in use.
 
-    Of several valid lines with one id, the highest ``line_id`` wins. Returns ``id``, ``label``
-    and ``merge_action`` for every old and new entry.
+    Of several valid lines with one id, the highest ``line_id`` wins; invalid lines are read but not
+    kept. Returns ``id``, ``label`` and ``merge_action`` for every old and new entry.
     """
-    current = table.read()
+    current, meter = table.read(), LoadMeter(table.name)
     id_type, label_type = (field.dataType for field in current.schema)
     entry = T.StructType().add("id", id_type, nullable=False).add("label", label_type)
     entries = valid_records(validate_lines(lines.select("line_id", "line"), entry))
     delivered = latest_per_key(entries, "id", ["line_id"]).drop("line_id")
     outcome = materialize(lookup_changes(current, delivered, used_ids))
-    remaining = outcome.where(F.col(ACTION) != "deleted").drop(ACTION)
-    table.overwrite(remaining.toDF(*current.columns))
+    counted = meter.counted(outcome, written=F.col(ACTION).isin("inserted", "updated"))
+    table.overwrite(counted.where(F.col(ACTION) != "deleted").drop(ACTION).toDF(*current.columns))
+    print(meter.report()._replace(records_read=skip_blank_lines(lines).count()))
     return outcome
