@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.llm.license_templates import standard_templates
-from loadbay.llm.tables import stored, whole_text
+from loadbay.llm.tables import stored, stored_lookup, whole_text
 from loadbay.operators.frames import evaluated_once
 from loadbay.operators.sizing import broadcast_if_small
 
@@ -44,7 +44,7 @@ def scan_licenses(
     if templates is None:
         templates = standard_templates(files.sparkSession)
     matches = best_templates(passages.select("passage", "text").distinct(), templates)
-    matches = matches.where(F.col("match.cosine") >= min_cosine).hint("merge")
+    matches = stored_lookup(matches.where(F.col("match.cosine") >= min_cosine))
     notices = passages.join(matches, "passage").groupBy("file").agg(F.max("match").alias("match"))
 
     own = F.struct(
@@ -132,7 +132,9 @@ def _list_passages(files: DataFrame) -> DataFrame:
         return F.filter(cued, is_edge)
 
     def header(first: Column, last: Column) -> Column:
-        return F.array_join(F.slice(lines, first + 1, last - first + 1), "\n")
+        # Inside a lambda, slice would copy all lines of the text for every header.
+        own_lines = F.transform(F.sequence(first, last), lambda at: F.get(lines, at))
+        return F.array_join(own_lines, "\n")
 
     def parts(number: Column) -> Column:
         # A title such as "Apache License" has its version on the next line.

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.session import temporary_settings
+from loadbay.session import SPLIT_HOT_KEYS, temporary_settings
 from loadbay.workspace import materialize
 
 _STAGE_SETTINGS = {
-    # A hot key is split even where the next aggregate then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SPLIT_HOT_KEYS,
     # Shuffle files would otherwise stay until the garbage collector happens to find their plan.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
@@ -42,3 +41,11 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """The rows as a table in the shared folder, with the shuffles that made them released."""
     with temporary_settings(rows.sparkSession, _STAGE_SETTINGS):
         return materialize(rows, folder)
+
+
+def stored_lookup(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """An aggregate that grows with the corpus, ready to be joined to rows with a hot key.
+
+    Adaptive execution can split that key only if neither side of the join ends in an aggregate.
+    """
+    return stored(rows, folder).hint("merge")

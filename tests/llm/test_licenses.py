@@ -47,6 +47,7 @@ TREE = {
     "app/z/data.csv": ("1,2", "NOASSERTION", "inherited", "app/z/Licence.md"),
     "apple/notes": ("Released under the Teapot License.", None, "none", None),
     "essay": (prose(1, 20_000) + "\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "own", "essay"),
+    "log": ("no permission\n\n\n\n\n" * 60_000, None, "none", None),
     "page": ("(c) 2031 Nobody Ltd. All rights reserved.", "LicenseRef-Proprietary", "own", "page"),
     None: ("Released under the MIT License.", "MIT", "own", None),
 }
