@@ -33,7 +33,7 @@ from loadbay.operators.records import (
 from loadbay.operators.schema_gate import require_same_schema
 from loadbay.operators.sizing import broadcast_if_small
 from loadbay.plans.extract_load import check_extract, prepare
-from loadbay.plans.metrics import LoadReport, append_counted
+from loadbay.plans.metrics import LoadMeter, LoadReport, append_counted
 from loadbay.plans.run_log import RunLog
 from loadbay.session import run_together
 from loadbay.sources.sql_database import SqlTable
