@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.tables import stored
+from loadbay.llm.tables import stored, stored_lookup
 
 
 def connected_components(edges: DataFrame, folder: str | None = None) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame, folder: str | None = None) -> DataFra
     child, parent = F.greatest("one", "other"), F.least("one", "other")
     links = stored(ends.select(child.alias("child"), parent.alias("parent")).distinct(), folder)
     while not _are_stars(links):
-        links = stored(_small_star(stored(_large_star(links), folder)), folder)
+        links = _small_star(_large_star(links, folder), folder)
     centres = links.select("parent").distinct()
     return links.union(centres.select("parent", "parent")).toDF("vertex", "component")
 
@@ -30,21 +30,22 @@ def _are_stars(links: DataFrame) -> bool:
     return ends.groupBy("vertex").agg(is_tangled.alias("is_tangled")).where("is_tangled").isEmpty()
 
 
-def _lowest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("child").agg(F.min("parent").alias("lowest")).hint("merge")
+def _lowest_parents(links: DataFrame, joined_on: str, folder: str | None) -> DataFrame:
+    lowest = links.groupBy(F.col("child").alias(joined_on)).agg(F.min("parent").alias("lowest"))
+    return stored_lookup(lowest, folder)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, folder: str | None) -> DataFrame:
     """Hand each child on to its parent's lowest parent."""
-    handed = links.join(_lowest_parents(links).toDF("parent", "lowest"), "parent", "left")
-    return handed.select("child", F.coalesce("lowest", "parent").alias("parent"))
+    handed = links.join(_lowest_parents(links, "parent", folder), "parent", "left")
+    return stored(handed.select("child", F.coalesce("lowest", "parent").alias("parent")), folder)
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, folder: str | None) -> DataFrame:
     """Attach each child, and all its other parents, to its lowest parent."""
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("child")).otherwise(F.col("parent"))
-    attached = links.join(_lowest_parents(links), "child")
-    return attached.select(moved.alias("child"), F.col("lowest").alias("parent")).distinct()
+    attached = links.join(_lowest_parents(links, "child", folder), "child")
+    return stored(attached.select(moved, "lowest").toDF("child", "parent").distinct(), folder)
 
 
 def local_roots(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -3,10 +3,15 @@
 A group is compared in tiles of bounded size. A tile multiplies its matrix of texts and shingles
 with itself, and reports for each text only its number of links and one edge to connect it.
 
-A group too large for one tile is thinned first, which changes no result. Shingles that only one of
-its texts has are dropped, since they only add to that text's size. Texts with too few shingles left
-can have no link. Texts with the same size and the same shingles left, such as the instances of a
-template, are *twins*: they are equally similar to all others, so one stands for them all.
+A group too large for one tile is reduced first, which changes no result:
+
+- Each text is restated by its *marks*, the shingles in which it differs from the group's majority.
+  Marks that no other text has are dropped, and only counted in the text's ``distance``.
+- A text with too many shingles of its own can have no link, and is left out.
+- *Inner* texts are so close to the majority that, by the triangle inequality, they are all linked.
+  They are counted, and only compared with the outer ones.
+- *Twins*, such as the instances of a template, agree in size, distance and marks. They are equally
+  similar to all others, so one stands for them all.
 """
 
 from collections.abc import Iterator
@@ -19,10 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.llm.components import connected_components, local_roots
-from loadbay.llm.tables import stored
+from loadbay.llm.tables import stored, stored_lookup
 from loadbay.llm.tasks import Batches, Columns, map_partitions, whole_groups
 
 _TILE = ["group", "row_block", "column_block"]
+_TEXT = ["vertex", "twin_copies", "size", "distance", "block"]
 _FINDINGS = "first_twin long, root long, links long"
 # A text weighs its shingles plus this much, which also bounds the number of texts in a block.
 _TEXT_WEIGHT = 256
@@ -39,26 +45,28 @@ def verify_groups(
     ``copies`` that the vertex stands for. A link to a vertex counts once for each of its copies.
     """
     fraction = Fraction(threshold).limit_denominator(1_000_000)
-    thinned = stored(_thinned(members, fraction, block_shingles), scratch)
-    twins = thinned.groupBy("profile").agg(
+    marked = stored(_marked(members, fraction, block_shingles, scratch), scratch)
+    twins = marked.groupBy("profile").agg(
         F.min("vertex").alias("first_twin"), F.sum("copies").alias("twin_copies")
     )
-    profiles = stored(thinned.join(twins.hint("merge"), "profile").drop("profile"), scratch)
-    tiles = _tiles(profiles.where(F.col("vertex") == F.col("first_twin")), block_shingles)
-    compare = partial(_compare_tiles, fraction)
-    found = stored(map_partitions(tiles, compare, _FINDINGS), scratch)
+    profiles = marked.join(stored_lookup(twins, scratch), "profile")
+    firsts = stored(profiles.where(F.col("vertex") == F.col("first_twin")), scratch)
+    found = stored(_find_links(firsts, fraction, block_shingles, scratch), scratch)
 
-    links = found.groupBy("first_twin").agg(F.sum("links").alias("other_links"))
     classes = connected_components(found.select("first_twin", "root"), scratch)
+    totals = (
+        found.groupBy("first_twin")
+        .agg(F.sum("links").alias("other_links"))
+        .join(classes.toDF("first_twin", "component").hint("merge"), "first_twin", "left")
+    )
     are_twins_linked = _is_similar(F.col("shared"), 2 * F.col("size"), fraction)
     twin_links = F.when(are_twins_linked, F.col("twin_copies") - F.col("copies")).otherwise(0)
     return (
-        profiles.join(links.hint("merge"), "first_twin", "left")
-        .join(classes.toDF("first_twin", "component").hint("merge"), "first_twin", "left")
+        profiles.join(stored_lookup(totals, scratch), "first_twin")
         .select(
             "vertex",
             F.coalesce("component", "first_twin").alias("component"),
-            (F.coalesce("other_links", F.lit(0)) + twin_links).alias("links"),
+            (F.col("other_links") + twin_links).alias("links"),
         )
         .where(F.col("links") > 0)
     )
@@ -71,60 +79,100 @@ def _is_similar(
     return shared * threshold.denominator >= (both_sizes - shared) * threshold.numerator
 
 
-def _block_counts(members: DataFrame, shingles: Column, block_shingles: int) -> DataFrame:
-    blocks = F.ceil(F.sum(shingles + _TEXT_WEIGHT) / block_shingles)
-    return members.groupBy("group").agg(F.least(blocks, F.count("*")).alias("blocks")).hint("merge")
+def _weight(shingles: str, where: Column | bool = True) -> Column:
+    return F.sum(F.when(F.lit(where), F.size(shingles) + _TEXT_WEIGHT))
 
 
-def _thinned(members: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
-    large = _block_counts(members, F.size("shingles"), block_shingles).where(F.col("blocks") > 1)
-    private = (
-        members.join(large, "group", "left_semi")
-        .select("group", "vertex", F.explode("shingles").alias("shingle"))
-        .groupBy("group", "shingle")
+def _marked(
+    members: DataFrame, threshold: Fraction, block_shingles: int, scratch: str
+) -> DataFrame:
+    """The texts that can have a link. In a small group, their marks are simply their shingles."""
+    large = (
+        members.groupBy("group")
+        .agg(F.count("*").alias("texts"), _weight("shingles").alias("weight"))
+        .where(F.col("weight") > block_shingles)
+    )
+    holders = (
+        members.join(stored_lookup(large, scratch), "group")
+        .select("group", "texts", "vertex", F.explode("shingles").alias("shingle"))
+        .groupBy("group", "texts", "shingle")
         .agg(F.min("vertex").alias("vertex"), F.count("*").alias("holders"))
-        .where(F.col("holders") == 1)
-        .groupBy("vertex")
-        .agg(F.collect_list("shingle").alias("private"))
     )
-    left = F.coalesce(F.array_except("shingles", "private"), "shingles")
-    digest = (F.xxhash64(F.lit(seed), "shingles").alias(f"hash{seed}") for seed in range(2))
+    listed = F.sort_array(F.collect_list("shingle"))
+    private = holders.where("holders = 1").groupBy("vertex").agg(listed.alias("private"))
+    majority = holders.where("2 * holders > texts").groupBy("group").agg(listed.alias("majority"))
+
+    def without(shingles: Column | str, others: str) -> Column:
+        return F.coalesce(F.array_except(shingles, others), shingles, F.array())
+
+    size, distance, shared = F.col("size"), F.col("distance"), F.col("shared")
+    differing = F.concat(without("shingles", "majority"), without("majority", "shingles"))
+    digest = (F.xxhash64(F.lit(seed), "marks").alias(f"hash{seed}") for seed in range(2))
     return (
         members.join(private.hint("merge"), "vertex", "left")
-        .withColumns({"size": F.size("shingles").cast("long"), "shingles": left})
-        .withColumn("shared", F.size("shingles").cast("long"))
-        .where(_is_similar(F.col("shared"), F.col("shared") + F.col("size"), threshold))
-        .withColumn("profile", F.struct("group", "size", *digest))
-        .drop("private")
+        .join(stored_lookup(majority, scratch), "group", "left")
+        .withColumn("differing", differing)
+        .select(
+            "group",
+            "vertex",
+            "copies",
+            F.size("shingles").cast("long").alias("size"),
+            F.size("differing").cast("long").alias("distance"),
+            without("differing", "private").alias("marks"),
+        )
+        .withColumn("shared", size - distance + F.size("marks"))
+        .where(_is_similar(shared, shared + size, threshold))
+        .withColumn("is_inner", _is_similar(size - distance, 2 * size, threshold))
+        .withColumn("profile", F.struct("group", size, distance, *digest))
     )
 
 
-def _tiles(texts: DataFrame, block_shingles: int) -> DataFrame:
-    """Deal each group into blocks, and each block to the tiles that pair it with a block."""
-    block, other = F.col("block"), F.col("other")
-    return (
-        texts.join(_block_counts(texts, F.col("shared"), block_shingles), "group")
-        .withColumn("block", F.pmod(F.xxhash64("vertex"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+def _find_links(
+    texts: DataFrame, threshold: Fraction, block_shingles: int, scratch: str
+) -> DataFrame:
+    """For each text, partial counts of its links, each with a ``root`` that it is connected to."""
+    is_inner, block, other = F.col("is_inner"), F.col("block"), F.col("other")
+
+    def blocks(kind: Column) -> Column:
+        return F.least(F.ceil(_weight("marks", kind) / block_shingles), F.count_if(kind))
+
+    groups = texts.groupBy("group").agg(
+        blocks(~is_inner).alias("outer_blocks"),
+        blocks(is_inner).alias("inner_blocks"),
+        F.min(F.when(is_inner, F.col("vertex"))).alias("first_inner"),
+        F.sum(F.when(is_inner, F.col("twin_copies"))).alias("inner_copies"),
+    )
+    texts = texts.join(stored_lookup(groups, scratch), "group")
+    inner_links = F.col("inner_copies") - F.col("twin_copies")
+    counted = texts.where(is_inner).select("vertex", "first_inner", inner_links)
+
+    # Outer blocks are numbered first. Each meets all blocks, and an inner one only the outer ones.
+    outer, inner, lot = F.col("outer_blocks"), F.col("inner_blocks"), F.xxhash64("vertex")
+    own_block = F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    blocks_met = F.when(is_inner, outer).otherwise(outer + inner)
+    tiles = (
+        texts.where(outer > 0)
+        .withColumn("block", own_block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_met - 1)))
         .withColumns({"row_block": F.least(block, other), "column_block": F.greatest(block, other)})
-        .select(*_TILE, "block", "vertex", "twin_copies", "size", "shingles")
+        .select(*_TILE, *_TEXT, "marks")
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE, "vertex")
     )
+    return map_partitions(tiles, partial(_compare_tiles, threshold), _FINDINGS).union(counted)
 
 
 def _compare_tiles(threshold: Fraction, batches: Batches) -> Iterator[Columns]:
     for batch, tiles in whole_groups(batches, _TILE, _TEXTS_PER_BATCH):
-        vertices, copies, sizes, blocks, row_blocks, column_blocks = (
-            batch[name].to_numpy()
-            for name in ("vertex", "twin_copies", "size", "block", "row_block", "column_block")
-        )
+        vertices, copies, sizes, distances, blocks = (batch[name].to_numpy() for name in _TEXT)
+        is_row, is_column = (blocks == batch[name].to_numpy() for name in _TILE[1:])
         links, roots = np.zeros(len(batch), np.int64), vertices.copy()
         for texts in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(tiles)) + 1):
-            rows = np.flatnonzero(blocks[texts] == row_blocks[texts])
-            columns = np.flatnonzero(blocks[texts] == column_blocks[texts])
-            shared = _intersections(batch["shingles"].slice(texts[0], len(texts)), rows, columns)
-            both_sizes = sizes[texts[rows], None] + sizes[texts[columns]]
+            rows, columns = np.flatnonzero(is_row[texts]), np.flatnonzero(is_column[texts])
+            agreeing = _intersections(batch["marks"].slice(texts[0], len(texts)), rows, columns)
+            both_distances = np.add.outer(distances[texts[rows]], distances[texts[columns]])
+            both_sizes = np.add.outer(sizes[texts[rows]], sizes[texts[columns]])
+            shared = (both_sizes - both_distances) // 2 + agreeing
             linked = _is_similar(shared, both_sizes, threshold) & (rows[:, None] != columns)
             links[texts[rows]] = linked @ copies[texts[columns]]
             links[texts[columns]] = copies[texts[rows]] @ linked
@@ -133,19 +181,20 @@ def _compare_tiles(threshold: Fraction, batches: Batches) -> Iterator[Columns]:
         yield {"first_twin": vertices, "root": roots, "links": links}
 
 
-def _intersections(shingles: pa.Array, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """How many shingles each text of ``rows`` shares with each other text of ``columns``."""
-    holders = np.repeat(np.arange(len(shingles)), shingles.value_lengths().to_numpy())
-    values = shingles.flatten().to_numpy()
+def _intersections(marks: pa.Array, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """How many marks each text of ``rows`` shares with each other text of ``columns``."""
+    holders = np.repeat(np.arange(len(marks)), marks.value_lengths().to_numpy())
+    values = marks.flatten().to_numpy()
     by_value = np.argsort(values)
-    is_first = np.concatenate([[True], np.diff(values[by_value]) != 0, [True]])
+    is_first = np.ones(len(values) + 1, bool)
+    is_first[1:-1] = np.diff(values[by_value]) != 0
     is_shared = ~(is_first[:-1] & is_first[1:])
     holders, numbers = holders[by_value][is_shared], np.cumsum(is_first[:-1][is_shared]) - 1
 
     counts = np.zeros((len(rows), len(columns)), np.int64)
     for first in range(0, numbers.max(initial=-1) + 1, _MATRIX_COLUMNS):
         start, end = np.searchsorted(numbers, [first, first + _MATRIX_COLUMNS])
-        matrix = np.zeros((len(shingles), numbers[end - 1] - first + 1), np.float32)
+        matrix = np.zeros((len(marks), numbers[end - 1] - first + 1), np.float32)
         matrix[holders[start:end], numbers[start:end] - first] = 1
         counts += (matrix[rows] @ matrix[columns].T).astype(np.int64)
     return counts

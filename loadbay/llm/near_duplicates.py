@@ -17,7 +17,7 @@ from loadbay.llm.components import connected_components
 from loadbay.llm.jaccard import verify_groups
 from loadbay.llm.lsh_forest import SIGNATURE, Forest
 from loadbay.llm.shingles import hash_shingles
-from loadbay.llm.tables import stored, text_digest, whole_text
+from loadbay.llm.tables import stored, stored_lookup, text_digest, whole_text
 from loadbay.llm.tasks import Columns, map_texts
 from loadbay.operators.sizing import broadcast_if_small
 from loadbay.workspace import scratch_folder
@@ -131,7 +131,7 @@ def _classes(texts: DataFrame, linked: DataFrame, scratch: str) -> DataFrame:
     classes = joined.groupBy("component").agg(
         F.min("first").alias("first"), F.sum("copies").alias("class_size")
     )
-    return joined.select("digest", "component", "n_links").join(classes.hint("merge"), "component")
+    return joined.drop("copies", "first").join(stored_lookup(classes, scratch), "component")
 
 
 def _sign(forest: Forest, shingle_words: int, batch: pa.RecordBatch) -> Columns:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from loadbay.llm import queries
+from loadbay.llm import jaccard, queries
 from loadbay.llm.components import connected_components, local_roots
 from loadbay.llm.lsh_forest import Forest
 from loadbay.llm.near_duplicates import drop_near_duplicates, similarity_classes
@@ -85,6 +85,21 @@ def test_links_equal_brute_force_in_crowds_and_at_the_threshold(spark):
     assert bag(classes) == Counter(brute_force(rows))
 
 
+def test_a_mass_of_close_copies_is_counted_without_comparing_them(spark, monkeypatch):
+    compared, compare = spark.sparkContext.accumulator(0), jaccard._compare_tiles
+
+    def counting(threshold, batches):
+        for columns in compare(threshold, batches):
+            compared.add(len(columns["links"]))
+            yield columns
+
+    monkeypatch.setattr(jaccard, "_compare_tiles", counting)
+    rows = [(n, edited(prose("original", 300), n, changes=3)) for n in range(1500)]
+    classes = similarity_classes(documents(spark, rows))
+    assert bag(classes.drop("doc_id")) == {(0, 1499, 1500): 1500}
+    assert compared.value == 0
+
+
 def test_odd_documents(odd_rows, odd_docs):
     assert bag(similarity_classes(odd_docs)) == Counter(brute_force(odd_rows))
 
