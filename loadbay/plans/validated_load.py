@@ -41,7 +41,7 @@ def retry_quarantine(schema: T.StructType, target: Table, quarantine: TableFolde
 
     They are appended under a label that names the quarantine's state, and then removed from it. If
     a run stops in between, the next one knows by that label which lines the target has, even if
-    more were quarantined since. A run that finds nothing to move writes nothing.
+    more were quarantined since. A run that finds nothing to move changes nothing.
     """
 
     def label(commit: Commit) -> str:
