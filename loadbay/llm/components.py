@@ -1,10 +1,12 @@
 """Connected components, of a table of edges and of the few edges inside one task."""
 
+from itertools import cycle
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.tables import stored, stored_lookup
+from loadbay.llm.tables import as_lookup, stored_narrow
 
 
 def connected_components(edges: DataFrame, folder: str | None = None) -> DataFrame:
@@ -16,9 +18,12 @@ def connected_components(edges: DataFrame, folder: str | None = None) -> DataFra
     """
     ends = edges.toDF("one", "other").where(F.col("one") != F.col("other"))
     child, parent = F.greatest("one", "other"), F.least("one", "other")
-    links = stored(ends.select(child.alias("child"), parent.alias("parent")).distinct(), folder)
-    while not _are_stars(links):
-        links = _small_star(_large_star(links, folder), folder)
+    links = ends.select(child.alias("child"), parent.alias("parent"))
+    for step in cycle([_small_star, _large_star]):
+        links = stored_narrow(links.distinct(), folder)
+        if _are_stars(links):
+            break
+        links = step(links)
     centres = links.select("parent").distinct()
     return links.union(centres.select("parent", "parent")).toDF("vertex", "component")
 
@@ -30,22 +35,22 @@ def _are_stars(links: DataFrame) -> bool:
     return ends.groupBy("vertex").agg(is_tangled.alias("is_tangled")).where("is_tangled").isEmpty()
 
 
-def _lowest_parents(links: DataFrame, joined_on: str, folder: str | None) -> DataFrame:
-    lowest = links.groupBy(F.col("child").alias(joined_on)).agg(F.min("parent").alias("lowest"))
-    return stored_lookup(lowest, folder)
+def _lowest_parents(links: DataFrame, joined_on: str) -> DataFrame:
+    by_child = links.groupBy(F.col("child").alias(joined_on))
+    return as_lookup(by_child.agg(F.min("parent").alias("lowest")))
 
 
-def _large_star(links: DataFrame, folder: str | None) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
     """Hand each child on to its parent's lowest parent."""
-    handed = links.join(_lowest_parents(links, "parent", folder), "parent", "left")
-    return stored(handed.select("child", F.coalesce("lowest", "parent").alias("parent")), folder)
+    handed = links.join(_lowest_parents(links, "parent"), "parent", "left")
+    return handed.select("child", F.coalesce("lowest", "parent").alias("parent"))
 
 
-def _small_star(links: DataFrame, folder: str | None) -> DataFrame:
+def _small_star(links: DataFrame) -> DataFrame:
     """Attach each child, and all its other parents, to its lowest parent."""
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("child")).otherwise(F.col("parent"))
-    attached = links.join(_lowest_parents(links, "child", folder), "child")
-    return stored(attached.select(moved, "lowest").toDF("child", "parent").distinct(), folder)
+    attached = links.join(_lowest_parents(links, "child"), "child")
+    return attached.select(moved.alias("child"), F.col("lowest").alias("parent"))
 
 
 def local_roots(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -24,12 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.llm.components import connected_components, local_roots
-from loadbay.llm.tables import stored, stored_lookup
+from loadbay.llm.tables import as_lookup, stored, stored_narrow
 from loadbay.llm.tasks import Batches, Columns, map_partitions, whole_groups
 
 _TILE = ["group", "row_block", "column_block"]
 _TEXT = ["vertex", "twin_copies", "size", "distance", "block"]
 _FINDINGS = "first_twin long, root long, links long"
+# Stands for most texts of a group, in place of the one vertex that has a shingle.
+_MAJORITY = -1
 # A text weighs its shingles plus this much, which also bounds the number of texts in a block.
 _TEXT_WEIGHT = 256
 _MATRIX_COLUMNS = 2048
@@ -45,13 +47,13 @@ def verify_groups(
     ``copies`` that the vertex stands for. A link to a vertex counts once for each of its copies.
     """
     fraction = Fraction(threshold).limit_denominator(1_000_000)
-    marked = stored(_marked(members, fraction, block_shingles, scratch), scratch)
+    marked = stored(_marked(members, fraction, block_shingles), scratch)
     twins = marked.groupBy("profile").agg(
         F.min("vertex").alias("first_twin"), F.sum("copies").alias("twin_copies")
     )
-    profiles = marked.join(stored_lookup(twins, scratch), "profile")
-    firsts = stored(profiles.where(F.col("vertex") == F.col("first_twin")), scratch)
-    found = stored(_find_links(firsts, fraction, block_shingles, scratch), scratch)
+    profiles = stored(marked.join(as_lookup(twins), "profile").drop("profile"), scratch)
+    firsts = profiles.where(F.col("vertex") == F.col("first_twin"))
+    found = stored_narrow(_find_links(firsts, fraction, block_shingles), scratch)
 
     classes = connected_components(found.select("first_twin", "root"), scratch)
     totals = (
@@ -62,7 +64,7 @@ def verify_groups(
     are_twins_linked = _is_similar(F.col("shared"), 2 * F.col("size"), fraction)
     twin_links = F.when(are_twins_linked, F.col("twin_copies") - F.col("copies")).otherwise(0)
     return (
-        profiles.join(stored_lookup(totals, scratch), "first_twin")
+        profiles.join(as_lookup(totals), "first_twin")
         .select(
             "vertex",
             F.coalesce("component", "first_twin").alias("component"),
@@ -83,24 +85,25 @@ def _weight(shingles: str, where: Column | bool = True) -> Column:
     return F.sum(F.when(F.lit(where), F.size(shingles) + _TEXT_WEIGHT))
 
 
-def _marked(
-    members: DataFrame, threshold: Fraction, block_shingles: int, scratch: str
-) -> DataFrame:
+def _marked(members: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
     """The texts that can have a link. In a small group, their marks are simply their shingles."""
     large = (
         members.groupBy("group")
         .agg(F.count("*").alias("texts"), _weight("shingles").alias("weight"))
         .where(F.col("weight") > block_shingles)
     )
-    holders = (
-        members.join(stored_lookup(large, scratch), "group")
+    holders = F.count("*")
+    # Both kinds come from one column, so that both are read from the same shuffle.
+    owner = F.when(holders == 1, F.min("vertex")).when(2 * holders > F.col("texts"), _MAJORITY)
+    owned = (
+        members.join(as_lookup(large), "group")
         .select("group", "texts", "vertex", F.explode("shingles").alias("shingle"))
         .groupBy("group", "texts", "shingle")
-        .agg(F.min("vertex").alias("vertex"), F.count("*").alias("holders"))
+        .agg(owner.alias("vertex"))
     )
-    listed = F.sort_array(F.collect_list("shingle"))
-    private = holders.where("holders = 1").groupBy("vertex").agg(listed.alias("private"))
-    majority = holders.where("2 * holders > texts").groupBy("group").agg(listed.alias("majority"))
+    listed, of_majority = F.sort_array(F.collect_list("shingle")), F.col("vertex") == _MAJORITY
+    private = owned.where(~of_majority).groupBy("vertex").agg(listed.alias("private"))
+    majority = owned.where(of_majority).groupBy("group").agg(listed.alias("majority"))
 
     def without(shingles: Column | str, others: str) -> Column:
         return F.coalesce(F.array_except(shingles, others), shingles, F.array())
@@ -110,7 +113,7 @@ def _marked(
     digest = (F.xxhash64(F.lit(seed), "marks").alias(f"hash{seed}") for seed in range(2))
     return (
         members.join(private.hint("merge"), "vertex", "left")
-        .join(stored_lookup(majority, scratch), "group", "left")
+        .join(as_lookup(majority), "group", "left")
         .withColumn("differing", differing)
         .select(
             "group",
@@ -127,9 +130,7 @@ def _marked(
     )
 
 
-def _find_links(
-    texts: DataFrame, threshold: Fraction, block_shingles: int, scratch: str
-) -> DataFrame:
+def _find_links(texts: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
     """For each text, partial counts of its links, each with a ``root`` that it is connected to."""
     is_inner, block, other = F.col("is_inner"), F.col("block"), F.col("other")
 
@@ -142,7 +143,7 @@ def _find_links(
         F.min(F.when(is_inner, F.col("vertex"))).alias("first_inner"),
         F.sum(F.when(is_inner, F.col("twin_copies"))).alias("inner_copies"),
     )
-    texts = texts.join(stored_lookup(groups, scratch), "group")
+    texts = texts.join(as_lookup(groups), "group")
     inner_links = F.col("inner_copies") - F.col("twin_copies")
     counted = texts.where(is_inner).select("vertex", "first_inner", inner_links)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.llm.license_templates import standard_templates
-from loadbay.llm.tables import stored, stored_lookup, whole_text
+from loadbay.llm.tables import as_lookup, stored, stored_narrow, whole_text
 from loadbay.operators.frames import evaluated_once
 from loadbay.operators.sizing import broadcast_if_small
 
@@ -44,7 +44,7 @@ def scan_licenses(
     if templates is None:
         templates = standard_templates(files.sparkSession)
     matches = best_templates(passages.select("passage", "text").distinct(), templates)
-    matches = stored_lookup(matches.where(F.col("match.cosine") >= min_cosine))
+    matches = as_lookup(matches.where(F.col("match.cosine") >= min_cosine))
     notices = passages.join(matches, "passage").groupBy("file").agg(F.max("match").alias("match"))
 
     own = F.struct(
@@ -79,7 +79,7 @@ def best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     """
     known = templates.select("license", "text").dropna().distinct()
     template = F.struct("license", F.md5("text").alias("wording"))
-    template_terms = stored(_term_counts(known, template))
+    template_terms = stored_narrow(_term_counts(known, template))
     count = known.count()
 
     def weight(holders: Column) -> Column:
@@ -102,7 +102,7 @@ def best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     cosine = F.round(F.col("product") / F.col("norm"), 9).alias("cosine")
     match = F.struct(F.round("product", 9).alias("weight"), "template.license", cosine)
     return (
-        vectors.join(broadcast_if_small(stored(unit_vectors)), "term")
+        vectors.join(broadcast_if_small(stored_narrow(unit_vectors)), "term")
         .groupBy("passage", "template")
         .agg(F.sum(F.col("weight") * F.col("unit")).alias("product"))
         .join(norms.hint("merge"), "passage")
@@ -171,12 +171,12 @@ def _inherited(scanned: DataFrame) -> DataFrame:
     )
     depths = F.sequence(F.lit(0), F.size(directory))
     ancestors = F.explode(F.transform(depths, lambda depth: F.slice(directory, 1, depth)))
-    return stored(
+    return stored_narrow(
         scanned.select(directory)
         .dropna()
         .distinct()
         .withColumn("ancestor", ancestors)
-        .join(broadcast_if_small(stored(declared)), "ancestor")
+        .join(broadcast_if_small(stored_narrow(declared)), "ancestor")
         .groupBy(directory)
         .agg(F.max_by("declared", F.size("ancestor")).alias("inherited"))
     )

@@ -17,13 +17,13 @@ from itertools import accumulate
 from math import comb
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.llm import arrays
 from loadbay.llm.components import local_roots
 from loadbay.llm.shingles import min_hashes
-from loadbay.llm.tables import stored
+from loadbay.llm.tables import stored_narrow
 from loadbay.llm.tasks import Batches, Columns, map_partitions, whole_groups
 from loadbay.operators.sizing import broadcast_if_small
 
@@ -83,34 +83,37 @@ class Forest:
 
         There is at most one edge per leaf and depth, never one per pair.
         """
-        depths, searching, edges = self.depths(), signed.select("vertex", "labels", "sketch"), []
-        for depth in depths:
+        searching, searched, crowds = signed.select("vertex", "labels", "sketch"), [], []
+        for depth in self.depths():
             leaves = self._leaves(searching, depth)
-            crowded = leaves.groupBy(_NODE).count().where(F.col("count") > self.node_leaves)
-            crowded = broadcast_if_small(stored(crowded.select(_NODE), scratch))
-            tries = (
-                leaves.join(crowded, _NODE, "left_anti")
-                .repartition(*_NODE)
-                .sortWithinPartitions("prefix", "tree")
-            )
-            scan = partial(_scan_nodes, self._sketch_tolerance())
-            edges.append(map_partitions(tries, scan, "vertex long, partner long"))
+            partner = F.when(F.count("*") > self.node_leaves, F.min("vertex")).alias("partner")
+            crowded = stored_narrow(leaves.groupBy(_NODE).agg(partner).dropna(), scratch)
+            crowds.append(broadcast_if_small(crowded))
+            searched.append(leaves.join(crowds[-1], _NODE, "left_anti"))
             if crowded.isEmpty():
-                return reduce(DataFrame.union, edges)
-            skipped = leaves.join(crowded, _NODE, "left_semi").groupBy("vertex").count()
+                return self._search(searched)
+            skipped = leaves.join(crowds[-1], _NODE, "left_semi").groupBy("vertex").count()
             short_of_recall = skipped.where(F.col("count") > self.spare_trees(depth)).hint("merge")
-            searching = stored(searching.join(short_of_recall, "vertex", "left_semi"), scratch)
+            searching = stored_narrow(searching.join(short_of_recall, "vertex", "semi"), scratch)
+        in_crowds = self._leaves(searching, self.depths()[0]).join(crowds[0], _NODE)
+        return self._search(searched).union(in_crowds.select("vertex", "partner"))
 
-        leaves = self._leaves(searching, depths[0])
-        firsts = stored(leaves.groupBy(_NODE).agg(F.min("vertex").alias("partner")), scratch)
-        crowds = leaves.join(broadcast_if_small(firsts), _NODE).select("vertex", "partner")
-        return reduce(DataFrame.union, edges, crowds)
+    def _search(self, leaves: list[DataFrame]) -> DataFrame:
+        # The order is total, so that a task which runs again gives the same edges.
+        order = "prefix", "tree", "rest", "vertex"
+        tries = reduce(DataFrame.union, leaves).repartition(*_NODE).sortWithinPartitions(*order)
+        scan = partial(_scan_nodes, self._sketch_tolerance())
+        return map_partitions(tries, scan, "vertex long, partner long")
 
     def _leaves(self, signed: DataFrame, depth: int) -> DataFrame:
         trees = F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1)))
-        label_start = F.col("tree") * _HEIGHT * _SYMBOL_BYTES + 1
-        prefix = F.substring("labels", label_start, depth * _SYMBOL_BYTES).alias("prefix")
-        return signed.withColumn("tree", trees).select("tree", prefix, "vertex", "sketch")
+
+        def symbols(first: int, end: int) -> Column:
+            start = (F.col("tree") * _HEIGHT + first) * _SYMBOL_BYTES
+            return F.substring("labels", start + 1, (end - first) * _SYMBOL_BYTES)
+
+        label = symbols(0, depth).alias("prefix"), symbols(depth, _HEIGHT).alias("rest")
+        return signed.withColumn("tree", trees).select("tree", *label, "vertex", "sketch")
 
     def _sketch_tolerance(self) -> int:
         """The most bits in which the sketches of a pair at the threshold are likely to differ."""
@@ -136,6 +139,10 @@ def _scan_nodes(tolerance: int, batches: Batches) -> Iterator[Columns]:
             ones = ones[followers[ones] >= gap]
             distances = np.bitwise_count(sketches[ones] ^ sketches[ones + gap]).sum(axis=1)
             close.append(np.stack([ones, ones + gap])[:, distances <= tolerance])
-        roots = local_roots(len(leaves), *np.concatenate(close, axis=1))
-        vertices, is_attached = leaves["vertex"].to_numpy(), roots != np.arange(len(roots))
-        yield {"vertex": vertices[is_attached], "partner": vertices[roots[is_attached]]}
+            if gap == 1:
+                # Neighbours share the longest prefixes, and often connect a whole node already.
+                ones = ones[np.isin(nodes[ones], nodes[ones[distances > tolerance]])]
+        ends = leaves["vertex"].to_numpy()[np.concatenate(close, axis=1)]
+        vertices, numbers = np.unique(ends, return_inverse=True)
+        roots = vertices[local_roots(len(vertices), *numbers.reshape(ends.shape))]
+        yield {"vertex": vertices[roots != vertices], "partner": roots[roots != vertices]}

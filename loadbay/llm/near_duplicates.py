@@ -17,7 +17,7 @@ from loadbay.llm.components import connected_components
 from loadbay.llm.jaccard import verify_groups
 from loadbay.llm.lsh_forest import SIGNATURE, Forest
 from loadbay.llm.shingles import hash_shingles
-from loadbay.llm.tables import stored, stored_lookup, text_digest, whole_text
+from loadbay.llm.tables import as_lookup, stored, stored_narrow, text_digest, whole_text
 from loadbay.llm.tasks import Columns, map_texts
 from loadbay.operators.sizing import broadcast_if_small
 from loadbay.workspace import scratch_folder
@@ -97,7 +97,7 @@ def _join(
 
         groups = connected_components(forest.candidate_edges(texts, scratch), scratch)
         wanted = texts.join(groups.toDF("vertex", "group").hint("merge"), "vertex")
-        wanted = stored(wanted.select("first.key", "vertex", "group", "copies"), scratch)
+        wanted = stored_narrow(wanted.select("first.key", "vertex", "group", "copies"), scratch)
         members = map_texts(
             keyed.join(broadcast_if_small(wanted), "key").dropDuplicates(["key"]),
             partial(_shingle_sets, shingle_words),
@@ -105,7 +105,7 @@ def _join(
             keep=["vertex", "group", "copies"],
         )
         linked = verify_groups(stored(members, scratch), forest.threshold, block_shingles, scratch)
-        return stored(signed.select("key")), stored(_classes(texts, linked, scratch))
+        return stored(signed.select("key")), stored_narrow(_classes(texts, linked, scratch))
 
 
 def _distinct_texts(signed: DataFrame) -> DataFrame:
@@ -127,11 +127,11 @@ def _classes(texts: DataFrame, linked: DataFrame, scratch: str) -> DataFrame:
         F.coalesce("component", "vertex").alias("component"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-    joined = stored(joined.where(F.col("n_links") > 0), scratch)
+    joined = stored_narrow(joined.where(F.col("n_links") > 0), scratch)
     classes = joined.groupBy("component").agg(
         F.min("first").alias("first"), F.sum("copies").alias("class_size")
     )
-    return joined.drop("copies", "first").join(stored_lookup(classes, scratch), "component")
+    return joined.drop("copies", "first").join(as_lookup(classes), "component")
 
 
 def _sign(forest: Forest, shingle_words: int, batch: pa.RecordBatch) -> Columns:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.llm.bin_packing import best_fit_decreasing, tightest_capacity
-from loadbay.llm.tables import stored, stored_lookup, text_digest, whole_text
+from loadbay.llm.tables import stored, text_digest, whole_text
 from loadbay.operators.ordering import with_place
 from loadbay.operators.sizing import broadcast_if_small
 
@@ -53,7 +53,7 @@ def assign_shards(
         F.struct("*").dropFields("shard", "slot").alias("row"),
     )
     sizes = stored(rows.groupBy("group").agg(F.sum("size").alias("size")))
-    placed = rows.join(_pack_groups(sizes, capacity, shards), "group")
+    placed = rows.join(_pack_groups(sizes, capacity, shards).hint("merge"), "group")
     ordered = with_place(placed, ["shard", "row.doc_id", "group"])
     firsts = stored(ordered.groupBy("shard").agg(F.min("place").alias("first")))
     slot = (F.col("place") - F.col("first")).alias("slot")
@@ -84,7 +84,7 @@ def _pack_groups(sizes: DataFrame, capacity: int | None, shards: int | None) ->
     blocks = F.sequence(F.expr(f"(after + 1) div {length}"), F.expr(f"last div {length}"))
     plan = plan.withColumn("block", F.explode(blocks))
     ranked = with_place(sizes, [F.desc("size"), "group"])
-    return stored_lookup(
+    return stored(
         ranked.withColumn("block", F.expr(f"place div {length}"))
         .join(broadcast_if_small(plan), "block")
         .where((F.col("place") > F.col("after")) & (F.col("place") <= F.col("last")))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.functions.columns import named
+from loadbay.operators.frames import evaluated_once
 from loadbay.session import SPLIT_HOT_KEYS, temporary_settings
 from loadbay.workspace import materialize
 
@@ -43,9 +45,19 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
         return materialize(rows, folder)
 
 
-def stored_lookup(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def stored_narrow(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like :func:`stored`, for rows that are tiny beside their texts.
+
+    They get one file per core, not one for each of the many shuffle partitions that texts need.
+    """
+    return stored(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism), folder)
+
+
+def as_lookup(aggregate: DataFrame) -> DataFrame:
     """An aggregate that grows with the corpus, ready to be joined to rows with a hot key.
 
-    Adaptive execution can split that key only if neither side of the join ends in an aggregate.
+    Adaptive execution splits such a key only if both sides of the join come straight from a shuffle
+    of their own. Passing the columns through a generator keeps the join from reusing this one's.
     """
-    return stored(rows, folder).hint("merge")
+    columns = {name: named(name) for name in aggregate.columns}
+    return aggregate.select(evaluated_once(columns)).hint("merge")
