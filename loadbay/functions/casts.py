@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.functions.text import PADDING, strip_padding
+from loadbay.functions.text import PADDING
 from loadbay.functions.times import utc_date, utc_instant, utc_wall_clock
 
 _INTEGER = r"[+-]?\d++"
@@ -114,7 +114,8 @@ def cast_leniently(
         case T.StringType(), T.IntegralType():
             return _text_to_integer(value, target)
         case T.StringType(), T.DecimalType():
-            return parse_strictly(strip_padding(value), target)
+            number = F.when(value.rlike(_padded(_NUMBER)), _with_small_exponent(value))
+            return number.try_cast(target)
         case T.StringType(), T.TimestampType():
             return _text_to_instant(value)
         case T.DateType() | T.TimestampNTZType(), T.TimestampType():
@@ -183,12 +184,12 @@ def _with_small_exponent(number: Column) -> Column:
     def part(pattern: str) -> Column:
         return F.regexp_extract(number, pattern, 1)
 
-    significant = F.replace(part(r"^[+-]?[0.]*+([\d.]*+)"), F.lit("."))
-    fraction, exponent = part(r"\.(\d*+)"), part("[eE](.+)").try_cast("double")
+    significant = F.replace(part(r"^[^1-9eE]*+([\d.]*+)"), F.lit("."))
+    fraction, exponent = part(r"\.(\d*+)"), part(f"[eE]({_INTEGER})").try_cast("double")
     place = F.length(significant) - F.length(fraction) + exponent
     bounded = F.greatest(F.least(place, F.lit(_DECIDING_DIGITS)), F.lit(-_DECIDING_DIGITS))
     digits = F.substring(significant, 1, _DECIDING_DIGITS)
-    rewritten = F.format_string("%s0.%se%d", part("^(-?)"), digits, bounded.cast("int"))
+    rewritten = F.format_string("%s0.%se%d", part(f"^{PADDING}*+(-?)"), digits, bounded.cast("int"))
     has_exponent = number.contains("e") | number.contains("E")
     return F.when(~has_exponent, number).when(significant == "", "0").otherwise(rewritten)
 

@@ -88,18 +88,27 @@ def apply_inferred_types(fields: DataFrame) -> DataFrame:
     A single value that is mere text decides its column. Columns without one among the first rows
     are scanned in full now; if there are no such columns, that scan is saved.
     """
-    value_types = fields.select(
-        *(_narrowest_type(named(name), everyday_shapes=True).alias(name) for name in fields.columns)
-    )
-    early_types = zip(*value_types.head(_EARLY_ROWS))
-    undecided = [name for name, types in zip(fields.columns, early_types) if _STRING not in types]
-    if not undecided:
-        return fields
-    inferred = value_types.agg(*(_common_type(named(name)) for name in undecided)).first()
-    converted = {name: _converted(named(name), found) for name, found in zip(undecided, inferred)}
+    undecided, converted = _columns_without_early_text(fields), {}
+    if undecided:
+        # With a row per cell, the generated code stays small enough to be compiled at any width.
+        cells = fields.select(F.posexplode(F.array(*map(named, undecided))))
+        value_types = cells.select("pos", _everyday_type(F.col("col")).alias("type"))
+        found = dict(value_types.groupBy("pos").agg(_common_type(F.col("type"))).collect())
+        converted = {name: _converted(named(name), found[at]) for at, name in enumerate(undecided)}
     return fields.select(*(converted.get(name, named(name)).alias(name) for name in fields.columns))
 
 
+def _everyday_type(text: Column) -> Column:
+    return _narrowest_type(text, everyday_shapes=True)
+
+
+def _columns_without_early_text(fields: DataFrame) -> list[str]:
+    cells = F.array(*map(named, fields.columns))
+    is_text = F.transform(cells, lambda cell: _everyday_type(cell) == _STRING)
+    first_rows = [flags for (flags,) in fields.select(is_text).head(_EARLY_ROWS)]
+    return [name for name, flags in zip(fields.columns, zip(*first_rows)) if not any(flags)]
+
+
 def _converted(text: Column, value_type: int) -> Column:
     if value_type == _TIMESTAMP:
         return cast_leniently(text, T.StringType(), T.TimestampType())
