@@ -12,7 +12,7 @@ from loadbay.llm.lsh_forest import Forest
 from loadbay.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from loadbay.llm.shingles import hash_shingles, min_hashes
 from tests.llm.corpus import documents, edited, prose, stored_rows
-from tests.support import bag, frame, values
+from tests.support import bag, column, frame, values
 
 
 def classes_of(vertices, edges):
@@ -56,6 +56,27 @@ def test_a_higher_recall_or_a_lower_threshold_shortens_the_prefixes():
         Forest(threshold=0.1)
 
 
+def test_only_texts_short_of_the_recall_shorten_their_prefixes(spark, tmp_path, monkeypatch):
+    searching, leaves, forest = [], Forest._leaves, Forest(node_leaves=4)
+
+    def recorded(self, signed, depth):
+        searching.append((depth, set(column(signed.select("vertex")))))
+        return leaves(self, signed, depth)
+
+    monkeypatch.setattr(Forest, "_leaves", recorded)
+    copies = [f"{prose('copy', 100)} {n}" for n in range(20)]
+    with_footer = [f"{prose(n, 50)} {prose('footer', 50)}" for n in range(20, 300)]
+    texts = pa.array([*copies, *with_footer, *(prose(n, 100) for n in range(300, 400))])
+    signed = pa.table({"vertex": range(400), **forest.sign(*hash_shingles(texts, 5))})
+    edges = values(forest.candidate_edges(spark.createDataFrame(signed), str(tmp_path)))
+
+    depths, (everyone, second, third, in_crowds) = zip(*searching)
+    assert depths == (5, 4, 3, 5) and everyone == set(range(400))
+    assert set(range(300)) > second > third > in_crowds >= set(range(20))
+    assert len(in_crowds) - len(copies) < len(with_footer) / 2
+    assert classes_of(range(400), edges)[0] == set(range(20))
+
+
 def test_components_of_chains_hubs_and_random_edges(spark):
     chance = random.Random(0)
     edges = [(n, n + 1) for n in range(20)] + [(199, n) for n in range(100, 200)]
