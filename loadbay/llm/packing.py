@@ -123,7 +123,7 @@ def _cut_documents(batches: Batches, encoder: Encoder, length: int) -> Iterator[
         bounds = bounds.tolist()
         for doc_id, first, end in zip(batch["doc_id"].to_pylist(), bounds, bounds[1:]):
             for start in range(first, end, length):
-                part = ids[start : min(start + length, end)]
+                part = ids[start : min(start + length, end)].astype(ID_TYPE)
                 yield Piece(doc_id, start - first, len(part), end - first, part.tobytes())
 
 

@@ -34,7 +34,7 @@ def map_partitions(
     arrow_schema = to_arrow_schema(schema)
 
     def typed(batches: Batches) -> Batches:
-        for columns in work(batches):
+        for columns in work(_with_little_memory(batches)):
             yield pa.RecordBatch.from_pydict(dict(columns), arrow_schema)
 
     _ship_library(rows.sparkSession)
@@ -99,6 +99,22 @@ def whole_groups(
         yield unfinished, np.zeros(len(unfinished), np.int64)
 
 
+def _with_little_memory(batches: Batches) -> Batches:
+    """The same batches. Meanwhile Arrow shares numpy's heap, which is trimmed after each of them.
+
+    A worker serves many tasks, and each of its allocators would otherwise keep its own peak.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        for batch in batches:
+            yield batch
+            usual.release_unused()
+            shared.release_unused()
+    finally:
+        pa.set_memory_pool(usual)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Let the tasks import loadbay even if only the submitting machine has it."""
     context = spark.sparkContext

@@ -55,11 +55,9 @@ def write_tokens(
     if filesystem.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     filesystem.make_folder(spark, folder)
-    encoder = Encoder(tokenizer_path, end_id)
-    id_type = np.dtype("<u2") if encoder.largest_id() < 1 << 16 else ID_TYPE
     order = ["doc_id", F.xxhash64("text")]
     ordered = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    write = partial(_write_files, _uri(spark, folder), encoder, id_type, file_tokens)
+    write = partial(_write_files, _uri(spark, folder), Encoder(tokenizer_path, end_id), file_tokens)
     map_partitions(ordered, write, _MANIFEST).write.parquet(filesystem.join(folder, "manifest"))
 
 
@@ -125,7 +123,7 @@ def _uri(spark: SparkSession, folder: str) -> str:
 
 
 def _write_files(
-    uri: str, encoder: Encoder, id_type: np.dtype, file_tokens: int, batches: Batches
+    uri: str, encoder: Encoder, file_tokens: int, batches: Batches
 ) -> Iterator[Columns]:
     system, folder = FileSystem.from_uri(uri)
     task, slices = TaskContext.get().partitionId(), iter(text_slices(batches))
@@ -135,13 +133,13 @@ def _write_files(
         with system.open_output_stream(f"{folder}/{name}") as output:
             for batch in chain([first_slice], slices):
                 ids, bounds = encoder.encode(batch["text"])
-                output.write(ids.astype(id_type))
+                output.write(ids)
                 doc_ids.append(batch["doc_id"].drop_null().to_numpy().copy())
                 lengths.append(np.diff(bounds))
                 n_docs, n_tokens = n_docs + len(batch), n_tokens + len(ids)
                 if n_tokens >= file_tokens or n_docs >= _FILE_DOCS:
                     break
-            output.write(_index(np.concatenate(doc_ids), np.concatenate(lengths), id_type.itemsize))
+            output.write(_index(np.concatenate(doc_ids), np.concatenate(lengths), ids.itemsize))
         row = {"task": task, "number": number, "file": name, "n_docs": n_docs, "n_tokens": n_tokens}
         yield {column: [value] for column, value in row.items()}
 

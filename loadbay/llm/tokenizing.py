@@ -15,7 +15,7 @@ from loadbay.llm.arrays import SPACE, as_list, byte_strings, cut_before, flat_by
 
 # Wherever a column holds token ids, they are bytes of this type.
 ID_TYPE = np.dtype("<u4")
-_MEMO_BYTES, _MEMO_CHUNKS = 64 * 1024 * 1024, 1024
+_MEMO_BYTES, _MEMO_CHUNKS = 40 * 1024 * 1024, 1024
 # The split pattern of tokenizers that mark word ends and drop white space.
 _WORD_END_PATTERN = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 # Steps of a tokenizer file that always end a token where white space follows a visible character,
@@ -73,39 +73,38 @@ class Encoder:
     """A tokenizer that travels to the tasks, so that only the submitting machine needs its file."""
 
     def __init__(self, path: str, end_id: int):
-        self._definition = Path(path).read_text(encoding="utf-8")
-        self.end_id = end_id
-
-    def largest_id(self) -> int:
-        """The largest id that :meth:`encode` can give."""
-        return max(self.end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
+        self._definition = Path(path).read_bytes()
+        self._encodes_by_word = _encodes_by_word(json.loads(self._definition))
+        self._end_id = end_id
+        largest = max(end_id, *Tokenizer.from_buffer(self._definition).get_vocab().values())
+        self.id_type = np.dtype("<u2") if largest < 1 << 16 else ID_TYPE
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text's followed by the end id, and the texts' bounds.
 
-        They equal those of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
+        They equal those of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated,
+        and have the narrowest ``id_type`` that the vocabulary allows.
         """
-        memo, encodes_by_word = _load(self._definition)
         content, bounds = flat_bytes(texts)
         codes = np.frombuffer(content, np.uint8)
         is_cut = np.zeros(len(codes), bool)
-        if encodes_by_word:
+        if self._encodes_by_word:
             # White space outside ASCII may continue a run, so a cut needs a visible neighbour.
             is_space, is_visible = codes == SPACE, (codes > SPACE) & (codes < 0x7F)
             is_cut[1:] = is_visible[:-1] & (is_space[1:] | (codes[1:] == ord("\n")))
             is_cut[:-1] |= is_space[:-1] & is_visible[1:]
         words = cut_before(content, bounds, is_cut)
-        ids, id_bounds = flat_bytes(memo.lookup(words.vocabulary).take(words.codes))
-        bounds = id_bounds[words.bounds] // ID_TYPE.itemsize
-        ended = np.insert(np.frombuffer(ids, ID_TYPE), bounds[1:], self.end_id)
+        per_word = _memo(self._definition, self.id_type).lookup(words.vocabulary)
+        ids, id_bounds = flat_bytes(per_word.take(words.codes))
+        bounds = id_bounds[words.bounds] // self.id_type.itemsize
+        ended = np.insert(np.frombuffer(ids, self.id_type), bounds[1:], self._end_id)
         return ended, bounds + np.arange(len(bounds))
 
 
 @lru_cache(maxsize=1)
-def _load(definition: str) -> tuple[WordMemo, bool]:
-    """The tokenizer behind a memo that outlives the task, and whether texts may be cut for it."""
-    encodes_by_word = _encodes_by_word(json.loads(definition))
-    tokenizer = Tokenizer.from_str(definition)
+def _memo(definition: bytes, id_type: np.dtype) -> WordMemo:
+    """The tokenizer, behind a memo that outlives the task."""
+    tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
@@ -114,10 +113,10 @@ def _load(definition: str) -> tuple[WordMemo, bool]:
             some = words[first : first + 1024]
             encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            ids = np.array(encoding.ids, ID_TYPE)
-            yield from as_list(byte_strings(ids, bounds * ID_TYPE.itemsize))
+            ids = np.array(encoding.ids, id_type)
+            yield from as_list(byte_strings(ids, bounds * id_type.itemsize))
 
-    return WordMemo(encode_each, pa.binary()), encodes_by_word
+    return WordMemo(encode_each, pa.binary())
 
 
 def _encodes_by_word(definition: dict) -> bool:

@@ -32,7 +32,7 @@ def library_ids(texts, name="byte_bpe_50k.json", end_id=0):
 
 def encoded(path, texts):
     ids, bounds = Encoder(path, end_id=0).encode(pa.array(texts))
-    return [part.tobytes() for part in np.split(ids, bounds[1:-1])]
+    return [part.tobytes() for part in np.split(ids.astype("<u4"), bounds[1:-1])]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
