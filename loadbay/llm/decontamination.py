@@ -24,7 +24,6 @@ from loadbay.llm.tables import ids_and_texts, numbered_columns, stored, whole_te
 from loadbay.llm.tasks import Columns, map_texts
 
 BLOCK_BYTES = 8 * 1024 * 1024
-SHARD_BYTES = 4 * 1024 * 1024
 _SPANS = "array<struct<start: long, end: long>>"
 _FINDINGS = f"""
     n_words long, n_hit long, word_spans {_SPANS}, byte_spans {_SPANS}, item_ids array<string>"""
@@ -50,7 +49,7 @@ def find_contamination(
     benchmark takes one pass over the documents per block, with the same result.
     """
     rows, phrases = _before_last_block(ids_and_texts(docs), benchmark, phrase_words, block_bytes)
-    return map_texts(rows, partial(_search_shard, phrases), _FINDINGS, slice_bytes=SHARD_BYTES)
+    return map_texts(rows, partial(_search_shard, phrases), _FINDINGS)
 
 
 def remove_contamination(
@@ -65,7 +64,7 @@ def remove_contamination(
     rows, phrases = _before_last_block(numbered, benchmark, phrase_words, block_bytes)
     others = [name for name in numbered.columns if name != "text"]
     cut = partial(_cut_shard, phrases)
-    cleaned = map_texts(rows, cut, "text string, is_used_up boolean", others, SHARD_BYTES)
+    cleaned = map_texts(rows, cut, "text string, is_used_up boolean", others)
     return cleaned.where(~F.col("is_used_up")).select(numbered.columns).toDF(*docs.columns)
 
 
@@ -105,7 +104,7 @@ def _before_last_block(
     for block in _blocks(benchmark, block_bytes):
         if phrases is not None:
             search = partial(_search_shard, phrases)
-            rows = stored(map_texts(rows, search, _FINDINGS, own_columns, SHARD_BYTES))
+            rows = stored(map_texts(rows, search, _FINDINGS, own_columns))
             phrases.unpersist()
         phrases = rows.sparkSession.sparkContext.broadcast(_Phrases(block, phrase_words))
     return rows, phrases

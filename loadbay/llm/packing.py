@@ -27,7 +27,7 @@ _WINDOWS = """
     sequence_id long, n_tokens long,
     pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>,
     ids binary, is_leftover boolean"""
-_WINDOWS_PER_BATCH = 256
+_WINDOWS_PER_BATCH = 64
 _LEFTOVERS_PER_TASK = 1024
 # A sequence_id is the task's number followed by 32 bits that count its windows. This bit tells the
 # tasks that merge leftovers from those of the first pass.

@@ -12,8 +12,6 @@ _STAGE_SETTINGS = {
     **SPLIT_HOT_KEYS,
     # Shuffle files would otherwise stay until the garbage collector happens to find their plan.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Tasks work on small slices anyway, and both the JVM and Python hold a batch outside the heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 

@@ -1,8 +1,10 @@
 """Running numpy and Arrow code in Spark's tasks, on slices of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import lru_cache
 from pathlib import Path
 from weakref import WeakSet
 
@@ -22,22 +24,31 @@ Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, object]
 
 SLICE_BYTES = 2 * 1024 * 1024
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _contexts_with_library = WeakSet()
+_worker_caches = []
 
 
 def map_partitions(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: T.StructType | str
 ) -> DataFrame:
-    """The rows that ``work`` makes of each partition's batches."""
+    """The rows that ``work`` makes of each partition's batches.
+
+    Unless the session has chosen a size for Arrow batches, it gets that of a slice from here on.
+    Spark's default is 32 times as large, and several copies of a batch lie outside the JVM's heap.
+    """
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(schema)
+    spark, arrow_schema, operation = rows.sparkSession, to_arrow_schema(schema), uuid.uuid4()
 
     def typed(batches: Batches) -> Batches:
+        _switch_to(operation)
         for columns in work(_with_little_memory(batches)):
             yield pa.RecordBatch.from_pydict(dict(columns), arrow_schema)
 
-    _ship_library(rows.sparkSession)
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
     return rows.mapInArrow(typed, schema)
 
 
@@ -46,23 +57,22 @@ def map_texts(
     work: Callable[[pa.RecordBatch], Columns],
     added: str,
     keep: Sequence[str] = ("doc_id",),
-    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The columns ``keep``, then those that ``work`` computes for each slice of the rows."""
 
     def extend(batches: Batches) -> Iterator[Columns]:
-        for batch in text_slices(batches, slice_bytes):
+        for batch in text_slices(batches):
             yield {name: batch[name] for name in keep} | work(batch)
 
     fields = [*(rows.schema[name] for name in keep), *T.StructType.fromDDL(added)]
     return map_partitions(rows, extend, T.StructType(fields))
 
 
-def text_slices(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Batches:
-    """The same rows in slices whose ``text`` exceeds ``slice_bytes`` by one text at most."""
+def text_slices(batches: Batches) -> Batches:
+    """The same rows in slices whose ``text`` exceeds :data:`SLICE_BYTES` by one text at most."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for first, end in slices_by_size(sizes, slice_bytes):
+        for first, end in slices_by_size(sizes, SLICE_BYTES):
             yield batch.slice(first, end - first)
 
 
@@ -99,6 +109,19 @@ def whole_groups(
         yield unfinished, np.zeros(len(unfinished), np.int64)
 
 
+def kept_between_tasks(build: Callable) -> Callable:
+    """Let a worker keep what the function built last, until it turns to another operation."""
+    _worker_caches.append(lru_cache(maxsize=1)(build))
+    return _worker_caches[-1]
+
+
+@lru_cache(maxsize=1)
+def _switch_to(operation: uuid.UUID) -> None:
+    """Runs only when the operation is not that of the worker's previous task."""
+    for cache in _worker_caches:
+        cache.cache_clear()
+
+
 def _with_little_memory(batches: Batches) -> Batches:
     """The same batches. Meanwhile Arrow shares numpy's heap, which is trimmed after each of them.
 

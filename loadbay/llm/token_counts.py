@@ -7,7 +7,7 @@ rules are those of the ``tokenizers`` library's Unigram model behind its Metaspa
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 from math import inf
 from operator import itemgetter
 
@@ -20,7 +20,7 @@ from sentencepiece import SentencePieceProcessor
 
 from loadbay.llm.arrays import SPACE, cut_before, flat_bytes
 from loadbay.llm.tables import ids_and_texts
-from loadbay.llm.tasks import Columns, map_texts
+from loadbay.llm.tasks import Columns, kept_between_tasks, map_texts
 from loadbay.llm.tokenizing import WordMemo
 
 _WORD_START = "\u2581"
@@ -73,7 +73,7 @@ def _count_slice(vocabulary: UnigramVocabulary, batch: pa.RecordBatch) -> Column
     }
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def _memo(vocabulary: UnigramVocabulary) -> WordMemo:
     count = _piece_counter(vocabulary)
 

@@ -3,7 +3,6 @@
 import json
 import os
 from collections.abc import Callable, Iterable
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +11,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from loadbay.llm.arrays import SPACE, as_list, byte_strings, cut_before, flat_bytes
+from loadbay.llm.tasks import kept_between_tasks
 
 # Wherever a column holds token ids, they are bytes of this type.
 ID_TYPE = np.dtype("<u4")
@@ -101,7 +101,7 @@ class Encoder:
         return ended, bounds + np.arange(len(bounds))
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def _memo(definition: bytes, id_type: np.dtype) -> WordMemo:
     """The tokenizer, behind a memo that outlives the task."""
     tokenizer = Tokenizer.from_buffer(definition)
