@@ -123,19 +123,18 @@ def _switch_to(operation: uuid.UUID) -> None:
 
 
 def _with_little_memory(batches: Batches) -> Batches:
-    """The same batches. Meanwhile Arrow shares numpy's heap, which is trimmed after each of them.
+    """The same batches. Meanwhile Arrow shares numpy's heap, which is trimmed afterwards.
 
     A worker serves many tasks, and each of its allocators would otherwise keep its own peak.
     """
     usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
     pa.set_memory_pool(shared)
     try:
-        for batch in batches:
-            yield batch
-            usual.release_unused()
-            shared.release_unused()
+        yield from batches
     finally:
         pa.set_memory_pool(usual)
+        usual.release_unused()
+        shared.release_unused()
 
 
 def _ship_library(spark: SparkSession) -> None:

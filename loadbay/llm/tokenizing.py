@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterable
 from pathlib import Path
 
@@ -18,12 +19,14 @@ ID_TYPE = np.dtype("<u4")
 _MEMO_BYTES, _MEMO_CHUNKS = 40 * 1024 * 1024, 1024
 # The split pattern of tokenizers that mark word ends and drop white space.
 _WORD_END_PATTERN = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
+# Cutting punctuation off leaves far fewer distinct words. These marks are in no contraction.
+_PUNCTUATION = ".,;:!?#$%&*)"
 # Steps of a tokenizer file that always end a token where white space follows a visible character,
+# or such punctuation an ASCII letter,
 _SPLITTING_STEPS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {"type": "Split", "pattern": _WORD_END_PATTERN, "behavior": "Removed", "invert": True},
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {"type": "BertPreTokenizer"},
 )
 # and steps that do the same to a text whether or not it is cut at such a place.
@@ -86,13 +89,7 @@ class Encoder:
         and have the narrowest ``id_type`` that the vocabulary allows.
         """
         content, bounds = flat_bytes(texts)
-        codes = np.frombuffer(content, np.uint8)
-        is_cut = np.zeros(len(codes), bool)
-        if self._encodes_by_word:
-            # White space outside ASCII may continue a run, so a cut needs a visible neighbour.
-            is_space, is_visible = codes == SPACE, (codes > SPACE) & (codes < 0x7F)
-            is_cut[1:] = is_visible[:-1] & (is_space[1:] | (codes[1:] == ord("\n")))
-            is_cut[:-1] |= is_space[:-1] & is_visible[1:]
+        is_cut = _word_starts(content) if self._encodes_by_word else np.zeros(len(content), bool)
         words = cut_before(content, bounds, is_cut)
         per_word = _memo(self._definition, self.id_type).lookup(words.vocabulary)
         ids, id_bounds = flat_bytes(per_word.take(words.codes))
@@ -101,6 +98,18 @@ class Encoder:
         return ended, bounds + np.arange(len(bounds))
 
 
+def _word_starts(content: bytes) -> np.ndarray:
+    codes, is_cut = np.frombuffer(content, np.uint8), np.zeros(len(content), bool)
+    # White space outside ASCII may continue a run, so a cut needs a visible neighbour.
+    is_space, is_visible = codes == SPACE, (codes > SPACE) & (codes < 0x7F)
+    is_cut[1:] = is_visible[:-1] & (is_space[1:] | (codes[1:] == ord("\n")))
+    is_cut[:-1] |= is_space[:-1] & is_visible[1:]
+    is_letter = (codes | 0x20) - ord("a") < 26
+    marks = content.translate(bytes(chr(code) in _PUNCTUATION for code in range(256)))
+    is_cut[1:] |= is_letter[:-1] & np.frombuffer(marks, bool)[1:]
+    return is_cut
+
+
 @kept_between_tasks
 def _memo(definition: bytes, id_type: np.dtype) -> WordMemo:
     """The tokenizer, behind a memo that outlives the task."""
@@ -129,6 +138,7 @@ def _encodes_by_word(definition: dict) -> bool:
     def is_among(step: dict, kinds: tuple[dict, ...]) -> bool:
         return any(kind.items() <= step.items() for kind in kinds)
 
+    could_be_cut = re.compile(rf"[\s{_PUNCTUATION}]").search
     splitters = steps("pre_tokenizer", "pretokenizers")
     return (
         bool(splitters)
@@ -136,7 +146,7 @@ def _encodes_by_word(definition: dict) -> bool:
         and all(is_among(step, _LOCAL_STEPS) for step in splitters[1:])
         and all(is_among(step, _LOCAL_STEPS) for step in steps("normalizer", "normalizers"))
         and not any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+            token["lstrip"] or token["rstrip"] or could_be_cut(token["content"])
             for token in definition["added_tokens"]
         )
     )

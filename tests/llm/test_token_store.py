@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import accumulate
 from math import log2
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,7 @@ def encoded(path, texts):
 def test_encoding_word_by_word_equals_encoding_whole_texts(name):
     chance = random.Random(0)
     texts = ["".join(chance.choices(AWKWARD, k=n % 14)) for n in range(8000)]
+    texts += [f"{a}{mark}{b}" for a in ("a", "'s", "[") for mark in punctuation for b in AWKWARD]
     assert encoded(tokenizer_file(name), texts) == library_ids(texts, name)
 
 
