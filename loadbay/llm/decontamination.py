@@ -57,15 +57,24 @@ def remove_contamination(
 ) -> DataFrame:
     """The documents with a line break in place of each span that :func:`find_contamination` finds.
 
-    A document that loses all its words is dropped. Documents without a hit stay as they are, also
-    with a null or empty text, and so do all other columns.
+    No phrase occurs in the result. A document is dropped if it loses all its words, or if the words
+    on both sides of a cut form a phrase again. Documents without a hit stay as they are, also with
+    a null or empty text, and so do all other columns.
     """
     numbered = numbered_columns(docs)
     rows, phrases = _before_last_block(numbered, benchmark, phrase_words, block_bytes)
     others = [name for name in numbered.columns if name != "text"]
     cut = partial(_cut_shard, phrases)
-    cleaned = map_texts(rows, cut, "text string, is_used_up boolean", others)
-    return cleaned.where(~F.col("is_used_up")).select(numbered.columns).toDF(*docs.columns)
+    cleaned = map_texts(rows, cut, "text string, is_cut boolean, is_dropped boolean", others)
+    cleaned = cleaned.where(~F.col("is_dropped"))
+    if rows is not numbered:
+        # The benchmark has several blocks, and the cut texts have only met the last one so far.
+        cleaned = stored(cleaned)
+        changed, unchanged = cleaned.where("is_cut"), cleaned.where(~F.col("is_cut"))
+        rows, phrases = _before_last_block(changed, benchmark, phrase_words, block_bytes)
+        searched = map_texts(rows, partial(_search_shard, phrases), _FINDINGS, changed.columns)
+        cleaned = unchanged.union(searched.where(F.col("n_hit") == 0).select(changed.columns))
+    return cleaned.select(numbered.columns).toDF(*docs.columns)
 
 
 class _Phrases:
@@ -161,8 +170,14 @@ def _occurrences(phrases: _Phrases, words: arrays.Words) -> tuple[np.ndarray, np
 
 def _cut_shard(block: Broadcast, shard: pa.RecordBatch) -> Columns:
     findings, texts = _search_shard(block, shard), arrays.as_list(shard["text"])
-    for row in np.flatnonzero(findings["n_hit"]):
+    is_cut = findings["n_hit"] > 0
+    for row in np.flatnonzero(is_cut):
         content, spans = texts[row].encode(), findings["byte_spans"][row].as_py()
         cuts = [0, *(span[side] for span in spans for side in ("start", "end")), len(content)]
         texts[row] = b"\n".join(content[a:b] for a, b in zip(cuts[::2], cuts[1::2])).decode()
-    return {"text": texts, "is_used_up": findings["n_hit"] >= np.maximum(findings["n_words"], 1)}
+    texts = pa.array(texts, pa.string())
+    is_dropped = is_cut & (findings["n_hit"] == findings["n_words"])
+    if len(remaining := np.flatnonzero(is_cut & ~is_dropped)):
+        again = _search_shard(block, pa.record_batch({"text": texts.take(remaining)}))
+        is_dropped[remaining] = again["n_hit"] > 0
+    return {"text": texts, "is_cut": is_cut, "is_dropped": is_dropped}

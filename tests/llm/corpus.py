@@ -13,7 +13,7 @@ BENCHMARK = "item_id long, text string"
 # Names that the operators use for columns of their own, and some that are awkward to address.
 CLASHING_NAMES = """
     key row vertex group size count place first digest words lines windows carried failed_rules kept
-    n_words word_spans item_ids is_used_up found start ids file _0 _2 a.b
+    n_words word_spans item_ids is_cut is_dropped found start ids file _0 _2 a.b
 """.split()
 
 

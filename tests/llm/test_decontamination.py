@@ -90,6 +90,17 @@ def test_overlapping_passages_are_cut_out_as_one_span(spark):
     assert sorted(values(cleaned)) == [(0, "Écrit: \n. Fin"), (2, texts[2])]
 
 
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 1])
+def test_no_cut_leaves_a_new_phrase_behind(spark, block_bytes):
+    outer, inner = prose("outer", 12).split(), prose("inner", 12)
+    items = [(1, " ".join(outer)), (2, inner)]
+    texts = [" ".join([*outer[:6], inner, *outer[6:]]), f"before {inner} after", inner, None]
+    docs = with_clashing_columns(documents(spark, enumerate(texts)))
+    cleaned = remove_contamination(docs, frame(spark, BENCHMARK, items), block_bytes=block_bytes)
+    assert cleaned.columns == docs.columns
+    assert dict(values(cleaned.select("doc_id", "text"))) == {1: "before \n after", 3: None}
+
+
 def test_the_job_equals_its_sql(spark, generated_dir):
     overlap = queries.benchmark_overlap(spark, generated_dir)
     assert_equals_sql(overlap, queries_sql.BENCHMARK_OVERLAP, generated_dir)
