@@ -34,7 +34,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of the benchmark out, and drop the documents that hold nothing else."""
+    """Cut passages of the benchmark out, and drop the documents that this cannot clean."""
     return _with_current_lengths(remove_contamination(docs, read_benchmark(spark, sf_dir)))
 
 
