@@ -10,6 +10,7 @@ import re
 from collections.abc import Callable, Iterable
 from datetime import date
 from functools import partial
+from ipaddress import IPv6Address
 from string import ascii_lowercase, digits
 
 import pyarrow as pa
@@ -31,6 +32,7 @@ _MONTHS = (
 # The area, group and serial numbers that US social security numbers can have.
 _SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+_GROUPS_BY_LENGTH = {length: range(16 ** (length - 1), 16**length) for length in range(1, 5)}
 
 
 def _with_digits(layout: str, new_digits: Iterable[str]) -> str:
@@ -104,6 +106,23 @@ def _ip_address(secret: bytes, found: re.Match) -> str | None:
     return ".".join(map(str, permute(secret, "ip", octets, choices)))
 
 
+def _ipv6_address(secret: bytes, found: re.Match) -> str | None:
+    """The first group and all leading zeros stay, so every spelling of an address is linked."""
+    try:
+        IPv6Address(found[0])
+    except ValueError:
+        return None
+    groups = found[0].split(":")
+    places = [at for at, group in enumerate(groups) if at > 0 and group.lstrip("0")]
+    if not places:
+        return None
+    numbers = [int(groups[at], 16) for at in places]
+    choices = [_GROUPS_BY_LENGTH[len(groups[at].lstrip("0"))] for at in places]
+    for at, number in zip(places, permute(secret, "ipv6", numbers, choices)):
+        groups[at] = f"{number:0{len(groups[at])}{'X' if found[0].isupper() else 'x'}}"
+    return ":".join(groups)
+
+
 def _phone(secret: bytes, found: re.Match) -> str | None:
     """The last ten digits are permuted, so a number is linked with and without its country code."""
     number = _digits_of(found[0])
@@ -123,15 +142,26 @@ def _credential(secret: bytes, found: re.Match) -> str:
     return found["label"] + _scrambled(secret, "credential", found["value"], alphabets)
 
 
+def _other_day(secret: bytes, day: date) -> date:
+    """Days after the 12th are permuted among themselves, by walking on until one is reached.
+
+    Only they show whether a date has its day or its month first, and so must their pseudonyms.
+    """
+    other = day
+    while True:
+        other = date.fromordinal(*permute(secret, "date", [other.toordinal()], [_DAYS]))
+        if (other.day > len(_MONTHS)) == (day.day > len(_MONTHS)):
+            return other
+
+
 def _date(secret: bytes, found: re.Match) -> str | None:
     is_named = found["month"] in _MONTHS
     month = _MONTHS.index(found["month"]) + 1 if is_named else int(found["month"])
     try:
-        day = date(int(found["year"]), month, int(found["day"]))
-        (ordinal,) = permute(secret, "date", [day.toordinal()], [_DAYS])
+        other = _other_day(secret, date(int(found["year"]), month, int(found["day"])))
     except ValueError:
         return None
-    other, result = date.fromordinal(ordinal), found[0]
+    result = found[0]
     for part in sorted(("year", "month", "day"), key=found.start, reverse=True):
         value, width = getattr(other, part), len(found[part])
         text = _MONTHS[value - 1] if is_named and part == "month" else f"{value:0{width}}"
@@ -143,6 +173,8 @@ def _date(secret: bytes, found: re.Match) -> str | None:
 _YEAR, _MONTH, _DAY = r"(?P<year>\d{4})", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
 _MONTH_NAME = f"(?P<month>{'|'.join(_MONTHS)})"
 _LONG_NUMBER = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+# Global, unique local and link-local addresses. Other first groups are more likely words or times.
+_IPV6 = r"(?i:(?:[23][\da-f]{3}|f[cd][\da-f]{2}|fe80)(?::[\da-f]{0,4}){1,6}:[\da-f]{1,4})"
 # Each format's kind, its shape, and the function that validates and permutes it. Where several
 # start at one place, the first valid one counts.
 _FORMATS: tuple[tuple[str, str, Callable[[bytes, re.Match], str | None]], ...] = (
@@ -159,11 +191,13 @@ _FORMATS: tuple[tuple[str, str, Callable[[bytes, re.Match], str | None]], ...] =
     ("account_number", r"\d{16,19}|\d{4}(?:-\d{4}){3}", _long_number),
     ("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
     ("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
+    ("ip_address", _IPV6, _ipv6_address),
     ("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", _phone),
     ("phone", r"\+[1-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d", _phone),
     ("date", f"{_YEAR}[-/]{_MONTH}[-/]{_DAY}(?:T\\d\\d)?", _date),
     ("date", f"{_MONTH}/{_DAY}/{_YEAR}", _date),
     ("date", f"{_DAY}[-./]{_MONTH}[-./]{_YEAR}", _date),
+    ("date", f"{_MONTH}-{_DAY}-{_YEAR}", _date),
     ("date", f"{_MONTH_NAME} {_DAY}, {_YEAR}", _date),
     ("date", f"{_DAY} {_MONTH_NAME} {_YEAR}", _date),
 )
@@ -186,8 +220,8 @@ def pseudonymize(docs: DataFrame, secret: bytes) -> DataFrame:
 
     ``pii`` lists the ``kind`` (see :data:`KINDS`), ``start`` and ``end`` of each pseudonym, in code
     points of the new text. Punctuation, case, mail domains and country codes stay. Dates are those
-    of 1900 to 2099, with slashes read as month/day where that is valid. Names are not detected.
-    Whoever has ``secret`` can undo the pseudonyms.
+    of 1900 to 2099, read as month/day with slashes and else as day-month where both are valid.
+    Names are not detected. Whoever has ``secret`` can undo the pseudonyms.
 
     Null and empty texts stay as they are, with an empty list. Repeated rows stay repeated and
     equal. Other columns pass through, except one called ``pii``.
