@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from loadbay import filesystem
 from loadbay.plans.metrics import LoadMeter
 from loadbay.session import run_together
+from loadbay.sources.sql_database import are_in_one_database, overwrite_together
 from loadbay.sources.warehouse import Table
 
 _MANIFEST = "manifest.json"
@@ -47,7 +48,9 @@ def back_up(spark: SparkSession, tables: Mapping[str, Table], folder: str, name:
 def restore(spark: SparkSession, path: str, tables: Mapping[str, Table]) -> None:
     """Replace the tables with their copies, after all of these have been checked.
 
-    Each table is replaced in one step. A restore that stops between two can simply be repeated.
+    Tables of one database are replaced by a single transaction, so that their foreign keys hold;
+    name each after those that it refers to. Other tables are replaced in one step each, and a
+    restore that stops between two can simply be repeated.
     """
     if not filesystem.exists(spark, filesystem.join(path, _MANIFEST)):
         raise IncompleteBackup(f"{path} is not a finished backup")
@@ -63,8 +66,11 @@ def restore(spark: SparkSession, path: str, tables: Mapping[str, Table]) -> None
         return rows
 
     copies = run_together(spark, (partial(checked_copy, name) for name in tables))
-    writes = (partial(table.overwrite, rows) for table, rows in zip(tables.values(), copies))
-    run_together(spark, writes)
+    replacements = dict(zip(tables.values(), copies))
+    if are_in_one_database(list(replacements)):
+        overwrite_together(replacements)
+    else:
+        run_together(spark, (partial(each.overwrite, rows) for each, rows in replacements.items()))
 
 
 def _folder_of(path: str, table_name: str) -> str:

@@ -3,12 +3,14 @@
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from loadbay.operators.limits import Limit
 from loadbay.plans.backup import IncompleteBackup, back_up, restore
 from loadbay.plans.consistent_load import QUARANTINE, Delivery, load_consistently
 from loadbay.plans.extract_load import load_within_limits
 from loadbay.plans.validated_load import load_validated, retry_quarantine
+from loadbay.sources.sql_database import SqlTable
 from loadbay.sources.table_folder import FolderGroup
 from tests.support import Stop, bag, column, data_files, frame, schema_of, stop, utc, values
 
@@ -115,3 +117,28 @@ def test_an_incomplete_backup_changes_no_table(spark, backup, lost):
     with pytest.raises(IncompleteBackup):
         restore(spark, path, tables)
     assert [column(table.read()) for table in tables.values()] == [["ruined"]] * 2
+
+
+def test_database_tables_are_restored_together_under_their_foreign_keys(spark, database, tmp_path):
+    database.execute(
+        spark,
+        'CREATE TABLE common.sites ("id" INT PRIMARY KEY)',
+        'CREATE TABLE common.desks ("site_id" INT REFERENCES common.sites)',
+        "INSERT INTO common.sites VALUES 1",
+        "INSERT INTO common.desks VALUES 1",
+    )
+    tables = {name: SqlTable(spark, database, f"common.{name}") for name in ("sites", "desks")}
+    path = back_up(spark, tables, tmp_path, "nightly")
+    database.execute(
+        spark,
+        "INSERT INTO common.sites VALUES 2",
+        'UPDATE common.desks SET "site_id" = 2',
+        'ALTER TABLE common.desks ADD CONSTRAINT common.moved CHECK ("site_id" > 1)',
+    )
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        restore(spark, path, tables)
+    assert [sorted(column(table.read())) for table in tables.values()] == [[1, 2], [2]]
+
+    database.execute(spark, "ALTER TABLE common.desks DROP CONSTRAINT common.moved")
+    restore(spark, path, tables)
+    assert [column(table.read()) for table in tables.values()] == [[1], [1]]
