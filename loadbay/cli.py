@@ -16,6 +16,7 @@ from loadbay.plans.extract_load import prepare_and_load
 from loadbay.plans.merge import merge_extract
 from loadbay.plans.metrics import job_summary
 from loadbay.plans.run_log import RunLog
+from loadbay.plans.validated_load import retry_quarantine
 from loadbay.plans.word_reports import print_top_words
 from loadbay.queries import (
     cleaning,
@@ -31,7 +32,8 @@ from loadbay.queries import (
 from loadbay.queries.datasets import HIRE_RECORD, HR_LAYOUTS
 from loadbay.session import build_session, fit_shuffles
 from loadbay.sources.csv_export import ExportError, export_csv
-from loadbay.sources.warehouse import DEFAULT_SCHEMA, Warehouse
+from loadbay.sources.table_folder import TableFolder
+from loadbay.sources.warehouse import DEFAULT_SCHEMA, Table, Warehouse
 from loadbay.streaming.landing import watch_lines
 from loadbay.streaming.loads import load_lines
 
@@ -56,6 +58,15 @@ def _log(spark: SparkSession, options: Namespace) -> RunLog | None:
     return RunLog(spark, options.log_folder) if options.log_folder else None
 
 
+def _record(options: Namespace) -> T.StructType:
+    return T.StructType.fromDDL(options.record) if options.record else HIRE_RECORD
+
+
+def _with_quarantine(spark: SparkSession, options: Namespace, name: str) -> tuple[Table, Table]:
+    warehouse = _warehouse(spark, options)
+    return warehouse.table(name), warehouse.table(f"{name}_rejected")
+
+
 def _load_csv(spark: SparkSession, options: Namespace) -> None:
     layouts = {name: columns.split(",") for name, columns in options.table} or HR_LAYOUTS
     warehouse = _warehouse(spark, options)
@@ -70,14 +81,19 @@ def _load_csv(spark: SparkSession, options: Namespace) -> None:
 
 def _watch_csv(spark: SparkSession, options: Namespace) -> None:
     filesystem.require_inputs(spark, options.landing_folder)
-    record = T.StructType.fromDDL(options.record) if options.record else HIRE_RECORD
     lines = watch_lines(spark, options.landing_folder, options.files_per_batch)
-    warehouse = _warehouse(spark, options)
-    table, quarantine = warehouse.table(options.table), warehouse.table(f"{options.table}_rejected")
-    job = load_lines(lines, record, table, quarantine, repair=options.repair)
+    table, quarantine = _with_quarantine(spark, options, options.table)
+    job = load_lines(lines, _record(options), table, quarantine, repair=options.repair)
     job.logged(_log(spark, options)).start(options.checkpoint, options.interval).awaitTermination()
 
 
+def _retry_quarantine(spark: SparkSession, options: Namespace) -> None:
+    table, quarantine = _with_quarantine(spark, options, options.table)
+    if not isinstance(quarantine, TableFolder):
+        raise ValueError("only a quarantine in a table folder can be retried")
+    print(retry_quarantine(_record(options), table, quarantine))
+
+
 def _prepare_and_load(spark: SparkSession, options: Namespace) -> None:
     filesystem.require_inputs(spark, options.source)
     target = _warehouse(spark, options).table(options.target)
@@ -86,8 +102,11 @@ def _prepare_and_load(spark: SparkSession, options: Namespace) -> None:
 
 def _merge_extract(spark: SparkSession, options: Namespace) -> None:
     filesystem.require_inputs(spark, options.source)
-    warehouse, extract = _warehouse(spark, options), spark.read.parquet(options.source)
-    tables = warehouse.table(options.target), warehouse.table(f"{options.target}_rejected")
+    tables = _with_quarantine(spark, options, options.target)
+    stored = tables[0].live_folders() if isinstance(tables[0], TableFolder) else []
+    sizes = (filesystem.size_in_bytes(spark, path) for path in [options.source, *stored])
+    fit_shuffles(spark, sum(sizes))
+    extract = spark.read.parquet(options.source)
     order, log = options.order.split(","), _log(spark, options)
     merge_extract(extract, *tables, options.key, order, options.label, log, options.database_kind)
 
@@ -142,6 +161,8 @@ def _parser() -> ArgumentParser:
     warehouse.add_argument("--schema", default=DEFAULT_SCHEMA, help="database schema of the tables")
     logged = ArgumentParser(add_help=False, parents=[warehouse])
     logged.add_argument("--log-folder", help="keep the record counts, start and end there")
+    typed = ArgumentParser(add_help=False)
+    typed.add_argument("--record", help="like 'id bigint not null, name string' (default: hires)")
 
     load = commands.add_parser("load-csv", parents=[warehouse], help="replace tables from CSV")
     load.add_argument("input_folder", help="holds a file or folder <table>.csv for each table")
@@ -155,17 +176,22 @@ def _parser() -> ArgumentParser:
     load.set_defaults(action=_load_csv)
 
     watch = commands.add_parser(
-        "watch-csv", parents=[logged], help="append CSV files to a table as they land"
+        "watch-csv", parents=[logged, typed], help="append CSV files to a table as they land"
     )
     watch.add_argument("landing_folder")
     watch.add_argument("table", help="gets the valid lines; <table>_rejected gets the others")
     watch.add_argument("--checkpoint", required=True, help="where the job remembers its progress")
-    watch.add_argument("--record", help="like 'id bigint not null, name string' (default: hires)")
     watch.add_argument("--repair", action="store_true", help="mend harmless faults first")
     watch.add_argument("--files-per-batch", type=int, default=1000)
     watch.add_argument("--interval", help="like '1 minute' (default: catch up, then stop)")
     watch.set_defaults(action=_watch_csv)
 
+    retry = commands.add_parser(
+        "retry-quarantine", parents=[warehouse, typed], help="load rejected lines after mending"
+    )
+    retry.add_argument("table", help="gets the lines of <table>_rejected that can be mended")
+    retry.set_defaults(action=_retry_quarantine)
+
     prepare = commands.add_parser(
         "prepare-and-load", parents=[warehouse], help="replace a table's rows with an extract"
     )
@@ -193,7 +219,7 @@ def _parser() -> ArgumentParser:
 
     undo = commands.add_parser("restore", parents=[warehouse], help="replace tables from a backup")
     undo.add_argument("backup", help="the path that back-up printed")
-    undo.add_argument("tables", nargs="+", metavar="table")
+    undo.add_argument("tables", nargs="+", metavar="table", help="each after those it refers to")
     undo.set_defaults(action=_restore)
 
     export = commands.add_parser("export-csv", parents=[warehouse], help="export a table as CSV")

@@ -56,6 +56,27 @@ def test_a_watched_folder_may_be_repaired_in_one_run_and_not_the_next(run, tmp_p
     assert sorted(column(rejected.select("line"))) == ["3;b", "x;a"]
 
 
+def test_rejected_lines_are_retried_once_while_the_watch_goes_on(run, tmp_path, new_table):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    table = ("names", "--record", "id int not null, name string", "--tables-folder", tmp_path)
+    watch = ("watch-csv", landing, *table, "--checkpoint", tmp_path / "checkpoint")
+    (landing / "a.csv").write_text("1,a\n2.0;b\nx,c")
+    run(*watch)
+    assert "read 2, wrote 1, quarantined 1" in run("retry-quarantine", *table)
+    (landing / "b.csv").write_text("3;d")
+    run(*watch)
+    assert "read 2, wrote 1, quarantined 1" in run("retry-quarantine", *table)
+    assert "read 1, wrote 0, quarantined 1" in run("retry-quarantine", *table)
+    assert sorted(values(new_table("common.names").read())) == [(1, "a"), (2, "b"), (3, "d")]
+    assert column(new_table("common.names_rejected").read().select("line")) == ["x,c"]
+
+
+def test_a_quarantine_in_a_database_is_not_retried(run, database, monkeypatch):
+    monkeypatch.setenv("LOADBAY_DB_URL", database.url)
+    assert "only a quarantine in a table folder" in run("retry-quarantine", "names", exit_code=1)
+
+
 def test_a_record_that_csv_cannot_hold_is_refused(run, tmp_path):
     folders = ("--tables-folder", tmp_path, "--checkpoint", tmp_path / "checkpoint")
     refusal = run("watch-csv", tmp_path, "t", "--record", "ids array<int>", *folders, exit_code=1)
