@@ -19,33 +19,38 @@ from loadbay.llm.near_duplicates import drop_near_duplicates
 from loadbay.llm.pseudonyms import pseudonymize
 from loadbay.llm.quality import keep_passing
 from loadbay.llm.queries import pseudonym_secret, read_benchmark, read_documents, training_sequences
-from loadbay.llm.tables import numbered_columns, stored
+from loadbay.llm.tables import fit_buffers_to_texts, numbered_columns, stored
 from loadbay.session import build_session, fit_shuffles
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the standard quality policy rejects."""
+    fit_buffers_to_texts(spark)
     return keep_passing(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of exact and near copies."""
+    fit_buffers_to_texts(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of the benchmark out, and drop the documents that this cannot clean."""
+    fit_buffers_to_texts(spark)
     return _with_current_lengths(remove_contamination(docs, read_benchmark(spark, sf_dir)))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data with pseudonyms of the same format."""
+    fit_buffers_to_texts(spark)
     replaced = pseudonymize(numbered_columns(docs), pseudonym_secret(spark)).drop("pii")
     return _with_current_lengths(replaced.toDF(*docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences, each with its ``doc_ids``."""
+    fit_buffers_to_texts(spark)
     return training_sequences(docs).withColumn("doc_ids", F.col("pieces.doc_id"))
 
 

@@ -1,10 +1,14 @@
+import random
 from collections import Counter
+from string import ascii_letters
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from loadbay.llm.tables import stored
+from loadbay.llm.queries import SECRET_SETTING
+from loadbay.llm.tables import fit_buffers_to_texts, stored
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, with_clashing_columns, write_corpus
 from tests.llm.test_token_store import library_ids
 from tests.support import bag, column, values
@@ -22,6 +26,7 @@ ROWS = [
     (15, LEAK),
     (16, f"{prose('letter', 80)} {ADDRESS}"),
 ]
+BATCH_ROWS, GROUP_BYTES = "spark.sql.parquet.columnarReaderBatchSize", "parquet.block.size"
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
@@ -56,3 +61,35 @@ def test_stages_that_change_texts_leave_odd_documents_alone(spark, odd_docs, sta
 def test_a_corpus_of_junk_gives_no_sequences(spark, tmp_path):
     sequences = corpus_pipeline.run(spark, write_corpus(tmp_path, [(1, "too short")], []))
     assert sequences.isEmpty() and {"sequence_id", "doc_ids", "ids"} <= set(sequences.columns)
+
+
+def test_long_texts_are_written_out_in_small_portions(spark, tmp_path):
+    # Random letters, made up for the test, so that the 20 MB do not compress.
+    rows = [(n, "".join(random.Random(n).choices(ascii_letters, k=100_000))) for n in range(200)]
+    session, data_dir = spark.newSession(), write_corpus(tmp_path, rows, [])
+    session.conf.set(SECRET_SETTING, spark.conf.get(SECRET_SETTING))
+    docs = session.read.parquet(f"{data_dir}/documents.parquet").coalesce(1)
+    corpus_pipeline.hide_personal_data(session, docs, data_dir).write.parquet(f"{tmp_path}/out")
+    [written] = map(pq.ParquetFile, tmp_path.glob("out/*.parquet"))
+    groups = [written.read_row_group(number) for number in range(written.num_row_groups)]
+    assert max(group.nbytes for group in groups) < 10 * 1024 * 1024
+    assert [(row["doc_id"], row["text"]) for group in groups for row in group.to_pylist()] == rows
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_a_stage_run_alone_reads_few_texts_at_a_time(spark, tmp_path, stage):
+    session, data_dir = spark.newSession(), write_corpus(tmp_path, ROWS, [(1, LEAK)])
+    session.conf.set(SECRET_SETTING, spark.conf.get(SECRET_SETTING))
+    stage(session, session.read.parquet(f"{data_dir}/documents.parquet"), data_dir)
+    assert int(session.conf.get(BATCH_ROWS)) <= 64
+
+
+def test_buffer_sizes_that_the_user_chose_are_kept(spark):
+    session, hadoop_settings = spark.newSession(), spark._jsc.hadoopConfiguration()
+    session.conf.set(BATCH_ROWS, 1000)
+    hadoop_settings.set(GROUP_BYTES, "50000000")
+    try:
+        fit_buffers_to_texts(session)
+    finally:
+        hadoop_settings.unset(GROUP_BYTES)
+    assert (session.conf.get(BATCH_ROWS), session.conf.get(GROUP_BYTES, None)) == ("1000", None)
