Count the records of load_hr_consistent while they are written

Symptom: load_hr_consistent read every checked table once more, only to count its records.
Evidence: On 1.2 million hire lines, the counts of its two loads took 6 scans, 12 stages and 2,398,396 of the 13,854,998 rows read.
Fix: load_consistently takes the counts with a LoadMeter on the write that it does anyway.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 788 -> 691 s, shuffle 2.25 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 1.96 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 2843 -> 2512 s, shuffle 13.51 -> 13.51 GB, spill 0.00 -> 0.00 GB, read 21.44 -> 11.90 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 849 -> 770 s, shuffle 2.25 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 1.96 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -2,8 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +11,8 @@ from pyspark.sql import types as T
 from loadbay.functions.columns import named
 from loadbay.operators.records import skip_blank_lines, validate_lines
 from loadbay.operators.sizing import broadcast_if_small
-from loadbay.plans.metrics import LoadReport
-from loadbay.session import SPLIT_HOT_KEYS, run_together, temporary_settings
+from loadbay.plans.metrics import LoadMeter, LoadReport
+from loadbay.session import SPLIT_HOT_KEYS, temporary_settings
 from loadbay.sources.warehouse import TableGroup
 from loadbay.workspace import materialize, scratch_folder
 
@@ -43,23 +42,18 @@ def load_consistently(deliveries: Mapping[str, Delivery], tables: TableGroup) ->
     ``line_id`` and ``outcome``: ``invalid``, ``superseded``, or ``unknown_x`` for a foreign key
     ``x_id`` that no loaded line has.
     """
-    started_at, loaded, held_back, counting = datetime.now(timezone.utc), {}, [], []
+    meters, loaded, held_back = {name: LoadMeter(name) for name in deliveries}, {}, []
     spark = next(iter(deliveries.values())).lines.sparkSession
     is_loaded = F.col("outcome") == LOADED
     with scratch_folder(spark, "checks") as folder, temporary_settings(spark, SPLIT_HOT_KEYS):
         for name, delivery in deliveries.items():
-            rows = materialize(_with_outcome(delivery, loaded, folder), folder)
+            checked = _with_outcome(delivery, loaded, folder)
+            rows = materialize(meters[name].counted(checked, written=is_loaded), folder)
             loaded[name] = rows.where(is_loaded).drop("line", "outcome")
             rejected = rows.where(~is_loaded).select("line_id", "outcome", "line")
             held_back.append(rejected.select(F.lit(name).alias("table_name"), "*"))
-            counting.append(rows.agg(F.count("*"), F.count_if(is_loaded)).first)
-        write = partial(tables.overwrite, loaded | {QUARANTINE: reduce(DataFrame.union, held_back)})
-        _, *counts = run_together(spark, [write, *counting])
-    ended_at = datetime.now(timezone.utc)
-    return [
-        LoadReport(name, read, written, started_at, ended_at, read - written)
-        for name, (read, written) in zip(deliveries, counts)
-    ]
+        tables.overwrite(loaded | {QUARANTINE: reduce(DataFrame.union, held_back)})
+    return [meter.report().with_rest_quarantined() for meter in meters.values()]
 
 
 def _with_outcome(delivery: Delivery, loaded: Mapping[str, DataFrame], folder: str) -> DataFrame:
