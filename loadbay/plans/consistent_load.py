Publish the checked rows of load_hr_consistent where they are written

Symptom: load_hr_consistent stored every checked line in scratch files, then read them all twice to copy them into the table and the quarantine.
Evidence: On 1.2 million hire lines, each of its two loads wrote 82 MB of scratch files and read 2.4 million rows back from them.
Fix: The check writes loaded and held-back lines to two subfolders of the unpublished version, without a sort and with half a row group for each. Only held-back lines are copied; one marker still publishes all tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 788 -> 691 s, shuffle 2.25 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 1.96 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 2843 -> 2512 s, shuffle 13.51 -> 13.51 GB, spill 0.00 -> 0.00 GB, read 21.44 -> 11.90 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 849 -> 770 s, shuffle 2.25 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 1.96 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -12,7 +12,9 @@ from loadbay.functions.columns import named
 from loadbay.operators.records import skip_blank_lines, validate_lines
 from loadbay.operators.sizing import broadcast_if_small
 from loadbay.plans.metrics import LoadMeter, LoadReport
+from loadbay.plans.quarantine import set_aside
 from loadbay.session import SPLIT_HOT_KEYS, temporary_settings
+from loadbay.sources.table_folder import FolderGroup, TableFolder, new_version
 from loadbay.sources.warehouse import TableGroup
 from loadbay.workspace import materialize, scratch_folder
 
@@ -45,14 +47,20 @@ def load_consistently(deliveries: Mapping[str, Delivery], tables: TableGroup) ->
     meters, loaded, held_back = {name: LoadMeter(name) for name in deliveries}, {}, []
     spark = next(iter(deliveries.values())).lines.sparkSession
     is_loaded = F.col("outcome") == LOADED
+    in_place, version = isinstance(tables, FolderGroup), new_version()
     with scratch_folder(spark, "checks") as folder, temporary_settings(spark, SPLIT_HOT_KEYS):
+        # Folders publish the checked rows where they lie. A database gets them from scratch files.
+        staging = tables if in_place else FolderGroup(TableFolder(spark, folder))
         for name, delivery in deliveries.items():
-            checked = _with_outcome(delivery, loaded, folder)
-            rows = materialize(meters[name].counted(checked, written=is_loaded), folder)
-            loaded[name] = rows.where(is_loaded).drop("line", "outcome")
-            rejected = rows.where(~is_loaded).select("line_id", "outcome", "line")
+            rows = meters[name].counted(_with_outcome(delivery, loaded, folder), written=is_loaded)
+            marked = set_aside(rows, ~is_loaded, ["line_id", "outcome", "line"])
+            loaded[name], rejected = staging.stage(name, marked.drop("line", "outcome"), version)
             held_back.append(rejected.select(F.lit(name).alias("table_name"), "*"))
-        tables.overwrite(loaded | {QUARANTINE: reduce(DataFrame.union, held_back)})
+        quarantine = {QUARANTINE: reduce(DataFrame.union, held_back)}
+        if in_place:
+            tables.overwrite(quarantine, version)
+        else:
+            tables.overwrite(loaded | quarantine)
     return [meter.report().with_rest_quarantined() for meter in meters.values()]
 
 

@@ -31,6 +31,7 @@ _MAX_CONCURRENT_ACTIONS = 8
 _FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _INPUT_BYTES_PER_PARTITION = 128 * 1024 * 1024
 _MAX_PARTITIONS = 100_000
+_DEFAULT_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 Result = TypeVar("Result")
 
@@ -62,6 +63,20 @@ def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
         spark.conf.set(_FIRST_PARTITIONS, needed)
 
 
+def two_open_files(spark: SparkSession) -> dict[str, str]:
+    """Settings that let a task fill two Parquet subfolders at once, instead of sorting its rows.
+
+    Each file buffers half a row group, so the two take the memory of one.
+    """
+    hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
+    row_group_bytes = hadoop_settings.getLong("parquet.block.size", _DEFAULT_ROW_GROUP_BYTES)
+    return {
+        # Spark goes back to sorting as soon as this many files are open.
+        "spark.sql.maxConcurrentOutputFileWriters": "3",
+        "parquet.block.size": str(row_group_bytes // 2),
+    }
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change runtime settings for the ``with`` block, and restore them after it."""

@@ -27,7 +27,7 @@ from loadbay import filesystem
 from loadbay.functions.columns import is_among, named
 from loadbay.operators.frames import literal_table
 from loadbay.operators.schema_gate import require_same_schema
-from loadbay.session import run_together
+from loadbay.session import run_together, temporary_settings, two_open_files
 
 Mode = Literal["overwrite", "append", "replace"]
 # Files that were written in one pass with a quarantine have this column, which is no part of the
@@ -35,6 +35,7 @@ Mode = Literal["overwrite", "append", "replace"]
 SET_ASIDE = "_set_aside"
 # In a version that replaces part of the table, this file lists that part's files or versions.
 _REPLACED = "_replaced"
+_ACCEPTED = "_accepted"
 
 
 class Commit(NamedTuple):
@@ -224,9 +225,28 @@ class FolderGroup:
     def __init__(self, versions: TableFolder):
         self._versions = versions
 
-    def overwrite(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace all tables, or none if the job stops."""
-        folder, version = self._versions, new_version()
+    def stage(self, name: str, marked: DataFrame, version: str) -> tuple[DataFrame, DataFrame]:
+        """Add a table to an unpublished version. Returns its rows, and those that were set aside.
+
+        A single write stores both kinds. Only the table's own rows stay in its subfolder.
+        """
+        spark, flagged = self._versions.spark, marked.withColumn(_ACCEPTED, F.isnull(SET_ASIDE))
+        with temporary_settings(spark, two_open_files(spark)):
+            folder = self._versions.stage(flagged, f"{version}/{name}", [_ACCEPTED])
+        accepted = filesystem.join(folder, f"{_ACCEPTED}=true")
+        rejected = filesystem.join(folder, f"{_ACCEPTED}=false")
+        # Spark makes no subfolder for a kind without rows, but an empty table needs its schema.
+        if not filesystem.exists(spark, accepted):
+            literal_table(spark, [], marked.schema).write.parquet(accepted)
+        filesystem.make_folder(spark, rejected)
+        aside = self._versions.folder_of(f"{version}/{name}.set_aside")
+        filesystem.move(spark, rejected, aside)
+        load = spark.read.schema(marked.schema).parquet
+        return load(accepted).drop(SET_ASIDE), load(aside).select(f"{SET_ASIDE}.*")
+
+    def overwrite(self, tables: Mapping[str, DataFrame], version: str | None = None) -> None:
+        """Replace all tables, or none if the job stops. Some may be staged in ``version``."""
+        folder, version = self._versions, version or new_version()
         seen = folder.snapshot()
         writes = (partial(folder.stage, rows, f"{version}/{name}") for name, rows in tables.items())
         run_together(folder.spark, writes)
@@ -238,4 +258,4 @@ class FolderGroup:
         if not folders:
             raise FileNotFoundError(f"no tables have been written to {self._versions.path}")
         load = partial(self._versions.spark.read.parquet, recursiveFileLookup=True)
-        return [load(filesystem.join(folders[0], name)) for name in names]
+        return [load(filesystem.join(folders[0], name)).drop(SET_ASIDE) for name in names]

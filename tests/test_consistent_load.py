@@ -1,10 +1,15 @@
 """What a load of related tables reads, stores and counts. All rows are made up."""
 
+from types import SimpleNamespace
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from loadbay.plans.consistent_load import QUARANTINE, Delivery, load_consistently
+from loadbay.session import temporary_settings, two_open_files
 from loadbay.sources.table_folder import FolderGroup
-from tests.support import bag, failing_once, frame, schema_of, stop
+from tests.support import bag, data_files, failing_once, frame, schema_of, stop
 
 LINES = "line_id int, line string"
 NAMES = ["sites", "desks", QUARANTINE]
@@ -38,6 +43,41 @@ def test_records_are_counted_without_a_query_of_their_own(spark, group, monkeypa
     assert counts(load_consistently(office(spark, SITES, DESKS), group)) == [(2, 1, 1), (3, 1, 2)]
 
 
+def test_only_lines_that_are_held_back_are_written_twice(spark, group, monkeypatch):
+    write, written = DataFrameWriter.parquet, []
+
+    def counting_write(writer, path):
+        write(writer, path)
+        written.extend(pq.read_metadata(file).num_rows for file in data_files(path))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting_write)
+    desks = [(number, f"{number},1") for number in range(100)]
+    assert counts(load_consistently(office(spark, SITES, desks), group)) == [
+        (2, 1, 1),
+        (100, 100, 0),
+    ]
+    assert sum(written) == 101 + 2 * 1
+
+
+def test_two_open_files_share_the_row_group_size_that_the_user_chose(spark):
+    with temporary_settings(spark, {"parquet.block.size": "8000000"}):
+        assert two_open_files(spark)["parquet.block.size"] == "4000000"
+
+
+def test_another_kind_of_group_gets_all_tables_in_the_order_of_their_references(spark):
+    received = []
+
+    def overwrite(tables):
+        received.extend((name, bag(rows)) for name, rows in tables.items())
+
+    load_consistently(office(spark, SITES, DESKS[1:]), SimpleNamespace(overwrite=overwrite))
+    assert received == [
+        ("sites", {(1, 0): 1}),
+        ("desks", {(1, 1, 1): 1}),
+        (QUARANTINE, {("sites", 1, "invalid", "x"): 1, ("desks", 2, "unknown_site", "2,9"): 1}),
+    ]
+
+
 def test_retried_tasks_count_and_store_each_line_once(spark, group):
     reports = load_consistently(office(spark, SITES, DESKS, through=failing_once), group)
     assert counts(reports) == [(2, 1, 1), (3, 1, 2)]

@@ -133,8 +133,9 @@ def test_a_lookup_is_judged_by_its_values_not_its_files(spark, name_length, is_b
         (history.schema_drift_history, history_sql.SOURCE_DRIFT),
         (loads.hires_append_new_files, loads_sql.LOADED_FILES),
         (loads.hires_upsert, loads_sql.MERGED_HIRES),
+        (loads.load_hr_consistent, loads_sql.KEY_CHECK_OUTCOMES),
     ],
-    ids=["names", "resent files", "drift", "new files", "merge"],
+    ids=["names", "resent files", "drift", "new files", "merge", "related tables"],
 )
 def test_results_are_the_same_without_a_broadcast(spark, odd_dir, monkeypatch, query, sql):
     monkeypatch.setattr(sizing, "BROADCAST_MAX_BYTES", 0)
