@@ -182,12 +182,15 @@ def load_hr_consistent(spark: SparkSession, data_dir: str) -> DataFrame:
     print(job_summary(load_consistently(deliveries, FolderGroup(versions))))
 
     quarantine, *tables = FolderGroup(versions).read([QUARANTINE, *deliveries])
-    is_invalid = F.col("outcome") == "invalid"
-    parts = [quarantine.where(is_invalid)]
-    for (name, delivery), rows in zip(deliveries.items(), tables):
+    # Without its text, an invalid line gets nulls in all its fields.
+    held_back = quarantine.withColumn("line", F.when(F.col("outcome") != "invalid", F.col("line")))
+    is_hire = F.col("table_name") == "hired_employees"
+    parts = [
+        validate_lines(held_back.where(is_hire), HIRE_RECORD),
+        validate_lines(held_back.where(~is_hire), entry),
+    ]
+    for name, rows in zip(deliveries, tables):
         parts.append(rows.withColumns({"table_name": F.lit(name), "outcome": F.lit(LOADED)}))
-        readable = quarantine.where(~is_invalid & (F.col("table_name") == name))
-        parts.append(validate_lines(readable, delivery.record))
     return _stacked(parts).select("table_name", "line_id", "outcome", *HIRE_RECORD.names)
 
 

@@ -90,6 +90,11 @@ def test_a_line_is_parsed_once_although_a_filter_needs_all_its_fields(spark, gen
     assert plan.count("regexp_extract_all(") == plan.count("split(") == 1
 
 
+def test_the_shared_quarantine_is_scanned_once_for_each_record_layout(spark, odd_dir):
+    plan = plan_of(loads.load_hr_consistent(spark, odd_dir))
+    assert len(re.findall(r"FileScan parquet \[table_name#", plan)) == 2
+
+
 def test_the_top_words_take_one_shuffle_and_no_sort_of_the_vocabulary(spark, generated_dir):
     plan = plan_of(top_words(read_table(spark, generated_dir, "book_lines")))
     assert len(steps_before_shuffles(plan)) == 1
